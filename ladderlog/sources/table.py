@@ -96,6 +96,8 @@ class Table:
         This is for rows derived from other tables: if it is stopped, running it again repairs it.
         A partitioned table keeps its old rows until all new ones are written.
         """
+        if partitions is not None and not partitions:
+            return
         self.recover()
         self._overwrite(rows, partitions)
 
