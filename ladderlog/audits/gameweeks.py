@@ -1,10 +1,11 @@
 """Whether the gameweek table is complete, consistent with itself, and plausible."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.operators.calendar import Calendar
-from ladderlog.operators.gameweeks import in_gameweek_before, keep_newest, scored, team_rows
+from ladderlog.operators.gameweeks import in_gameweek_before, keep_newest, team_rows
+from ladderlog.operators.scores import with_score_spread
 from ladderlog.operators.snapshots import stamp_records
 from ladderlog.schemas import LEAGUE, TEAM_GAMEWEEK, TEAM_POLL
 from ladderlog.workspace import materialize
@@ -78,26 +79,6 @@ def backfill_reconciliation(records: DataFrame, table: DataFrame, calendar: Cale
     )
 
 
-def score_spread(table: DataFrame) -> DataFrame:
-    """Each gameweek's exact `median_points` and median absolute deviation, `mad`.
-
-    Both come from a histogram of the scores, so no task ever holds a gameweek's rows.
-    """
-    histogram = scored(table).groupBy("gameweek_no", "event_total").count()
-    median = F.percentile("event_total", 0.5, F.col("count"))
-    deviation = F.abs(F.col("event_total") - F.col("median_points"))
-    return (
-        histogram.withColumn("median_points", median.over(Window.partitionBy("gameweek_no")))
-        .groupBy("gameweek_no", "median_points")
-        .agg(F.percentile(deviation, 0.5, F.col("count")).alias("mad"))
-    )
-
-
-def with_score_spread(table: DataFrame) -> DataFrame:
-    """The scored rows with their gameweek's `score_spread`, which has a row per gameweek only."""
-    return scored(table).join(F.broadcast(score_spread(table)), "gameweek_no")
-
-
 def score_outliers(table: DataFrame, deviations: float = 6) -> DataFrame:
     """Scores further from their gameweek's median than so many median absolute deviations."""
     distance, mad = F.abs(F.col("event_total") - F.col("median_points")), F.col("mad")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ["plans", "reports", "sources", "operators", "audits", "analytics"]
+_PACKAGES = ["plans", "reports", "sources", "operators", "audits", "analytics", "models"]
 
 
 def all_queries() -> dict[str, Query]:

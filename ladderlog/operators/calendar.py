@@ -86,9 +86,12 @@ class Calendar:
         """A gameweek's place in `number_array`, from 1. Numbers may have gaps; places do not."""
         return F.array_position(self.number_array(), column(number)).cast("int")
 
+    def deadline_of(self, number: ColumnOrName) -> Column:
+        return self._deadline_map()[column(number)]
+
     def month_of(self, number: ColumnOrName) -> Column:
         """The first day of the UTC month that holds a gameweek's deadline."""
-        return F.trunc(utc_day(self._deadline_map()[column(number)]), "month")
+        return F.trunc(utc_day(self.deadline_of(number)), "month")
 
     def _deadline_map(self) -> Column:
         deadlines = F.lit([self.deadlines[number] for number in self.numbers])
