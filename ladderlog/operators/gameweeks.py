@@ -3,13 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ladderlog.functions.labels import BLANK, best_flag, gameweek_label, rank_progress
+from ladderlog.functions.labels import (
+    BLANK,
+    best_flag,
+    gameweek_label,
+    gameweek_number,
+    rank_progress,
+)
 from ladderlog.functions.times import EPOCH
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.columns import select_present
 from ladderlog.operators.ordering import first_per_group
 from ladderlog.operators.skew import highest, salted_join, with_group_values
-from ladderlog.operators.snapshots import with_flags, with_top_score
+from ladderlog.operators.snapshots import flag_rows, with_top_score
 from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import GAMEWEEK_STANDING, LEAGUE, STANDING, TEAM, TEAM_GAMEWEEK, TEAM_POLL
 
@@ -45,8 +51,7 @@ def gameweek_table(log: DataFrame, calendar: Calendar) -> DataFrame:
     `best_gw` is decided among all rows of the row's own snapshot, even those that a later poll
     replaced, so a gameweek can have several best teams or none.
     """
-    newest = keep_newest(team_rows(log, calendar))
-    flagged = with_flags(with_top_score(newest, log))
+    flagged = flag_rows(keep_newest(team_rows(log, calendar)), log)
     labelled = flagged.withColumn("gameweek", gameweek_label("gameweek_no"))
     return select_present(labelled, GAMEWEEK_STANDING)
 
@@ -92,7 +97,13 @@ def with_latest_gameweek(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 def latest_gameweeks(table: DataFrame) -> DataFrame:
     """Each league's numerically greatest gameweek, so that GW10 beats GW9."""
-    return table.groupBy(*LEAGUE).agg(F.max("gameweek_no").alias("gameweek_no"))
+    latest = table.groupBy(*LEAGUE).agg(F.max("gameweek_no").alias("gameweek_no"))
+    return latest.withColumn("gameweek", gameweek_label("gameweek_no"))
+
+
+def in_gameweek(table: DataFrame, label: str) -> DataFrame:
+    """The rows of the gameweek with a label like `GW7`; one partition of the stored table."""
+    return table.where(F.col("gameweek_no") == gameweek_number(F.lit(label)))
 
 
 def in_latest_gameweek(table: DataFrame) -> DataFrame:

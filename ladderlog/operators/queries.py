@@ -10,10 +10,28 @@ from ladderlog.sources.league_documents import screen_documents, valid_documents
 from ladderlog.sources.store import Store
 
 
+def _accepted_documents(data: Dataset) -> DataFrame:
+    return valid_documents(screen_documents(data.league_documents, Store.scratch(data.spark)))
+
+
+def flatten_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `standings` of the valid documents as stamped rows, before names are added."""
+    return snapshots.flatten_standings(_accepted_documents(Dataset(spark, data_dir)))
+
+
+def flatten_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `league_entries` of the valid documents as rows."""
+    return snapshots.flatten_entries(_accepted_documents(Dataset(spark, data_dir)))
+
+
 def snapshot_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed documents as log rows with names, a time stamp and flags; bad ones are set aside."""
-    judged = screen_documents(Dataset(spark, data_dir).league_documents, Store.scratch(spark))
-    return snapshots.snapshot_rows(valid_documents(judged))
+    return snapshots.snapshot_rows(_accepted_documents(Dataset(spark, data_dir)))
+
+
+def read_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed tables as stamped standings, before names and flags are added."""
+    return snapshots.stamp_records(Dataset(spark, data_dir).backfill_records)
 
 
 def backfill_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +40,17 @@ def backfill_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.backfill_rows(data.backfill_records, data.rosters)
 
 
+def flag_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row with its top-scorer and progress flags."""
+    return snapshots.flag_rows(Dataset(spark, data_dir).log)
+
+
+def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged standing from any source: the log, the typed history and landed documents."""
+    sources = [flag_best, backfill_standings, snapshot_standings]
+    return snapshots.union_snapshots(*(source(spark, data_dir) for source in sources))
+
+
 def has_initial_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each known league's log reaches back to the cutoff, so that it needs no backfill."""
     data = Dataset(spark, data_dir)
@@ -34,8 +63,44 @@ def max_event_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.top_scorers(Dataset(spark, data_dir).log)
 
 
+def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row with the number of its gameweek, which is null before the season."""
+    data = Dataset(spark, data_dir)
+    return data.log.withColumn("gameweek_no", data.calendar.gameweek_of("updated_at"))
+
+
+def latest_update_per_gameweek(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each team was last polled in each gameweek."""
+    data = Dataset(spark, data_dir)
+    return gameweeks.latest_updates(data.log, data.calendar)
+
+
+def label_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row, with each team's last poll of a gameweek labelled by the stored calendar."""
+    data = Dataset(spark, data_dir)
+    return gameweeks.label_latest(data.log, data.calendar)
+
+
 def assign_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row, with each team's last poll of a gameweek labelled by the newest calendar."""
     data = Dataset(spark, data_dir)
     calendar = newest_calendar(judge_calendars(data.calendar_documents))
     return gameweeks.label_latest(data.log, calendar)
+
+
+def latest_gameweek(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's latest gameweek, by number and by label."""
+    data = Dataset(spark, data_dir)
+    return gameweeks.latest_gameweeks(gameweeks.team_rows(data.log, data.calendar))
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest poll that each league's gameweek rows reflect."""
+    data = Dataset(spark, data_dir)
+    return gameweeks.high_water_marks(gameweeks.team_rows(data.log, data.calendar))
+
+
+def rows_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed snapshot rows that a refresh by high-water mark would take in."""
+    marks = high_water_mark(spark, data_dir)
+    return gameweeks.rows_after_mark(snapshot_standings(spark, data_dir), marks)

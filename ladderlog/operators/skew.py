@@ -99,7 +99,8 @@ def salted_join(
     """
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    joined = salted.join(copies, [*keys, "_salt"], how)
+    return joined.select(*rows.columns, *joined.drop(*salted.columns).columns)
 
 
 def by_group_size(

@@ -48,8 +48,7 @@ def join_entries(standings: DataFrame, entries: DataFrame, within: str) -> DataF
     return standings.join(names, [within, "league_entry"], "left")
 
 
-def with_flags(rows: DataFrame) -> DataFrame:
-    """Turn `top_score` into the `best_gw` flag and add `progress`."""
+def _with_flags(rows: DataFrame) -> DataFrame:
     flags = {"best_gw": best_flag("top_score"), "progress": rank_progress()}
     return rows.withColumns(flags).drop("top_score")
 
@@ -59,10 +58,15 @@ def with_top_score(rows: DataFrame, log: DataFrame | None = None) -> DataFrame:
     return with_group_values(rows, SNAPSHOT, source=log, top_score=highest("event_total"))
 
 
+def flag_rows(rows: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Add `progress`, and `best_gw` against the snapshots in `log` or else in `rows`."""
+    return _with_flags(with_top_score(rows, log))
+
+
 def snapshot_rows(documents: DataFrame) -> DataFrame:
     """Named, stamped and flagged log rows from parsed league documents."""
     named = join_entries(flatten_standings(documents), flatten_entries(documents), "fetch_id")
-    return with_flags(named).select("fetch_id", *STANDING, *FLAGS)
+    return _with_flags(named).select("fetch_id", *STANDING, *FLAGS)
 
 
 def stamp_records(records: DataFrame, no_last_rank: int = NO_LAST_RANK) -> DataFrame:
@@ -73,7 +77,7 @@ def stamp_records(records: DataFrame, no_last_rank: int = NO_LAST_RANK) -> DataF
 
 def backfill_rows(records: DataFrame, rosters: DataFrame) -> DataFrame:
     """Log rows from hand-typed records. They carry no names, so they get the roster's."""
-    flagged = with_flags(with_top_score(stamp_records(records)))
+    flagged = flag_rows(stamp_records(records))
     return join_entries(flagged, rosters, "league_id").select(*STANDING, *FLAGS)
 
 

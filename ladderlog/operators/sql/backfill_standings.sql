@@ -1,11 +1,7 @@
-WITH records AS (SELECT * REPLACE (nullif(last_rank, -1) AS last_rank) FROM backfill_records)
+WITH standings_log AS {{read_backfill}}
 SELECT b.league_id, league_entry, event_total, last_rank, rank, rank_sort, total, entry_name,
        CASE WHEN id IS NOT NULL THEN concat(player_first_name, ' ', player_last_name) END
            AS player_name,
-       as_of::TIMESTAMP AT TIME ZONE 'UTC' AS updated_at,
-       CASE WHEN event_total = max(event_total) OVER (PARTITION BY b.league_id, as_of)
-            THEN 'best' ELSE '' END AS best_gw,
-       CASE WHEN rank < last_rank THEN 'green' WHEN rank > last_rank THEN 'red' ELSE '' END
-           AS progress
-FROM records b
+       updated_at, best_gw, progress
+FROM {{flag_best}} b
 LEFT JOIN league_rosters r ON r.league_id = b.league_id AND r.id = b.league_entry

@@ -9,7 +9,7 @@ from ladderlog.operators.log import DEFAULT_CUTOFF, leagues_with_history
 from ladderlog.operators.skew import salted_join
 from ladderlog.operators.snapshots import backfill_rows, snapshot_rows, union_snapshots
 from ladderlog.plans.rebuild import rebuild_gameweeks
-from ladderlog.sources.calendar_documents import newest_calendar, screen_calendars
+from ladderlog.sources.calendar_documents import landed_calendar
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land, read_landed
 from ladderlog.sources.league_documents import screen_documents, valid_documents
@@ -43,10 +43,7 @@ def run_daily_load(inputs: LoadInputs, store: Store, cutoff: datetime = DEFAULT_
     and `CalendarError` is raised.
     """
     append_new_rows(inputs, store, cutoff)
-    calendars = read_landed(
-        store.spark.read, inputs.calendar_documents, schemas.CALENDAR_DOCUMENT_SCHEMA
-    )
-    calendar = newest_calendar(screen_calendars(calendars, store))
+    calendar = landed_calendar(inputs.calendar_documents, store)
     rebuild_gameweeks(store, store.log.read(), calendar)
 
 

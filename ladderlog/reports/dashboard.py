@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.functions.labels import BEST, GREEN, RED, progress_points, progress_symbol
-from ladderlog.operators.gameweeks import in_latest_gameweek
+from ladderlog.operators.gameweeks import in_gameweek, in_latest_gameweek
 from ladderlog.operators.ordering import Order, with_positions
 from ladderlog.schemas import FLAGS, LEAGUE, NAMES, NUMBERS, TEAM
 from ladderlog.workspace import materialize
@@ -59,7 +59,7 @@ def _table_order() -> Order:
     return [F.asc_nulls_last("rank_sort"), "league_entry"]
 
 
-def league_tables(rows: DataFrame) -> DataFrame:
+def _league_tables(rows: DataFrame) -> DataFrame:
     """One gameweek's rows per league in display order, with progress shown as a symbol."""
     placed = with_positions(materialize(rows), LEAGUE, position=_table_order())
     shown = placed.withColumn("progress", progress_symbol("progress"))
@@ -68,12 +68,18 @@ def league_tables(rows: DataFrame) -> DataFrame:
 
 def latest_standings(table: DataFrame) -> DataFrame:
     """Each league's table for its own latest gameweek."""
-    return league_tables(in_latest_gameweek(table))
+    return _league_tables(in_latest_gameweek(table))
+
+
+def standings_in_gameweek(table: DataFrame, label: str) -> DataFrame:
+    """Each league's table for the gameweek with a label like `GW7`."""
+    return _league_tables(in_gameweek(table, label))
 
 
 def standings_history(table: DataFrame) -> DataFrame:
-    """All of each league's rows: `position` counts from the oldest, `display_position` from the
-    newest. `table` is read more than once.
+    """All of each league's rows, numbered from the oldest and, for display, from the newest.
+
+    `table` is read more than once.
     """
     placed = with_positions(
         table,

@@ -24,6 +24,11 @@ def latest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.latest_standings(Dataset(spark, data_dir).gameweeks)
 
 
+def filter_gameweek(spark: SparkSession, data_dir: str, label: str = "GW19") -> DataFrame:
+    """Each league's table as it stood in one gameweek, by default the halfway one."""
+    return dashboard.standings_in_gameweek(Dataset(spark, data_dir).gameweeks, label)
+
+
 def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's standings in every gameweek, numbered oldest first and newest first."""
     return dashboard.standings_history(materialize(Dataset(spark, data_dir).gameweeks))

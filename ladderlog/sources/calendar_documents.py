@@ -10,6 +10,7 @@ from ladderlog.functions.strict_json import has_elements, is_object, parse_objec
 from ladderlog.functions.times import parse_instant, shifted
 from ladderlog.operators.calendar import Calendar
 from ladderlog.schemas import CALENDAR_DOCUMENT_SCHEMA
+from ladderlog.sources.landing import read_landed
 from ladderlog.sources.league_documents import VALID, rejected_documents, valid_documents
 from ladderlog.sources.store import Store
 from ladderlog.sources.table import Layout
@@ -68,3 +69,9 @@ def newest_calendar(judged: DataFrame) -> Calendar:
     """The valid calendar that was fetched last. Raises `CalendarError` if there is none."""
     newest = valid_documents(judged).orderBy(F.desc("fetched_at"), F.desc("calendar_id")).limit(1)
     return Calendar.from_frame(newest.select(F.inline("events")))
+
+
+def landed_calendar(folder: str, store: Store) -> Calendar:
+    """The newest valid calendar in a landing folder; the bad ones go to quarantine."""
+    documents = read_landed(store.spark.read, folder, CALENDAR_DOCUMENT_SCHEMA)
+    return newest_calendar(screen_calendars(documents, store))
