@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderlog.operators.columns import filled
 from ladderlog.operators.gameweeks import team_season
 from ladderlog.operators.ordering import first_per_group
 from ladderlog.operators.skew import salted_join
@@ -14,7 +15,7 @@ from ladderlog.schemas import LEAGUE, LEAGUE_GAMEWEEK, TEAM, TEAM_GAMEWEEK, TEAM
 
 def team_name_history(log: DataFrame) -> DataFrame:
     """Each team's names as gapless periods of validity; a name that returns starts a new one."""
-    named = log.select(*TEAM_POLL, "entry_name").dropna()
+    named = filled(log.select(*TEAM_POLL, "entry_name"))
     polls = first_per_group(named, TEAM_POLL, ["entry_name"])
     in_time = Window.partitionBy(*TEAM).orderBy("updated_at")
     renamed = ~F.col("entry_name").eqNullSafe(F.lag("entry_name").over(in_time))
@@ -69,6 +70,6 @@ def standings_as_of(log: DataFrame, instants: list[datetime]) -> DataFrame:
     order = standing_order(rows)
 
     # Of the rows that became known between the same two instants, only the best can ever count.
-    arrivals = first_per_group(rows.dropna(subset=["as_of", *TEAM]), ["as_of", *TEAM], order)
+    arrivals = first_per_group(filled(rows, "as_of", *TEAM), ["as_of", *TEAM], order)
     from_then_on = F.explode(F.filter(F.lit(instants), lambda at: at >= F.col("as_of")))
     return first_per_group(arrivals.withColumn("as_of", from_then_on), ["as_of", *TEAM], order)

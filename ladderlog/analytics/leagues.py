@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlog.operators.calendar import Calendar
+from ladderlog.operators.columns import filled
 from ladderlog.operators.gameweeks import in_latest_gameweek, scored, team_season
 from ladderlog.operators.ordering import (
     streak_key,
@@ -32,7 +33,7 @@ def progress_race(table: DataFrame) -> DataFrame:
 
 
 def _totals(table: DataFrame) -> DataFrame:
-    return table.select(*TEAM_GAMEWEEK, "total").where(F.isnotnull("total"))
+    return filled(table.select(*TEAM_GAMEWEEK, "total"))
 
 
 def _leads(table: DataFrame) -> DataFrame:

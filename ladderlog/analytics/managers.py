@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.functions.names import manager_key
+from ladderlog.operators.columns import filled
 from ladderlog.operators.components import connected_components
 from ladderlog.operators.ordering import rank_counts_by_histogram
 from ladderlog.operators.skew import lowest, summed, with_group_values
@@ -13,14 +14,13 @@ from ladderlog.workspace import materialize
 
 
 def _managed_teams(rosters: DataFrame) -> DataFrame:
-    teams = rosters.select(manager_key().alias("manager"), *LEAGUE, F.col("id").alias("league_entry"))
-    return teams.where(F.isnotnull("manager"))
+    return filled(rosters.select(manager_key(), *LEAGUE, "id").toDF("manager", *TEAM), "manager")
 
 
 def manager_leaderboard(rosters: DataFrame, table: DataFrame) -> DataFrame:
     """One progress leaderboard of managers, adding up all the teams that they run."""
     points = ["progress_points", "best_points"]
-    teams = _managed_teams(rosters).dropna().distinct().join(progress_totals(table), TEAM, "left")
+    teams = filled(_managed_teams(rosters)).distinct().join(progress_totals(table), TEAM, "left")
     managers = materialize(
         teams.groupBy("manager").agg(
             F.count("*").alias("teams"),

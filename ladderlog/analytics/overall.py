@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlog.operators.calendar import Calendar
+from ladderlog.operators.columns import filled
 from ladderlog.operators.gameweeks import in_gameweek_before, scored
 from ladderlog.operators.ordering import rank_counts_by_histogram, top_per_group
 from ladderlog.schemas import LEAGUE, NAMES, TEAM, TEAM_GAMEWEEK
@@ -13,7 +14,7 @@ _SUBTOTAL = "all"
 
 def overall_ranking(table: DataFrame) -> DataFrame:
     """Every team's exact rank among all teams in each gameweek, and its movement."""
-    totals = table.select(*TEAM_GAMEWEEK, "total").where(F.isnotnull("total"))
+    totals = filled(table.select(*TEAM_GAMEWEEK, "total"))
     ranked = rank_counts_by_histogram(totals, ["gameweek_no"], "total").select(
         *totals.columns,
         (F.col("higher") + 1).alias("overall_rank"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlog.analytics import history, leagues, managers, overall, sketches, teams
+from ladderlog.operators.gameweeks import latest_updates
 from ladderlog.sources.archive import archived_season
 from ladderlog.sources.dataset import Dataset
 from ladderlog.workspace import materialize
@@ -48,7 +49,7 @@ def progress_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who led each league, from when to when, and by how much at most."""
-    return leagues.leader_spells(Dataset(spark, data_dir).points)
+    return leagues.leader_spells(materialize(Dataset(spark, data_dir).points))
 
 
 def league_competitiveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def monthly_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams of all leagues ranked together in every gameweek."""
-    return overall.overall_ranking(Dataset(spark, data_dir).points)
+    return overall.overall_ranking(materialize(Dataset(spark, data_dir).points))
 
 
 def top_gameweek_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams that joined or left a league from one recorded gameweek to the next."""
-    return history.roster_changes(Dataset(spark, data_dir).points)
+    data = Dataset(spark, data_dir)
+    return history.roster_changes(materialize(latest_updates(data.log, data.calendar)))
 
 
 def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

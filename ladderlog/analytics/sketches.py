@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderlog.functions.names import folded
 from ladderlog.functions.times import utc_day
+from ladderlog.operators.columns import filled
 from ladderlog.operators.gameweeks import scored
 from ladderlog.schemas import TEAM
 
@@ -18,7 +19,7 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_active_teams(log: DataFrame) -> DataFrame:
     """About how many different teams were polled on each day, and in the week ending with it."""
     days = (
-        log.dropna(subset=TEAM)
+        filled(log, *TEAM)
         .groupBy(utc_day("updated_at").alias("polled_on"))
         .agg(F.hll_sketch_agg(F.xxhash64(*TEAM), _HLL_BITS).alias("teams"))
     )
@@ -44,7 +45,7 @@ def frequent_team_names(rosters: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch narrows the names to at most `2 / share` candidates without missing
     any, and only those are counted, so the long tail of rare names is never shuffled.
     """
-    names = rosters.select(folded("entry_name").alias("name")).dropna()
+    names = filled(rosters.select(folded("entry_name").alias("name")))
     candidates = names.freqItems(["name"], share / 2).select(
         F.explode("name_freqItems").alias("candidate")
     )

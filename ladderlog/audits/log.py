@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderlog.functions.times import seconds_between
 from ladderlog.operators.calendar import Calendar
-from ladderlog.operators.gameweeks import scored
+from ladderlog.operators.columns import filled
 from ladderlog.operators.ordering import first_per_group, with_preceding
 from ladderlog.operators.skew import by_group_size, highest, salted_join
 from ladderlog.operators.ties import standing_order
@@ -64,7 +64,7 @@ def late_row_report(log: DataFrame) -> DataFrame:
 
 def rank_audit(log: DataFrame) -> DataFrame:
     """Teams that a snapshot ranks behind a team with fewer points."""
-    ranked = log.select(*SNAPSHOT, "league_entry", "total", "rank").dropna()
+    ranked = filled(log.select(*SNAPSHOT, "league_entry", "total", "rank"))
     teams = materialize(first_per_group(ranked, TEAM_POLL, standing_order(ranked)))
 
     def by_team(rows: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _rank_checks(teams: Column) -> dict[str, Column]:
 
 def score_corrections(log: DataFrame, calendar: Calendar) -> DataFrame:
     """Polls at which a team had fewer points than at its poll before, in the same gameweek."""
-    in_season = calendar.assign(scored(log).dropna(subset=TEAM))
+    in_season = calendar.assign(filled(log, *TEAM, "event_total"))
     polls = in_season.groupBy(*TEAM_POLL, "gameweek_no").agg(
         F.max("event_total").alias("event_total")
     )

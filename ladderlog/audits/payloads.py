@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from ladderlog.functions.strict_json import is_object
 
+_FETCH = ["fetch_id", "fetched_at"]
 _ARRAY_SECTIONS = ["standings", "league_entries"]
 
-# Read as text, the string "1" and the number 1 look alike. So every string in a payload, keys
-# included, first gets a mark in front; then the first character of any value gives its type.
-_STRING_MARK = "s"
-_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# Read as text, the string "1" and the number 1 look alike. So all string values in a payload are
+# emptied first, leaving keys alone; after that, the first character of any value gives its type.
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_KEY_OR_STRING_VALUE = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 _TYPE_BY_FIRST_CHARACTER = {
-    _STRING_MARK: "string",
+    "": "string",
     "{": "object",
     "[": "array",
     "t": "boolean",
@@ -25,24 +26,20 @@ def payload_schema_drift(documents: DataFrame) -> DataFrame:
 
     Covers the keys of every well-formed document, valid or not, and of the objects in its arrays.
     """
-    marked = F.regexp_replace("payload", _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    members = documents.where((F.col("http_status") == 200) & is_object("payload")).select(
-        "fetch_id", "fetched_at", F.explode(_members(marked))
+    outlines = documents.where((F.col("http_status") == 200) & is_object("payload")).withColumn(
+        "outline", F.regexp_replace("payload", _KEY_OR_STRING_VALUE, "$1$2$3")
     )
-    key, value = F.col("key"), F.col("value")
-
-    def fields_of(element: Column) -> Column:
-        entries = F.map_entries(_members(element))
-        return F.transform(entries, lambda it: _field(_unmarked(key), it["key"], it["value"]))
-
-    objects = F.filter(F.from_json(value, "array<string>"), lambda it: it.startswith("{"))
-    inner_fields = F.when(
-        _unmarked(key).isin(_ARRAY_SECTIONS) & value.startswith("["),
-        F.flatten(F.transform(objects, fields_of)),
-    ).otherwise(F.array())
-    fields = F.array_append(inner_fields, _field(F.lit("document"), key, value))
+    sections = {"document": F.array("outline")} | {
+        name: F.from_json("outline", f"{name} array<string>")[name] for name in _ARRAY_SECTIONS
+    }
+    by_section = F.map_from_arrays(F.lit(list(sections)), F.array(*sections.values()))
+    element = F.col("element")
+    members = F.when(element.startswith("{"), F.from_json(element, "map<string, string>"))
     return (
-        members.select("fetch_id", "fetched_at", F.inline(fields))
+        outlines.select(*_FETCH, F.explode(by_section).alias("section", "elements"))
+        .select(*_FETCH, "section", F.explode("elements").alias("element"))
+        .select(*_FETCH, "section", F.explode(members).alias("field", "value"))
+        .select(*_FETCH, "section", "field", _json_type(F.col("value")).alias("json_type"))
         .distinct()
         .groupBy("section", "field", "json_type")
         .agg(
@@ -53,20 +50,8 @@ def payload_schema_drift(documents: DataFrame) -> DataFrame:
     )
 
 
-def _members(text: Column) -> Column:
-    return F.from_json(text, "map<string, string>")
-
-
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
-
-
-def _field(section: Column, key: Column, value: Column) -> Column:
+def _json_type(value: Column) -> Column:
     json_type = F.when(value.isNull(), "null")
     for character, name in _TYPE_BY_FIRST_CHARACTER.items():
-        json_type = json_type.when(value.startswith(character), name)
-    return F.struct(
-        section.alias("section"),
-        _unmarked(key).alias("field"),
-        json_type.otherwise("number").alias("json_type"),
-    )
+        json_type = json_type.when(F.substring(value, 1, 1) == character, name)
+    return json_type.otherwise("number")

@@ -1,6 +1,7 @@
 WITH recorded AS (SELECT DISTINCT league_id, gameweek_no FROM {{gameweek_standings}}),
 expected AS (
-    SELECT gameweek_no, row_number() OVER (ORDER BY gameweek_no) AS place, count(*) OVER () AS places
+    SELECT gameweek_no, row_number() OVER (ORDER BY gameweek_no) AS place,
+           count(*) OVER () AS places
     FROM gameweek_deadlines
     WHERE gameweek_no <= (SELECT max(gameweek_no) FROM recorded)
 ), due AS (

@@ -153,9 +153,9 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "store", "documents", "calendars", "backfill", "rosters")
     load.add_argument(
-        "--cutoff", type=_instant, default=DEFAULT_CUTOFF, help="backfill leagues first polled later"
+        "--cutoff", type=_instant, default=DEFAULT_CUTOFF, help="backfill leagues that start later"
     )
-    load.add_argument("--append-only", action="store_true", help="leave the gameweek table as it is")
+    load.add_argument("--append-only", action="store_true", help="leave the gameweek table alone")
     command("rebuild", _rebuild, "store", "calendars")
     command("refresh", _refresh, "store")
     merge = command("merge", _merge, "store")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlog.models.regression import fit_probability, fit_value, sigmoid
+from ladderlog.operators.columns import filled
 from ladderlog.operators.gameweeks import team_season
 from ladderlog.operators.scores import score_spread, with_score_spread
 from ladderlog.operators.skew import highest, salted_join, summed, with_group_values
@@ -81,8 +82,8 @@ def predict_progress(table: DataFrame, train_through: int = 28) -> DataFrame:
     carried = ["gameweek_no", "season_form", "recent_form", "attack", "threat"]
     examples = materialize(
         seen.withColumn("before", F.lag(F.struct(*carried)).over(team_season()))
-        .dropna(subset=["rank", "last_rank"])
         .withColumn("climbed", F.col("rank") < F.col("last_rank"))
+        .where(F.isnotnull("climbed"))
         .select(*TEAM_GAMEWEEK, "climbed", "last_rank", "before")
     )
     before = {name: F.zeroifnull(F.col("before")[name]) for name in carried}
@@ -109,7 +110,7 @@ def _with_pressure(rows: DataFrame) -> DataFrame:
     """Add rough chances of passing the next total up (`attack`) and of being passed (`threat`)."""
     rows = materialize(rows.select(*TEAM_GAMEWEEK, "rank", "last_rank", "total", *_form(0)))
     totals = (
-        rows.dropna(subset=["total"])
+        filled(rows, "total")
         .groupBy(*LEAGUE_GAMEWEEK, "total")
         .agg((F.col("total") + F.avg("recent_form")).alias("heading"))
     )
@@ -131,7 +132,7 @@ def predict_title(
     Covers the leagues polled until gameweek `decided_by` at least. Leagues are dealt into folds,
     and each fold is scored by a model of the others' outcomes.
     """
-    totals = table.select(*TEAM_GAMEWEEK, "event_total", "total").dropna(subset=["total"])
+    totals = filled(table, "total").select(*TEAM_GAMEWEEK, "event_total", "total")
     finish = F.struct("gameweek_no", "total")
     teams = totals.groupBy(*TEAM).agg(F.max(finish).alias("finish"))
     outcomes = (
@@ -149,7 +150,7 @@ def predict_title(
 
     features = [F.col("log_odds"), F.col("deficit"), F.col("recent_form") - F.col("season_form")]
     fold = F.pmod(F.xxhash64("league_id"), F.lit(folds))
-    chances = [fit_probability(examples.where(fold != own), features, "won") for own in range(folds)]
+    chances = [fit_probability(examples.where(fold != n), features, "won") for n in range(folds)]
     # The floor keeps a league's chances from adding up to zero.
     chance = F.greatest(F.array(*chances)[fold.cast("int")], F.lit(1e-12))
     rated = with_group_values(examples.withColumn("chance", chance), LEAGUE, field=summed("chance"))

@@ -51,7 +51,7 @@ def detect_idle_teams(
 
 
 def _cuts(rows: DataFrame) -> DataFrame:
-    """For a cut just before each row: both sides' means, and the t statistic of their difference."""
+    """For a cut just before each row: both sides' means and the t statistic of the drop."""
     level, season = F.col("level"), Window.partitionBy(*TEAM)
     earlier = team_season().rowsBetween(Window.unboundedPreceding, -1)
     lately = team_season().rowsBetween(1 - _MIN_GAMEWEEKS, 0)

@@ -1,8 +1,9 @@
-"""Forgiving projections, for frames whose columns vary."""
+"""Projections and filters by column name."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -11,6 +12,16 @@ def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.select(*(name for name in names if name in present))
 
 
+def filled(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows without a null in the named columns, or in any column if none is named.
+
+    Unlike `dropna`, this reaches the Parquet scan and tells the optimizer what it guarantees.
+    """
+    for name in names or rows.columns:
+        rows = rows.where(F.isnotnull(name))
+    return rows
+
+
 def drop_unnamed(rows: DataFrame) -> DataFrame:
     """Drop columns whose name is empty, such as the index of a frame that came from pandas."""
     return rows.drop("")

@@ -47,5 +47,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge to a lower one has no other edge."""
     ends = edges.select(F.posexplode(F.array("neighbour", "node")).alias("is_higher", "id"))
-    nodes = ends.groupBy("id").agg(F.max("is_higher").alias("is_higher"), F.count("*").alias("edges"))
-    return nodes.where((F.col("is_higher") == 1) & (F.col("edges") > 1)).isEmpty()
+    unsettled = (F.max("is_higher") == 1) & (F.count("*") > 1)
+    return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -12,17 +12,25 @@ from ladderlog.functions.labels import (
 )
 from ladderlog.functions.times import EPOCH
 from ladderlog.operators.calendar import Calendar
-from ladderlog.operators.columns import select_present
+from ladderlog.operators.columns import filled, select_present
 from ladderlog.operators.ordering import first_per_group
 from ladderlog.operators.skew import highest, salted_join, with_group_values
-from ladderlog.operators.snapshots import flag_rows, with_top_score
+from ladderlog.operators.snapshots import with_flags
 from ladderlog.operators.ties import standing_order
-from ladderlog.schemas import GAMEWEEK_STANDING, LEAGUE, STANDING, TEAM, TEAM_GAMEWEEK, TEAM_POLL
+from ladderlog.schemas import (
+    GAMEWEEK_STANDING,
+    LEAGUE,
+    SNAPSHOT,
+    STANDING,
+    TEAM,
+    TEAM_GAMEWEEK,
+    TEAM_POLL,
+)
 
 
 def team_rows(log: DataFrame, calendar: Calendar) -> DataFrame:
     """The log rows that belong to a team and a gameweek, with their `gameweek_no`."""
-    return calendar.assign(select_present(log, STANDING).dropna(subset=TEAM))
+    return calendar.assign(filled(select_present(log, STANDING), *TEAM))
 
 
 def keep_newest(rows: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def label_latest(log: DataFrame, calendar: Calendar) -> DataFrame:
     labels = latest_updates(log, calendar).select(
         *TEAM_POLL, gameweek_label("gameweek_no").alias("gameweek")
     )
-    labelled = log.join(labels, TEAM_POLL, "left")
+    labelled = salted_join(log, labels, TEAM_POLL, "left")
     return labelled.select(*log.columns, F.coalesce("gameweek", F.lit(BLANK)).alias("gameweek"))
 
 
@@ -51,11 +59,26 @@ def gameweek_table(log: DataFrame, calendar: Calendar) -> DataFrame:
     `best_gw` is decided among all rows of the row's own snapshot, even those that a later poll
     replaced, so a gameweek can have several best teams or none.
     """
-    flagged = flag_rows(keep_newest(team_rows(log, calendar)), log)
+    return _flagged(keep_newest(team_rows(log, calendar)), log)
+
+
+def last_gameweek_rows(log: DataFrame, calendar: Calendar) -> DataFrame:
+    """Only each team's last row of `gameweek_table`, for a fraction of the work."""
+    rows = team_rows(log, calendar)
+    last = first_per_group(rows, TEAM, [F.desc("gameweek_no"), *standing_order(rows)])
+    return _flagged(last, log)
+
+
+def _flagged(newest: DataFrame, log: DataFrame) -> DataFrame:
+    flagged = with_flags(_with_top_score(newest, log))
     labelled = flagged.withColumn("gameweek", gameweek_label("gameweek_no"))
     return select_present(labelled, GAMEWEEK_STANDING)
 
 
+def _with_top_score(newest: DataFrame, log: DataFrame) -> DataFrame:
+    return with_group_values(newest, SNAPSHOT, source=log, top_score=highest("event_total"))
+
+
 def merge_rows(table: DataFrame, batch: DataFrame, log: DataFrame, calendar: Calendar) -> DataFrame:
     """Gameweek rows after taking in a `batch` of log rows of any age.
 
@@ -63,7 +86,7 @@ def merge_rows(table: DataFrame, batch: DataFrame, log: DataFrame, calendar: Cal
     whole, the batch included. It may hold other snapshots too, if they are whole.
     """
     candidates = table.unionByName(team_rows(batch, calendar), allowMissingColumns=True)
-    newest = with_top_score(keep_newest(candidates), log)
+    newest = _with_top_score(keep_newest(candidates), log)
     rechecked = F.when(F.col("top_score").isNotNull(), best_flag("top_score"))
     return newest.withColumns(
         {
@@ -76,7 +99,7 @@ def merge_rows(table: DataFrame, batch: DataFrame, log: DataFrame, calendar: Cal
 
 def scored(table: DataFrame) -> DataFrame:
     """The gameweek rows that have a score."""
-    return table.where(F.col("event_total").isNotNull())
+    return filled(table, "event_total")
 
 
 def team_season() -> WindowSpec:

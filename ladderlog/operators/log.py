@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ladderlog.functions.times import utc_day
 from ladderlog.operators.calendar import Span
+from ladderlog.operators.columns import filled
 from ladderlog.operators.ordering import first_per_group, with_run_number
 from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import LEAGUE, NUMBERS, SNAPSHOT, TEAM, TEAM_POLL
@@ -88,7 +89,7 @@ def top_scorers(log: DataFrame) -> DataFrame:
 
 def compact(log: DataFrame) -> DataFrame:
     """One row for each stretch of polls in which a team's numbers stood still."""
-    team_rows = log.select(*TEAM_POLL, *NUMBERS).dropna(subset=TEAM)
+    team_rows = filled(log, *TEAM).select(*TEAM_POLL, *NUMBERS)
     polls = first_per_group(team_rows, TEAM_POLL, standing_order(team_rows))
     return (
         with_run_number(polls, TEAM, "updated_at", NUMBERS)

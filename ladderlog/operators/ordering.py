@@ -110,7 +110,7 @@ def with_rank_counts(rows: DataFrame, group: list[str], score: str) -> DataFrame
 
 
 def rank_counts_by_histogram(
-    rows: DataFrame, group: list[str], score: str, spread_by: ColumnOrName | None = None
+    rows: DataFrame, group: list[str], score: str, spread_by: ColumnOrName = "league_entry"
 ) -> DataFrame:
     """`with_rank_counts` for groups known to be large.
 

@@ -8,6 +8,7 @@ from ladderlog.sources.calendar_documents import judge_calendars, newest_calenda
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.league_documents import screen_documents, valid_documents
 from ladderlog.sources.store import Store
+from ladderlog.workspace import materialize
 
 
 def _accepted_documents(data: Dataset) -> DataFrame:
@@ -42,7 +43,7 @@ def backfill_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with its top-scorer and progress flags."""
-    return snapshots.flag_rows(Dataset(spark, data_dir).log)
+    return snapshots.flag_snapshots(Dataset(spark, data_dir).log)
 
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +104,4 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed snapshot rows that a refresh by high-water mark would take in."""
     marks = high_water_mark(spark, data_dir)
-    return gameweeks.rows_after_mark(snapshot_standings(spark, data_dir), marks)
+    return gameweeks.rows_after_mark(materialize(snapshot_standings(spark, data_dir)), marks)

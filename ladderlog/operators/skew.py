@@ -7,16 +7,19 @@ a plain join on a league, a snapshot or a league's gameweek would hand all of th
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlog.functions import ColumnOrName
 
-# Groups with more rows than this are never given to a single task.
+# Groups with more rows than about this are split over several tasks.
 LARGE_GROUP_SETTING = "spark.ladderlog.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 50_000
+# The keys of large groups are broadcast; this many take a few megabytes.
 MAX_LISTED_GROUPS = 100_000
 
+_ROWS_PER_ESTIMATE = 200
 _SALTS = 1_024
 _TEAM_BLOCK_BITS = 8
 
@@ -50,17 +53,6 @@ def summed(value: ColumnOrName) -> Fold:
     return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
-def _salted(rows: DataFrame, spread_by: ColumnOrName | None) -> DataFrame:
-    """Add a salt that a retried task reproduces.
-
-    By default teams with neighbouring ids share one, so a small league tends to stay in one piece
-    while a large one spreads over all salts.
-    """
-    if spread_by is None:
-        spread_by = F.shiftright("league_entry", _TEAM_BLOCK_BITS)
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-
-
 def with_group_values(
     rows: DataFrame,
     group: list[str],
@@ -69,18 +61,24 @@ def with_group_values(
     spread_by: ColumnOrName | None = None,
     **folds: Fold,
 ) -> DataFrame:
-    """Add aggregates of each row's group, like a window over the group but split by salt.
+    """Add aggregates of each row's group, like a window over the group but split by a salt.
+
+    By default the salt comes from the team, so `rows` should have few rows per team. Neighbouring
+    ids share it: a small league tends to stay in one piece while a large one spreads out.
 
     The aggregates are taken over `source` if given. It may lack whole groups, whose rows then get
     null, but a group that it has must include every team that the group has in `rows`.
     """
+    if spread_by is None:
+        spread_by = F.shiftright("league_entry", _TEAM_BLOCK_BITS)
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(_SALTS))
     whole_group = Window.partitionBy(*group)
     values = (
-        _salted(rows if source is None else source, spread_by)
-        .groupBy(*group, "_salt")
+        (rows if source is None else source)
+        .groupBy(*group, salt.alias("_salt"))
         .agg(*(fold.of_parts().over(whole_group).alias(name) for name, fold in folds.items()))
     )
-    joined = _salted(rows, spread_by).join(values, [*group, "_salt"], "left")
+    joined = rows.withColumn("_salt", salt).join(values, [*group, "_salt"], "left")
     return joined.select(*rows.columns, *folds)
 
 
@@ -90,17 +88,23 @@ def salted_join(
     keys: list[str],
     how: str = "inner",
     *,
-    spread_by: ColumnOrName | None = None,
+    spread_by: ColumnOrName = "league_entry",
 ) -> DataFrame:
-    """Join a `lookup` with one row per key to `rows`, whose keys may be hot.
+    """An inner or left join in which a hot key of `rows` is spread over as many tasks as it needs.
 
-    Each lookup row is copied only to the salts that its key has in `rows`, so cold keys stay
-    cheap. `how` is `inner` or one of the left joins.
+    Only the lookup rows of hot keys are copied. This runs a job to find those keys, so `rows`
+    should be stored or materialized.
     """
-    salted = _salted(rows, spread_by)
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    joined = salted.join(copies, [*keys, "_salt"], how)
-    return joined.select(*rows.columns, *joined.drop(*salted.columns).columns)
+    hot = _large_groups(rows, keys)
+    if hot.num_rows:
+        # The input partition splits even identical rows, and is the same when a task is retried.
+        any_salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), F.col("_salt"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+        rows = _with_salt_count(rows, hot, keys).withColumn("_salt", any_salt)
+        lookup = _with_salt_count(lookup, hot, keys).withColumn("_salt", every_salt)
+        keys = [*keys, "_salt"]
+    joined = rows.join(lookup, keys, how)
+    return joined.select(*rows.columns, *joined.drop(*rows.columns).columns).drop("_salt")
 
 
 def by_group_size(
@@ -111,15 +115,32 @@ def by_group_size(
     This runs a job to size the groups, so `rows` should be stored or materialized. If the large
     groups are too many to broadcast their keys, every group takes the `large` route.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-    oversized = rows.groupBy(*group).count().where(F.col("count") > limit).select(*group)
-    keys = oversized.limit(MAX_LISTED_GROUPS + 1).toArrow()
+    keys = _large_groups(rows, group)
     if keys.num_rows == 0:
         return small(rows)
-    if keys.num_rows > MAX_LISTED_GROUPS:
+    if keys.num_rows == MAX_LISTED_GROUPS:
         return large(rows)
-    listed = F.broadcast(spark.createDataFrame(keys))
+    listed = F.broadcast(rows.sparkSession.createDataFrame(keys))
     return small(rows.join(listed, group, "left_anti").select(*rows.columns)).unionByName(
         large(rows.join(listed, group, "left_semi"))
     )
+
+
+def _large_groups(rows: DataFrame, group: list[str]) -> pa.Table:
+    """The keys of the largest oversized groups, and how many `_tasks` each should get.
+
+    Sizes are estimates. They choose how a group is processed and never what comes out.
+    """
+    limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
+    fraction = min(1.0, _ROWS_PER_ESTIMATE / limit)
+    tasks = F.ceil(F.count("*") / (fraction * limit)).alias("_tasks")
+    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg(tasks)
+    largest = sizes.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks"))
+    return largest.limit(MAX_LISTED_GROUPS).toArrow()
+
+
+def _with_salt_count(rows: DataFrame, hot: pa.Table, keys: list[str]) -> DataFrame:
+    listed = rows.sparkSession.createDataFrame(hot).toDF(*(f"_hot_{key}" for key in keys), "_tasks")
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    matched = rows.join(F.broadcast(listed), same_key, "left")
+    return matched.select(*rows.columns, F.coalesce("_tasks", F.lit(1)).alias("_salt"))

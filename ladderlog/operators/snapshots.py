@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ladderlog.functions.labels import best_flag, rank_progress
 from ladderlog.functions.names import player_name
 from ladderlog.functions.times import utc_midnight, whole_seconds
-from ladderlog.operators.skew import highest, with_group_values
+from ladderlog.operators.skew import salted_join
 from ladderlog.schemas import ENTRY_NAMES, FLAGS, NUMBERS, SNAPSHOT, STANDING, TEAM
+from ladderlog.workspace import materialize
 
 # What typists enter as `last_rank` for a team that has none yet.
 NO_LAST_RANK = -1
@@ -45,28 +46,25 @@ def join_entries(standings: DataFrame, entries: DataFrame, within: str) -> DataF
     names = entries.select(
         within, F.col("id").alias("league_entry"), "entry_name", player_name().alias("player_name")
     )
-    return standings.join(names, [within, "league_entry"], "left")
+    return salted_join(standings, names, [within, "league_entry"], "left")
 
 
-def _with_flags(rows: DataFrame) -> DataFrame:
+def with_flags(rows: DataFrame) -> DataFrame:
+    """Turn the `top_score` of each row's snapshot into `best_gw`, and add `progress`."""
     flags = {"best_gw": best_flag("top_score"), "progress": rank_progress()}
     return rows.withColumns(flags).drop("top_score")
 
 
-def with_top_score(rows: DataFrame, log: DataFrame | None = None) -> DataFrame:
-    """Add the highest score of each row's snapshot, as found in `log` or else among `rows`."""
-    return with_group_values(rows, SNAPSHOT, source=log, top_score=highest("event_total"))
-
-
-def flag_rows(rows: DataFrame, log: DataFrame | None = None) -> DataFrame:
-    """Add `progress`, and `best_gw` against the snapshots in `log` or else in `rows`."""
-    return _with_flags(with_top_score(rows, log))
+def flag_snapshots(rows: DataFrame) -> DataFrame:
+    """Add `best_gw` and `progress` to the rows of whole snapshots."""
+    tops = rows.groupBy(*SNAPSHOT).agg(F.max("event_total").alias("top_score"))
+    return with_flags(salted_join(rows, tops, SNAPSHOT, "left"))
 
 
 def snapshot_rows(documents: DataFrame) -> DataFrame:
     """Named, stamped and flagged log rows from parsed league documents."""
     named = join_entries(flatten_standings(documents), flatten_entries(documents), "fetch_id")
-    return _with_flags(named).select("fetch_id", *STANDING, *FLAGS)
+    return with_flags(named).select("fetch_id", *STANDING, *FLAGS)
 
 
 def stamp_records(records: DataFrame, no_last_rank: int = NO_LAST_RANK) -> DataFrame:
@@ -77,7 +75,7 @@ def stamp_records(records: DataFrame, no_last_rank: int = NO_LAST_RANK) -> DataF
 
 def backfill_rows(records: DataFrame, rosters: DataFrame) -> DataFrame:
     """Log rows from hand-typed records. They carry no names, so they get the roster's."""
-    flagged = flag_rows(stamp_records(records))
+    flagged = materialize(flag_snapshots(stamp_records(records)))
     return join_entries(flagged, rosters, "league_id").select(*STANDING, *FLAGS)
 
 

@@ -14,7 +14,7 @@ from ladderlog.operators.gameweeks import (
     with_mark,
 )
 from ladderlog.operators.log import Extent, on_days
-from ladderlog.schemas import LEAGUE, LEAGUE_GAMEWEEK
+from ladderlog.schemas import LEAGUE, LEAGUE_GAMEWEEK, STANDING
 from ladderlog.sources.store import Store
 from ladderlog.workspace import materialize
 
@@ -30,7 +30,8 @@ def refresh_from_marks(store: Store, log: DataFrame) -> DataFrame:
     marks = materialize(high_water_marks(table.read()))
 
     extent = _extent_after(marks, log, calendar)
-    fresh = rows_after_mark(gameweek_table(on_days(log, extent.days), calendar), marks)
+    new_rows = materialize(rows_after_mark(on_days(log, extent.days).select(*STANDING), marks))
+    fresh = gameweek_table(new_rows, calendar)
     table.rewrite(keep_newest(table.read(extent.gameweeks).unionByName(fresh)), extent.gameweeks)
 
     refreshed = (F.col("updated_at") > F.col("mark")).alias("refreshed")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderlog.functions.names import player_name
 from ladderlog.operators.changes import INSERTED, KEPT, UPDATED
+from ladderlog.operators.columns import filled
 from ladderlog.operators.ordering import first_per_group
 from ladderlog.schemas import ENTRY_NAMES, TEAM, typed
 from ladderlog.sources.store import Store
@@ -24,7 +25,7 @@ def upsert_roster(store: Store, entries: DataFrame) -> None:
     """
     table = store.table(ROSTER)
     table.recover()
-    teams = entries.withColumnRenamed("id", "league_entry").dropna(subset=TEAM)
+    teams = filled(entries, "id").withColumnRenamed("id", "league_entry")
     newest = first_per_group(
         teams, TEAM, [F.desc("fetched_at"), *(F.asc_nulls_last(name) for name in ENTRY_NAMES)]
     )

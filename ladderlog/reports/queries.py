@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderlog.operators.gameweeks import last_gameweek_rows
 from ladderlog.reports import dashboard
 from ladderlog.reports.publish import publish_reports
 from ladderlog.sources.dataset import Dataset
@@ -21,7 +22,8 @@ def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's table for its latest gameweek, with rank movement as symbols."""
-    return dashboard.latest_standings(Dataset(spark, data_dir).gameweeks)
+    data = Dataset(spark, data_dir)
+    return dashboard.latest_standings(materialize(last_gameweek_rows(data.log, data.calendar)))
 
 
 def filter_gameweek(spark: SparkSession, data_dir: str, label: str = "GW19") -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Salting cannot tell identical rows apart; adaptive execution splits what is left of them.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no usable statistics, so filters on times could skip nothing.

@@ -21,7 +21,8 @@ SELECT fetch_id, league_id, fetched_at, standings, entries,
        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
             WHEN body IS NULL THEN 'malformed'
             WHEN len(standings) = 0 OR len(entries) = 0 THEN 'missing_array'
-            WHEN len([x FOR x IN standings || entries IF json_type(x) IS DISTINCT FROM 'OBJECT']) > 0
+            WHEN len([x FOR x IN standings || entries
+                      IF json_type(x) IS DISTINCT FROM 'OBJECT']) > 0
               OR len([x FOR x IN texts IF json_type(x) NOT IN ('NULL', 'VARCHAR')]) > 0
               OR len([x FOR x IN numbers IF json_type(x) <> 'NULL' AND (
                       json_type(x) NOT IN ('BIGINT', 'UBIGINT')

@@ -77,17 +77,18 @@ class Table:
         self.recover()
         self._writer(rows).mode("append").parquet(self.path.uri)
 
-    def unseen(self, rows: DataFrame, keys: list[str], partitions: list[Partition]) -> DataFrame:
-        """One row for each key in `rows` that the partitions do not hold; null equals null."""
-        stored = self.read(partitions).select(*(F.col(key).alias(f"_stored_{key}") for key in keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
-        return rows.dropDuplicates(keys).join(stored, same_key, "left_anti")
-
-    def append_unseen(self, rows: DataFrame, keys: list[str]) -> list[Partition]:
-        """Add each key once, however often this is repeated. Returns the partitions of `rows`."""
+    def append_unseen(self, rows: DataFrame) -> list[Partition]:
+        """Add each distinct row once, however often it is offered; null equals null.
+
+        Only the partitions of `rows` are compared with, and those are returned.
+        """
         partitions = self.partitions_of(rows)
         if partitions:
-            self.append(self.unseen(rows, keys, partitions))
+            offered = self._conform(rows).withColumn("_is_new", F.lit(True))
+            stored = self.read(partitions).withColumn("_is_new", F.lit(False))
+            is_new = F.bool_and("_is_new").alias("_is_new")
+            distinct = offered.unionByName(stored).groupBy(*self.schema.names).agg(is_new)
+            self.append(distinct.where("_is_new"))
         return partitions
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:

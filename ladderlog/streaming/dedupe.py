@@ -22,8 +22,4 @@ def dedupe_log(log: DataFrame, store: Store) -> Job:
     Without a watermark, `dropDuplicates` would keep the whole log in the state store. Here the
     output is its own state: a row can only repeat one that was polled on the same day.
     """
-
-    def handle(batch: DataFrame) -> None:
-        store.table(DISTINCT_LOG).append_unseen(batch, STANDING)
-
-    return Job("dedupe_log", store, log.select(*STANDING), handle)
+    return Job("dedupe_log", store, log.select(*STANDING), store.table(DISTINCT_LOG).append_unseen)

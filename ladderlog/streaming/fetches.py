@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.functions.times import shifted, utc_day, utc_hour
+from ladderlog.operators.columns import filled
 from ladderlog.operators.ordering import with_preceding
 from ladderlog.operators.skew import lowest
 from ladderlog.schemas import LEAGUE
@@ -48,8 +49,8 @@ def track_fetch_health(
 
     def handle(batch: DataFrame) -> None:
         is_late = F.col("landed_at") > shifted("fetched_at", max_delay)
-        store.table(LATE_FETCHES).append_unseen(batch.where(is_late), ["fetch_id"])
-        days = timely.append_unseen(batch.where(~is_late), ["fetch_id"])
+        store.table(LATE_FETCHES).append_unseen(batch.where(is_late))
+        days = timely.append_unseen(batch.where(~is_late))
         store.table(FETCH_HEALTH).replace(hourly_health(timely.read(days)), days)
 
     return Job("fetch_health", store, _envelopes(documents), handle)
@@ -76,7 +77,7 @@ def track_fetch_recovery(documents: DataFrame, store: Store) -> Job:
     one_day = timedelta(days=1)
 
     def handle(batch: DataFrame) -> None:
-        touched = fetches.append_unseen(batch, ["fetch_id"])
+        touched = fetches.append_unseen(batch)
         # A retry can follow its failure across midnight.
         days = {*touched, *(day - one_day for day in touched)}
         nearby = fetches.read({*days, *(day + one_day for day in days)})
@@ -102,5 +103,4 @@ def match_retries(fetches: DataFrame) -> DataFrame:
 
 
 def _envelopes(documents: DataFrame) -> DataFrame:
-    envelopes = documents.select(*_FETCH, "landed_at")
-    return envelopes.dropna(subset=["fetch_id", "league_id", "fetched_at"])
+    return filled(documents, "fetch_id", "league_id", "fetched_at").select(*_FETCH, "landed_at")

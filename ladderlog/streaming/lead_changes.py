@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlog.operators.columns import filled
 from ladderlog.operators.ordering import first_per_group, with_preceding
 from ladderlog.operators.skew import highest
-from ladderlog.schemas import LEAGUE, SNAPSHOT
+from ladderlog.schemas import LEAGUE, SNAPSHOT, TEAM, typed
 from ladderlog.sources.store import Store
 from ladderlog.sources.table import Layout
 from ladderlog.streaming.batches import Job
@@ -19,8 +20,7 @@ LEAD_CHANGES = Layout(
 )
 # Each league's last accepted delivery.
 LEADERS = Layout(
-    "leaders",
-    "league_id bigint, updated_at timestamp, loaded_at timestamp, league_entry bigint, total bigint",
+    "leaders", f"{typed([*TEAM, 'total'], 'bigint')}, updated_at timestamp, loaded_at timestamp"
 )
 
 _DELIVERY = [*SNAPSHOT, "loaded_at"]
@@ -39,18 +39,18 @@ def alert_lead_changes(log: DataFrame, store: Store) -> Job:
         arrivals = first_per_group(batch, _DELIVERY, [F.desc("total"), "league_entry"])
         deliveries = materialize(leaders.read().unionByName(arrivals))
         # Alerts go first: once the leaders have moved on, a repeated batch finds no change.
-        alerts.append_unseen(materialize(lead_changes(deliveries)), SNAPSHOT)
+        alerts.append_unseen(materialize(lead_changes(deliveries)))
         leaders.rewrite(first_per_group(deliveries, LEAGUE, [F.desc("updated_at"), "loaded_at"]))
 
-    contenders = log.select(*_DELIVERY, "league_entry", "total").dropna()
+    contenders = filled(log.select(*_DELIVERY, "league_entry", "total"))
     return Job("lead_changes", store, contenders, handle)
 
 
 def lead_changes(deliveries: DataFrame) -> DataFrame:
     """The alerts among deliveries, each of which is given by its leading row."""
     # Of all that came before, the last accepted is the first delivery of the newest snapshot.
-    standing = F.struct("updated_at", -F.unix_micros("loaded_at"), "league_entry")
-    ordered = with_preceding(deliveries, LEAGUE, ["loaded_at", "updated_at"], last=highest(standing))
+    last = highest(F.struct("updated_at", -F.unix_micros("loaded_at"), "league_entry"))
+    ordered = with_preceding(deliveries, LEAGUE, ["loaded_at", "updated_at"], last=last)
     is_accepted = F.col("updated_at") > F.col("last.updated_at")
     is_new_leader = F.col("league_entry") != F.col("last.league_entry")
     return ordered.where(is_accepted & is_new_leader).select(

@@ -22,7 +22,8 @@ TEAM_SUMMARY = Layout(
     "live_team_summary", f"{typed(_SUMMARY_COLUMNS, 'bigint')}, moves map<bigint, string>"
 )
 FRESHNESS = Layout(
-    "live_freshness", "league_id bigint, last_update timestamp, silent_seconds bigint, stale boolean"
+    "live_freshness",
+    "league_id bigint, last_update timestamp, silent_seconds bigint, stale boolean",
 )
 POLLING_SESSIONS = Layout(
     "polling_sessions", "league_id bigint, first_poll timestamp, last_poll timestamp, polls bigint"
@@ -95,4 +96,5 @@ def track_polling_sessions(
         F.max("updated_at").alias("last_poll"),
         F.array_size(F.collect_set("updated_at")).alias("polls"),
     )
-    return Job("polling_sessions", store, sessions, store.table(POLLING_SESSIONS).replace, "complete")
+    table = store.table(POLLING_SESSIONS)
+    return Job("polling_sessions", store, sessions, table.replace, "complete")

@@ -178,7 +178,8 @@ def _archive(random: Random) -> list[dict]:
         *[None, "", "NaT", "2025-02-30T10:00:00Z", "2025-03-14T24:00:00Z", "2025-03-14"],
         *["2025-03-16T21:15:14", " 2025-03-16T21:15:14Z", "2025-03-16T21:15:14Z\n"],
     ]
-    labels = [*["GW1", "GW01", "GW9", "GW10"] * 4, None, "GW", "gw2", "GW2\n", "GW٣", "GW1234567890"]
+    labels = ["GW1", "GW01", "GW9", "GW10"] * 4
+    labels += [None, "GW", "gw2", "GW2\n", "GW٣", "GW1234567890"]
     return [
         {"league_id": league, **_standing(random, team), **_names(random)}
         | {"update_text": random.choice(times), "gameweek": random.choice(labels)}

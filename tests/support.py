@@ -47,7 +47,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
     )
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
