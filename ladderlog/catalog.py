@@ -1,8 +1,9 @@
 """Every query by name. A query is a function of a session and a dataset folder."""
 
-import inspect
 from collections.abc import Callable
 from importlib import import_module
+from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,15 @@ _PACKAGES = ["plans", "reports", "sources", "operators", "audits", "analytics",
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of each package's `queries` module."""
+    """The queries of every package's `queries` module."""
     modules = (import_module(f"ladderlog.{package}.queries") for package in _PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -18,10 +18,8 @@ LEAD_CHANGES = Layout(
     partition="snapshot_date",
     day_of="updated_at",
 )
-# Each league's last accepted delivery.
-LEADERS = Layout(
-    "leaders", f"{typed([*TEAM, 'total'], 'bigint')}, updated_at timestamp, loaded_at timestamp"
-)
+# The leading row of each league's last accepted delivery.
+LEADERS = Layout("leaders", f"{typed([*TEAM, 'total'], 'bigint')}, updated_at timestamp")
 
 _DELIVERY = [*SNAPSHOT, "loaded_at"]
 
@@ -37,7 +35,7 @@ def alert_lead_changes(log: DataFrame, store: Store) -> Job:
     def handle(batch: DataFrame) -> None:
         leaders.recover()
         arrivals = first_per_group(batch, _DELIVERY, [F.desc("total"), "league_entry"])
-        deliveries = materialize(leaders.read().unionByName(arrivals))
+        deliveries = materialize(arrivals.unionByName(leaders.read(), allowMissingColumns=True))
         # Alerts go first: once the leaders have moved on, a repeated batch finds no change.
         alerts.append_unseen(materialize(lead_changes(deliveries)))
         leaders.rewrite(first_per_group(deliveries, LEAGUE, [F.desc("updated_at"), "loaded_at"]))
@@ -47,9 +45,13 @@ def alert_lead_changes(log: DataFrame, store: Store) -> Job:
 
 
 def lead_changes(deliveries: DataFrame) -> DataFrame:
-    """The alerts among deliveries, each of which is given by its leading row."""
+    """The alerts among deliveries, each of which is given by its leading row.
+
+    A row without `loaded_at` is the leader so far, and comes before all others.
+    """
     # Of all that came before, the last accepted is the first delivery of the newest snapshot.
-    last = highest(F.struct("updated_at", -F.unix_micros("loaded_at"), "league_entry"))
+    came_first = F.struct(F.isnull("loaded_at"), -F.unix_micros("loaded_at"))
+    last = highest(F.struct("updated_at", came_first, "league_entry"))
     ordered = with_preceding(deliveries, LEAGUE, ["loaded_at", "updated_at"], last=last)
     is_accepted = F.col("updated_at") > F.col("last.updated_at")
     is_new_leader = F.col("league_entry") != F.col("last.league_entry")

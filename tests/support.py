@@ -1,7 +1,9 @@
 """Helpers for building rows and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,12 +13,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ladderlog.operators.calendar import Calendar
+from ladderlog.sources.table import Table
+
 
 def at(text: str) -> datetime:
     """A UTC instant from ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+CALENDAR = Calendar(
+    {1: at("2025-08-15 18:00"), 2: at("2025-08-22 18:00"), 3: at("2025-08-30 10:00")}
+)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def poll(team: int | None, updated: str, loaded: str | None = None, **values) -> dict:
+    """A log row, in league 1 and loaded at once unless stated otherwise."""
+    times = {"updated_at": at(updated), "loaded_at": at(loaded or updated)}
+    return {"league_id": 1, "league_entry": team, **times, **values}
+
+
+def document(fetch_id: int, fetched: str, scores: dict[int, int] | None = None, **values) -> dict:
+    """A delivery for league 1, with a payload that lists the given score for each team."""
+    scores = scores or {1: 0}
+    body = {
+        "standings": [{"league_entry": team, "event_total": n} for team, n in scores.items()],
+        "league_entries": [{"id": team, "entry_name": f"Team {team}"} for team in scores],
+    }
+    envelope = {"fetch_id": fetch_id, "fetched_at": at(fetched), "landed_at": at(fetched)}
+    return {**envelope, "league_id": 1, "http_status": 200, "payload": json.dumps(body), **values}
+
+
+def data_files(table: Table) -> dict[str, set[str]]:
+    """A table's file names by partition folder; a rewritten partition has new ones."""
+    return {
+        folder.name: {file.name for file in folder.glob("*.parquet")}
+        for folder in Path(table.path.uri).glob("*=*")
+    }
+
+
+def rewritten(table: Table, before: dict[str, set[str]]) -> set[str]:
+    return {name for name, files in data_files(table).items() if files != before.get(name)}
+
+
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows given as tuples, or as dictionaries in which anything left out is null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
