@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 
 from ladderlog.functions.times import utc_day
 from ladderlog.operators.calendar import Calendar
+from ladderlog.operators.columns import filled
 from ladderlog.sources.league_documents import valid_documents
 from ladderlog.workspace import materialize
 
 
 def calendar_revisions(judged: DataFrame) -> DataFrame:
     """Every deadline that was added, removed or moved between consecutive valid calendars."""
-    # The service has one calendar for all leagues, so its versions form one short sequence.
-    earlier_events = F.lag("events").over(Window.orderBy("fetched_at", "calendar_id"))
-    pairs = valid_documents(judged).withColumn("earlier_events", earlier_events)
-    deadlines = F.map_zip_with(
-        F.map_from_entries("earlier_events"),
-        F.map_from_entries("events"),
-        lambda _, old, new: F.struct(old.alias("old_deadline"), new.alias("new_deadline")),
-    )
-    old, new = F.col("deadlines.old_deadline"), F.col("deadlines.new_deadline")
+    calendars = valid_documents(judged)
+    # There is one calendar for all leagues, so the ids of its versions form one short sequence.
+    previous_id = F.lag("calendar_id").over(Window.orderBy("fetched_at", "calendar_id"))
+    steps = filled(calendars.select("calendar_id", "fetched_at", previous_id.alias("previous_id")))
+
+    def deadlines(version: str, name: str) -> DataFrame:
+        events = calendars.select("calendar_id", F.inline("events"))
+        return steps.join(events.toDF(version, "gameweek_no", name), version)
+
+    old, new = F.col("old_deadline"), F.col("new_deadline")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
     return (
-        pairs.select("*", F.explode(deadlines).alias("gameweek_no", "deadlines"))
+        deadlines("previous_id", "old_deadline")
+        .join(deadlines("calendar_id", "new_deadline"), [*steps.columns, "gameweek_no"], "full")
         .where(~old.eqNullSafe(new))
-        .select("calendar_id", "gameweek_no", "fetched_at", change.alias("change"), "deadlines.*")
+        .select("calendar_id", "gameweek_no", "fetched_at", change.alias("change"), old, new)
     )
 
 

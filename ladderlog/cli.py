@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from ladderlog.catalog import all_queries
-from ladderlog.functions.times import EPOCH
 from ladderlog.operators.log import DEFAULT_CUTOFF
 from ladderlog.plans.calendar_change import change_calendar
 from ladderlog.plans.daily_load import LoadInputs, append_new_rows, run_daily_load
@@ -70,7 +69,7 @@ def _refresh(args: argparse.Namespace) -> None:
 def _merge(args: argparse.Namespace) -> None:
     """Merge newly loaded rows, however late, into the gameweek table."""
     store = _store(args)
-    print(f"Batches merged: {merge_loaded_rows(store, store.log.read(), args.since)}")
+    print(f"Batches merged: {merge_loaded_rows(store, store.log.read())}")
 
 
 def _change_calendar(args: argparse.Namespace) -> None:
@@ -158,8 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--append-only", action="store_true", help="leave the gameweek table alone")
     command("rebuild", _rebuild, "store", "calendars")
     command("refresh", _refresh, "store")
-    merge = command("merge", _merge, "store")
-    merge.add_argument("--since", type=_instant, default=EPOCH, help="skip rows loaded earlier")
+    command("merge", _merge, "store")
     command("change-calendar", _change_calendar, "store", "calendars")
     expire = command("expire", _expire, "store")
     expire.add_argument("--days", type=int, default=DEFAULT_RETENTION.days, help="days kept whole")

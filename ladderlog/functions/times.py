@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ladderlog.functions import ColumnOrName, column
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-MICROSECOND = timedelta(microseconds=1)
+_MICROSECOND = timedelta(microseconds=1)
 _HOUR_SECONDS = 3_600
 _DAY_SECONDS = 86_400
 
@@ -17,12 +17,16 @@ ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
 
 def from_micros(micros: int) -> datetime:
     """A collected `unix_micros` value as an instant; collected timestamps lose their zone."""
-    return EPOCH + micros * MICROSECOND
+    return EPOCH + micros * _MICROSECOND
+
+
+def to_micros(instant: datetime) -> int:
+    return (instant - EPOCH) // _MICROSECOND
 
 
 def shifted(instant: ColumnOrName, by: timedelta) -> Column:
     """Add elapsed time. Spark's day intervals follow the wall clock across daylight saving."""
-    return F.timestamp_micros(F.unix_micros(instant) + by // MICROSECOND)
+    return F.timestamp_micros(F.unix_micros(instant) + by // _MICROSECOND)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -14,15 +14,17 @@ from ladderlog.schemas import TEAM
 
 # A poll this soon after the deadline shows an unfinished gameweek, in which everyone looks idle.
 _PLAYING_TIME = timedelta(days=2)
-# Levels are multiples of the gameweek's median. The cap disarms scores that are wildly wrong, and
-# the floor on their scatter keeps a few very even scores from passing for certainty.
+# Levels are multiples of the gameweek's median. The cap disarms scores that are wildly wrong.
 _MAX_LEVEL = 2.5
-_MIN_SCATTER = 0.15
+# A season is too short to measure a team's scatter well, so its estimate starts from so many
+# gameweeks of the usual scatter.
+_USUAL_SCATTER = 0.25
+_PRIOR_GAMEWEEKS = 20
 _MIN_GAMEWEEKS = 4
 
 
 def detect_idle_teams(
-    table: DataFrame, calendar: Calendar, min_decline: float = 0.25, min_evidence: float = 4.0
+    table: DataFrame, calendar: Calendar, min_decline: float = 0.2, min_evidence: float = 3.0
 ) -> DataFrame:
     """Teams whose scores fell for good, and the gameweek from which they did.
 
@@ -68,6 +70,7 @@ def _cuts(rows: DataFrame) -> DataFrame:
     n_before, n_since = F.col("gameweeks_before"), F.col("gameweeks_since")
     before, since = F.col("level_before"), F.col("sum_since") / n_since
     unexplained = F.col("squares") - n_before * before**2 - n_since * since**2
-    variance = F.greatest(F.try_divide(unexplained, n_before + n_since - 2), F.lit(_MIN_SCATTER**2))
+    prior = _PRIOR_GAMEWEEKS * _USUAL_SCATTER**2
+    variance = (unexplained + prior) / (n_before + n_since - 2 + _PRIOR_GAMEWEEKS)
     evidence = (before - since) * F.sqrt(n_before * n_since / (n_before + n_since) / variance)
     return sums.withColumns({"level_since": since, "evidence": evidence})

@@ -20,6 +20,7 @@ from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import (
     GAMEWEEK_STANDING,
     LEAGUE,
+    LEAGUE_GAMEWEEK,
     SNAPSHOT,
     STANDING,
     TEAM,
@@ -35,7 +36,8 @@ def team_rows(log: DataFrame, calendar: Calendar) -> DataFrame:
 
 def keep_newest(rows: DataFrame) -> DataFrame:
     """One row per team and gameweek, whatever the order and the repeats of `rows`."""
-    return first_per_group(rows, TEAM_GAMEWEEK, standing_order(rows))
+    # Spark's sort is fastest on its first column, so the most selective one leads.
+    return first_per_group(rows, ["league_entry", *LEAGUE_GAMEWEEK], standing_order(rows))
 
 
 def latest_updates(log: DataFrame, calendar: Calendar) -> DataFrame:

@@ -1,9 +1,11 @@
 """The steps of the load, each run by itself on a dataset, for tracing where a value came from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ladderlog.functions.labels import BLANK
 from ladderlog.operators import gameweeks, log, snapshots
-from ladderlog.schemas import LEAGUE
+from ladderlog.schemas import LEAGUE, NAMES
 from ladderlog.sources.calendar_documents import judge_calendars, newest_calendar
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.league_documents import screen_documents, valid_documents
@@ -25,6 +27,12 @@ def flatten_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.flatten_entries(_accepted_documents(Dataset(spark, data_dir)))
 
 
+def join_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row under the names that the roster has now, instead of those of its time."""
+    data = Dataset(spark, data_dir)
+    return snapshots.join_entries(data.log.drop(*NAMES), data.rosters, "league_id")
+
+
 def snapshot_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed documents as log rows with names, a time stamp and flags; bad ones are set aside."""
     return snapshots.snapshot_rows(_accepted_documents(Dataset(spark, data_dir)))
@@ -82,6 +90,17 @@ def label_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return gameweeks.label_latest(data.log, data.calendar)
 
 
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rows that compete for a place in the gameweek table, ties and repeats included."""
+    return label_latest(spark, data_dir).where(F.col("gameweek") != BLANK)
+
+
+def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winner among each team's rows in each gameweek, before flags are added."""
+    data = Dataset(spark, data_dir)
+    return gameweeks.keep_newest(gameweeks.team_rows(data.log, data.calendar))
+
+
 def assign_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row, with each team's last poll of a gameweek labelled by the newest calendar."""
     data = Dataset(spark, data_dir)

@@ -19,6 +19,7 @@ def change_calendar(store: Store, log: DataFrame, calendar: Calendar) -> DataFra
     """
     table = store.gameweeks
     table.recover()
+    store.deadlines.recover()
     moved = calendar.changed_gameweeks(store.calendar())
     spans = [span for number, span in calendar.spans.items() if number in moved]
 
@@ -29,7 +30,7 @@ def change_calendar(store: Store, log: DataFrame, calendar: Calendar) -> DataFra
     affected = table.partitions_of(changes)
     remaining = pairs.where(F.col("gameweek_no").isin(affected) & F.col("new").isNotNull())
     table.rewrite(remaining.select(*TEAM_GAMEWEEK, "new.*"), affected)
-    store.deadlines.replace(calendar.to_frame(store.spark))
+    store.deadlines.rewrite(calendar.to_frame(store.spark))
 
     return changes.select(
         *TEAM_GAMEWEEK,

@@ -14,7 +14,7 @@ from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land, read_landed
 from ladderlog.sources.league_documents import screen_documents, valid_documents
 from ladderlog.sources.store import Store
-from ladderlog.workspace import new_folder
+from ladderlog.workspace import materialize, new_folder
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ def append_new_rows(inputs: LoadInputs, store: Store, cutoff: datetime = DEFAULT
     records = spark.read.schema(schemas.BACKFILL_SCHEMA).parquet(inputs.backfill_records)
     rosters = spark.read.schema(schemas.ROSTER_SCHEMA).parquet(inputs.rosters)
     covered = leagues_with_history(store.log.read(), cutoff)
-    history = backfill_rows(salted_join(records, covered, schemas.LEAGUE, "left_anti"), rosters)
+    needed = materialize(salted_join(records, covered, schemas.LEAGUE, "left_anti"))
+    history = backfill_rows(needed, rosters)
 
     documents = read_landed(spark.read, inputs.league_documents, schemas.LEAGUE_DOCUMENT_SCHEMA)
     snapshots = snapshot_rows(valid_documents(screen_documents(documents, store)))

@@ -1,11 +1,9 @@
 """Merge log rows of any age into the gameweek table, with the result of a full rebuild."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlog.functions.times import EPOCH, MICROSECOND, from_micros, utc_day
+from ladderlog.functions.times import from_micros, utc_day
 from ladderlog.operators.gameweeks import merge_rows
 from ladderlog.operators.log import Extent, on_days
 from ladderlog.sources.store import Store
@@ -23,26 +21,22 @@ def merge_batch(store: Store, log: DataFrame, batch: DataFrame) -> None:
     table.rewrite(merged, extent.gameweeks)
 
 
-def merge_loaded_rows(store: Store, log: DataFrame, since: datetime = EPOCH) -> int:
-    """Merge the rows loaded from `since` on, a UTC month of `loaded_at` at a time.
+def merge_loaded_rows(store: Store, log: DataFrame) -> int:
+    """Merge the rows loaded since the last rebuild or merge, a UTC month of `loaded_at` at a time.
 
     Each finished batch is recorded by its last `loaded_at`, and the next run goes on from there,
     whether this one ended or was stopped. Returns the number of batches merged.
     """
-    finished = store.root / "_merged_batches"
     loaded_at = F.col("loaded_at")
-    recorded = [from_micros(int(marker.name)) for marker in finished.children()]
-    merged_through = max([since - MICROSECOND, *recorded])
-
-    months = (
-        log.where(loaded_at > merged_through)
-        .groupBy(F.trunc(utc_day(loaded_at), "month"))
-        .agg(F.max(F.unix_micros(loaded_at)).alias("last_load"))
-        .collect()
-    )
-    for last_load in sorted(month.last_load for month in months):
-        known = log.where(loaded_at <= from_micros(last_load))
-        merge_batch(store, known, known.where(loaded_at > merged_through))
-        (finished / str(last_load)).touch()
-        merged_through = from_micros(last_load)
-    return len(months)
+
+    def unmerged(rows: DataFrame) -> DataFrame:
+        mark = store.merged_through()
+        return rows if mark is None else rows.where(loaded_at > mark)
+
+    months = unmerged(log).groupBy(F.trunc(utc_day(loaded_at), "month"))
+    ends = sorted(end for _, end in months.agg(F.max(F.unix_micros(loaded_at))).collect())
+    for last_load in map(from_micros, ends):
+        known = log.where(loaded_at <= last_load)
+        merge_batch(store, known, unmerged(known))
+        store.record_merged(last_load)
+    return len(ends)

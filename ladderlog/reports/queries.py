@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderlog.operators.gameweeks import last_gameweek_rows
 from ladderlog.reports import dashboard
 from ladderlog.reports.publish import publish_reports
+from ladderlog.schemas import TEAM
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.store import Store
 from ladderlog.workspace import materialize, new_folder
@@ -15,6 +16,16 @@ def last_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.last_update(Dataset(spark, data_dir).log)
 
 
+def progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's climbs, falls, top scores and progress points, without names or positions."""
+    return dashboard.progress_totals(Dataset(spark, data_dir).nameless_gameweeks)
+
+
+def team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's most recent known team and manager name."""
+    return Dataset(spark, data_dir).gameweeks.groupBy(*TEAM).agg(*dashboard.latest_names())
+
+
 def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's leaderboard: how often each team climbed, fell and was top scorer."""
     return dashboard.team_summary(Dataset(spark, data_dir).gameweeks)

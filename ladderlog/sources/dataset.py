@@ -9,6 +9,7 @@ from ladderlog import schemas
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.gameweeks import gameweek_table, keep_newest, team_rows
 from ladderlog.sources.files import SharedPath
+from ladderlog.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class Dataset:
     @cached_property
     def log(self) -> DataFrame:
         """The snapshot log. Before the first load there is none, which reads as empty."""
-        if not SharedPath(self.spark, self.path("standings_log")).exists():
+        if not self._has("standings_log"):
             return self.spark.createDataFrame([], schemas.LOG_SCHEMA)
         return self._read("standings_log", schemas.LOG_SCHEMA).drop("snapshot_date")
 
@@ -51,22 +52,32 @@ class Dataset:
 
     @cached_property
     def gameweeks(self) -> DataFrame:
-        """The gameweek table, derived from the log on the fly."""
+        """The gameweek table: the stored one if there is one, else derived from the log."""
+        if self._has("gameweek_standings"):
+            return Store(self.spark, self.folder).gameweeks.read()
         return gameweek_table(self.log, self.calendar)
 
     @cached_property
     def nameless_gameweeks(self) -> DataFrame:
         """`gameweeks` without the names, which are most of the log's bytes."""
+        if self._has("gameweek_standings"):
+            return self.gameweeks.drop(*schemas.NAMES)
         return gameweek_table(self.log.drop(*schemas.NAMES), self.calendar)
 
     @cached_property
     def points(self) -> DataFrame:
         """Only each team's `event_total` and `total` per gameweek, which is cheaper still."""
-        rows = self.log.select(*schemas.TEAM_POLL, "event_total", "total")
-        return keep_newest(team_rows(rows, self.calendar)).drop("updated_at")
+        columns = [*schemas.TEAM_GAMEWEEK, "event_total", "total"]
+        if self._has("gameweek_standings"):
+            return self.gameweeks.select(*columns)
+        polls = team_rows(self.log, self.calendar).select(*columns, "updated_at")
+        return keep_newest(polls).select(*columns)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def _has(self, table: str) -> bool:
+        return SharedPath(self.spark, self.path(table)).exists()
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system the session can reach."""
 
+from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -41,6 +42,17 @@ class SharedPath:
         system, path = self._resolve()
         system.createNewFile(path)
 
+    def write_lines(self, lines: list[str]) -> None:
+        """Create a small text file."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+
+    def read_lines(self) -> list[str]:
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
     def remove(self) -> None:
         """Delete a file or folder. Only for paths that the caller has just made itself."""
         system, path = self._resolve()

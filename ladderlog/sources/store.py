@@ -1,10 +1,12 @@
 """A store: the folder that holds one season's tables."""
 
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderlog.functions.times import from_micros, to_micros
 from ladderlog.operators.calendar import Calendar
 from ladderlog.schemas import DEADLINE_SCHEMA, FLAGS, GAMEWEEK_SCHEMA, LOG_SCHEMA, TEAM, typed
 from ladderlog.sources.files import SharedPath
@@ -35,6 +37,7 @@ class Store:
         self.log = self.table(LOG)
         self.gameweeks = self.table(GAMEWEEKS)
         self.deadlines = self.table(DEADLINES)
+        self._merged = self.root / "_merged_through"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -48,6 +51,14 @@ class Store:
         """The calendar that the gameweek table was built with."""
         return Calendar.from_frame(self.deadlines.read())
 
+    def merged_through(self) -> datetime | None:
+        """The `loaded_at` up to which every log row is known to be in the gameweek table."""
+        marks = (from_micros(int(marker.name)) for marker in self._merged.children())
+        return max(marks, default=None)
+
+    def record_merged(self, last_load: datetime) -> None:
+        (self._merged / str(to_micros(last_load))).touch()
+
     def append_to_log(self, rows: DataFrame) -> None:
         """Append rows, creating the log if need be. Rows without `loaded_at` get the present."""
         if "loaded_at" not in rows.columns:

@@ -108,8 +108,7 @@ class Table:
             return
         entry = self._journal / uuid.uuid4().hex
         self._conform(rows).write.parquet((entry / "rows").uri)
-        for value in partitions or []:
-            (entry / "partitions" / str(value)).touch()
+        (entry / "partitions").write_lines([str(value) for value in partitions or []])
         (entry / "ready").touch()
         self._apply(entry)
         # The marker goes first, so that a half-removed entry is never applied.
@@ -125,7 +124,7 @@ class Table:
 
     def _apply(self, entry: SharedPath) -> None:
         rows = self.spark.read.schema(self.schema).parquet((entry / "rows").uri)
-        self._overwrite(rows, [marker.name for marker in (entry / "partitions").children()] or None)
+        self._overwrite(rows, (entry / "partitions").read_lines() or None)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None) -> None:
         old_files = {folder: folder.any_child() for folder in self._partition_folders(partitions)}

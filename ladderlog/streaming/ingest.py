@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 
 from ladderlog.operators.snapshots import snapshot_rows
 from ladderlog.plans.merge import merge_batch
-from ladderlog.sources.league_documents import (
-    QUARANTINE,
-    judge_documents,
-    rejected_documents,
-    valid_documents,
-)
+from ladderlog.sources.league_documents import screen_documents, valid_documents
 from ladderlog.sources.store import Store
 from ladderlog.sources.table import Layout
 from ladderlog.streaming.batches import Job
@@ -50,9 +45,9 @@ def _log_documents(batch: DataFrame, store: Store) -> DataFrame:
     that was claimed before, by an earlier delivery or by an attempt that was stopped, may be in the
     log wholly or in part, so for those few only the missing rows are added.
     """
-    judged = judge_documents(batch)
-    store.table(QUARANTINE).append(rejected_documents(judged))
-    documents = materialize(valid_documents(judged).dropDuplicates(["fetch_id"]))
+    store.log.recover()
+    accepted = valid_documents(screen_documents(batch, store))
+    documents = materialize(accepted.dropDuplicates(["fetch_id"]))
     rows = materialize(snapshot_rows(documents))
 
     claims = store.table(CLAIMED_FETCHES)
@@ -60,6 +55,9 @@ def _log_documents(batch: DataFrame, store: Store) -> DataFrame:
     repeats = materialize(claimed.join(documents, "fetch_id", "left_semi").distinct())
     claims.append(documents.join(repeats, "fetch_id", "left_anti"))
 
-    logged = store.log.read(claims.partitions_of(repeats)).join(repeats, "fetch_id", "left_semi")
-    store.append_to_log(rows.exceptAll(logged.select(*rows.columns)))
+    missing = rows
+    if days := claims.partitions_of(repeats):
+        logged = store.log.read(days).join(repeats, "fetch_id", "left_semi")
+        missing = rows.exceptAll(logged.select(*rows.columns))
+    store.append_to_log(missing)
     return rows

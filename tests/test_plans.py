@@ -119,7 +119,7 @@ def test_a_stopped_merge_resumes_after_its_last_finished_batch(built, monkeypatc
 
     monkeypatch.setattr(merge, "merge_batch", stop_at_the_second)
     with pytest.raises(Stopped):
-        merge.merge_loaded_rows(built, built.log.read(), since=at("2025-09-01"))
+        merge.merge_loaded_rows(built, built.log.read())
     assert merge.merge_loaded_rows(built, built.log.read()) == 2
     assert merge.merge_loaded_rows(built, built.log.read()) == 0
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from ladderlog.operators.queries import has_initial_data
 from ladderlog.operators.snapshots import snapshot_rows
+from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.schemas import ARCHIVE_SCHEMA, BACKFILL_SCHEMA, LEAGUE_DOCUMENT_SCHEMA, LOG_SCHEMA
 from ladderlog.sources import archive, calendar_documents, league_documents
 from ladderlog.sources.dataset import Dataset
@@ -128,6 +129,15 @@ def test_other_tools_can_read_the_csv(spark, tmp_path):
     assert (row["entry_name"], row["update_text"]) == ('a "b",\n\\c', "2025-09-01T06:00:00+00:00")
 
 
+def test_a_store_read_as_a_dataset_serves_its_stored_gameweek_table(spark, awkward_dir, store):
+    derived, stored = Dataset(spark, awkward_dir), Dataset(spark, store.root.uri)
+    rebuild_gameweeks(store, derived.log, derived.calendar)
+    assert stored.log.isEmpty() and stored.calendar == derived.calendar
+    assert_same_rows(stored.gameweeks, derived.gameweeks)
+    assert_same_rows(stored.nameless_gameweeks, derived.nameless_gameweeks)
+    assert_same_rows(stored.points, derived.points)
+
+
 def test_no_league_has_initial_data_while_the_log_is_missing(spark, tmp_path):
     write_table(tmp_path, "league_documents", LEAGUE_DOCUMENT_SCHEMA, [document(1, "2025-09-01")])
     write_table(tmp_path, "backfill_records", BACKFILL_SCHEMA, [])
