@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 from ladderlog.operators.columns import filled
 from ladderlog.operators.gameweeks import team_season
 from ladderlog.operators.ordering import first_per_group
-from ladderlog.operators.skew import salted_join
+from ladderlog.operators.skew import in_one_shuffle, salted_join
 from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import LEAGUE, LEAGUE_GAMEWEEK, TEAM, TEAM_GAMEWEEK, TEAM_POLL
 
 
 def team_name_history(log: DataFrame) -> DataFrame:
     """Each team's names as gapless periods of validity; a name that returns starts a new one."""
-    named = filled(log.select(*TEAM_POLL, "entry_name"))
-    polls = first_per_group(named, TEAM_POLL, ["entry_name"])
     in_time = Window.partitionBy(*TEAM).orderBy("updated_at")
     renamed = ~F.col("entry_name").eqNullSafe(F.lag("entry_name").over(in_time))
-    renames = polls.withColumn("renamed", renamed).where("renamed")
-    return renames.select(
-        *TEAM,
-        F.row_number().over(in_time).cast("long").alias("version"),
-        "entry_name",
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(in_time).alias("valid_to"),
-    )
+
+    def periods(rows: DataFrame) -> DataFrame:
+        polls = first_per_group(rows, TEAM_POLL, ["entry_name"])
+        renames = polls.withColumn("renamed", renamed).where("renamed")
+        return renames.select(
+            *TEAM,
+            F.row_number().over(in_time).cast("long").alias("version"),
+            "entry_name",
+            F.col("updated_at").alias("valid_from"),
+            F.lead("updated_at").over(in_time).alias("valid_to"),
+        )
+
+    return in_one_shuffle(filled(log.select(*TEAM_POLL, "entry_name")), TEAM, periods)
 
 
 def roster_changes(table: DataFrame) -> DataFrame:

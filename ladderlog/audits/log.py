@@ -7,7 +7,7 @@ from ladderlog.functions.times import seconds_between
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.columns import filled
 from ladderlog.operators.ordering import first_per_group, with_preceding
-from ladderlog.operators.skew import by_group_size, highest, salted_join
+from ladderlog.operators.skew import by_group_size, highest, in_one_shuffle, salted_join
 from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import LEAGUE, SNAPSHOT, STANDING, TEAM, TEAM_GAMEWEEK, TEAM_POLL
 from ladderlog.workspace import materialize
@@ -25,12 +25,16 @@ def log_quality(log: DataFrame, calendar: Calendar) -> DataFrame:
         "no_score_rows": F.isnull("event_total") | F.isnull("total"),
         "preseason_rows": F.col("updated_at") < calendar.start,
     }
-    versions = log.groupBy(*STANDING).agg(F.count("*").alias("rows"))
-    polls = versions.groupBy(*TEAM_POLL).agg(
-        F.count("*").alias("versions"),
-        F.sum("rows").alias("rows"),
-        *(_rows_where(fault).alias(name) for name, fault in faults.items()),
-    )
+
+    def per_poll(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*STANDING).agg(F.count("*").alias("rows"))
+        return versions.groupBy(*TEAM_POLL).agg(
+            F.count("*").alias("versions"),
+            F.sum("rows").alias("rows"),
+            *(_rows_where(fault).alias(name) for name, fault in faults.items()),
+        )
+
+    polls = in_one_shuffle(log, SNAPSHOT, per_poll)
     return polls.groupBy(*LEAGUE).agg(
         F.sum("rows").alias("log_rows"),
         F.sum(F.col("rows") - F.col("versions")).alias("repeated_rows"),
@@ -65,19 +69,21 @@ def late_row_report(log: DataFrame) -> DataFrame:
 def rank_audit(log: DataFrame) -> DataFrame:
     """Teams that a snapshot ranks behind a team with fewer points."""
     ranked = filled(log.select(*SNAPSHOT, "league_entry", "total", "rank"))
-    teams = materialize(first_per_group(ranked, TEAM_POLL, standing_order(ranked)))
+    order = standing_order(ranked)
 
     def by_team(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(_rank_checks(F.lit(1)))
+        teams = first_per_group(rows.repartition(*SNAPSHOT), TEAM_POLL, order)
+        return teams.withColumns(_rank_checks(F.lit(1)))
 
     def by_total(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*SNAPSHOT, "total").agg(
+        teams = materialize(first_per_group(rows, TEAM_POLL, order))
+        totals = teams.groupBy(*SNAPSHOT, "total").agg(
             F.count("*").alias("teams"), F.min("rank").alias("rank")
         )
         checks = totals.withColumns(_rank_checks(F.col("teams"))).drop("teams", "rank")
-        return salted_join(rows, checks, [*SNAPSHOT, "total"])
+        return salted_join(teams, checks, [*SNAPSHOT, "total"])
 
-    checked = by_group_size(teams, SNAPSHOT, small=by_team, large=by_total)
+    checked = by_group_size(ranked, SNAPSHOT, small=by_team, large=by_total)
     misranked = checked.where(F.col("best_rank_below") < F.col("rank"))
     return misranked.select(*ranked.columns, "best_rank_below", "computed_rank")
 
@@ -93,14 +99,17 @@ def _rank_checks(teams: Column) -> dict[str, Column]:
 def score_corrections(log: DataFrame, calendar: Calendar) -> DataFrame:
     """Polls at which a team had fewer points than at its poll before, in the same gameweek."""
     in_season = calendar.assign(filled(log, *TEAM, "event_total"))
-    polls = in_season.groupBy(*TEAM_POLL, "gameweek_no").agg(
-        F.max("event_total").alias("event_total")
-    )
     in_time = Window.partitionBy(*TEAM_GAMEWEEK).orderBy("updated_at")
-    return polls.select(
-        *TEAM_POLL,
-        "gameweek_no",
-        F.lag("updated_at").over(in_time).alias("previous_at"),
-        "event_total",
-        (F.lag("event_total").over(in_time) - F.col("event_total")).alias("points_lost"),
-    ).where(F.col("points_lost") > 0)
+
+    def steps(rows: DataFrame) -> DataFrame:
+        points = F.max("event_total").alias("event_total")
+        polls = rows.groupBy(*TEAM_POLL, "gameweek_no").agg(points)
+        return polls.select(
+            *TEAM_POLL,
+            "gameweek_no",
+            F.lag("updated_at").over(in_time).alias("previous_at"),
+            "event_total",
+            (F.lag("event_total").over(in_time) - F.col("event_total")).alias("points_lost"),
+        )
+
+    return in_one_shuffle(in_season, TEAM, steps).where(F.col("points_lost") > 0)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from ladderlog.catalog import all_queries
+from ladderlog.operators.calendar import CalendarError
 from ladderlog.operators.log import DEFAULT_CUTOFF
 from ladderlog.plans.calendar_change import change_calendar
 from ladderlog.plans.daily_load import LoadInputs, append_new_rows, run_daily_load
@@ -40,18 +41,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is _stream and args.job in _DOCUMENT_JOBS and not args.documents:
         parser.error(f"the {args.job} job needs --documents")
-    args.run(args)
+    try:
+        args.run(args)
+    except CalendarError as error:
+        raise SystemExit(f"ladderlog: {error}") from error
 
 
-def _store(args: argparse.Namespace) -> Store:
-    return Store(build_session(), args.store)
+def _store(args: argparse.Namespace, may_be_new: bool = False) -> Store:
+    """A missing store reads as empty, so a mistyped path must not get as far as publishing that."""
+    store = Store(build_session(), args.store)
+    if not (may_be_new or store.root.exists()):
+        raise SystemExit(f"ladderlog: there is no store at {args.store}")
+    return store
 
 
 def _load(args: argparse.Namespace) -> None:
     """Backfill missing history, append the landed snapshots and rebuild the gameweek table."""
     inputs = LoadInputs(args.documents, args.calendars, args.backfill, args.rosters)
     job = append_new_rows if args.append_only else run_daily_load
-    job(inputs, _store(args), args.cutoff)
+    job(inputs, _store(args, may_be_new=True), args.cutoff)
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -99,7 +107,7 @@ def _export(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on a landing folder or on the store's log."""
-    store = _store(args)
+    store = _store(args, may_be_new=args.job in _DOCUMENT_JOBS)
     if args.job in _DOCUMENT_JOBS:
         job = _DOCUMENT_JOBS[args.job](stream_documents(store.spark, args.documents), store)
     else:

@@ -1,7 +1,5 @@
 """Elo-style ratings from each team's scores against the rest of its league."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,13 @@ from ladderlog.analytics.teams import season_series
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.gameweeks import scored
 from ladderlog.operators.ordering import with_rank_counts
-from ladderlog.operators.skew import Transform, by_group_size, summed, with_group_values
+from ladderlog.operators.skew import (
+    MAX_LISTED_GROUPS,
+    Transform,
+    by_group_size,
+    summed,
+    with_group_values,
+)
 from ladderlog.schemas import LEAGUE, LEAGUE_GAMEWEEK, TEAM, TEAM_GAMEWEEK
 from ladderlog.workspace import materialize
 
@@ -36,13 +40,16 @@ def team_ratings(table: DataFrame, calendar: Calendar) -> DataFrame:
     teams = season_series(results, calendar, shares="share", opponents="opponents").withColumns(
         {"rating": F.lit(START_RATING), "peak_rating": F.lit(START_RATING)}
     )
-    play = partial(_play_season, gameweeks=len(calendar.numbers))
-    rated = by_group_size(
-        materialize(teams),
-        LEAGUE,
-        small=partial(play, with_league_stake=_sum_in_task),
-        large=partial(play, with_league_stake=_sum_across_tasks),
-    )
+    gameweeks = len(calendar.numbers)
+
+    def play_small(part: DataFrame) -> DataFrame:
+        return _play_season(part, gameweeks, _sum_by_window)
+
+    def play_large(part: DataFrame) -> DataFrame:
+        are_few = part.select(*LEAGUE).distinct().count() <= MAX_LISTED_GROUPS
+        return _play_season(part, gameweeks, _sum_by_broadcast if are_few else _sum_by_salted_join)
+
+    rated = by_group_size(materialize(teams), LEAGUE, small=play_small, large=play_large)
     rated_gameweeks = F.array_size(F.array_compact("shares")).cast("long")
     return rated.select(*TEAM, "rating", "peak_rating", rated_gameweeks.alias("rated_gameweeks"))
 
@@ -66,9 +73,15 @@ def _play_season(teams: DataFrame, gameweeks: int, with_league_stake: Transform)
     return teams
 
 
-def _sum_in_task(teams: DataFrame) -> DataFrame:
+def _sum_by_window(teams: DataFrame) -> DataFrame:
     return teams.withColumn("league_stake", F.sum("stake").over(Window.partitionBy(*LEAGUE)))
 
 
-def _sum_across_tasks(teams: DataFrame) -> DataFrame:
+def _sum_by_broadcast(teams: DataFrame) -> DataFrame:
+    teams = materialize(teams)
+    sums = teams.groupBy(*LEAGUE).agg(F.sum("stake").alias("league_stake"))
+    return teams.join(F.broadcast(sums), LEAGUE)
+
+
+def _sum_by_salted_join(teams: DataFrame) -> DataFrame:
     return with_group_values(materialize(teams), LEAGUE, league_stake=summed("stake"))

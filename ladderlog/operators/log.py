@@ -14,6 +14,7 @@ from ladderlog.functions.times import utc_day
 from ladderlog.operators.calendar import Span
 from ladderlog.operators.columns import filled
 from ladderlog.operators.ordering import first_per_group, with_run_number
+from ladderlog.operators.skew import in_one_shuffle
 from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import LEAGUE, NUMBERS, SNAPSHOT, TEAM, TEAM_POLL
 
@@ -75,29 +76,36 @@ def initial_data_status(
 
 def top_scorers(log: DataFrame) -> DataFrame:
     """Each snapshot's highest score, how many teams hold it, and the lowest of their ids."""
-    teams = log.groupBy(*SNAPSHOT, "league_entry").agg(F.max("event_total").alias("score"))
-    scores = teams.groupBy(*SNAPSHOT, "score").agg(
-        F.count("league_entry").alias("teams"), F.min("league_entry").alias("first_entry")
-    )
-    return scores.groupBy(*SNAPSHOT).agg(
-        F.max("score").alias("max_event_total"),
-        F.sum("teams").alias("teams"),
-        F.zeroifnull(F.max_by("teams", "score")).alias("best_teams"),
-        F.max_by("first_entry", "score").alias("first_best_entry"),
-    )
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        teams = rows.groupBy(*SNAPSHOT, "league_entry").agg(F.max("event_total").alias("score"))
+        scores = teams.groupBy(*SNAPSHOT, "score").agg(
+            F.count("league_entry").alias("teams"), F.min("league_entry").alias("first_entry")
+        )
+        return scores.groupBy(*SNAPSHOT).agg(
+            F.max("score").alias("max_event_total"),
+            F.sum("teams").alias("teams"),
+            F.zeroifnull(F.max_by("teams", "score")).alias("best_teams"),
+            F.max_by("first_entry", "score").alias("first_best_entry"),
+        )
+
+    return in_one_shuffle(log, SNAPSHOT, summarize)
 
 
 def compact(log: DataFrame) -> DataFrame:
     """One row for each stretch of polls in which a team's numbers stood still."""
-    team_rows = filled(log, *TEAM).select(*TEAM_POLL, *NUMBERS)
-    polls = first_per_group(team_rows, TEAM_POLL, standing_order(team_rows))
-    return (
-        with_run_number(polls, TEAM, "updated_at", NUMBERS)
-        .groupBy(*TEAM, "run", *NUMBERS)
-        .agg(
-            F.min("updated_at").alias("first_seen"),
-            F.max("updated_at").alias("last_seen"),
-            F.count("*").alias("polls"),
+
+    def stretches(rows: DataFrame) -> DataFrame:
+        polls = first_per_group(rows, TEAM_POLL, standing_order(rows))
+        return (
+            with_run_number(polls, TEAM, "updated_at", NUMBERS)
+            .groupBy(*TEAM, "run", *NUMBERS)
+            .agg(
+                F.min("updated_at").alias("first_seen"),
+                F.max("updated_at").alias("last_seen"),
+                F.count("*").alias("polls"),
+            )
+            .select(*TEAM, "first_seen", "last_seen", "polls", *NUMBERS)
         )
-        .select(*TEAM, "first_seen", "last_seen", "polls", *NUMBERS)
-    )
+
+    return in_one_shuffle(filled(log, *TEAM).select(*TEAM_POLL, *NUMBERS), TEAM, stretches)

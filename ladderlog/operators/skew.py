@@ -98,10 +98,10 @@ def salted_join(
     hot = _large_groups(rows, keys)
     if hot.num_rows:
         # The input partition splits even identical rows, and is the same when a task is retried.
-        any_salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), F.col("_salt"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
-        rows = _with_salt_count(rows, hot, keys).withColumn("_salt", any_salt)
-        lookup = _with_salt_count(lookup, hot, keys).withColumn("_salt", every_salt)
+        any_salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), F.col("_tasks"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
+        rows = _with_tasks(rows, hot, keys).withColumn("_salt", any_salt).drop("_tasks")
+        lookup = _with_tasks(lookup, hot, keys).withColumn("_salt", every_salt).drop("_tasks")
         keys = [*keys, "_salt"]
     joined = rows.join(lookup, keys, how)
     return joined.select(*rows.columns, *joined.drop(*rows.columns).columns).drop("_salt")
@@ -120,12 +120,20 @@ def by_group_size(
         return small(rows)
     if keys.num_rows == MAX_LISTED_GROUPS:
         return large(rows)
-    listed = F.broadcast(rows.sparkSession.createDataFrame(keys))
-    return small(rows.join(listed, group, "left_anti").select(*rows.columns)).unionByName(
-        large(rows.join(listed, group, "left_semi"))
+    sized, is_small = _with_tasks(rows, keys, group), F.col("_tasks") == 1
+    return small(sized.where(is_small).drop("_tasks")).unionByName(
+        large(sized.where(~is_small).drop("_tasks"))
     )
 
 
+def in_one_shuffle(rows: DataFrame, group: list[str], work: Transform) -> DataFrame:
+    """Run `work`, whose steps all stay within a group, with one shuffle for ordinary groups.
+
+    Large groups are left to shuffle at every step, so that each step reduces them first.
+    """
+    return by_group_size(rows, group, small=lambda part: work(part.repartition(*group)), large=work)
+
+
 def _large_groups(rows: DataFrame, group: list[str]) -> pa.Table:
     """The keys of the largest oversized groups, and how many `_tasks` each should get.
 
@@ -139,8 +147,8 @@ def _large_groups(rows: DataFrame, group: list[str]) -> pa.Table:
     return largest.limit(MAX_LISTED_GROUPS).toArrow()
 
 
-def _with_salt_count(rows: DataFrame, hot: pa.Table, keys: list[str]) -> DataFrame:
+def _with_tasks(rows: DataFrame, hot: pa.Table, keys: list[str]) -> DataFrame:
     listed = rows.sparkSession.createDataFrame(hot).toDF(*(f"_hot_{key}" for key in keys), "_tasks")
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     matched = rows.join(F.broadcast(listed), same_key, "left")
-    return matched.select(*rows.columns, F.coalesce("_tasks", F.lit(1)).alias("_salt"))
+    return matched.select(*rows.columns, F.coalesce("_tasks", F.lit(1)).alias("_tasks"))

@@ -19,6 +19,10 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        if not SharedPath(self.spark, self.folder).exists():
+            raise FileNotFoundError(f"there is no dataset at {self.folder}")
+
     @cached_property
     def log(self) -> DataFrame:
         """The snapshot log. Before the first load there is none, which reads as empty."""

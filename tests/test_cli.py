@@ -56,6 +56,13 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_a_mistyped_folder_is_an_error_rather_than_an_empty_report(store, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        main(["publish", f"--store={store.root.uri}", f"--output={tmp_path / 'dashboard'}"])
+    with pytest.raises(FileNotFoundError):
+        main(["query", "last_update", f"--data={store.root.uri}"])
+
+
 def test_a_document_stream_needs_a_landing_folder(store, capsys):
     with pytest.raises(SystemExit):
         main(["stream", "snapshots", f"--store={store.root.uri}"])
