@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from ladderlog.functions.labels import BLANK
 from ladderlog.operators.calendar import Calendar
-from ladderlog.operators.gameweeks import scored, team_season, with_latest_gameweek
+from ladderlog.operators.gameweeks import (
+    scored,
+    season_series,
+    team_season,
+    whole_seasons,
+    with_latest_gameweek,
+)
 from ladderlog.operators.ordering import streak_key, with_rank_counts
 from ladderlog.schemas import LEAGUE_GAMEWEEK, TEAM, TEAM_GAMEWEEK
 from ladderlog.workspace import materialize
@@ -56,8 +62,7 @@ def progress_streaks(table: DataFrame, shortest: int = 2) -> DataFrame:
 def team_season_stats(table: DataFrame) -> DataFrame:
     """Each team's typical score, its consistency, and its best and worst gameweek."""
     points, gameweek = F.col("event_total"), F.col("gameweek_no")
-    teams = scored(table).groupBy(*TEAM)
-    return teams.agg(
+    return whole_seasons(scored(table)).agg(
         F.count("*").alias("gameweeks"),
         F.avg(points).alias("mean_points"),
         F.median(points).alias("median_points"),
@@ -69,19 +74,6 @@ def team_season_stats(table: DataFrame) -> DataFrame:
     )
 
 
-def season_series(table: DataFrame, calendar: Calendar, **series: str) -> DataFrame:
-    """One row per team, with each named column as an array over the calendar's gameweeks.
-
-    An element is null where the team has no row.
-    """
-    entries = F.collect_list(F.struct("gameweek_no", F.struct(*series.values())))
-    teams = table.groupBy(*TEAM).agg(F.map_from_entries(entries).alias("season"))
-    aligned = F.transform(calendar.number_array(), lambda no: F.try_element_at("season", no))
-    return teams.withColumn("season", aligned).select(
-        *TEAM, *(F.col("season")[column].alias(name) for name, column in series.items())
-    )
-
-
 def rank_chart(table: DataFrame, calendar: Calendar) -> DataFrame:
     """Each team's ranks and scores side by side, future gameweeks included."""
     return season_series(table, calendar, ranks="rank", points="event_total")

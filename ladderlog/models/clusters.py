@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.functions.labels import BLANK
-from ladderlog.operators.gameweeks import scored
+from ladderlog.operators.gameweeks import scored, whole_seasons
 from ladderlog.schemas import TEAM
 from ladderlog.workspace import materialize
 
@@ -21,8 +21,7 @@ def cluster_teams(table: DataFrame, clusters: int = 5, min_gameweeks: int = 10)
     """
     quartiles = F.percentile("event_total", [0.25, 0.5, 0.75])
     teams = materialize(
-        scored(table)
-        .groupBy(*TEAM)
+        whole_seasons(scored(table))
         .agg(
             F.count("*").alias("gameweeks"),
             quartiles[1].alias("median_points"),

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlog.analytics.teams import season_series
 from ladderlog.operators.calendar import Calendar
-from ladderlog.operators.gameweeks import scored
+from ladderlog.operators.gameweeks import scored, season_series
 from ladderlog.operators.ordering import with_rank_counts
 from ladderlog.operators.skew import (
     MAX_LISTED_GROUPS,
@@ -37,8 +36,9 @@ def team_ratings(table: DataFrame, calendar: Calendar) -> DataFrame:
     results = with_rank_counts(scores, LEAGUE_GAMEWEEK, "event_total").withColumns(
         {"opponents": opponents, "share": (F.col("lower") + draws / 2) / opponents}
     )
+    start = F.lit(START_RATING)
     teams = season_series(results, calendar, shares="share", opponents="opponents").withColumns(
-        {"rating": F.lit(START_RATING), "peak_rating": F.lit(START_RATING)}
+        {"rating": start, "peak_rating": start, "rated_gameweeks": F.lit(0)}
     )
     gameweeks = len(calendar.numbers)
 
@@ -50,26 +50,27 @@ def team_ratings(table: DataFrame, calendar: Calendar) -> DataFrame:
         return _play_season(part, gameweeks, _sum_by_broadcast if are_few else _sum_by_salted_join)
 
     rated = by_group_size(materialize(teams), LEAGUE, small=play_small, large=play_large)
-    rated_gameweeks = F.array_size(F.array_compact("shares")).cast("long")
-    return rated.select(*TEAM, "rating", "peak_rating", rated_gameweeks.alias("rated_gameweeks"))
+    return rated.select(*TEAM, "rating", "peak_rating", "rated_gameweeks")
 
 
 def _play_season(teams: DataFrame, gameweeks: int, with_league_stake: Transform) -> DataFrame:
-    """A team's `stake` is its rating in a gameweek that it plays, and otherwise null."""
-    rating = F.col("rating")
-    for index in range(gameweeks):
-        share, opponents = F.col("shares")[index], F.col("opponents")[index]
-        opposition = (F.col("league_stake") - rating) / opponents
-        expected = 1 / (1 + F.pow(10.0, (opposition - rating) / ODDS_SCALE))
-        new_rating = F.coalesce(rating + K_FACTOR * (share - expected), rating)
-        teams = with_league_stake(teams.withColumn("stake", F.when(share.isNotNull(), rating)))
-        teams = teams.select(
-            *TEAM,
-            "shares",
-            "opponents",
-            new_rating.alias("rating"),
-            F.greatest("peak_rating", new_rating).alias("peak_rating"),
-        )
+    """Play and drop the first element of `shares` and `opponents` until none is left.
+
+    A team's `stake` is its rating in a gameweek that it plays, and otherwise null.
+    """
+    rating, share = F.col("rating"), F.col("shares")[0]
+    opposition = (F.col("league_stake") - rating) / F.col("opponents")[0]
+    expected = 1 / (1 + F.pow(10.0, (opposition - rating) / ODDS_SCALE))
+    new_rating = F.coalesce(rating + K_FACTOR * (share - expected), rating)
+    stake = F.when(share.isNotNull(), rating)
+    played = [
+        new_rating.alias("rating"),
+        F.greatest("peak_rating", new_rating).alias("peak_rating"),
+        (F.col("rated_gameweeks") + share.isNotNull().cast("long")).alias("rated_gameweeks"),
+        *(F.slice(name, 2, gameweeks).alias(name) for name in ["shares", "opponents"]),
+    ]
+    for _ in range(gameweeks):
+        teams = with_league_stake(teams.withColumn("stake", stake)).select(*TEAM, *played)
     return teams
 
 

@@ -15,10 +15,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlog.analytics.teams import season_series
 from ladderlog.models.vectors import NEIGHBOUR_SCHEMA, nearest_rows, nearest_teams, profile_matrix
 from ladderlog.operators.calendar import Calendar
-from ladderlog.operators.gameweeks import scored
+from ladderlog.operators.gameweeks import scored, season_series
 from ladderlog.operators.ordering import top_per_group
 from ladderlog.schemas import LEAGUE, TEAM
 from ladderlog.workspace import materialize

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlog.operators.gameweeks import scored
+from ladderlog.operators.gameweeks import scored, whole_seasons
 from ladderlog.schemas import TEAM
 from ladderlog.workspace import materialize
 
@@ -15,9 +15,7 @@ def adjusted_team_strength(table: DataFrame, sweeps: int = 10) -> DataFrame:
     gameweek and go into the expression, so after the first grouping a sweep shuffles no teams.
     """
     teams = materialize(
-        scored(table)
-        .groupBy(*TEAM)
-        .agg(
+        whole_seasons(scored(table)).agg(
             F.count("*").alias("gameweeks"),
             F.avg("event_total").alias("mean_points"),
             F.collect_list(F.struct("gameweek_no", "event_total")).alias("scores"),

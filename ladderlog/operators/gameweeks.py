@@ -1,6 +1,6 @@
 """The gameweek table: each team's newest log row in each gameweek."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ladderlog.functions.labels import (
@@ -104,6 +104,26 @@ def scored(table: DataFrame) -> DataFrame:
     return filled(table, "event_total")
 
 
+def whole_seasons(table: DataFrame) -> GroupedData:
+    """Group by team for aggregates that keep every value, such as lists and medians.
+
+    Those gain nothing from also running before the shuffle, and the calendar bounds each group.
+    """
+    return table.repartition(*TEAM).groupBy(*TEAM)
+
+
+def season_series(table: DataFrame, calendar: Calendar, **series: str) -> DataFrame:
+    """One row per team, with each named column as an array over the calendar's gameweeks.
+
+    An element is null where the team has no row.
+    """
+    pivoted = whole_seasons(table).pivot("gameweek_no", calendar.numbers)
+    wide = pivoted.agg(*(F.first(source).alias(name) for name, source in series.items()))
+    cells = wide.drop(*TEAM).columns
+    arrays = (F.array(cells[start :: len(series)]).alias(name) for start, name in enumerate(series))
+    return wide.select(*TEAM, *arrays)
+
+
 def team_season() -> WindowSpec:
     """A team's rows in gameweek order. The calendar bounds it, so it is safe at any scale."""
     return Window.partitionBy(*TEAM).orderBy("gameweek_no")
