@@ -110,10 +110,12 @@ def _probes_needed(profiles: DataFrame, centroids: np.ndarray, count: int, recal
     def ids(teams: pa.Table) -> list[tuple[int, int]]:
         return list(zip(*(teams[name].to_pylist() for name in TEAM)))
 
-    search_order = nearest_rows(profile_matrix(panel), centroids, len(centroids))
-    turn_of_cell = dict(zip(ids(panel), search_order.argsort(axis=1) + 1))
+    point_of = dict(zip(ids(panel), profile_matrix(panel)))
     homes = nearest_rows(profile_matrix(pairs), centroids, 1)[:, 0]
-    turns = [turn_of_cell[team][home] for team, home in zip(ids(pairs), homes)]
+    turns = []
+    for team, home in zip(ids(pairs), homes):
+        distances = np.linalg.norm(centroids - point_of[team], axis=1)
+        turns.append((distances <= distances[home]).sum())
     return int(np.quantile(turns, recall, method="higher"))
 
 

@@ -12,7 +12,8 @@ NEIGHBOUR_SCHEMA = (
 )
 
 # Distances are worked out in blocks of about this many, which stay in the processor's cache.
-_BLOCK_SIZE = 500_000
+_BLOCK_SIZE = 100_000
+_MIN_BLOCK_POINTS = 16
 
 
 def profile_matrix(teams: pa.Table) -> np.ndarray:
@@ -26,24 +27,27 @@ def nearest_rows(
     count: int,
     groups: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> np.ndarray:
-    """For each point, the indexes of its `count` nearest targets, nearest first.
+    """For each point, the indexes of its `count` nearest targets in order; -1 once they run out.
 
-    With `groups` for points and targets, a target of the point's own group comes last.
+    With `groups` for the points and the targets, targets of a point's own group are passed over.
     """
-    count = min(count, len(targets))
     half_norms = (targets**2).sum(axis=1) / 2
-    step = max(1, _BLOCK_SIZE // len(targets))
-    found = []
+    step = max(_MIN_BLOCK_POINTS, _BLOCK_SIZE // len(targets))
+    nearest = np.empty((len(points), count), dtype=np.int32)
     for start in range(0, len(points), step):
         block = slice(start, start + step)
-        # Half the squared distance, less a term that is the same for all of a point's targets.
-        remoteness = half_norms - points[block] @ targets.T
+        # Minus half the squared distance, up to a term that is the same for all targets.
+        closeness = points[block] @ targets.T
+        closeness -= half_norms
         if groups is not None:
-            remoteness[groups[0][block, None] == groups[1]] = np.inf
-        best = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-        order = np.take_along_axis(remoteness, best, axis=1).argsort(axis=1, kind="stable")
-        found.append(np.take_along_axis(best, order, axis=1))
-    return np.concatenate(found)
+            closeness[groups[0][block, None] == groups[1]] = -np.inf
+        rows = np.arange(len(closeness))
+        # For so few, picking one at a time is several times faster than partitioning.
+        for place in range(count):
+            best = closeness.argmax(axis=1)
+            nearest[block, place] = np.where(closeness[rows, best] > -np.inf, best, -1)
+            closeness[rows, best] = -np.inf
+    return nearest
 
 
 def nearest_teams(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
@@ -54,7 +58,7 @@ def nearest_teams(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
         points, targets = profile_matrix(seekers), profile_matrix(members)
         own, other = seekers["league_id"].to_numpy(), members["league_id"].to_numpy()
         nearest = nearest_rows(points, targets, count, (own, other))
-        seeker, place = np.nonzero(own[:, None] != other[nearest])
+        seeker, place = np.nonzero(nearest >= 0)
         member = nearest[seeker, place]
         distance = np.linalg.norm(points[seeker] - targets[member], axis=1)
     return pa.table(
