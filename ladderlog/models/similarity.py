@@ -15,7 +15,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlog.models.vectors import NEIGHBOUR_SCHEMA, nearest_rows, nearest_teams, profile_matrix
+from ladderlog.models.vectors import (
+    NEIGHBOUR_SCHEMA,
+    OTHER_TEAM,
+    nearest_rows,
+    nearest_teams,
+    profile_matrix,
+)
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.gameweeks import scored, season_series
 from ladderlog.operators.ordering import top_per_group
@@ -66,15 +72,18 @@ def nearest_profiles(
 
 
 def _keep_nearest(found: DataFrame, count: int) -> DataFrame:
-    others = ["other_league_id", "other_league_entry"]
-    nearest = top_per_group(found, TEAM, ["distance", *others], count)
-    return nearest.select(*TEAM, "position", *others, "distance")
+    """A team's nearest all lie in the `count` lists that start best, so only those are unpacked."""
+    lists = top_per_group(found, TEAM, [F.col("nearest")[0]["distance"]], count)
+    pairs = lists.select(*TEAM, F.inline("nearest"))
+    nearest = top_per_group(pairs, TEAM, ["distance", *OTHER_TEAM], count)
+    return nearest.select(*TEAM, "position", *OTHER_TEAM, "distance")
 
 
 def _with_cells(profiles: DataFrame, count: int, recall: float, min_cell_teams: int) -> DataFrame:
     """Add the `cells` that each team has to search, its own first."""
     teams = profiles.count()
-    cells = min(teams // min_cell_teams, math.isqrt(teams), _MAX_CELLS)
+    # Sending a team to a cell costs as much as thousands of distances, so cells are kept large.
+    cells = min(teams // min_cell_teams, math.isqrt(teams) // 3, _MAX_CELLS)
     if cells < 2:
         return profiles.withColumn("cells", F.array(F.lit(0)))
 
@@ -102,8 +111,7 @@ def _probes_needed(profiles: DataFrame, centroids: np.ndarray, count: int, recal
             yield from nearest_teams(panel, pa.table(batch), count).to_batches()
 
     exact = _keep_nearest(profiles.mapInArrow(search_all, NEIGHBOUR_SCHEMA), count)
-    others = profiles.toDF("other_league_id", "other_league_entry", "profile")
-    pairs = others.join(F.broadcast(exact), others.columns[:2]).toArrow()
+    pairs = profiles.toDF(*OTHER_TEAM, "profile").join(F.broadcast(exact), OTHER_TEAM).toArrow()
     if pairs.num_rows == 0:
         return 1
 

@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from ladderlog.schemas import TEAM
+
+OTHER_TEAM = ["other_league_id", "other_league_entry"]
 NEIGHBOUR_SCHEMA = (
-    "league_id bigint, league_entry bigint, other_league_id bigint, other_league_entry bigint, "
-    "distance double"
+    "league_id bigint, league_entry bigint, "
+    "nearest array<struct<other_league_id bigint, other_league_entry bigint, distance double>>"
 )
 
 # Distances are worked out in blocks of about this many, which stay in the processor's cache.
@@ -51,7 +54,7 @@ def nearest_rows(
 
 
 def nearest_teams(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """Each seeker's `count` nearest members from other leagues, with their exact distances."""
+    """Each seeker's `count` `nearest` members from other leagues, with exact distances."""
     seeker = member = np.empty(0, dtype=int)
     distance = np.empty(0)
     if seekers.num_rows and members.num_rows:
@@ -61,15 +64,11 @@ def nearest_teams(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
         seeker, place = np.nonzero(nearest >= 0)
         member = nearest[seeker, place]
         distance = np.linalg.norm(points[seeker] - targets[member], axis=1)
-    return pa.table(
-        {
-            "league_id": seekers["league_id"].take(seeker),
-            "league_entry": seekers["league_entry"].take(seeker),
-            "other_league_id": members["league_id"].take(member),
-            "other_league_entry": members["league_entry"].take(member),
-            "distance": distance,
-        }
-    )
+    other_ids = [members[name].to_numpy()[member] for name in TEAM]
+    neighbours = pa.StructArray.from_arrays([*other_ids, distance], [*OTHER_TEAM, "distance"])
+    served, starts = np.unique(seeker, return_index=True)
+    lists = pa.ListArray.from_arrays(np.append(starts, len(seeker)), neighbours)
+    return seekers.select(TEAM).take(served).append_column("nearest", lists)
 
 
 # The kernels travel with their tasks, so executors need not have this package installed.
