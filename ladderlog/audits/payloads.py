@@ -12,6 +12,8 @@ _ARRAY_SECTIONS = ["standings", "league_entries"]
 # emptied first, leaving keys alone; after that, the first character of any value gives its type.
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _KEY_OR_STRING_VALUE = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+# With numbers zeroed as well, most elements of an array are the same text and are parsed once.
+_UP_TO_NEXT_NUMBER = rf'\G(?<before>(?:[^"\d-]++|"{_STRING_BODY}")*+)[\d-][\d.eE+-]*+'
 _TYPE_BY_FIRST_CHARACTER = {
     "": "string",
     "{": "object",
@@ -26,8 +28,9 @@ def payload_schema_drift(documents: DataFrame) -> DataFrame:
 
     Covers the keys of every well-formed document, valid or not, and of the objects in its arrays.
     """
+    without_strings = F.regexp_replace("payload", _KEY_OR_STRING_VALUE, "$1$2$3")
     outlines = documents.where((F.col("http_status") == 200) & is_object("payload")).withColumn(
-        "outline", F.regexp_replace("payload", _KEY_OR_STRING_VALUE, "$1$2$3")
+        "outline", F.regexp_replace(without_strings, _UP_TO_NEXT_NUMBER, "${before}0")
     )
     sections = {"document": F.array("outline")} | {
         name: F.from_json("outline", f"{name} array<string>")[name] for name in _ARRAY_SECTIONS
@@ -37,7 +40,7 @@ def payload_schema_drift(documents: DataFrame) -> DataFrame:
     members = F.when(element.startswith("{"), F.from_json(element, "map<string, string>"))
     return (
         outlines.select(*_FETCH, F.explode(by_section).alias("section", "elements"))
-        .select(*_FETCH, "section", F.explode("elements").alias("element"))
+        .select(*_FETCH, "section", F.explode(F.array_distinct("elements")).alias("element"))
         .select(*_FETCH, "section", F.explode(members).alias("field", "value"))
         .select(*_FETCH, "section", "field", _json_type(F.col("value")).alias("json_type"))
         .distinct()

@@ -15,8 +15,10 @@ from ladderlog.workspace import materialize
 # What typists enter as `last_rank` for a team that has none yet.
 NO_LAST_RANK = -1
 
+_MAX_ENTRIES_SCANNED = 24
 
-def flatten_standings(documents: DataFrame) -> DataFrame:
+
+def flatten_standings(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per delivery and `standings` element, with the document's time and top score."""
     stamped = documents.select(
         "fetch_id",
@@ -24,6 +26,7 @@ def flatten_standings(documents: DataFrame) -> DataFrame:
         whole_seconds("fetched_at").alias("updated_at"),
         F.array_max("standings.event_total").alias("top_score"),
         "standings",
+        *keep,
     )
     return stamped.select("*", F.inline("standings")).drop("standings")
 
@@ -62,8 +65,21 @@ def flag_snapshots(rows: DataFrame) -> DataFrame:
 
 
 def snapshot_rows(documents: DataFrame) -> DataFrame:
-    """Named, stamped and flagged log rows from parsed league documents."""
-    named = join_entries(flatten_standings(documents), flatten_entries(documents), "fetch_id")
+    """Named, stamped and flagged log rows from parsed league documents.
+
+    An ordinary document finds its names in its own row, without a shuffle. That would be quadratic
+    for an open league, whose two arrays are flattened and joined instead.
+    """
+    is_ordinary = F.array_size("league_entries") <= _MAX_ENTRIES_SCANNED
+    own_entries = F.filter("league_entries", lambda entry: entry["id"] == F.col("league_entry"))
+    scanned = (
+        flatten_standings(documents.where(is_ordinary), "league_entries")
+        .select("*", F.inline_outer(own_entries))
+        .withColumn("player_name", F.when(F.isnotnull("id"), player_name()))
+    )
+    large = documents.where(~is_ordinary)
+    joined = join_entries(flatten_standings(large), flatten_entries(large), "fetch_id")
+    named = joined.unionByName(scanned.select(*joined.columns))
     return with_flags(named).select("fetch_id", *STANDING, *FLAGS)
 
 

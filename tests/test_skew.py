@@ -11,7 +11,7 @@ from ladderlog.operators.components import connected_components
 from ladderlog.operators.ordering import with_positions, with_preceding, with_rank_counts
 from ladderlog.operators.skew import highest, lowest, salted_join, summed, with_group_values
 from ladderlog.schemas import LEAGUE
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks", "cluster_like")
 
@@ -98,15 +98,32 @@ def test_salted_join_spreads_identical_rows(spark):
     assert_hot_league_is_spread(result)
 
 
-def test_more_large_groups_than_can_be_listed_are_all_split(rows, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 1)
-    routed = skew.by_group_size(
+def routes(rows: DataFrame, group: list[str]) -> DataFrame:
+    return skew.by_group_size(
         rows,
-        LEAGUE,
+        group,
         small=lambda part: part.withColumn("route", F.lit("small")),
         large=lambda part: part.withColumn("route", F.lit("large")),
     )
-    assert rows_of(routed.groupBy("route").count()) == [("large", rows.count())]
+
+
+def test_large_groups_are_recognised_by_times_and_nulls(spark):
+    hot, cold = at("2025-11-02 04:45"), at("2025-11-02 03:45")
+    polls = frame(spark, "at timestamp", [(hot,), (None,)] * 11 + [(cold,)] * 10)
+    expected = {(hot, "large"), (None, "large"), (cold, "small")}
+    assert set(rows_of(routes(polls, ["at"]))) == expected
+
+
+def test_large_groups_are_found_from_an_estimate(spark):
+    polls = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id DIV 10) AS league_id")
+    with settings(spark, {skew.LARGE_GROUP_SETTING: str(skew.DEFAULT_LARGE_GROUP_ROWS)}):
+        counts = routes(polls, LEAGUE).groupBy("route").count()
+    assert rows_of(counts) == [("large", 100_000), ("small", 200_000)]
+
+
+def test_more_large_groups_than_can_be_listed_are_all_split(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 1)
+    assert rows_of(routes(rows, LEAGUE).groupBy("route").count()) == [("large", rows.count())]
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

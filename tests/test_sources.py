@@ -6,6 +6,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ladderlog.audits.payloads import payload_schema_drift
 from ladderlog.operators.queries import has_initial_data
 from ladderlog.operators.snapshots import snapshot_rows
 from ladderlog.plans.rebuild import rebuild_gameweeks
@@ -47,6 +48,18 @@ def test_a_document_becomes_named_and_flagged_rows(spark):
     assert set(rows_of(rows, "updated_at")) == {(at("2025-09-01 06:00"),)}
 
 
+def test_a_huge_document_is_read_whole(spark):
+    delivery = document(1, "2025-09-01", {team: team % 50 for team in range(30_000)})
+    long_name = 'é"' * 100_000
+    delivery["payload"] = delivery["payload"].replace('"Team 0"', json.dumps(long_name))
+    documents = frame(spark, LEAGUE_DOCUMENT_SCHEMA, [delivery])
+
+    rows = snapshot_rows(league_documents.judge_documents(documents))
+    expected = [(team, f"Team {team}" if team else long_name) for team in range(30_000)]
+    assert rows_of(rows, "league_entry", "entry_name") == expected
+    assert payload_schema_drift(documents).count() == 6
+
+
 def test_bad_documents_are_quarantined_intact_with_the_first_verdict_that_applies(spark, store):
     good = json.dumps(BODY)
     rejects = [
@@ -130,8 +143,9 @@ def test_other_tools_can_read_the_csv(spark, tmp_path):
 
 
 def test_a_store_read_as_a_dataset_serves_its_stored_gameweek_table(spark, awkward_dir, store):
-    derived, stored = Dataset(spark, awkward_dir), Dataset(spark, store.root.uri)
+    derived = Dataset(spark, awkward_dir)
     rebuild_gameweeks(store, derived.log, derived.calendar)
+    stored = Dataset(spark, store.root.uri)
     assert stored.log.isEmpty() and stored.calendar == derived.calendar
     assert_same_rows(stored.gameweeks, derived.gameweeks)
     assert_same_rows(stored.nameless_gameweeks, derived.nameless_gameweeks)
