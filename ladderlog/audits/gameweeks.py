@@ -7,7 +7,7 @@ from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.gameweeks import in_gameweek_before, keep_newest, team_rows
 from ladderlog.operators.scores import with_score_spread
 from ladderlog.operators.snapshots import stamp_records
-from ladderlog.schemas import LEAGUE, TEAM_GAMEWEEK, TEAM_POLL
+from ladderlog.schemas import LEAGUE, LEAGUE_GAMEWEEK, TEAM_GAMEWEEK, TEAM_POLL
 from ladderlog.workspace import materialize
 
 
@@ -47,6 +47,20 @@ def missing_gameweeks(log: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def unfinished_gameweeks(table: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each league's gameweeks with teams that were last polled while matches were being played.
+
+    Their scores, ranks and flags are provisional, yet the reports count them like any others.
+    """
+    is_early = F.col("updated_at") < calendar.final_from("gameweek_no")
+    gameweeks = table.groupBy(*LEAGUE_GAMEWEEK).agg(
+        F.count("*").alias("teams"),
+        F.count_if(is_early).alias("unfinished_teams"),
+        F.max("updated_at").alias("last_poll"),
+    )
+    return gameweeks.where(F.col("unfinished_teams") > 0)
+
+
 def carry_over_audit(table: DataFrame) -> DataFrame:
     """Rows whose total or last rank does not follow from the gameweek before.
 

@@ -1,9 +1,10 @@
-"""Which fields the service sends, so that a change in its payload is noticed early."""
+"""What the service sends: which fields its payloads hold, and whether their two arrays agree."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.functions.strict_json import is_object
+from ladderlog.schemas import LEAGUE
 
 _FETCH = ["fetch_id", "fetched_at"]
 _ARRAY_SECTIONS = ["standings", "league_entries"]
@@ -58,3 +59,24 @@ def _json_type(value: Column) -> Column:
     for character, name in _TYPE_BY_FIRST_CHARACTER.items():
         json_type = json_type.when(F.substring(value, 1, 1) == character, name)
     return json_type.otherwise("number")
+
+
+def entry_mismatches(documents: DataFrame) -> DataFrame:
+    """Teams that a parsed document does not list exactly once in each of its two arrays.
+
+    These explain odd log rows: no entry leaves a team unnamed, and two entries double its row.
+    """
+    listings = F.create_map(
+        F.lit(True), F.col("standings.league_entry"), F.lit(False), F.col("league_entries.id")
+    )
+    fetch = ["fetch_id", *LEAGUE]
+    arrays = documents.select(*fetch, F.explode(listings).alias("is_standing", "ids")).distinct()
+    teams = (
+        arrays.withColumn("league_entry", F.explode(F.array_compact("ids")))
+        .groupBy(*fetch, "league_entry")
+        .agg(
+            F.count_if("is_standing").alias("standings"),
+            F.count_if(~F.col("is_standing")).alias("entries"),
+        )
+    )
+    return teams.where((F.col("standings") != 1) | (F.col("entries") != 1))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlog.audits import calendars, gameweeks, log, payloads
+from ladderlog.operators.gameweeks import latest_updates
 from ladderlog.sources.calendar_documents import judge_calendars
 from ladderlog.sources.dataset import Dataset
+from ladderlog.sources.league_documents import judge_documents, valid_documents
 
 
 def log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,12 @@ def missing_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return gameweeks.missing_gameweeks(data.log, data.calendar)
 
 
+def unfinished_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gameweeks that a league last polled before their scores were final."""
+    data = Dataset(spark, data_dir)
+    return gameweeks.unfinished_gameweeks(latest_updates(data.log, data.calendar), data.calendar)
+
+
 def carry_over_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gameweeks whose total or last rank does not follow from the gameweek before."""
     return gameweeks.carry_over_audit(Dataset(spark, data_dir).nameless_gameweeks)
@@ -67,3 +75,9 @@ def calendar_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the service's payloads hold, and since when."""
     return payloads.payload_schema_drift(Dataset(spark, data_dir).league_documents)
+
+
+def entry_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams that a valid document lists without an entry, without a standing, or twice."""
+    judged = judge_documents(Dataset(spark, data_dir).league_documents)
+    return payloads.entry_mismatches(valid_documents(judged))

@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlog.operators.changes import KEPT, compare_tables
+from ladderlog.operators.gameweeks import gameweek_table
 from ladderlog.operators.log import DEFAULT_CUTOFF
-from ladderlog.schemas import LEAGUE, SNAPSHOT
+from ladderlog.schemas import LEAGUE, SNAPSHOT, TEAM_GAMEWEEK
 from ladderlog.sources.store import Store
 
 
@@ -21,6 +23,13 @@ def load_status(store: Store, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     return logged.join(derived, LEAGUE, "left").fillna(0, ["gameweek_rows"])
 
 
+def table_drift(store: Store) -> DataFrame:
+    """The gameweek rows that a rebuild would insert, update or delete; none if all is well."""
+    rebuilt = gameweek_table(store.log.read(), store.calendar())
+    pairs = compare_tables(store.gameweeks.read(), rebuilt, TEAM_GAMEWEEK)
+    return pairs.where(F.col("change") != KEPT)
+
+
 def daily_volume(stored_log: DataFrame) -> DataFrame:
     """Per day of the stored log: rows, leagues, snapshots, rows with a team name, and points."""
     snapshots = stored_log.groupBy("snapshot_date", *SNAPSHOT).agg(

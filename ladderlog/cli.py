@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+from ladderlog.audits.store import table_drift
 from ladderlog.catalog import all_queries
 from ladderlog.operators.calendar import CalendarError
 from ladderlog.operators.log import DEFAULT_CUTOFF
@@ -87,6 +88,13 @@ def _change_calendar(args: argparse.Namespace) -> None:
     changes.groupBy("change").count().show()
 
 
+def _verify(args: argparse.Namespace) -> None:
+    """Fail if the gameweek table differs from what a rebuild would give."""
+    changes = dict(table_drift(_store(args)).groupBy("change").count().collect())
+    if changes:
+        raise SystemExit(f"ladderlog: a rebuild would change rows: {changes}")
+
+
 def _expire(args: argparse.Namespace) -> None:
     """Delete old snapshots that the gameweek table does not need."""
     store = _store(args)
@@ -167,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "store")
     command("merge", _merge, "store")
     command("change-calendar", _change_calendar, "store", "calendars")
+    command("verify", _verify, "store")
     expire = command("expire", _expire, "store")
     expire.add_argument("--days", type=int, default=DEFAULT_RETENTION.days, help="days kept whole")
     command("publish", _publish, "store", "output")

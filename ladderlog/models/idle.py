@@ -1,19 +1,14 @@
 """Teams whose manager has stopped playing."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlog.functions.times import shifted
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.gameweeks import scored, team_season
 from ladderlog.operators.ordering import first_per_group
 from ladderlog.operators.scores import with_score_spread
 from ladderlog.schemas import TEAM
 
-# A poll this soon after the deadline shows an unfinished gameweek, in which everyone looks idle.
-_PLAYING_TIME = timedelta(days=2)
 # Levels are multiples of the gameweek's median. The cap disarms scores that are wildly wrong.
 _MAX_LEVEL = 2.5
 # A season is too short to measure a team's scatter well, so its estimate starts from so many
@@ -32,7 +27,8 @@ def detect_idle_teams(
     since. A team is idle if that step loses at least `min_decline` of its level, is `min_evidence`
     standard errors deep, and still shows in the team's last few gameweeks.
     """
-    is_final = F.col("updated_at") >= shifted(calendar.deadline_of("gameweek_no"), _PLAYING_TIME)
+    # In a gameweek that is still being played, everyone looks idle.
+    is_final = F.col("updated_at") >= calendar.final_from("gameweek_no")
     level = F.least(F.col("event_total") / F.col("median_points"), F.lit(_MAX_LEVEL))
     rows = with_score_spread(scored(table).where(is_final)).where(F.col("median_points") > 0)
 

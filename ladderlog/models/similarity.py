@@ -47,6 +47,7 @@ def similar_teams(
 def score_profiles(table: DataFrame, calendar: Calendar, min_gameweeks: int) -> DataFrame:
     """Each team's points above the mean of every gameweek, with 0 where it has no score."""
     scores = scored(table)
+    # One row per gameweek.
     means = scores.groupBy("gameweek_no").agg(F.avg("event_total").alias("mean_points"))
     edges = scores.join(F.broadcast(means), "gameweek_no").withColumn(
         "edge", F.col("event_total") - F.col("mean_points")
@@ -87,8 +88,8 @@ def _with_cells(profiles: DataFrame, count: int, recall: float, min_cell_teams:
     if cells < 2:
         return profiles.withColumn("cells", F.array(F.lit(0)))
 
-    every_nth = max(1, teams // (cells * _TRAINING_TEAMS_PER_CELL))
-    training = profiles.where(F.pmod(F.hash(*TEAM), F.lit(every_nth)) == 0)
+    # A sample is enough to place the centroids; every team is then routed and searched.
+    training = profiles.sample(min(1.0, cells * _TRAINING_TEAMS_PER_CELL / teams), seed=1)
     k_means = KMeans(k=cells, initMode="random", maxIter=6, seed=1)
     model = k_means.fit(training.select(array_to_vector("profile").alias("features")))
     centroids = np.array(model.clusterCenters())
@@ -111,6 +112,7 @@ def _probes_needed(profiles: DataFrame, centroids: np.ndarray, count: int, recal
             yield from nearest_teams(panel, pa.table(batch), count).to_batches()
 
     exact = _keep_nearest(profiles.mapInArrow(search_all, NEIGHBOUR_SCHEMA), count)
+    # At most `count` rows for each team of the panel.
     pairs = profiles.toDF(*OTHER_TEAM, "profile").join(F.broadcast(exact), OTHER_TEAM).toArrow()
     if pairs.num_rows == 0:
         return 1
@@ -149,7 +151,11 @@ def _members(seekers: DataFrame, count: int) -> DataFrame:
 
 
 def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Search each cell for its visitors, in tiles whose size is bounded however crowded it is."""
+    """Search each cell for its visitors, in tiles whose size is bounded however crowded it is.
+
+    Visitors are split over a cell's `rows` of tiles and members over its `columns`, so that each
+    pair meets in exactly one tile. The grid that says how many there are has one row per cell.
+    """
 
     def parts(teams: DataFrame, name: str) -> DataFrame:
         return teams.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_TEAMS).alias(name))

@@ -1,17 +1,19 @@
 """The season's calendar: which gameweek an instant belongs to."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlog.functions import ColumnOrName, column
-from ladderlog.functions.times import from_micros, utc_day
+from ladderlog.functions.times import from_micros, shifted, utc_day
 
 # A calendar covers one season; more gameweeks than a year has days means it is not one.
 MAX_GAMEWEEKS = 366
+# Scores keep growing for this long after a deadline, while the matches are played.
+PLAYING_TIME = timedelta(days=2)
 
 Span = tuple[datetime, datetime | None]
 
@@ -87,8 +89,13 @@ class Calendar:
         return F.array_position(self.number_array(), column(number)).cast("int")
 
     def deadline_of(self, number: ColumnOrName) -> Column:
+        """When a gameweek starts."""
         return self._deadline_map()[column(number)]
 
+    def final_from(self, number: ColumnOrName) -> Column:
+        """From when polls show a gameweek's full scores, corrections aside."""
+        return shifted(self.deadline_of(number), PLAYING_TIME)
+
     def month_of(self, number: ColumnOrName) -> Column:
         """The first day of the UTC month that holds a gameweek's deadline."""
         return F.trunc(utc_day(self.deadline_of(number)), "month")

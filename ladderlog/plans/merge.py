@@ -28,15 +28,10 @@ def merge_loaded_rows(store: Store, log: DataFrame) -> int:
     whether this one ended or was stopped. Returns the number of batches merged.
     """
     loaded_at = F.col("loaded_at")
-
-    def unmerged(rows: DataFrame) -> DataFrame:
-        mark = store.merged_through()
-        return rows if mark is None else rows.where(loaded_at > mark)
-
-    months = unmerged(log).groupBy(F.trunc(utc_day(loaded_at), "month"))
+    months = store.unmerged(log).groupBy(F.trunc(utc_day(loaded_at), "month"))
     ends = sorted(end for _, end in months.agg(F.max(F.unix_micros(loaded_at))).collect())
     for last_load in map(from_micros, ends):
         known = log.where(loaded_at <= last_load)
-        merge_batch(store, known, unmerged(known))
+        merge_batch(store, known, store.unmerged(known))
         store.record_merged(last_load)
     return len(ends)

@@ -29,7 +29,7 @@ def refresh_from_marks(store: Store, log: DataFrame) -> DataFrame:
     table.recover()
     marks = materialize(high_water_marks(table.read()))
 
-    extent = _extent_after(marks, log, calendar)
+    extent = _extent_after(marks, store.unmerged(log), calendar)
     new_rows = materialize(rows_after_mark(on_days(log, extent.days).select(*STANDING), marks))
     fresh = gameweek_table(new_rows, calendar)
     table.rewrite(keep_newest(table.read(extent.gameweeks).unionByName(fresh)), extent.gameweeks)

@@ -51,14 +51,15 @@ class Store:
         """The calendar that the gameweek table was built with."""
         return Calendar.from_frame(self.deadlines.read())
 
-    def merged_through(self) -> datetime | None:
-        """The `loaded_at` up to which every log row is known to be in the gameweek table."""
-        marks = (from_micros(int(marker.name)) for marker in self._merged.children())
-        return max(marks, default=None)
-
     def record_merged(self, last_load: datetime) -> None:
+        """Note that the gameweek table reflects every log row with a `loaded_at` up to this."""
         (self._merged / str(to_micros(last_load))).touch()
 
+    def unmerged(self, log: DataFrame) -> DataFrame:
+        """The rows loaded since the last rebuild or merge. File statistics skip the others."""
+        marks = [int(marker.name) for marker in self._merged.children()]
+        return log.where(F.col("loaded_at") > from_micros(max(marks))) if marks else log
+
     def append_to_log(self, rows: DataFrame) -> None:
         """Append rows, creating the log if need be. Rows without `loaded_at` get the present."""
         if "loaded_at" not in rows.columns:

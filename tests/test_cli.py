@@ -29,7 +29,10 @@ def test_load_maintain_and_publish(spark, awkward_dir, store, tmp_path):
     append("new", document(901, "2026-07-09", {1: 70}))
     run("refresh")
     append("late", document(902, "2025-08-20", {1: 80}))
+    with pytest.raises(SystemExit, match="a rebuild would change"):
+        run("verify")
     run("merge")
+    run("verify")
     run("change-calendar", calendars)
     maintained = store.gameweeks.read().toArrow()
     assert {(70,), (80,)} <= set(rows_of(maintained, "event_total"))
