@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlog.functions import ColumnOrName, column
-from ladderlog.functions.times import from_micros, shifted, utc_day
+from ladderlog.functions.times import from_micros, shifted, to_micros, utc_day
 
 # A calendar covers one season; more gameweeks than a year has days means it is not one.
 MAX_GAMEWEEKS = 366
@@ -70,19 +70,19 @@ class Calendar:
         mine, theirs = self.spans, other.spans
         return sorted(number for number in mine | theirs if mine.get(number) != theirs.get(number))
 
-    def gameweek_of(self, instant: ColumnOrName) -> Column:
-        """The gameweek number of an instant; null before the season."""
-        return F.when(column(instant) >= self.start, self._gameweek_in_season(column(instant)))
+    def gameweek_of(self, instant: str) -> Column:
+        """The gameweek number of a timestamp column; null before the season."""
+        return F.when(F.col(instant) >= self.start, self._gameweek_in_season(instant))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows whose `updated_at` is in the season, with their `gameweek_no`."""
-        updated_at = F.col("updated_at")
-        in_season = rows.where(updated_at >= self.start)
-        return in_season.withColumn("gameweek_no", self._gameweek_in_season(updated_at))
+        in_season = rows.where(F.col("updated_at") >= self.start)
+        return in_season.withColumn("gameweek_no", self._gameweek_in_season("updated_at"))
 
     def number_array(self) -> Column:
         """All gameweek numbers in ascending order."""
-        return F.lit(self.numbers).cast("array<bigint>")
+        numbers = ", ".join(f"{number}L" for number in self.numbers)
+        return F.expr(f"array({numbers})")
 
     def index_of(self, number: ColumnOrName) -> Column:
         """A gameweek's place in `number_array`, from 1. Numbers may have gaps; places do not."""
@@ -101,15 +101,20 @@ class Calendar:
         return F.trunc(utc_day(self.deadline_of(number)), "month")
 
     def _deadline_map(self) -> Column:
-        deadlines = F.lit([self.deadlines[number] for number in self.numbers])
-        return F.map_from_arrays(self.number_array(), deadlines)
+        pairs = (f"{number}L, {self._deadline_literal(number)}" for number in self.numbers)
+        return F.expr(f"map({', '.join(pairs)})")
 
-    def _gameweek_in_season(self, instant: Column) -> Column:
-        def search(numbers: list[int]) -> Column:
+    def _gameweek_in_season(self, instant: str) -> Column:
+        """A binary search over the deadlines. As SQL text it reaches the JVM in a single call."""
+
+        def search(numbers: list[int]) -> str:
             if len(numbers) == 1:
-                return F.lit(numbers[0])
+                return f"{numbers[0]}L"
             middle = len(numbers) // 2
-            is_earlier = instant < self.deadlines[numbers[middle]]
-            return F.when(is_earlier, search(numbers[:middle])).otherwise(search(numbers[middle:]))
+            is_earlier = f"`{instant}` < {self._deadline_literal(numbers[middle])}"
+            return f"IF({is_earlier}, {search(numbers[:middle])}, {search(numbers[middle:])})"
+
+        return F.expr(search(list(self.spans)))
 
-        return search(list(self.spans)).cast("long")
+    def _deadline_literal(self, number: int) -> str:
+        return f"timestamp_micros({to_micros(self.deadlines[number])})"

@@ -164,4 +164,5 @@ class Table:
         return rows.withColumn(self.layout.partition, utc_day(self.layout.day_of))
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).to(self.schema)
+        # The limit lets the optimizer see that there are none, and drop any join with them.
+        return self.spark.range(0).to(self.schema).limit(0)

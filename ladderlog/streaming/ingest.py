@@ -33,7 +33,7 @@ def ingest_gameweeks(documents: DataFrame, store: Store) -> Job:
 
     def handle(batch: DataFrame) -> None:
         rows = _log_documents(batch, store)
-        merge_batch(store, store.log.read(), rows)
+        merge_batch(store, store.log.read(store.log.partitions_of(rows)), rows)
 
     return Job("ingest_gameweeks", store, documents, handle)
 

@@ -10,7 +10,7 @@ from ladderlog.operators.gameweeks import in_gameweek
 from ladderlog.operators.log import in_spans, leagues_with_history, on_days
 from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.reports import queries as reports
-from ladderlog.schemas import LOG_SCHEMA
+from ladderlog.schemas import LOG_SCHEMA, TEAM
 from ladderlog.sources.dataset import Dataset
 from tests.support import CALENDAR, at, frame, poll
 
@@ -49,6 +49,11 @@ def test_freshness_reads_two_columns(spark, small_dir, plan_of):
     assert columns_read(plan) == [{"league_id", "updated_at"}]
 
 
+def test_a_join_with_a_missing_table_disappears(spark, small_dir, store, plan_of):
+    joined = Dataset(spark, small_dir).log.join(store.gameweeks.read(), TEAM, "full")
+    assert "Join" not in plan_of(joined)
+
+
 def test_reading_part_of_a_store_prunes_partitions(spark, store, plan_of):
     store.append_to_log(frame(spark, LOG_SCHEMA, [poll(1, "2025-08-20")]))
     log = store.log.read()
