@@ -165,4 +165,4 @@ class Table:
 
     def _no_rows(self) -> DataFrame:
         # The limit lets the optimizer see that there are none, and drop any join with them.
-        return self.spark.range(0).to(self.schema).limit(0)
+        return self.spark.createDataFrame([], self.schema).limit(0)
