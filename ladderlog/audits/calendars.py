@@ -41,16 +41,8 @@ def calendar_impact(log: DataFrame, calendar: Calendar, judged: DataFrame) -> Da
     # The calendar in use is the one without a `calendar_id`.
     deadlines = fetched.unionByName(calendar.to_frame(log.sparkSession), allowMissingColumns=True)
     log_rows = log.count()
+    ranges = materialize(_row_ranges(log, log_rows, deadlines))
 
-    in_time = Window.partitionBy("calendar_id").orderBy("deadline_time", "gameweek_no")
-    ranges = materialize(
-        deadlines.join(_rows_before(log, deadlines), "deadline_time").select(
-            "calendar_id",
-            "gameweek_no",
-            F.col("rows_before").alias("start"),
-            F.lead("rows_before", default=log_rows).over(in_time).alias("end"),
-        )
-    )
     current = ranges.where(F.isnull("calendar_id")).select(
         "gameweek_no", F.col("start").alias("current_start"), F.col("end").alias("current_end")
     )
@@ -74,6 +66,17 @@ def calendar_impact(log: DataFrame, calendar: Calendar, judged: DataFrame) -> Da
     )
 
 
+def _row_ranges(log: DataFrame, log_rows: int, deadlines: DataFrame) -> DataFrame:
+    """Each calendar's gameweeks as a `start` and an `end` among the log's rows in time order."""
+    in_time = Window.partitionBy("calendar_id").orderBy("deadline_time", "gameweek_no")
+    return deadlines.join(_rows_before(log, deadlines), "deadline_time").select(
+        "calendar_id",
+        "gameweek_no",
+        F.col("rows_before").alias("start"),
+        F.lead("rows_before", default=log_rows).over(in_time).alias("end"),
+    )
+
+
 def _rows_before(log: DataFrame, deadlines: DataFrame) -> DataFrame:
     """The number of log rows strictly before each distinct `deadline_time`.
 

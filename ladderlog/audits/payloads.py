@@ -37,8 +37,8 @@ def payload_schema_drift(documents: DataFrame) -> DataFrame:
         name: F.from_json("outline", f"{name} array<string>")[name] for name in _ARRAY_SECTIONS
     }
     by_section = F.map_from_arrays(F.lit(list(sections)), F.array(*sections.values()))
-    element = F.col("element")
-    members = F.when(element.startswith("{"), F.from_json(element, "map<string, string>"))
+    # Anything but an object parses as null, and so has no members.
+    members = F.from_json("element", "map<string, string>")
     return (
         outlines.select(*_FETCH, F.explode(by_section).alias("section", "elements"))
         .select(*_FETCH, "section", F.explode(F.array_distinct("elements")).alias("element"))

@@ -38,6 +38,7 @@ _LOG_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.run is _stream and args.job in _DOCUMENT_JOBS and not args.documents:

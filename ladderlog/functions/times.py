@@ -21,6 +21,7 @@ def from_micros(micros: int) -> datetime:
 
 
 def to_micros(instant: datetime) -> int:
+    """The inverse of `from_micros`."""
     return (instant - EPOCH) // _MICROSECOND
 
 

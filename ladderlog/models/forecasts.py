@@ -108,7 +108,9 @@ def predict_progress(table: DataFrame, train_through: int = 28) -> DataFrame:
 
 def _with_pressure(rows: DataFrame) -> DataFrame:
     """Add rough chances of passing the next total up (`attack`) and of being passed (`threat`)."""
-    rows = materialize(rows.select(*TEAM_GAMEWEEK, "rank", "last_rank", "total", *_form(0)))
+    kept = ["rank", "last_rank", "total", "season_form", "recent_form"]
+    rows = materialize(rows.select(*TEAM_GAMEWEEK, *kept))
+    # The window below sees one row per distinct total, however many teams share it.
     totals = (
         filled(rows, "total")
         .groupBy(*LEAGUE_GAMEWEEK, "total")

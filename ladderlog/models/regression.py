@@ -12,6 +12,7 @@ _REGULARIZATION = 1e-3
 
 
 def sigmoid(value: Column) -> Column:
+    """Log odds as a probability."""
     return 1 / (1 + F.exp(-value))
 
 

@@ -27,6 +27,7 @@ def flag_counts() -> dict[str, Column]:
 
 
 def with_progress_points(counts: DataFrame) -> DataFrame:
+    """Add `progress_points` to rows that have `total_green` and `total_red`."""
     return counts.withColumn("progress_points", progress_points("total_green", "total_red"))
 
 

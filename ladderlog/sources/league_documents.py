@@ -73,10 +73,12 @@ def _is_usable(standings: Column, entries: Column) -> Column:
 
 
 def valid_documents(judged: DataFrame) -> DataFrame:
+    """The judged documents, of a league or a calendar, that can be used."""
     return judged.where(F.col("verdict") == VALID)
 
 
 def rejected_documents(judged: DataFrame) -> DataFrame:
+    """The judged documents that cannot."""
     return judged.where(F.col("verdict") != VALID)
 
 

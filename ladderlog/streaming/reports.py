@@ -63,6 +63,7 @@ def _count_moves(teams: DataFrame) -> DataFrame:
 
 
 def read_team_summary(store: Store) -> DataFrame:
+    """The counts that `track_team_summary` keeps."""
     return store.table(TEAM_SUMMARY).read().select(*_SUMMARY_COLUMNS)
 
 

@@ -124,7 +124,8 @@ def _payload(random: Random, league: int) -> str | None:
     }
     del body["standings"][0][random.choice(schemas.NUMBERS)]
     if random.random() < 0.6:
-        return json.dumps(body, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
+        text = json.dumps(body, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
+        return f"\n {text}\t\n" if league % 2 else text
     good = json.dumps(body)
     flaws = [
         *({"standings": value} for value in [None, [], "[1]", {"rank": 1}, [None], [3], [[]]]),

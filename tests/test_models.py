@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.analytics.queries import approx_active_teams, approx_score_quantiles
-from ladderlog.models import forecasts, queries, similarity
+from ladderlog.models import forecasts, queries, ratings, similarity
 from ladderlog.models.idle import detect_idle_teams
 from ladderlog.operators.calendar import Calendar
 from ladderlog.schemas import TEAM, TEAM_GAMEWEEK, typed
@@ -42,7 +42,9 @@ def table(spark, small_dir) -> DataFrame:
 
 
 @pytest.mark.usefixtures("tiny_tasks")
-def test_ratings_equal_playing_every_league_by_hand(spark, awkward_dir):
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_ratings_equal_playing_by_hand(spark, awkward_dir, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(ratings, "MAX_LISTED_GROUPS", broadcast_limit)
     history = defaultdict(lambda: [1500.0])
     for (league, _), rows in scores_of(awkward_dir).groupby(["league_id", "gameweek_no"]):
         points = {(league, team): n for team, n in zip(rows.league_entry, rows.event_total)}
