@@ -20,7 +20,6 @@ _CLIP_DEVIATIONS = 5
 # Form starts as if the team had already played this many average gameweeks.
 _PRIOR_GAMEWEEKS = 2
 _RECENT_GAMEWEEKS = 6
-_LEVEL_GAMEWEEKS = 12
 # A lead of this many points raises the odds of staying ahead by a factor of e...
 _ONE_GAMEWEEK_SWING = 9
 # ...and over half a season it takes this many.
@@ -50,7 +49,7 @@ def _form(through: int) -> dict[str, Column]:
 def predict_next_points(table: DataFrame, train_through: int = 28) -> DataFrame:
     """Forecast every score after gameweek `train_through` from the gameweeks before it.
 
-    The forecast is the recent level of all teams' scores plus a regression on the team's form.
+    The forecast is the level of all teams' scores so far plus a regression on the team's form.
     """
     examples = materialize(
         with_score_spread(table)
@@ -62,9 +61,9 @@ def predict_next_points(table: DataFrame, train_through: int = 28) -> DataFrame:
     edge = fit_value(examples.where(is_training), features, "edge")
 
     # One row per gameweek, so both the window and the broadcast are bounded by the calendar.
-    recently = Window.orderBy("gameweek_no").rowsBetween(-_LEVEL_GAMEWEEKS, -1)
+    so_far = Window.orderBy("gameweek_no").rowsBetween(Window.unboundedPreceding, -1)
     levels = score_spread(examples.select("gameweek_no", "event_total")).select(
-        "gameweek_no", F.zeroifnull(F.avg("median_points").over(recently)).alias("level")
+        "gameweek_no", F.zeroifnull(F.avg("median_points").over(so_far)).alias("level")
     )
     return (
         examples.where(~is_training)
