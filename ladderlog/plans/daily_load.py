@@ -14,8 +14,13 @@ from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land, read_landed
 from ladderlog.sources.league_documents import screen_documents, valid_documents
 from ladderlog.sources.store import Store
+from ladderlog.sources.table import Layout
 from ladderlog.workspace import materialize, new_folder
 
+# Leagues whose history is being appended. If that is cut short, the rows that did reach the log
+# must not pass for the whole, so the next load backfills these leagues again.
+PENDING_BACKFILLS = Layout("pending_backfills", "league_id bigint")
+
 
 @dataclass(frozen=True)
 class LoadInputs:
@@ -49,16 +54,19 @@ def run_daily_load(inputs: LoadInputs, store: Store, cutoff: datetime = DEFAULT_
 
 def append_new_rows(inputs: LoadInputs, store: Store, cutoff: datetime = DEFAULT_CUTOFF) -> None:
     """Log all landed snapshots, and the typed history of leagues with no row by the cutoff."""
-    spark = store.spark
+    spark, pending = store.spark, store.table(PENDING_BACKFILLS)
     store.log.recover()
 
     records = spark.read.schema(schemas.BACKFILL_SCHEMA).parquet(inputs.backfill_records)
     rosters = spark.read.schema(schemas.ROSTER_SCHEMA).parquet(inputs.rosters)
-    covered = leagues_with_history(store.log.read(), cutoff)
+    with_history = leagues_with_history(store.log.read(), cutoff)
+    covered = with_history.join(pending.read(), schemas.LEAGUE, "left_anti")
     needed = materialize(salted_join(records, covered, schemas.LEAGUE, "left_anti"))
     history = backfill_rows(needed, rosters)
 
     documents = read_landed(spark.read, inputs.league_documents, schemas.LEAGUE_DOCUMENT_SCHEMA)
     snapshots = snapshot_rows(valid_documents(screen_documents(documents, store)))
 
+    pending.append(needed.select(*schemas.LEAGUE).distinct())
     store.append_to_log(union_snapshots(history, snapshots))
+    pending.replace(needed.limit(0))

@@ -1,21 +1,22 @@
 """The batch jobs: what they write, what they leave alone, and what a second run does."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from ladderlog.audits.store import load_status
 from ladderlog.operators.calendar import Calendar, CalendarError
 from ladderlog.operators.gameweeks import gameweek_table
+from ladderlog.operators.log import on_days
 from ladderlog.plans import merge
 from ladderlog.plans.calendar_change import change_calendar
-from ladderlog.plans.daily_load import LoadInputs, run_daily_load
+from ladderlog.plans.daily_load import LoadInputs, append_new_rows, run_daily_load
 from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.plans.refresh import refresh_from_marks
 from ladderlog.plans.retention import expire_snapshots
 from ladderlog.plans.roster import read_roster, upsert_roster
-from ladderlog.schemas import CALENDAR_DOCUMENT_SCHEMA, LOG_SCHEMA, ROSTER_SCHEMA
+from ladderlog.schemas import CALENDAR_DOCUMENT_SCHEMA, LOG_SCHEMA, ROSTER_SCHEMA, STANDING
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land
 from ladderlog.sources.store import Store
@@ -68,6 +69,24 @@ def test_a_second_load_backfills_nothing_early_and_leaves_the_same_table(store,
     assert store.log.read().count() > sum(status["log_rows"].to_pylist())
 
 
+def test_a_half_written_backfill_is_not_taken_for_history(spark, store, inputs, monkeypatch):
+    append = store.append_to_log
+
+    def append_one_day(rows):
+        append(on_days(rows, [date(2025, 8, 1)]))
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store, "append_to_log", append_one_day)
+        append_new_rows(inputs, store)
+    append_new_rows(inputs, store)
+
+    undisturbed = Store.scratch(spark)
+    append_new_rows(inputs, undisturbed)
+    logs = [set(rows_of(it.log.read(), *STANDING)) for it in (store, undisturbed)]
+    assert logs[0] == logs[1]
+
+
 def test_a_load_without_a_calendar_keeps_the_gameweek_table(spark, built, inputs, tmp_path):
     before, calendars = data_files(built.gameweeks), str(tmp_path / "calendars")
     land(frame(spark, CALENDAR_DOCUMENT_SCHEMA, [(1, at("2025-09-01"), "{}")]), calendars)
