@@ -1,5 +1,6 @@
 """A Parquet table with a declared schema that one writer appends to and rewrites in part."""
 
+import secrets
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -75,7 +76,10 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add every row, repeats included."""
         self.recover()
-        self._writer(rows).mode("append").parquet(self.path.uri)
+        # Hadoop commits whatever it finds under the attempt's number, which is otherwise always 0,
+        # and so would add the finished tasks of an append that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path.uri)
 
     def append_unseen(self, rows: DataFrame) -> list[Partition]:
         """Add each distinct row once, however often it is offered; null equals null.

@@ -33,6 +33,13 @@ def test_rows_are_matched_by_name(spark, table):
     assert rows_of(table.read([1, 9])) == [(1, 10, "a"), (1, 11, None)]
 
 
+def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, table):
+    finished_task = table.path / "_temporary/0/task_202601010000000000_0001_m_000000"
+    frame(spark, SCHEMA, [(1, 99, "orphan")]).write.partitionBy("week").parquet(finished_task.uri)
+    table.append(frame(spark, SCHEMA, [(1, 11, "new")]))
+    assert rows_of(table.read([1])) == [(1, 10, "a"), (1, 11, "new")]
+
+
 def test_a_missing_column_is_an_error(spark, table):
     with pytest.raises(ValueError, match="team"):
         table.append(frame(spark, "week bigint, teem bigint", [(1, 1)]))
