@@ -55,4 +55,4 @@ def frequent_team_names(rosters: DataFrame, share: float = 0.002) -> DataFrame:
         .agg(F.count("*").alias("uses"))
     )
     all_uses = counts.select(F.sum("uses")).scalar()
-    return counts.where(F.isnotnull("name") & (F.col("uses") >= share * all_uses))
+    return counts.where(F.isnotnull("name") & (F.col("uses") / all_uses >= share))

@@ -2,4 +2,4 @@ SELECT lower(trim(entry_name, ' ')) AS name, count(*) AS uses
 FROM league_rosters
 WHERE trim(entry_name, ' ') <> ''
 GROUP BY name
-QUALIFY uses >= 0.002::DOUBLE * sum(uses) OVER ()
+QUALIFY uses * 500 >= sum(uses) OVER ()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.analytics.queries import approx_active_teams, approx_score_quantiles
+from ladderlog.analytics.sketches import frequent_team_names
 from ladderlog.models import forecasts, queries, ratings, similarity
 from ladderlog.models.idle import detect_idle_teams
 from ladderlog.operators.calendar import Calendar
@@ -246,3 +247,9 @@ def test_score_quantiles_are_real_scores_at_about_the_right_rank(spark, season_d
             assert (scores == estimate).any()
             assert (scores < estimate).sum() <= (share + 0.005) * len(scores) + 1
             assert (scores <= estimate).sum() >= (share - 0.005) * len(scores) - 1
+
+
+def test_a_name_with_exactly_the_share_is_found_among_many_rare_ones(spark):
+    names = [" Otters", "OTTERS"] * 28 + ["Kettles"] * 55 + [f"Team {n}" for n in range(689)]
+    rosters = frame(spark, "entry_name string", [(name,) for name in [*names, None, " "]])
+    assert rows_of(frequent_team_names(rosters.repartition(4), share=0.07)) == [("otters", 56)]
