@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. None of them reads or writes a stored table."""
+"""The DataFrame-to-DataFrame building blocks that jobs, reports and analytics share."""
