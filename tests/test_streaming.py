@@ -1,4 +1,4 @@
-"""The streaming jobs. Each is restarted for every batch, so all state must come from the store."""
+"""The streaming jobs. A fed job restarts for every batch, so its state must come from the store."""
 
 from dataclasses import replace
 from functools import partial
@@ -6,15 +6,20 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ladderlog.operators.snapshots import snapshot_rows
 from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.schemas import LEAGUE_DOCUMENT_SCHEMA, LOG_SCHEMA
 from ladderlog.sources import league_documents
+from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land
+from ladderlog.sources.league_documents import judge_documents, valid_documents
+from ladderlog.sql_specs import sql_spec
 from ladderlog.streaming import dedupe, fetches, ingest, lead_changes, reports
 from ladderlog.streaming.batches import Job, stream_documents, stream_log
 from tests.support import (
     CALENDAR,
     Stopped,
+    assert_same_rows,
     at,
     data_files,
     document,
@@ -22,6 +27,7 @@ from tests.support import (
     poll,
     rewritten,
     rows_of,
+    run_sql,
 )
 
 
@@ -166,3 +172,26 @@ def test_a_retry_is_found_across_midnight_whichever_side_arrives_first(store, fe
     feed_documents(job, [document(4, "2025-09-02 00:30"), document(3, "2025-09-02 00:30")])
     feed_documents(job, [failure(5, "2025-09-01 23:50"), failure(6, "2025-09-02 00:30")])
     assert retries() == [(1, 3), (2, None), (5, 3), (6, None)]
+
+
+def test_batches_in_any_order_give_the_batch_summary(spark, store, awkward_dir, tmp_path):
+    data, folder = Dataset(spark, awkward_dir), str(tmp_path / "feed")
+    data.log.repartition(3).write.parquet(folder)
+    job = reports.track_team_summary(stream_log(spark, folder, 1), store, data.calendar)
+    query = job.start(every="1 millisecond")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == 3
+    expected = run_sql(sql_spec("progress_counts"), awkward_dir).drop_columns("best_points")
+    assert_same_rows(reports.read_team_summary(store).drop("gameweeks"), expected)
+
+
+def test_copies_scattered_over_batches_give_the_batch_rows(spark, store, awkward_dir, tmp_path):
+    documents, folder = Dataset(spark, awkward_dir).league_documents, str(tmp_path / "landing")
+    land(documents.repartition(3), folder)
+    ingest.ingest_snapshots(stream_documents(spark, folder, 1), store).catch_up()
+    expected = snapshot_rows(valid_documents(judge_documents(documents.distinct())))
+    assert_same_rows(store.log.read().select(*expected.columns), expected)
