@@ -19,7 +19,7 @@ from ladderlog.session import build_session
 from ladderlog.sources.calendar_documents import landed_calendar
 from ladderlog.sources.log_csv import write_log_csv
 from ladderlog.sources.store import Store
-from ladderlog.streaming import dedupe, fetches, ingest, lead_changes, reports
+from ladderlog.streaming import dedupe, fetches, ingest, lead_changes, reports, sessions
 from ladderlog.streaming.batches import stream_documents, stream_log
 
 _DOCUMENT_JOBS = {
@@ -31,7 +31,7 @@ _DOCUMENT_JOBS = {
 _LOG_JOBS = {
     "team-summary": lambda log, store: reports.track_team_summary(log, store, store.calendar()),
     "freshness": reports.track_freshness,
-    "polling-sessions": reports.track_polling_sessions,
+    "polling-sessions": sessions.track_polling_sessions,
     "dedupe": dedupe.dedupe_log,
     "lead-changes": lead_changes.alert_lead_changes,
 }

@@ -21,7 +21,7 @@ Partition = date | int | str
 class Layout:
     """How a table is stored.
 
-    `partition` is a day or a gameweek, so a table never has more partitions than fit in a list.
+    `partition` is a stretch of time, so a table never has more partitions than fit in a list.
     With `day_of`, the partition column is not part of `schema`: it is derived on writing as the
     UTC day of that timestamp. `optional` columns may be missing from written rows.
     """

@@ -2,5 +2,5 @@
 
 Each job takes a streaming DataFrame and a store, and keeps its progress in that store. None uses a
 watermark: polls arrive weeks late and must still count. State that would grow with the log is
-therefore kept in tables partitioned by day, of which a batch reads only the days that it touches.
+therefore kept in tables partitioned by time, of which a batch reads only the parts that it touches.
 """

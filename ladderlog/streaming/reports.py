@@ -11,7 +11,7 @@ from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.gameweeks import team_rows
 from ladderlog.operators.ties import standing_key
 from ladderlog.reports.dashboard import last_update, with_progress_points
-from ladderlog.schemas import LEAGUE, NAMES, TEAM, TEAM_GAMEWEEK, typed
+from ladderlog.schemas import NAMES, TEAM, TEAM_GAMEWEEK, typed
 from ladderlog.sources.store import Store
 from ladderlog.sources.table import Layout
 from ladderlog.streaming.batches import Job
@@ -25,9 +25,6 @@ FRESHNESS = Layout(
     "live_freshness",
     "league_id bigint, last_update timestamp, silent_seconds bigint, stale boolean",
 )
-POLLING_SESSIONS = Layout(
-    "polling_sessions", "league_id bigint, first_poll timestamp, last_poll timestamp, polls bigint"
-)
 
 
 def track_team_summary(log: DataFrame, store: Store, calendar: Calendar) -> Job:
@@ -82,20 +79,3 @@ def track_freshness(
         store.table(FRESHNESS).replace(report)
 
     return Job("freshness", store, last_update(log), handle, "complete")
-
-
-def track_polling_sessions(
-    log: DataFrame, store: Store, longest_gap: timedelta = timedelta(days=8)
-) -> Job:
-    """Keep the periods in which each league was polled steadily. A late poll can join two.
-
-    A session's set of poll times grows with its duration, but not with the league's size.
-    """
-    window = F.session_window("updated_at", f"{longest_gap.total_seconds()} seconds")
-    sessions = log.groupBy(*LEAGUE, window).agg(
-        F.min("updated_at").alias("first_poll"),
-        F.max("updated_at").alias("last_poll"),
-        F.array_size(F.collect_set("updated_at")).alias("polls"),
-    )
-    table = store.table(POLLING_SESSIONS)
-    return Job("polling_sessions", store, sessions, table.replace, "complete")

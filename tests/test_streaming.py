@@ -16,6 +16,7 @@ from ladderlog.sources.league_documents import judge_documents, valid_documents
 from ladderlog.sql_specs import sql_spec
 from ladderlog.streaming import dedupe, fetches, ingest, lead_changes, reports
 from ladderlog.streaming.batches import Job, stream_documents, stream_log
+from ladderlog.streaming.sessions import POLLING_SESSIONS, track_polling_sessions
 from tests.support import (
     CALENDAR,
     Stopped,
@@ -123,10 +124,10 @@ def test_a_league_turns_stale_without_receiving_a_row(store, feed_log):
 
 
 def test_a_late_poll_joins_two_sessions(store, feed_log):
-    sessions = store.table(reports.POLLING_SESSIONS)
-    feed_log(reports.track_polling_sessions, [poll(1, "2025-10-25"), poll(1, "2025-11-10")])
+    sessions = store.table(POLLING_SESSIONS)
+    feed_log(track_polling_sessions, [poll(1, "2025-10-25"), poll(1, "2025-11-10")])
     assert sessions.read().count() == 2
-    feed_log(reports.track_polling_sessions, [poll(1, "2025-11-02"), poll(2, "2025-11-10")])
+    feed_log(track_polling_sessions, [poll(1, "2025-11-02"), poll(2, "2025-11-10")])
     assert rows_of(sessions.read()) == [(1, at("2025-10-25"), at("2025-11-10"), 3)]
 
 
