@@ -60,20 +60,26 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def map_texts(text: ColumnOrName, function: Callable[[str], Any], result_type: str) -> Column:
-    """Apply a Python function to each whole text, over Arrow. Null is read as empty.
+    """Apply a Python function to each whole text. Null is read as empty."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    Only about a megabyte of a batch, or one longer text, is held as Python objects at a time.
-    """
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    def each_text(texts: pa.Array) -> pa.Array:
+        return pa.array([function(value) for value in texts.to_pylist()], arrow_type)
+
+    return map_chunks(text, each_text, result_type)
+
+
+def map_chunks(
+    text: ColumnOrName, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
+    """Apply a function to Arrow arrays of about a megabyte of texts. Null is read as empty."""
 
-    @F.arrow_udf(spark_type)
-    def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(result_type)
+    def each_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in in_chunks(batch, pc.binary_length(batch)):
-                yield pa.array([function(value) for value in chunk.to_pylist()], arrow_type)
+            yield from map(function, in_chunks(batch, pc.binary_length(batch)))
 
-    return each_text(F.make_valid_utf8(or_empty(text)))
+    return each_chunk(F.make_valid_utf8(or_empty(text)))
 
 
 def in_chunks(batch: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:

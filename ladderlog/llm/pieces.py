@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from ladderlog.functions import ColumnOrName, column
-from ladderlog.llm.columns import in_chunks, map_texts
+from ladderlog.llm.columns import in_chunks, map_chunks, map_texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # What a space looks like inside a piece.
@@ -72,6 +72,21 @@ class Tokenizer:
 
         return decoded(column(ids))
 
+    def encode_and_verify(self, text: ColumnOrName) -> Column:
+        """The `ids` of `encode`, and in `round_trip` whether `decode` gives the text back.
+
+        Doing both in one worker spares the ids a second trip between the JVM and Python.
+        """
+        vocabulary = self._vocabulary
+
+        def verified(texts: pa.Array) -> pa.Array:
+            encoded = [vocabulary().encode(value) for value in texts.to_pylist()]
+            ids = pa.array(encoded, pa.list_(pa.int32()))
+            round_trip = pc.equal(vocabulary().decode(ids), texts)
+            return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+        return map_chunks(text, verified, "struct<ids array<int>, round_trip boolean>")
+
 
 class Vocabulary:
     """A model's pieces, compiled for use inside a task."""

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlog.llm import corpus, licenses, quality, secret_scan, simhash, toxicity
-from ladderlog.llm.columns import or_empty
 from ladderlog.llm.extraction import fit_content_model, main_text
 from ladderlog.llm.mixing import plan_mix
 from ladderlog.llm.neighbours import nearest_neighbours
@@ -25,14 +24,13 @@ _TRIAL_KEY = "a public key, for trial runs only"
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text again."""
-    tokenizer = Tokenizer(spark)
-    docs = corpus.documents(spark, data_dir)
-    encoded = docs.select("doc_id", "text", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
+    encoded = Tokenizer(spark).encode_and_verify("text").alias("encoded")
+    docs = corpus.documents(spark, data_dir).select("doc_id", encoded)
+    return docs.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (tokenizer.decode("token_ids") == or_empty("text")).alias("round_trip"),
+        F.size("encoded.ids").cast("long").alias("n_tokens"),
+        F.col("encoded.ids").alias("token_ids"),
+        "encoded.round_trip",
     )
 
 
