@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ladderlog.functions import ColumnOrName, column
 from ladderlog.functions.times import from_micros, shifted, to_micros, utc_day
 
-# A calendar covers one season; more gameweeks than a year has days means it is not one.
-MAX_GAMEWEEKS = 366
+# Up to this many deadlines, a search written out as branches still compiles into one fast method.
+_MAX_BRANCHES = 64
 # Scores keep growing for this long after a deadline, while the matches are played.
 PLAYING_TIME = timedelta(days=2)
 
@@ -36,14 +36,12 @@ class Calendar:
     def __post_init__(self) -> None:
         if not self.deadlines:
             raise CalendarError("no usable calendar: there are no gameweeks")
-        if len(self.deadlines) > MAX_GAMEWEEKS:
-            raise CalendarError(f"no usable calendar: more than {MAX_GAMEWEEKS} gameweeks")
 
     @classmethod
     def from_frame(cls, deadlines: DataFrame) -> Self:
         """Read a table of `gameweek_no` and `deadline_time`."""
         pairs = deadlines.select("gameweek_no", F.unix_micros("deadline_time"))
-        return cls({number: from_micros(at) for number, at in pairs.take(MAX_GAMEWEEKS + 1)})
+        return cls({number: from_micros(at) for number, at in pairs.collect()})
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The inverse of `from_frame`."""
@@ -114,7 +112,15 @@ class Calendar:
             is_earlier = f"`{instant}` < {self._deadline_literal(numbers[middle])}"
             return f"IF({is_earlier}, {search(numbers[:middle])}, {search(numbers[middle:])})"
 
-        return F.expr(search(list(self.spans)))
+        def search_array(numbers: list[int]) -> str:
+            starts = ", ".join(map(self._deadline_literal, numbers))
+            steps = ", ".join(str(1 << bit) for bit in reversed(range(len(numbers).bit_length())))
+            advance = f"IF(get(array({starts}), _place + _step) <= `{instant}`, _step, 0)"
+            place = f"aggregate(array({steps}), 0, (_place, _step) -> _place + {advance})"
+            return f"get(array({', '.join(f'{number}L' for number in numbers)}), {place})"
+
+        in_time = list(self.spans)
+        return F.expr(search(in_time) if len(in_time) <= _MAX_BRANCHES else search_array(in_time))
 
     def _deadline_literal(self, number: int) -> str:
         return f"timestamp_micros({to_micros(self.deadlines[number])})"

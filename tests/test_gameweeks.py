@@ -1,11 +1,16 @@
+import json
+from datetime import timedelta
+
 import pytest
-from pyspark.sql import functions as F
 
-from ladderlog.operators.calendar import MAX_GAMEWEEKS, Calendar, CalendarError
+from ladderlog.catalog import all_queries
+from ladderlog.operators.calendar import Calendar, CalendarError
 from ladderlog.operators.gameweeks import gameweek_table, label_latest, rows_after_mark
-from ladderlog.schemas import LOG_SCHEMA
+from ladderlog.schemas import CALENDAR_DOCUMENT_SCHEMA, LOG_SCHEMA
 from ladderlog.sources.dataset import Dataset
-from tests.support import CALENDAR, assert_same_rows, at, frame, poll, rows_of
+from ladderlog.sql_specs import sql_spec
+from tests.awkward import write_awkward_dataset, write_table
+from tests.support import CALENDAR, assert_same_rows, at, frame, poll, rows_of, run_sql
 
 
 def test_a_deadline_starts_its_gameweek_and_the_last_never_ends(spark):
@@ -35,11 +40,19 @@ def test_a_calendar_survives_being_a_table(spark):
     assert Calendar.from_frame(CALENDAR.to_frame(spark)) == CALENDAR
 
 
-@pytest.mark.parametrize("gameweeks", [0, MAX_GAMEWEEKS + 1])
-def test_a_calendar_that_is_no_season_is_refused(spark, gameweeks):
-    deadlines = spark.range(gameweeks).select("id", F.timestamp_seconds("id"))
+def test_an_empty_calendar_is_refused(spark):
     with pytest.raises(CalendarError):
-        Calendar.from_frame(deadlines.toDF("gameweek_no", "deadline_time"))
+        Calendar.from_frame(CALENDAR.to_frame(spark).limit(0))
+
+
+def test_a_calendar_of_a_thousand_gameweeks(spark, tmp_path):
+    folder = write_awkward_dataset(tmp_path)
+    deadlines = (at("2025-08-10") + timedelta(hours=6 * n) for n in range(1_000))
+    events = [{"id": 2 * n, "deadline_time": it.isoformat()} for n, it in enumerate(deadlines, 1)]
+    documents = [(1, at("2026-05-01"), json.dumps({"events": events}))]
+    write_table(tmp_path, "calendar_documents", CALENDAR_DOCUMENT_SCHEMA, documents)
+    for name in ["assign_gameweeks", "daily_load"]:
+        assert_same_rows(all_queries()[name](spark, folder), run_sql(sql_spec(name), folder))
 
 
 def test_all_rows_of_a_teams_last_poll_are_labelled(spark):
