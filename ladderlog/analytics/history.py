@@ -2,34 +2,37 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.columns import filled
-from ladderlog.operators.gameweeks import team_season
-from ladderlog.operators.ordering import first_per_group
-from ladderlog.operators.skew import in_one_shuffle, salted_join
+from ladderlog.operators.gameweeks import in_gameweek_before, team_season
+from ladderlog.operators.ordering import Preceding, first_per_group, in_group_order
+from ladderlog.operators.skew import highest, lowest, salted_join, summed
 from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import LEAGUE, LEAGUE_GAMEWEEK, TEAM, TEAM_GAMEWEEK, TEAM_POLL
 
 
 def team_name_history(log: DataFrame) -> DataFrame:
     """Each team's names as gapless periods of validity; a name that returns starts a new one."""
-    in_time = Window.partitionBy(*TEAM).orderBy("updated_at")
-    renamed = ~F.col("entry_name").eqNullSafe(F.lag("entry_name").over(in_time))
 
-    def periods(rows: DataFrame) -> DataFrame:
+    def periods(rows: DataFrame, with_preceding: Preceding) -> DataFrame:
         polls = first_per_group(rows, TEAM_POLL, ["entry_name"])
-        renames = polls.withColumn("renamed", renamed).where("renamed")
+        named = highest(F.struct("updated_at", "entry_name"))
+        polls = with_preceding(polls, ["updated_at"], previous=named)
+        renames = polls.where(~F.col("entry_name").eqNullSafe(F.col("previous.entry_name")))
+        renames = with_preceding(renames, ["updated_at"], earlier=summed(F.lit(1)))
+        renames = with_preceding(renames, [F.desc("updated_at")], valid_to=lowest("updated_at"))
         return renames.select(
             *TEAM,
-            F.row_number().over(in_time).cast("long").alias("version"),
+            (F.zeroifnull("earlier") + 1).alias("version"),
             "entry_name",
             F.col("updated_at").alias("valid_from"),
-            F.lead("updated_at").over(in_time).alias("valid_to"),
+            "valid_to",
         )
 
-    return in_one_shuffle(filled(log.select(*TEAM_POLL, "entry_name")), TEAM, periods)
+    return in_group_order(filled(log.select(*TEAM_POLL, "entry_name")), TEAM, periods)
 
 
 def roster_changes(table: DataFrame) -> DataFrame:
@@ -59,6 +62,52 @@ def roster_changes(table: DataFrame) -> DataFrame:
     )
 
 
+def settle_gameweeks(table: DataFrame, calendar: Calendar) -> DataFrame:
+    """How each team really closed each gameweek, going by its row in the following one.
+
+    That row's total less its points, and its last rank, repair a last poll that came too early and
+    recover a gameweek that was never polled. Without such a row the recorded values stand.
+    """
+
+    def closing(number: Column, is_implied: bool, total: Column, rank: str) -> Column:
+        standing = F.struct(total.alias("final_total"), F.col(rank).alias("final_rank"))
+        return F.struct(
+            number.alias("gameweek_no"),
+            F.when(F.lit(not is_implied), standing).alias("recorded"),
+            F.when(F.lit(is_implied), standing).alias("implied"),
+        )
+
+    this, opening_total = F.col("gameweek_no"), F.col("total") - F.col("event_total")
+    has_gameweek_before = F.array_contains(calendar.number_array(), this - 1)
+    implies = has_gameweek_before & opening_total.isNotNull() & F.isnotnull("last_rank")
+    closings = F.array(
+        closing(this, False, F.col("total"), "rank"),
+        F.when(implies, closing(this - 1, True, opening_total, "last_rank")),
+    )
+    settled = (
+        table.repartition(*TEAM)
+        .select(*TEAM, F.inline(F.array_compact(closings)))
+        .groupBy(*TEAM_GAMEWEEK)
+        .agg(F.max("recorded").alias("recorded"), F.max("implied").alias("implied"))
+        .withColumn("final", F.coalesce("implied", "recorded"))
+        .select("*", "final.*")
+    )
+    status = (
+        F.when(F.isnull("recorded"), "recovered")
+        .when(F.isnull("implied"), "provisional")
+        .when(F.col("recorded") == F.col("implied"), "confirmed")
+        .otherwise("corrected")
+    )
+    total_before = F.when(this == 1, 0).otherwise(in_gameweek_before("final_total"))
+    return settled.select(
+        *TEAM_GAMEWEEK,
+        "final_total",
+        "final_rank",
+        (F.col("final_total") - total_before).alias("final_points"),
+        status.alias("status"),
+    )
+
+
 def month_starts(year: int, month: int, count: int) -> list[datetime]:
     """Midnight UTC on the first day of `count` months in a row."""
     months = range(month - 1, month - 1 + count)

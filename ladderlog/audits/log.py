@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ladderlog.functions.times import seconds_between
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.columns import filled
-from ladderlog.operators.ordering import first_per_group, with_preceding
+from ladderlog.operators.ordering import Preceding, first_per_group, in_group_order, with_preceding
 from ladderlog.operators.skew import by_group_size, highest, in_one_shuffle, salted_join
 from ladderlog.operators.ties import standing_order
-from ladderlog.schemas import LEAGUE, SNAPSHOT, STANDING, TEAM, TEAM_GAMEWEEK, TEAM_POLL
+from ladderlog.schemas import LEAGUE, SNAPSHOT, STANDING, TEAM, TEAM_POLL
 from ladderlog.workspace import materialize
 
 
@@ -99,17 +99,20 @@ def _rank_checks(teams: Column) -> dict[str, Column]:
 def score_corrections(log: DataFrame, calendar: Calendar) -> DataFrame:
     """Polls at which a team had fewer points than at its poll before, in the same gameweek."""
     in_season = calendar.assign(filled(log, *TEAM, "event_total"))
-    in_time = Window.partitionBy(*TEAM_GAMEWEEK).orderBy("updated_at")
 
-    def steps(rows: DataFrame) -> DataFrame:
+    def corrections(rows: DataFrame, with_earlier: Preceding) -> DataFrame:
         points = F.max("event_total").alias("event_total")
         polls = rows.groupBy(*TEAM_POLL, "gameweek_no").agg(points)
-        return polls.select(
+        last_poll = highest(F.struct("updated_at", "gameweek_no", "event_total"))
+        steps = with_earlier(polls, ["updated_at"], previous=last_poll)
+        lost = F.col("previous.event_total") - F.col("event_total")
+        same_gameweek = F.col("previous.gameweek_no") == F.col("gameweek_no")
+        return steps.where(same_gameweek & (lost > 0)).select(
             *TEAM_POLL,
             "gameweek_no",
-            F.lag("updated_at").over(in_time).alias("previous_at"),
+            F.col("previous.updated_at").alias("previous_at"),
             "event_total",
-            (F.lag("event_total").over(in_time) - F.col("event_total")).alias("points_lost"),
+            lost.alias("points_lost"),
         )
 
-    return in_one_shuffle(in_season, TEAM, steps).where(F.col("points_lost") > 0)
+    return in_group_order(in_season, TEAM, corrections)

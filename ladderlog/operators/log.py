@@ -3,8 +3,6 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import reduce
-from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +11,8 @@ from pyspark.sql import functions as F
 from ladderlog.functions.times import utc_day
 from ladderlog.operators.calendar import Span
 from ladderlog.operators.columns import filled
-from ladderlog.operators.ordering import first_per_group, with_run_number
-from ladderlog.operators.skew import in_one_shuffle
+from ladderlog.operators.ordering import Preceding, first_per_group, in_group_order
+from ladderlog.operators.skew import highest, in_one_shuffle
 from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import LEAGUE, NUMBERS, SNAPSHOT, TEAM, TEAM_POLL
 
@@ -53,7 +51,13 @@ def in_spans(log: DataFrame, spans: Iterable[Span]) -> DataFrame:
         begun = (day >= utc_day(F.lit(start))) & (updated_at >= start)
         return begun if end is None else begun & (day <= utc_day(F.lit(end))) & (updated_at < end)
 
-    return log.where(reduce(or_, (inside(*span) for span in spans), F.lit(False)))
+    def inside_any(some: list[Span]) -> Column:
+        """A balanced tree, which stays shallow however many spans there are."""
+        if len(some) <= 1:
+            return inside(*some[0]) if some else F.lit(False)
+        return inside_any(some[::2]) | inside_any(some[1::2])
+
+    return log.where(inside_any(list(spans)))
 
 
 def leagues_with_history(log: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -95,17 +99,19 @@ def top_scorers(log: DataFrame) -> DataFrame:
 def compact(log: DataFrame) -> DataFrame:
     """One row for each stretch of polls in which a team's numbers stood still."""
 
-    def stretches(rows: DataFrame) -> DataFrame:
-        polls = first_per_group(rows, TEAM_POLL, standing_order(rows))
+    def stretches(rows: DataFrame, with_preceding: Preceding) -> DataFrame:
+        numbers = F.struct(*NUMBERS)
+        polls = with_preceding(
+            first_per_group(rows, TEAM_POLL, standing_order(rows)),
+            ["updated_at"],
+            previous=highest(F.struct("updated_at", numbers.alias("numbers"))),
+        )
+        start = F.when(~numbers.eqNullSafe(F.col("previous.numbers")), F.col("updated_at"))
         return (
-            with_run_number(polls, TEAM, "updated_at", NUMBERS)
-            .groupBy(*TEAM, "run", *NUMBERS)
-            .agg(
-                F.min("updated_at").alias("first_seen"),
-                F.max("updated_at").alias("last_seen"),
-                F.count("*").alias("polls"),
-            )
+            with_preceding(polls, ["updated_at"], last_start=highest(start))
+            .groupBy(*TEAM, F.coalesce(start, "last_start").alias("first_seen"), *NUMBERS)
+            .agg(F.max("updated_at").alias("last_seen"), F.count("*").alias("polls"))
             .select(*TEAM, "first_seen", "last_seen", "polls", *NUMBERS)
         )
 
-    return in_one_shuffle(filled(log, *TEAM).select(*TEAM_POLL, *NUMBERS), TEAM, stretches)
+    return in_group_order(filled(log, *TEAM).select(*TEAM_POLL, *NUMBERS), TEAM, stretches)

@@ -1,5 +1,7 @@
 """Order-dependent results within groups: firsts, positions, ranks, running values and runs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from ladderlog.operators.skew import Fold, by_group_size, salted_join, summed
 from ladderlog.workspace import materialize
 
 Order = list[ColumnOrName]
+# `with_preceding` for a group that is already fixed: it takes rows, an order and named folds.
+Preceding = Callable[..., DataFrame]
 
 
 def top_per_group(rows: DataFrame, group: list[str], order: Order, count: int) -> DataFrame:
@@ -54,16 +58,40 @@ def with_preceding(rows: DataFrame, group: list[str], order: Order, **folds: Fol
 
     Tied rows are taken in any order. `rows` is read more than once.
     """
-    before = _rows_before(group, order)
-    running = {name: fold.of_rows().over(before) for name, fold in folds.items()}
     return by_group_size(
         rows,
         group,
-        small=lambda small: small.withColumns(running),
+        small=lambda small: _preceding_in_one_task(small, group, order, folds),
         large=lambda large: _preceding_in_slices(large, group, order, folds),
     )
 
 
+def in_group_order(
+    rows: DataFrame, group: list[str], work: Callable[[DataFrame, Preceding], DataFrame]
+) -> DataFrame:
+    """Run `work`, whose steps stay within a group and look at earlier rows only by `Preceding`.
+
+    Ordinary groups take one shuffle for all steps. Large ones are cut into slices at each step.
+    """
+
+    def by(route: Callable) -> Preceding:
+        return lambda part, order, **folds: route(part, group, order, folds)
+
+    return by_group_size(
+        rows,
+        group,
+        small=lambda small: work(small.repartition(*group), by(_preceding_in_one_task)),
+        large=lambda large: work(large, by(_preceding_in_slices)),
+    )
+
+
+def _preceding_in_one_task(
+    rows: DataFrame, group: list[str], order: Order, folds: dict[str, Fold]
+) -> DataFrame:
+    before = _rows_before(group, order)
+    return rows.withColumns({name: fold.of_rows().over(before) for name, fold in folds.items()})
+
+
 def _rows_before(group: list[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -132,17 +160,6 @@ def _rank_counts(group: list[str], score: str, weight: Column) -> dict[str, Colu
     return {"lower": not_higher - equal, "equal": equal, "higher": everyone - not_higher}
 
 
-def with_run_number(rows: DataFrame, group: list[str], order: str, same: list[str]) -> DataFrame:
-    """Number, in `run`, each group's stretches of rows that agree on `same`; null equals null.
-
-    Only for groups of bounded size, such as one team's polls.
-    """
-    window = Window.partitionBy(*group).orderBy(order)
-    values = F.struct(*same)
-    starts = rows.withColumn("run", ~values.eqNullSafe(F.lag(values).over(window)))
-    return starts.withColumn("run", F.count_if("run").over(window))
-
-
 def streak_key(group: list[str], step: str) -> Column:
     """A value shared by exactly those rows of a group whose `step` numbers are consecutive."""
     return F.col(step) - F.row_number().over(Window.partitionBy(*group).orderBy(step))

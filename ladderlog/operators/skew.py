@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,15 +94,18 @@ def salted_join(
     """An inner or left join in which a hot key of `rows` is spread over as many tasks as it needs.
 
     Only the lookup rows of hot keys are copied. This runs a job to find those keys, so `rows`
-    should be stored or materialized.
+    should be stored or materialized. If they are too many to broadcast, every key that is not
+    listed is spread as widely as the smallest listed one.
     """
     hot = _large_groups(rows, keys)
     if hot.num_rows:
+        others = pc.min(hot["_tasks"]).as_py() if hot.num_rows == MAX_LISTED_GROUPS else 1
+        rows, lookup = (_with_tasks(side, hot, keys, others) for side in (rows, lookup))
         # The input partition splits even identical rows, and is the same when a task is retried.
         any_salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), F.col("_tasks"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-        rows = _with_tasks(rows, hot, keys).withColumn("_salt", any_salt).drop("_tasks")
-        lookup = _with_tasks(lookup, hot, keys).withColumn("_salt", every_salt).drop("_tasks")
+        rows = rows.withColumn("_salt", any_salt).drop("_tasks")
+        lookup = lookup.withColumn("_salt", every_salt).drop("_tasks")
         keys = [*keys, "_salt"]
     joined = rows.join(lookup, keys, how)
     return joined.select(*rows.columns, *joined.drop(*rows.columns).columns).drop("_salt")
@@ -147,8 +151,8 @@ def _large_groups(rows: DataFrame, group: list[str]) -> pa.Table:
     return largest.limit(MAX_LISTED_GROUPS).toArrow()
 
 
-def _with_tasks(rows: DataFrame, hot: pa.Table, keys: list[str]) -> DataFrame:
+def _with_tasks(rows: DataFrame, hot: pa.Table, keys: list[str], others: int = 1) -> DataFrame:
     listed = rows.sparkSession.createDataFrame(hot).toDF(*(f"_hot_{key}" for key in keys), "_tasks")
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     matched = rows.join(F.broadcast(listed), same_key, "left")
-    return matched.select(*rows.columns, F.coalesce("_tasks", F.lit(1)).alias("_tasks"))
+    return matched.select(*rows.columns, F.coalesce("_tasks", F.lit(others)).alias("_tasks"))

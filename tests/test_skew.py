@@ -1,17 +1,23 @@
 """The operators for uneven groups must equal a plain window or join, and must spread a hot key."""
 
+from datetime import timedelta
+from functools import partial
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlog.operators import skew
+from ladderlog.analytics.history import team_name_history
+from ladderlog.audits.log import score_corrections
+from ladderlog.operators import ordering, skew
 from ladderlog.operators.components import connected_components
+from ladderlog.operators.log import compact
 from ladderlog.operators.ordering import with_positions, with_preceding, with_rank_counts
 from ladderlog.operators.skew import highest, lowest, salted_join, summed, with_group_values
-from ladderlog.schemas import LEAGUE
-from tests.support import assert_same_rows, at, frame, rows_of, settings
+from ladderlog.schemas import LEAGUE, LOG_SCHEMA
+from ladderlog.workspace import materialize
+from tests.support import CALENDAR, assert_same_rows, at, frame, poll, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks", "cluster_like")
 
@@ -98,6 +104,45 @@ def test_salted_join_spreads_identical_rows(spark):
     assert_hot_league_is_spread(result)
 
 
+def test_salted_join_spreads_hot_keys_that_it_cannot_list(spark, rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 1)
+    rows = rows.union(spark.range(1_000).select(F.lit(-1), "id", F.lit(0)))
+    lookup = frame(spark, "league_id bigint, note string", [(HOT_LEAGUE, "a"), (7, "b")])
+    result = salted_join(rows, lookup, LEAGUE, "left")
+    assert_same_rows(result, rows.join(lookup, LEAGUE, "left"))
+    assert_hot_league_is_spread(result)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [compact, team_name_history, partial(score_corrections, calendar=CALENDAR)],
+    ids=["compact", "names", "corrections"],
+)
+def test_a_dominant_team_is_ordered_in_several_tasks(spark, monkeypatch, job):
+    random = Random(3)
+    times = [str(at("2025-08-16") + timedelta(hours=hour)) for hour in range(600)]
+    polls = [
+        poll(1, time, league_id=league, event_total=points, entry_name=f"Team {points}")
+        for league, count in [(HOT_LEAGUE, 600), (6, 8)]
+        for time, points in zip(times, random.choices([1, 2], k=count))
+    ]
+    log = frame(spark, LOG_SCHEMA, polls)
+    with settings(spark, {skew.LARGE_GROUP_SETTING: "100000"}):
+        in_one_task = job(log).toArrow()
+
+    ordered_steps = []
+
+    def keep_step(rows: DataFrame) -> DataFrame:
+        ordered_steps.append(materialize(rows))
+        return ordered_steps[-1]
+
+    monkeypatch.setattr(ordering, "materialize", keep_step)
+    assert_same_rows(job(log), in_one_task)
+    assert ordered_steps
+    for step in ordered_steps:
+        assert_hot_league_is_spread(step)
+
+
 def routes(rows: DataFrame, group: list[str]) -> DataFrame:
     return skew.by_group_size(
         rows,
