@@ -2,12 +2,12 @@
 
 import secrets
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,14 +16,19 @@ from ladderlog.sources.files import SharedPath
 
 Partition = date | int | str
 
+LEAGUE_BUCKET = "league_bucket"
+# Into how many buckets a new table divides its leagues. A table keeps the number it began with.
+BUCKET_SETTING = "spark.ladderlog.leagueBuckets"
+DEFAULT_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
-    `partition` is a stretch of time, so a table never has more partitions than fit in a list.
-    With `day_of`, the partition column is not part of `schema`: it is derived on writing as the
-    UTC day of that timestamp. `optional` columns may be missing from written rows.
+    `partition` is a stretch of time or `LEAGUE_BUCKET`, so a table never has more partitions than
+    fit in a list. Buckets are derived on writing and are not part of `schema`; nor is a partition
+    with `day_of`, the UTC day of that timestamp. `optional` columns may be missing from new rows.
     """
 
     name: str
@@ -47,11 +52,14 @@ class Table:
         self.layout = layout
         self.path = root / f"{layout.name}.parquet"
         self._journal = root / "_journal" / layout.name
+        self._bucket_count = root / "_buckets" / layout.name
 
     @cached_property
     def schema(self) -> StructType:
-        derived = f", {self.layout.partition} date" if self.layout.day_of else ""
-        return StructType.fromDDL(self.layout.schema + derived)
+        declared = StructType.fromDDL(self.layout.schema)
+        if self.layout.partition == LEAGUE_BUCKET:
+            return declared.add(LEAGUE_BUCKET, "long")
+        return declared.add(self.layout.partition, "date") if self.layout.day_of else declared
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A missing table reads as an empty one."""
@@ -99,20 +107,39 @@ class Table:
         """Make `rows` the content of the given partitions, or of the whole table.
 
         This is for rows derived from other tables: if it is stopped, running it again repairs it.
-        A partitioned table keeps its old rows until all new ones are written.
+        The table keeps its old rows until all new ones are written.
         """
         if partitions is not None and not partitions:
             return
         self.recover()
-        self._overwrite(rows, partitions)
+        # Spark would empty an unpartitioned table before computing the rows.
+        if self.layout.partition is None and self.path.exists():
+            self.rewrite(rows)
+        else:
+            self._overwrite(rows, partitions)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.recover()
+        self._overwrite(self._no_rows(), None)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None = None,
+        max_files: Mapping[Partition, int] | None = None,
+    ) -> None:
+        """`replace` for rows derived from this very table, so that no stop can lose any.
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
-        """`replace` for rows derived from this very table, so that no stop can lose any."""
+        Files are sized by their bytes, unless `max_files` limits their number in each partition.
+        """
         if partitions is not None and not partitions:
             return
         entry = self._journal / uuid.uuid4().hex
         self._conform(rows).write.parquet((entry / "rows").uri)
-        (entry / "partitions").write_lines([str(value) for value in partitions or []])
+        limits = {value: f"\t{files}" for value, files in (max_files or {}).items()}
+        lines = [f"{value}{limits.get(value, '')}" for value in partitions or []]
+        (entry / "partitions").write_lines(lines)
         (entry / "ready").touch()
         self._apply(entry)
         # The marker goes first, so that a half-removed entry is never applied.
@@ -128,12 +155,19 @@ class Table:
 
     def _apply(self, entry: SharedPath) -> None:
         rows = self.spark.read.schema(self.schema).parquet((entry / "rows").uri)
-        self._overwrite(rows, (entry / "partitions").read_lines() or None)
-
-    def _overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None) -> None:
+        listed = [line.split("\t") for line in (entry / "partitions").read_lines()]
+        max_files = {value: int(files) for value, *limit in listed for files in limit}
+        self._overwrite(rows, [value for value, *_ in listed] or None, max_files)
+
+    def _overwrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None,
+        max_files: Mapping[str, int] | None = None,
+    ) -> None:
         old_files = {folder: folder.any_child() for folder in self._partition_folders(partitions)}
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path.uri)
+        writer = self._writer(rows, max_files).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path.uri, "overwrite")
         # Spark replaces only the partitions that it got rows for; the others must end up empty.
         for folder, old_file in old_files.items():
             if old_file is not None and old_file.exists():
@@ -146,12 +180,21 @@ class Table:
         folders = (self.path / f"{prefix}{value}" for value in partitions)
         return [folder for folder in folders if folder.exists()]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, max_files: Mapping[str, int] | None = None
+    ) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         rows, partition = self._conform(rows), self.layout.partition
         if partition is None:
             return rows.write
-        clustered = rows.hint("rebalance", partition)
+        if max_files:
+            limits = F.create_map(*(F.lit(item) for pair in max_files.items() for item in pair))
+            # The input partition spreads even identical rows over the files.
+            any_number = F.xxhash64(*rows.columns, F.spark_partition_id())
+            file = F.pmod(any_number, limits[F.col(partition).cast("string")])
+            clustered = rows.withColumn("_file", file).repartition(partition, "_file").drop("_file")
+        else:
+            clustered = rows.hint("rebalance", partition)
         ordered = clustered.sortWithinPartitions(partition, *self.layout.sort)
         return ordered.write.partitionBy(partition)
 
@@ -163,10 +206,19 @@ class Table:
         return rows.to(self.schema)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
+        if self.layout.partition == LEAGUE_BUCKET:
+            return rows.withColumn(LEAGUE_BUCKET, self._league_bucket)
         if self.layout.day_of is None:
             return rows
         return rows.withColumn(self.layout.partition, utc_day(self.layout.day_of))
 
+    @cached_property
+    def _league_bucket(self) -> Column:
+        if not self._bucket_count.children():
+            (self._bucket_count / self.spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKETS))).touch()
+        (count,) = self._bucket_count.children()
+        return F.pmod(F.xxhash64(F.col("league_id").cast("long")), F.lit(int(count.name)))
+
     def _no_rows(self) -> DataFrame:
         # The limit lets the optimizer see that there are none, and drop any join with them.
         return self.spark.createDataFrame([], self.schema).limit(0)

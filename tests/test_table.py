@@ -1,7 +1,9 @@
+from dataclasses import replace
+
 import pytest
 
-from ladderlog.sources.table import Layout, Table
-from tests.support import Stopped, data_files, frame, rewritten, rows_of
+from ladderlog.sources.table import BUCKET_SETTING, LEAGUE_BUCKET, Layout, Table
+from tests.support import Stopped, data_files, frame, rewritten, rows_of, settings
 
 SCHEMA = "week bigint, team bigint, note string"
 BY_WEEK = Layout("notes", SCHEMA, partition="week", optional=("note",))
@@ -58,7 +60,10 @@ def test_replacing_with_nothing_clears_the_table(spark, table):
     assert table.read().columns == ["week", "team", "note"]
 
 
-def test_a_failing_replacement_keeps_the_old_rows(spark, table):
+@pytest.mark.parametrize("partition", ["week", None])
+def test_a_failing_replacement_keeps_the_old_rows(spark, store, partition):
+    table = store.table(replace(BY_WEEK, partition=partition))
+    table.append(frame(spark, SCHEMA, [(1, 10, "a"), (2, 20, "b"), (3, 30, "c")]))
     doomed = spark.range(3).selectExpr("id AS week", "1 DIV (id - 2) AS team")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(doomed)
@@ -81,8 +86,8 @@ def test_a_rewrite_that_is_stopped_with_the_old_rows_gone_is_finished_later(
     notes.append(frame(spark, SCHEMA, [(1, 10, "keep"), (1, 11, "drop")]))
     overwrite = notes._overwrite
 
-    def lose_everything(rows, partitions):
-        overwrite(rows.limit(0), partitions)
+    def lose_everything(rows, *arguments):
+        overwrite(rows.limit(0), *arguments)
         raise Stopped
 
     monkeypatch.setattr(notes, "_overwrite", lose_everything)
@@ -93,3 +98,11 @@ def test_a_rewrite_that_is_stopped_with_the_old_rows_gone_is_finished_later(
     restarted.append(frame(spark, SCHEMA, [(1, 12, "later")]))
     restarted.recover()
     assert rows_of(restarted.read()) == [(1, 10, "keep"), (1, 12, "later")]
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_began_with(spark, store):
+    layout = Layout("leagues", "league_id bigint", partition=LEAGUE_BUCKET)
+    leagues = spark.range(100).toDF("league_id")
+    with settings(spark, {BUCKET_SETTING: "3"}):
+        store.table(layout).append(leagues)
+    assert store.table(layout).partitions_of(leagues) == [0, 1, 2]
