@@ -8,7 +8,7 @@ from ladderlog.operators.ordering import first_per_group, with_preceding
 from ladderlog.operators.skew import highest
 from ladderlog.schemas import LEAGUE, SNAPSHOT, TEAM, typed
 from ladderlog.sources.store import Store
-from ladderlog.sources.table import Layout
+from ladderlog.sources.table import LEAGUE_BUCKET, Layout
 from ladderlog.streaming.batches import Job
 from ladderlog.workspace import materialize
 
@@ -19,7 +19,11 @@ LEAD_CHANGES = Layout(
     day_of="updated_at",
 )
 # The leading row of each league's last accepted delivery.
-LEADERS = Layout("leaders", f"{typed([*TEAM, 'total'], 'bigint')}, updated_at timestamp")
+LEADERS = Layout(
+    "league_leaders",
+    f"{typed([*TEAM, 'total'], 'bigint')}, updated_at timestamp",
+    partition=LEAGUE_BUCKET,
+)
 
 _DELIVERY = [*SNAPSHOT, "loaded_at"]
 
@@ -28,20 +32,24 @@ def alert_lead_changes(log: DataFrame, store: Store) -> Job:
     """Append an alert when a snapshot newer than any before shows another leader on points.
 
     Batches must come in `loaded_at` order and keep a load's rows together. Late and replayed
-    snapshots raise nothing, and alerts are never withdrawn.
+    snapshots raise nothing, and alerts are never withdrawn. A batch reads and rewrites only the
+    buckets of its own leagues.
     """
     alerts, leaders = store.table(LEAD_CHANGES), store.table(LEADERS)
 
     def handle(batch: DataFrame) -> None:
         leaders.recover()
         arrivals = first_per_group(batch, _DELIVERY, [F.desc("total"), "league_entry"])
-        deliveries = materialize(arrivals.unionByName(leaders.read(), allowMissingColumns=True))
+        buckets = leaders.partitions_of(batch)
+        known = leaders.read(buckets).drop(LEAGUE_BUCKET)
+        deliveries = materialize(arrivals.unionByName(known, allowMissingColumns=True))
         # Alerts go first: once the leaders have moved on, a repeated batch finds no change.
         alerts.append_unseen(materialize(lead_changes(deliveries)))
-        leaders.rewrite(first_per_group(deliveries, LEAGUE, [F.desc("updated_at"), "loaded_at"]))
+        newest = first_per_group(deliveries, LEAGUE, [F.desc("updated_at"), "loaded_at"])
+        leaders.rewrite(newest, buckets)
 
     contenders = filled(log.select(*_DELIVERY, "league_entry", "total"))
-    return Job("lead_changes", store, contenders, handle)
+    return Job("league_leaders", store, contenders, handle)
 
 
 def lead_changes(deliveries: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live reports over the log. Their state is Spark's own, pre-aggregated before every shuffle."""
+"""Live reports over the log, aggregated before every shuffle."""
 
 from datetime import timedelta
 
@@ -13,13 +13,19 @@ from ladderlog.operators.ties import standing_key
 from ladderlog.reports.dashboard import last_update, with_progress_points
 from ladderlog.schemas import NAMES, TEAM, TEAM_GAMEWEEK, typed
 from ladderlog.sources.store import Store
-from ladderlog.sources.table import Layout
+from ladderlog.sources.table import LEAGUE_BUCKET, Layout
 from ladderlog.streaming.batches import Job
 
 _SUMMARY_COLUMNS = [*TEAM, "gameweeks", "total_green", "total_red", "progress_points"]
 
+# A poll's `standing_key`, of which the greatest wins, and the move that the poll shows.
+_KEY_NUMBERS = typed(["total", "event_total", "last_rank", "rank", "rank_sort"], "bigint")
+_MOVE = f"struct<key struct<updated_at timestamp, {_KEY_NUMBERS}>, progress string>"
+
 TEAM_SUMMARY = Layout(
-    "live_team_summary", f"{typed(_SUMMARY_COLUMNS, 'bigint')}, moves map<bigint, string>"
+    "live_team_moves",
+    f"{typed(_SUMMARY_COLUMNS, 'bigint')}, moves map<bigint, {_MOVE}>",
+    partition=LEAGUE_BUCKET,
 )
 FRESHNESS = Layout(
     "live_freshness",
@@ -30,27 +36,29 @@ FRESHNESS = Layout(
 def track_team_summary(log: DataFrame, store: Store, calendar: Calendar) -> Job:
     """Keep each team's progress counts, taking back a move that a newer poll overturns.
 
-    The stream holds each team's newest move per gameweek and emits those that a batch touched. The
-    table keeps the moves beside their counts, so that applying a batch twice changes nothing.
+    The only state is the table, which has each team's newest move per gameweek beside the counts.
+    A batch rewrites the buckets of its own leagues, and applying it twice changes nothing.
     """
-    rows = team_rows(log.drop(*NAMES), calendar)
-    newest_moves = rows.groupBy(*TEAM_GAMEWEEK).agg(
-        F.max_by(rank_progress(), standing_key(rows)).alias("progress")
-    )
     table = store.table(TEAM_SUMMARY)
 
     def handle(batch: DataFrame) -> None:
         table.recover()
-        changes = F.map_from_entries(F.collect_list(F.struct("gameweek_no", "progress")))
-        teams = table.read().join(batch.groupBy(*TEAM).agg(changes.alias("changes")), TEAM, "full")
-        both = F.map_zip_with("moves", "changes", lambda _, old, new: F.coalesce(new, old))
-        table.rewrite(_count_moves(teams.withColumn("moves", F.coalesce(both, "changes", "moves"))))
+        move = F.struct(standing_key(batch).alias("key"), rank_progress().alias("progress"))
+        newest = batch.groupBy(*TEAM_GAMEWEEK).agg(F.max(move).alias("move"))
+        by_gameweek = F.map_from_entries(F.collect_list(F.struct("gameweek_no", "move")))
+        changes = newest.groupBy(*TEAM).agg(by_gameweek.alias("changes"))
+
+        buckets = table.partitions_of(batch)
+        both = F.map_zip_with("moves", "changes", lambda _, old, new: F.greatest(old, new))
+        teams = table.read(buckets).join(changes, TEAM, "full")
+        merged = teams.withColumn("moves", F.coalesce(both, "changes", "moves"))
+        table.rewrite(_count_moves(merged), buckets)
 
-    return Job("team_summary", store, newest_moves, handle, "update")
+    return Job("team_moves", store, team_rows(log.drop(*NAMES), calendar), handle)
 
 
 def _count_moves(teams: DataFrame) -> DataFrame:
-    moves = F.map_values("moves")
+    moves = F.map_values("moves")["progress"]
     counts = {
         "gameweeks": F.array_size(moves),
         "total_green": F.array_size(F.filter(moves, lambda move: move == GREEN)),

@@ -8,34 +8,52 @@ from pyspark.sql import functions as F
 from ladderlog.functions.times import shifted
 from ladderlog.schemas import LEAGUE, SNAPSHOT
 from ladderlog.sources.store import Store
-from ladderlog.sources.table import Layout
+from ladderlog.sources.table import LEAGUE_BUCKET, Layout
 from ladderlog.streaming.batches import Job
 
 LONGEST_GAP = timedelta(days=8)
 
-_SPAN_SCHEMA = "league_id bigint, first_poll timestamp, last_poll timestamp, polls bigint"
+_SPAN = "first_poll timestamp, last_poll timestamp, polls bigint"
 
-POLLS = Layout("polls", "period bigint, league_id bigint, updated_at timestamp", partition="period")
-POLL_SPANS = Layout("poll_spans", f"period bigint, {_SPAN_SCHEMA}", partition="period")
-POLLING_SESSIONS = Layout("polling_sessions", _SPAN_SCHEMA)
+POLLS = Layout(
+    "polls",
+    "period bigint, league_id bigint, updated_at timestamp",
+    partition="period",
+    sort=tuple(LEAGUE),
+)
+POLLING_SESSIONS = Layout(
+    "league_sessions",
+    f"league_id bigint, {_SPAN}, spans array<struct<period bigint, {_SPAN}>>",
+    partition=LEAGUE_BUCKET,
+)
 
 
 def track_polling_sessions(log: DataFrame, store: Store) -> Job:
     """Keep each league's sessions of polls at most `LONGEST_GAP` apart. A late poll can join two.
 
     Time is cut into periods of that length. No session can break inside one, so a league's polls
-    reduce to one span per period, and a batch redoes only the periods that it touches. A session
-    window could count distinct polls only by holding all of a league's times in one task.
+    reduce to one span per period, which its sessions keep. A batch recounts only its own leagues
+    and periods, and rewrites only their buckets. A session window could count distinct polls only
+    by holding all of a league's times in one task.
     """
-    polls, spans = store.table(POLLS), store.table(POLL_SPANS)
+    polls, sessions = store.table(POLLS), store.table(POLLING_SESSIONS)
 
     def handle(batch: DataFrame) -> None:
-        periods = polls.append_unseen(batch)
-        spans.replace(_spans(polls.read(periods)), periods)
-        store.table(POLLING_SESSIONS).replace(_sessions(spans.read()))
+        sessions.recover()
+        periods, buckets = polls.append_unseen(batch), sessions.partitions_of(batch)
+        touched = batch.select("period", *LEAGUE).distinct()
+        recounted = _spans(polls.read(periods)).join(touched, touched.columns, "left_semi")
+        stored = sessions.read(buckets).select(*LEAGUE, F.inline("spans"))
+        unchanged = stored.join(touched, touched.columns, "left_anti")
+        sessions.rewrite(_sessions(unchanged.unionByName(recounted)), buckets)
 
     period = F.floor(F.unix_seconds("updated_at") / LONGEST_GAP.total_seconds())
-    return Job("polling_sessions", store, log.select(period.alias("period"), *SNAPSHOT), handle)
+    return Job("league_sessions", store, log.select(period.alias("period"), *SNAPSHOT), handle)
+
+
+def read_polling_sessions(store: Store) -> DataFrame:
+    """The sessions that `track_polling_sessions` keeps."""
+    return store.table(POLLING_SESSIONS).read().drop("spans", LEAGUE_BUCKET)
 
 
 def _spans(polls: DataFrame) -> DataFrame:
@@ -57,5 +75,6 @@ def _sessions(spans: DataFrame) -> DataFrame:
             F.min("first_poll").alias("first_poll"),
             F.max("last_poll").alias("last_poll"),
             F.sum("polls").alias("polls"),
+            F.collect_list(F.struct("period", "first_poll", "last_poll", "polls")).alias("spans"),
         )
     )

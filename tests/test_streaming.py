@@ -16,7 +16,11 @@ from ladderlog.sources.league_documents import judge_documents, valid_documents
 from ladderlog.sql_specs import sql_spec
 from ladderlog.streaming import dedupe, fetches, ingest, lead_changes, reports
 from ladderlog.streaming.batches import Job, stream_documents, stream_log
-from ladderlog.streaming.sessions import POLLING_SESSIONS, track_polling_sessions
+from ladderlog.streaming.sessions import (
+    POLLING_SESSIONS,
+    read_polling_sessions,
+    track_polling_sessions,
+)
 from tests.support import (
     CALENDAR,
     Stopped,
@@ -124,11 +128,28 @@ def test_a_league_turns_stale_without_receiving_a_row(store, feed_log):
 
 
 def test_a_late_poll_joins_two_sessions(store, feed_log):
-    sessions = store.table(POLLING_SESSIONS)
     feed_log(track_polling_sessions, [poll(1, "2025-10-25"), poll(1, "2025-11-10")])
-    assert sessions.read().count() == 2
-    feed_log(track_polling_sessions, [poll(1, "2025-11-02"), poll(2, "2025-11-10")])
-    assert rows_of(sessions.read()) == [(1, at("2025-10-25"), at("2025-11-10"), 3)]
+    assert read_polling_sessions(store).count() == 2
+    feed_log(track_polling_sessions, [poll(1, "2025-11-02"), poll(2, "2025-11-10")], run_twice_over)
+    assert rows_of(read_polling_sessions(store)) == [(1, at("2025-10-25"), at("2025-11-10"), 3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "layout"),
+    [
+        (partial(reports.track_team_summary, calendar=CALENDAR), reports.TEAM_SUMMARY),
+        (track_polling_sessions, POLLING_SESSIONS),
+        (lead_changes.alert_lead_changes, lead_changes.LEADERS),
+    ],
+    ids=["summary", "sessions", "leaders"],
+)
+def test_a_batch_of_one_league_rewrites_one_bucket(store, feed_log, job, layout):
+    table = store.table(layout)
+    feed_log(job, [poll(1, "2025-08-20", league_id=league, total=1) for league in range(60)])
+    before = data_files(table)
+    feed_log(job, [poll(1, "2025-08-25", total=2)])
+    assert len(before) > 10 and len(rewritten(table, before)) == 1
+    assert table.read().count() == 60
 
 
 def test_a_repeat_is_removed_however_late_it_comes(store, feed_log):
