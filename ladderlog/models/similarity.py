@@ -1,8 +1,8 @@
 """For each team, the teams in other leagues whose weekly scores ran most alike.
 
-Profiles are divided into k-means cells, and a team is compared only with the members of the cells
-nearest to it. How many cells that takes is measured on the data: an exact search for a small panel
-of teams shows how far out their true neighbours lie.
+Profiles are divided by k-means on two levels: all of them into regions, and the members of a region
+into cells of a fixed size. On both levels a team searches its nearest part, and the others whose
+border is close enough to it. A team deep inside a part thus costs less than one in a corner.
 """
 
 import math
@@ -15,26 +15,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlog.models.vectors import (
-    NEIGHBOUR_SCHEMA,
-    OTHER_TEAM,
-    nearest_rows,
-    nearest_teams,
-    profile_matrix,
-)
+from ladderlog.models.vectors import NEIGHBOUR_SCHEMA, OTHER_TEAM, nearest_teams, parts_to_search
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.gameweeks import scored, season_series
 from ladderlog.operators.ordering import top_per_group
 from ladderlog.schemas import LEAGUE, TEAM
 from ladderlog.workspace import materialize
 
-# The centroids are broadcast; this many take about 20 MB.
-_MAX_CELLS = 65_536
-_TRAINING_TEAMS_PER_CELL = 50
-_PANEL_TEAMS = 500
-# A cell with more seekers or members than this is searched as several tiles.
+# A region with more seekers or members than this is searched as several tiles.
 _TILE_TEAMS = 20_000
-_RESERVE_CELL = -1
+_RESERVE_REGION = -1
 
 
 def similar_teams(
@@ -59,17 +49,14 @@ def score_profiles(table: DataFrame, calendar: Calendar, min_gameweeks: int) ->
     )
 
 
-def nearest_profiles(
-    profiles: DataFrame, count: int, recall: float = 0.9, min_cell_teams: int = 1_000
-) -> DataFrame:
-    """Neighbours with their true Euclidean `distance`; about `recall` of them are the nearest."""
-    profiles = materialize(profiles)
-    seekers = materialize(_with_cells(profiles, count, recall, min_cell_teams))
+def nearest_profiles(profiles: DataFrame, count: int) -> DataFrame:
+    """Neighbours with their true Euclidean `distance`; about nine in ten are the nearest ones."""
+    seekers = materialize(_with_regions(materialize(profiles)))
     members = _members(seekers, count)
     visits = seekers.select(
-        *TEAM, "profile", F.explode(F.array_append("cells", _RESERVE_CELL)).alias("cell")
+        *TEAM, "profile", F.explode(F.array_append("regions", _RESERVE_REGION)).alias("region")
     )
-    return _keep_nearest(_search_cells(visits, members, count), count)
+    return _keep_nearest(_search_regions(visits, members, count), count)
 
 
 def _keep_nearest(found: DataFrame, count: int) -> DataFrame:
@@ -80,57 +67,28 @@ def _keep_nearest(found: DataFrame, count: int) -> DataFrame:
     return nearest.select(*TEAM, "position", *OTHER_TEAM, "distance")
 
 
-def _with_cells(profiles: DataFrame, count: int, recall: float, min_cell_teams: int) -> DataFrame:
-    """Add the `cells` that each team has to search, its own first."""
+def _with_regions(profiles: DataFrame) -> DataFrame:
+    """Add the `regions` that each team has to search, its own first."""
     teams = profiles.count()
-    # Sending a team to a cell costs as much as thousands of distances, so cells are kept large.
-    cells = min(teams // min_cell_teams, math.isqrt(teams) // 3, _MAX_CELLS)
-    if cells < 2:
-        return profiles.withColumn("cells", F.array(F.lit(0)))
-
-    # A sample is enough to place the centroids; every team is then routed and searched.
-    training = profiles.sample(min(1.0, cells * _TRAINING_TEAMS_PER_CELL / teams), seed=1)
-    k_means = KMeans(k=cells, initMode="random", maxIter=6, seed=1)
-    model = k_means.fit(training.select(array_to_vector("profile").alias("features")))
-    centroids = np.array(model.clusterCenters())
-    probes = _probes_needed(profiles, centroids, count, recall)
-    shared = profiles.sparkSession.sparkContext.broadcast(centroids)
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(profile: pd.Series) -> pd.Series:
-        return pd.Series(list(nearest_rows(np.stack(profile), shared.value, probes)))
-
-    return profiles.withColumn("cells", nearest_cells("profile"))
+    if teams == 0:
+        return profiles.withColumn("regions", F.array(F.lit(0)))
 
+    # Sending a team to a region costs as much as thousands of distances, so regions are few. Their
+    # centroids are broadcast: those of ten billion teams take 4 MB.
+    k_means = KMeans(k=2 + math.isqrt(teams) // 8, initMode="random", maxIter=6, seed=1)
+    model = k_means.fit(profiles.select(array_to_vector("profile").alias("features")))
+    centroids = profiles.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
 
-def _probes_needed(profiles: DataFrame, centroids: np.ndarray, count: int, recall: float) -> int:
-    """How many of its nearest cells a team must search to meet `recall` of its true neighbours."""
-    panel = profiles.orderBy(F.xxhash64(*TEAM)).limit(_PANEL_TEAMS).toArrow()
-
-    def search_all(batches):
-        for batch in batches:
-            yield from nearest_teams(panel, pa.table(batch), count).to_batches()
-
-    exact = _keep_nearest(profiles.mapInArrow(search_all, NEIGHBOUR_SCHEMA), count)
-    # At most `count` rows for each team of the panel.
-    pairs = profiles.toDF(*OTHER_TEAM, "profile").join(F.broadcast(exact), OTHER_TEAM).toArrow()
-    if pairs.num_rows == 0:
-        return 1
-
-    def ids(teams: pa.Table) -> list[tuple[int, int]]:
-        return list(zip(*(teams[name].to_pylist() for name in TEAM)))
+    @F.pandas_udf("array<int>")
+    def regions(profile: pd.Series) -> pd.Series:
+        team, region = parts_to_search(np.stack(profile), centroids.value)
+        return pd.Series(np.split(region, np.flatnonzero(np.diff(team)) + 1))
 
-    point_of = dict(zip(ids(panel), profile_matrix(panel)))
-    homes = nearest_rows(profile_matrix(pairs), centroids, 1)[:, 0]
-    turns = []
-    for team, home in zip(ids(pairs), homes):
-        distances = np.linalg.norm(centroids - point_of[team], axis=1)
-        turns.append((distances <= distances[home]).sum())
-    return int(np.quantile(turns, recall, method="higher"))
+    return profiles.withColumn("regions", regions("profile"))
 
 
 def _members(seekers: DataFrame, count: int) -> DataFrame:
-    """The teams that can be found, each in one `cell`.
+    """The teams that can be found, each in one `region`.
 
     Any `2 * count` teams with at most `count` per league offer `count` to a seeker of any league.
     So that many stand for all copies of one profile without changing a distance, and that many form
@@ -140,31 +98,32 @@ def _members(seekers: DataFrame, count: int) -> DataFrame:
     def few_per_league(teams: DataFrame, group: list[str]) -> DataFrame:
         return top_per_group(teams, [*group, *LEAGUE], TEAM, count).drop("position")
 
-    housed = seekers.select(*TEAM, "profile", F.col("cells")[0].alias("cell"))
+    housed = seekers.select(*TEAM, "profile", F.col("regions")[0].alias("region"))
     distinct = top_per_group(few_per_league(housed, ["profile"]), ["profile"], TEAM, 2 * count)
     members = materialize(distinct.drop("position"))
     reserve = few_per_league(members.select(*TEAM), []).orderBy(*TEAM).limit(2 * count)
-    moved = F.broadcast(reserve.withColumn("reserve", F.lit(_RESERVE_CELL)))
+    moved = F.broadcast(reserve.withColumn("reserve", F.lit(_RESERVE_REGION)))
     return members.join(moved, TEAM, "left").select(
-        *TEAM, "profile", F.coalesce("reserve", "cell").alias("cell")
+        *TEAM, "profile", F.coalesce("reserve", "region").alias("region")
     )
 
 
-def _search_cells(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Search each cell for its visitors, in tiles whose size is bounded however crowded it is.
+def _search_regions(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Search each region for its visitors, in tiles whose size is bounded however crowded it is.
 
-    Visitors are split over a cell's `rows` of tiles and members over its `columns`, so that each
-    pair meets in exactly one tile. The grid that says how many there are has one row per cell.
+    Visitors are split over a region's `rows` of tiles and members over its `columns`, so that each
+    pair meets in exactly one tile. The grid that says how many there are has one row per region.
     """
 
     def parts(teams: DataFrame, name: str) -> DataFrame:
-        return teams.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_TEAMS).alias(name))
+        return teams.groupBy("region").agg(F.ceil(F.count("*") / _TILE_TEAMS).alias(name))
 
-    grid = F.broadcast(materialize(parts(visits, "rows").join(parts(members, "columns"), "cell")))
+    sizes = parts(visits, "rows").join(parts(members, "columns"), "region")
+    grid = F.broadcast(materialize(sizes))
 
     def tiled(teams: DataFrame, split: str, copied: str) -> DataFrame:
         return (
-            teams.join(grid, "cell")
+            teams.join(grid, "region")
             .withColumn(split, F.pmod(F.xxhash64(*TEAM), F.col(split)))
             .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
             .select(*(F.col(name).alias(name) for name in [*TEAM, "profile", *grid.columns]))

@@ -17,6 +17,11 @@ NEIGHBOUR_SCHEMA = (
 # Distances are worked out in blocks of about this many, which stay in the processor's cache.
 _BLOCK_SIZE = 100_000
 _MIN_BLOCK_POINTS = 16
+_CELL_TEAMS = 200
+_CELL_ITERATIONS = 4
+# A neighbour at distance r lies about r / sqrt(dimensions) away along any one direction, and up to
+# sqrt(2 log k) times that along one of k. Borders within this share of the latter are crossed.
+_REACH = 0.75
 
 
 def profile_matrix(teams: pa.Table) -> np.ndarray:
@@ -53,17 +58,80 @@ def nearest_rows(
     return nearest
 
 
+def parts_to_search(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point and a part, by point: first its nearest part, then the others within reach.
+
+    No member of a part is nearer than the plane halfway between its centroid and the point's own.
+    The distance to that own centroid stands in for the distance of the point's neighbours.
+    """
+    pairs, norms = [], (centroids**2).sum(axis=1)
+
+    def squared_distances(block: np.ndarray) -> np.ndarray:
+        return np.maximum((block**2).sum(axis=1)[:, None] - 2 * block @ centroids.T + norms, 0)
+
+    step = max(_MIN_BLOCK_POINTS, _BLOCK_SIZE // len(centroids))
+    for start in range(0, len(points), step):
+        squares = squared_distances(points[start : start + step])
+        home, least = squares.argmin(axis=1), squares.min(axis=1, keepdims=True)
+        reach = _REACH * np.sqrt(2 * np.log1p(len(centroids)) * least / points.shape[1])
+        between = np.sqrt(squared_distances(centroids[home]))
+        point, part = np.nonzero(squares - least <= 2 * between * reach)
+        order = np.lexsort((part != home[point], point))
+        pairs.append(np.stack([start + point[order], part[order]]))
+    return tuple(np.concatenate(pairs, axis=1))
+
+
+def nearest_in_cells(
+    points: np.ndarray, targets: np.ndarray, count: int, groups: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """`nearest_rows` and the distances, comparing each point only with the cells within reach."""
+    centroids, cell_of = _cells(targets)
+    nearest = np.full((len(points), count), -1)
+    distances = np.full((len(points), count), np.inf)
+
+    def search(seekers: np.ndarray, members: np.ndarray) -> None:
+        own, other = groups[0][seekers], groups[1][members]
+        places = nearest_rows(points[seekers], targets[members], count, (own, other))
+        found = np.where(places >= 0, members[places], -1)
+        apart = np.linalg.norm(points[seekers, None] - targets[found], axis=2)
+        apart = np.hstack([distances[seekers], np.where(places >= 0, apart, np.inf)])
+        best = apart.argsort(axis=1, kind="stable")[:, :count]
+        nearest[seekers] = np.take_along_axis(np.hstack([nearest[seekers], found]), best, axis=1)
+        distances[seekers] = np.take_along_axis(apart, best, axis=1)
+
+    visitor, visited = parts_to_search(points, centroids)
+    for cell in np.unique(visited):
+        search(visitor[visited == cell], np.flatnonzero(cell_of == cell))
+    # Cells may hold little but a point's own group. A point that came away short searches them all.
+    short = np.flatnonzero(nearest[:, -1] < 0)
+    nearest[short], distances[short] = -1, np.inf
+    search(short, np.arange(len(targets)))
+    return nearest, distances
+
+
+def _cells(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centroids of k-means cells of about `_CELL_TEAMS` targets, and each target's cell."""
+    centroids = targets[::_CELL_TEAMS]
+    for _ in range(_CELL_ITERATIONS):
+        homes = nearest_rows(targets, centroids, 1)[:, 0]
+        _, cell_of, sizes = np.unique(homes, return_inverse=True, return_counts=True)
+        sums = np.column_stack([np.bincount(cell_of, weights=values) for values in targets.T])
+        centroids = sums / sizes[:, None]
+    return centroids, cell_of
+
+
 def nearest_teams(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """Each seeker's `count` `nearest` members from other leagues, with exact distances."""
     seeker = member = np.empty(0, dtype=int)
     distance = np.empty(0)
     if seekers.num_rows and members.num_rows:
+        # The cells must not depend on the order in which a shuffle delivers the rows.
+        members = members.sort_by([(name, "ascending") for name in TEAM])
         points, targets = profile_matrix(seekers), profile_matrix(members)
         own, other = seekers["league_id"].to_numpy(), members["league_id"].to_numpy()
-        nearest = nearest_rows(points, targets, count, (own, other))
+        nearest, distances = nearest_in_cells(points, targets, count, (own, other))
         seeker, place = np.nonzero(nearest >= 0)
-        member = nearest[seeker, place]
-        distance = np.linalg.norm(points[seeker] - targets[member], axis=1)
+        member, distance = nearest[seeker, place], distances[seeker, place]
     other_ids = [members[name].to_numpy()[member] for name in TEAM]
     neighbours = pa.StructArray.from_arrays([*other_ids, distance], [*OTHER_TEAM, "distance"])
     served, starts = np.unique(seeker, return_index=True)

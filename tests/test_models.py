@@ -209,7 +209,7 @@ def test_neighbours_across_cells_and_tiles_with_a_hot_league_and_a_hot_profile(s
     points[::3] = points[0]
     teams = [(0 if n < 800 else n // 8, n) for n in range(len(points))]
     rows = frame(spark, PROFILE_SCHEMA, [(*team, it) for team, it in zip(teams, points.tolist())])
-    result = similarity.nearest_profiles(rows, 5, min_cell_teams=80).toPandas()
+    result = similarity.nearest_profiles(rows, 5).toPandas()
     profiles = pd.DataFrame(points, pd.MultiIndex.from_tuples(teams, names=TEAM))
     assert_true_neighbours(result, profiles, 0.8)
 
