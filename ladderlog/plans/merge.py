@@ -1,12 +1,10 @@
 """Merge log rows of any age into the gameweek table, with the result of a full rebuild."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ladderlog.functions.times import from_micros, utc_day
 from ladderlog.operators.gameweeks import merge_rows
 from ladderlog.operators.log import Extent, on_days
-from ladderlog.sources.store import Store
+from ladderlog.sources.store import Store, load_month
 
 
 def merge_batch(store: Store, log: DataFrame, batch: DataFrame) -> None:
@@ -21,17 +19,18 @@ def merge_batch(store: Store, log: DataFrame, batch: DataFrame) -> None:
     table.rewrite(merged, extent.gameweeks)
 
 
-def merge_loaded_rows(store: Store, log: DataFrame) -> int:
-    """Merge the rows loaded since the last rebuild or merge, a UTC month of `loaded_at` at a time.
+def merge_loaded_rows(store: Store) -> int:
+    """Merge the rows appended since the last rebuild or merge, a month of `loaded_at` at a time.
 
-    Each finished batch is recorded by its last `loaded_at`, and the next run goes on from there,
-    whether this one ended or was stopped. Returns the number of batches merged.
+    What is new is decided by the append that brought a row, never by its times. Each finished batch
+    is recorded, so a stopped run goes on with the next. Returns the number of batches merged.
     """
-    loaded_at = F.col("loaded_at")
-    months = store.unmerged(log).groupBy(F.trunc(utc_day(loaded_at), "month"))
-    ends = sorted(end for _, end in months.agg(F.max(F.unix_micros(loaded_at))).collect())
-    for last_load in map(from_micros, ends):
-        known = log.where(loaded_at <= last_load)
-        merge_batch(store, known, store.unmerged(known))
-        store.record_merged(last_load)
-    return len(ends)
+    store.log.recover()
+    append_id, log = store.last_append(), store.log.read()
+    new_rows = store.unmerged(log)
+    months = sorted(month for (month,) in new_rows.select(load_month()).distinct().collect())
+    for month in months:
+        merge_batch(store, log, new_rows.where(load_month() == month))
+        store.record_merged(append_id, month)
+    store.record_merged(append_id)
+    return len(months)

@@ -1,21 +1,19 @@
 """Build the gameweek table from scratch. Every incremental job is defined by this result."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ladderlog.functions.times import from_micros
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.gameweeks import gameweek_table
 from ladderlog.sources.store import Store
 
 
 def rebuild_gameweeks(store: Store, log: DataFrame, calendar: Calendar) -> None:
-    """Replace the stored gameweek table, and note its calendar and last load for later jobs.
+    """Replace the stored gameweek table, and note its calendar and last append for later jobs.
 
-    A `Calendar` cannot be empty, so a missing calendar fails before anything is written.
+    If the store has a log, `log` must be all of it. A `Calendar` cannot be empty, so a missing
+    calendar fails before anything is written.
     """
+    append_id = store.last_append()
     store.gameweeks.replace(gameweek_table(log, calendar))
     store.deadlines.replace(calendar.to_frame(store.spark))
-    (last_load,) = log.select(F.max(F.unix_micros("loaded_at"))).first()
-    if last_load is not None:
-        store.record_merged(from_micros(last_load))
+    store.record_merged(append_id)

@@ -23,19 +23,23 @@ def refresh_from_marks(store: Store, log: DataFrame) -> DataFrame:
     """Upsert the log rows after each league's high-water mark into the gameweeks they touch.
 
     Late rows, at or before the mark, are left out; `merge_loaded_rows` takes those in as well.
-    Returns the stored table with `refreshed` set on the rows that this run brought.
+    Returns the marks that the run started from.
     """
     table, calendar = store.gameweeks, store.calendar()
     table.recover()
     marks = materialize(high_water_marks(table.read()))
 
-    extent = _extent_after(marks, store.unmerged(log), calendar)
+    extent = _extent_after(marks, log, calendar)
     new_rows = materialize(rows_after_mark(on_days(log, extent.days).select(*STANDING), marks))
     fresh = gameweek_table(new_rows, calendar)
     table.rewrite(keep_newest(table.read(extent.gameweeks).unionByName(fresh)), extent.gameweeks)
+    return marks
 
+
+def with_refreshed(table: DataFrame, marks: DataFrame) -> DataFrame:
+    """The gameweek table with `refreshed` set on the rows that a run from `marks` brought."""
     refreshed = (F.col("updated_at") > F.col("mark")).alias("refreshed")
-    return with_mark(table.read(), marks).select(*table.schema.names, refreshed)
+    return with_mark(table, marks).select(*table.columns, refreshed)
 
 
 def _extent_after(marks: DataFrame, log: DataFrame, calendar: Calendar) -> Extent:

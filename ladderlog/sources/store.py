@@ -1,12 +1,12 @@
 """A store: the folder that holds one season's tables."""
 
-from datetime import datetime
+from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlog.functions.times import from_micros, to_micros
+from ladderlog.functions.times import utc_day
 from ladderlog.operators.calendar import Calendar
 from ladderlog.schemas import DEADLINE_SCHEMA, FLAGS, GAMEWEEK_SCHEMA, LOG_SCHEMA, TEAM, typed
 from ladderlog.sources.files import SharedPath
@@ -15,7 +15,7 @@ from ladderlog.workspace import new_folder
 
 LOG = Layout(
     "standings_log",
-    f"{LOG_SCHEMA}, fetch_id bigint, {typed(FLAGS, 'string')}",
+    f"{LOG_SCHEMA}, append_id bigint, fetch_id bigint, {typed(FLAGS, 'string')}",
     partition="snapshot_date",
     day_of="updated_at",
     sort=("league_id", "updated_at"),
@@ -25,6 +25,11 @@ GAMEWEEKS = Layout("gameweek_standings", GAMEWEEK_SCHEMA, partition="gameweek_no
 DEADLINES = Layout("gameweek_deadlines", DEADLINE_SCHEMA)
 
 
+def load_month() -> Column:
+    """The first day of the UTC month in which a log row was loaded."""
+    return F.trunc(utc_day("loaded_at"), "month")
+
+
 class Store:
     """The log, the gameweek table, the calendar that it was built with, and each job's own tables.
 
@@ -37,7 +42,9 @@ class Store:
         self.log = self.table(LOG)
         self.gameweeks = self.table(GAMEWEEKS)
         self.deadlines = self.table(DEADLINES)
-        self._merged = self.root / "_merged_through"
+        self._begun_appends = self.root / "_appends" / "begun"
+        self._finished_appends = self.root / "_appends" / "finished"
+        self._merged = self.root / "_appends" / "merged"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -51,18 +58,42 @@ class Store:
         """The calendar that the gameweek table was built with."""
         return Calendar.from_frame(self.deadlines.read())
 
-    def record_merged(self, last_load: datetime) -> None:
-        """Note that the gameweek table reflects every log row with a `loaded_at` up to this."""
-        (self._merged / str(to_micros(last_load))).touch()
+    def append_to_log(self, rows: DataFrame) -> int:
+        """Append rows under the next `append_id`, which is returned.
 
-    def unmerged(self, log: DataFrame) -> DataFrame:
-        """The rows loaded since the last rebuild or merge. File statistics skip the others."""
-        marks = [int(marker.name) for marker in self._merged.children()]
-        return log.where(F.col("loaded_at") > from_micros(max(marks))) if marks else log
-
-    def append_to_log(self, rows: DataFrame) -> None:
-        """Append rows, creating the log if need be. Rows without `loaded_at` get the present."""
+        The log is created if need be. Rows without `loaded_at` get the present.
+        """
         if "loaded_at" not in rows.columns:
             rows = rows.withColumn("loaded_at", F.current_timestamp())
+        append_id = _highest_number(self._begun_appends) + 1
+        (self._begun_appends / str(append_id)).touch()
         self.log.create()
-        self.log.append(rows)
+        self.log.append(rows.withColumn("append_id", F.lit(append_id)))
+        (self._finished_appends / str(append_id)).touch()
+        return append_id
+
+    def last_append(self) -> int:
+        """The last finished append, or 0. The log gains no more rows with an id up to this one."""
+        return _highest_number(self._finished_appends)
+
+    def record_merged(self, append_id: int, month: date | None = None) -> None:
+        """Note that the gameweek table reflects the appends up to one, or their rows of a month."""
+        (self._merged / f"{append_id}_{month or ''}").touch()
+
+    def unmerged(self, log: DataFrame) -> DataFrame:
+        """The rows that no rebuild or merge has taken in. File statistics skip old appends."""
+        through: dict[str, int] = {}
+        for marker in self._merged.children():
+            append_id, month = marker.name.split("_")
+            through[month] = max(int(append_id), through.get(month, 0))
+        if (whole := through.pop("", -1)) >= 0:
+            log = log.where(F.col("append_id") > whole)
+        for month, append_id in through.items():
+            if append_id > whole:
+                is_other_month = load_month() != date.fromisoformat(month)
+                log = log.where(is_other_month | (F.col("append_id") > append_id))
+        return log
+
+
+def _highest_number(markers: SharedPath) -> int:
+    return max((int(marker.name) for marker in markers.children()), default=0)
