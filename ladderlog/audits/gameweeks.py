@@ -11,10 +11,10 @@ from ladderlog.schemas import LEAGUE, LEAGUE_GAMEWEEK, TEAM_GAMEWEEK, TEAM_POLL
 from ladderlog.workspace import materialize
 
 
-def missing_gameweeks(log: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each league's stretches of unpolled gameweeks, up to the last that any league has."""
-    team_gameweek = F.when(F.isnotnull("league_entry"), calendar.gameweek_of("updated_at"))
-    recorded = log.select(*LEAGUE, team_gameweek.alias("gameweek_no")).distinct()
+def missing_gameweeks(table: DataFrame, log: DataFrame, calendar: Calendar) -> DataFrame:
+    """For each league of `log`, its stretches of gameweeks that `table` lacks, up to the last."""
+    keys = table.select(*LEAGUE_GAMEWEEK)
+    recorded = keys.unionByName(log.select(*LEAGUE), allowMissingColumns=True).distinct()
     # A league's list has at most one place per gameweek of the calendar.
     places = F.sort_array(F.collect_list(calendar.index_of("gameweek_no"))).alias("places")
     leagues = materialize(recorded.groupBy(*LEAGUE).agg(places))

@@ -34,13 +34,13 @@ def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of gameweeks in which a league was never polled: the work list for backfills."""
     data = Dataset(spark, data_dir)
-    return gameweeks.missing_gameweeks(data.log, data.calendar)
+    return gameweeks.missing_gameweeks(data.gameweek_polls, data.log, data.calendar)
 
 
 def unfinished_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gameweeks that a league last polled before their scores were final."""
     data = Dataset(spark, data_dir)
-    return gameweeks.unfinished_gameweeks(latest_updates(data.log, data.calendar), data.calendar)
+    return gameweeks.unfinished_gameweeks(latest_updates(data.gameweek_polls), data.calendar)
 
 
 def carry_over_audit(spark: SparkSession, data_dir: str) -> DataFrame:

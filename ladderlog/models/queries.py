@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlog.models import clusters, forecasts, idle, ratings, similarity, strength
 from ladderlog.sources.dataset import Dataset
-from ladderlog.workspace import materialize
 
 
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Elo-style rating from its scores against the rest of its league."""
     data = Dataset(spark, data_dir)
-    return ratings.team_ratings(materialize(data.points), data.calendar)
+    return ratings.team_ratings(data.reusable(data.points), data.calendar)
 
 
 def adjusted_team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,8 @@ def predict_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's chance at mid-season of winning its league, and whether it did."""
-    return forecasts.predict_title(materialize(Dataset(spark, data_dir).points))
+    data = Dataset(spark, data_dir)
+    return forecasts.predict_title(data.reusable(data.points))
 
 
 def cluster_teams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,15 +40,14 @@ def keep_newest(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, ["league_entry", *LEAGUE_GAMEWEEK], standing_order(rows))
 
 
-def latest_updates(log: DataFrame, calendar: Calendar) -> DataFrame:
-    """When each team was last polled in each gameweek."""
-    polls = team_rows(log, calendar).groupBy(*TEAM_GAMEWEEK)
-    return polls.agg(F.max("updated_at").alias("updated_at"))
+def latest_updates(polls: DataFrame) -> DataFrame:
+    """When each team was last polled in each gameweek, from rows that have their `gameweek_no`."""
+    return polls.groupBy(*TEAM_GAMEWEEK).agg(F.max("updated_at").alias("updated_at"))
 
 
 def label_latest(log: DataFrame, calendar: Calendar) -> DataFrame:
     """Every log row, with a `gameweek` label on a team's last poll of a gameweek and else blank."""
-    labels = latest_updates(log, calendar).select(
+    labels = latest_updates(team_rows(log, calendar)).select(
         *TEAM_POLL, gameweek_label("gameweek_no").alias("gameweek")
     )
     labelled = salted_join(log, labels, TEAM_POLL, "left")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlog.functions.labels import BLANK
+from ladderlog.functions.times import EPOCH
 from ladderlog.operators import gameweeks, log, snapshots
-from ladderlog.schemas import LEAGUE, NAMES
+from ladderlog.schemas import LEAGUE, NAMES, SNAPSHOT, STANDING
 from ladderlog.sources.calendar_documents import judge_calendars, newest_calendar
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.league_documents import screen_documents, valid_documents
@@ -64,7 +65,7 @@ def has_initial_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each known league's log reaches back to the cutoff, so that it needs no backfill."""
     data = Dataset(spark, data_dir)
     leagues = data.league_documents.select(*LEAGUE).union(data.backfill_records.select(*LEAGUE))
-    return log.initial_data_status(data.log, leagues)
+    return log.initial_data_status(data.log_so_far, leagues)
 
 
 def max_event_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,7 @@ def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_update_per_gameweek(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each team was last polled in each gameweek."""
-    data = Dataset(spark, data_dir)
-    return gameweeks.latest_updates(data.log, data.calendar)
+    return gameweeks.latest_updates(Dataset(spark, data_dir).gameweek_polls)
 
 
 def label_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,17 +110,20 @@ def assign_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_gameweek(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's latest gameweek, by number and by label."""
-    data = Dataset(spark, data_dir)
-    return gameweeks.latest_gameweeks(gameweeks.team_rows(data.log, data.calendar))
+    return gameweeks.latest_gameweeks(Dataset(spark, data_dir).gameweek_polls)
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest poll that each league's gameweek rows reflect."""
+    """The newest poll that each league's gameweek rows reflect; the epoch if it has none."""
     data = Dataset(spark, data_dir)
-    return gameweeks.high_water_marks(gameweeks.team_rows(data.log, data.calendar))
+    unmarked = data.log.select(*LEAGUE, F.lit(EPOCH))
+    return gameweeks.high_water_marks(data.gameweek_polls.select(*SNAPSHOT).union(unmarked))
 
 
 def rows_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed snapshot rows that a refresh by high-water mark would take in."""
-    marks = high_water_mark(spark, data_dir)
-    return gameweeks.rows_after_mark(materialize(snapshot_standings(spark, data_dir)), marks)
+    """The rows that a refresh by high-water mark would take in, whether logged or only landed."""
+    data = Dataset(spark, data_dir)
+    rows = data.log.select(*STANDING)
+    if data.has("league_documents"):
+        rows = rows.union(materialize(snapshot_standings(spark, data_dir).select(*STANDING)))
+    return gameweeks.rows_after_mark(rows, gameweeks.high_water_marks(data.gameweek_polls))

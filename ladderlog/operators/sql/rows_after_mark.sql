@@ -1,3 +1,8 @@
-SELECT landed.*
-FROM {{snapshot_standings}} landed LEFT JOIN {{high_water_mark}} USING (league_id)
+WITH polls AS (
+    SELECT * EXCLUDE (fetch_id, best_gw, progress) FROM {{snapshot_standings}}
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (loaded_at) FROM standings_log
+)
+SELECT polls.*
+FROM polls LEFT JOIN {{high_water_mark}} USING (league_id)
 WHERE updated_at > coalesce(mark, to_timestamp(0))

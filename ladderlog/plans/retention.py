@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderlog.functions.times import shifted
 from ladderlog.operators.calendar import Calendar
-from ladderlog.operators.gameweeks import latest_updates
+from ladderlog.operators.gameweeks import latest_updates, team_rows
 from ladderlog.operators.log import compact
 from ladderlog.operators.skew import salted_join
 from ladderlog.schemas import LEAGUE, NUMBERS, SNAPSHOT, TEAM, typed
@@ -60,7 +60,8 @@ def _snapshot_sizes(log: DataFrame) -> DataFrame:
 
 
 def _with_expiry(log: DataFrame, calendar: Calendar, retention: timedelta) -> DataFrame:
-    needed = latest_updates(log, calendar).select(*SNAPSHOT, F.lit(True).alias("needed")).distinct()
+    sources = latest_updates(team_rows(log, calendar))
+    needed = sources.select(*SNAPSHOT, F.lit(True).alias("needed")).distinct()
     horizon = log.select(shifted(F.max("updated_at"), -retention)).scalar()
     expired = F.isnull("needed") & (F.col("updated_at") < horizon)
     return _snapshot_sizes(log).join(needed, SNAPSHOT, "left").withColumn("expired", expired)

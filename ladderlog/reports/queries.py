@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlog.operators.gameweeks import last_gameweek_rows
 from ladderlog.reports import dashboard
 from ladderlog.reports.publish import publish_reports
 from ladderlog.schemas import TEAM
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.store import Store
-from ladderlog.workspace import materialize, new_folder
+from ladderlog.workspace import new_folder
 
 
 def last_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,18 +32,18 @@ def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's table for its latest gameweek, with rank movement as symbols."""
-    data = Dataset(spark, data_dir)
-    return dashboard.latest_standings(materialize(last_gameweek_rows(data.log, data.calendar)))
+    return dashboard.latest_standings(Dataset(spark, data_dir).latest_rows)
 
 
 def filter_gameweek(spark: SparkSession, data_dir: str, label: str = "GW19") -> DataFrame:
     """Each league's table as it stood in one gameweek, by default the halfway one."""
-    return dashboard.standings_in_gameweek(Dataset(spark, data_dir).gameweeks, label)
+    return dashboard.standings_in_gameweek(Dataset(spark, data_dir).gameweek(label), label)
 
 
 def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's standings in every gameweek, numbered oldest first and newest first."""
-    return dashboard.standings_history(materialize(Dataset(spark, data_dir).gameweeks))
+    data = Dataset(spark, data_dir)
+    return dashboard.standings_history(data.reusable(data.gameweeks))
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,22 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderlog import schemas
+from ladderlog.functions.labels import gameweek_number
 from ladderlog.operators.calendar import Calendar
-from ladderlog.operators.gameweeks import gameweek_table, keep_newest, team_rows
+from ladderlog.operators.gameweeks import (
+    gameweek_table,
+    in_gameweek,
+    keep_newest,
+    last_gameweek_rows,
+    team_rows,
+)
+from ladderlog.operators.log import in_spans
 from ladderlog.sources.files import SharedPath
 from ladderlog.sources.store import Store
+from ladderlog.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -25,8 +35,15 @@ class Dataset:
 
     @cached_property
     def log(self) -> DataFrame:
-        """The snapshot log. Before the first load there is none, which reads as empty."""
-        if not self._has("standings_log"):
+        """The snapshot log. Only a store may be without one, which then reads as empty."""
+        if not (self.has("standings_log") or self.is_store):
+            raise FileNotFoundError(f"there is no log at {self.path('standings_log')}")
+        return self.log_so_far
+
+    @cached_property
+    def log_so_far(self) -> DataFrame:
+        """The log, or no rows before the first load."""
+        if not self.has("standings_log"):
             return self.spark.createDataFrame([], schemas.LOG_SCHEMA)
         return self._read("standings_log", schemas.LOG_SCHEMA).drop("snapshot_date")
 
@@ -54,17 +71,22 @@ class Dataset:
     def calendar(self) -> Calendar:
         return Calendar.from_frame(self._read("gameweek_deadlines", schemas.DEADLINE_SCHEMA))
 
+    @cached_property
+    def is_store(self) -> bool:
+        """Whether the gameweek table is stored. If so, all views of it below read that."""
+        return self.has("gameweek_standings")
+
     @cached_property
     def gameweeks(self) -> DataFrame:
         """The gameweek table: the stored one if there is one, else derived from the log."""
-        if self._has("gameweek_standings"):
+        if self.is_store:
             return Store(self.spark, self.folder).gameweeks.read()
         return gameweek_table(self.log, self.calendar)
 
     @cached_property
     def nameless_gameweeks(self) -> DataFrame:
         """`gameweeks` without the names, which are most of the log's bytes."""
-        if self._has("gameweek_standings"):
+        if self.is_store:
             return self.gameweeks.drop(*schemas.NAMES)
         return gameweek_table(self.log.drop(*schemas.NAMES), self.calendar)
 
@@ -72,15 +94,40 @@ class Dataset:
     def points(self) -> DataFrame:
         """Only each team's `event_total` and `total` per gameweek, which is cheaper still."""
         columns = [*schemas.TEAM_GAMEWEEK, "event_total", "total"]
-        if self._has("gameweek_standings"):
-            return self.gameweeks.select(*columns)
-        polls = team_rows(self.log, self.calendar).select(*columns, "updated_at")
-        return keep_newest(polls).select(*columns)
+        polls = self.gameweek_polls.select(*columns, "updated_at")
+        return (polls if self.is_store else keep_newest(polls)).select(*columns)
+
+    @cached_property
+    def gameweek_polls(self) -> DataFrame:
+        """The gameweek rows, perhaps among older polls of their teams and gameweeks.
+
+        That is enough to tell which gameweeks were recorded and until when, and takes no shuffle.
+        """
+        return self.gameweeks if self.is_store else team_rows(self.log, self.calendar)
+
+    @cached_property
+    def latest_rows(self) -> DataFrame:
+        """Gameweek rows that include each team's last. They can be read more than once."""
+        if self.is_store:
+            return self.gameweeks
+        return materialize(last_gameweek_rows(self.log, self.calendar))
+
+    def gameweek(self, label: str) -> DataFrame:
+        """The rows of the gameweek with a label like `GW7`, without reading any other gameweek."""
+        if self.is_store:
+            return in_gameweek(self.gameweeks, label)
+        (number,) = self.spark.range(1).select(gameweek_number(F.lit(label))).first()
+        spans = [span for known, span in self.calendar.spans.items() if known == number]
+        return gameweek_table(in_spans(self.log, spans), self.calendar)
+
+    def reusable(self, view: DataFrame) -> DataFrame:
+        """A view of the gameweek table, computed once unless it is read from the stored one."""
+        return view if self.is_store else materialize(view)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def _has(self, table: str) -> bool:
+    def has(self, table: str) -> bool:
         return SharedPath(self.spark, self.path(table)).exists()
 
     def _read(self, table: str, schema: str) -> DataFrame:

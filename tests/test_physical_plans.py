@@ -12,7 +12,7 @@ from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.reports import queries as reports
 from ladderlog.schemas import LOG_SCHEMA, TEAM
 from ladderlog.sources.dataset import Dataset
-from tests.support import CALENDAR, at, frame, poll
+from tests.support import CALENDAR, at, frame, poll, settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -49,6 +49,15 @@ def test_freshness_reads_two_columns(spark, small_dir, plan_of):
     assert columns_read(plan) == [{"league_id", "updated_at"}]
 
 
+def test_one_gameweek_is_read_within_its_time_bounds(spark, small_dir, plan_of):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(Dataset(spark, small_dir).gameweek("GW7"))
+    scans = re.findall(r"PushedFilters: .*", plan)
+    assert len(scans) == 2
+    for scan in scans:
+        assert "GreaterThanOrEqual(updated_at" in scan and "LessThan(updated_at" in scan
+
+
 def test_a_join_with_a_missing_table_disappears(spark, small_dir, store, plan_of):
     joined = Dataset(spark, small_dir).log.join(store.gameweeks.read(), TEAM, "full")
     assert "Join" not in plan_of(joined)
