@@ -49,7 +49,8 @@ def progress_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who led each league, from when to when, and by how much at most."""
-    return leagues.leader_spells(materialize(Dataset(spark, data_dir).points))
+    data = Dataset(spark, data_dir)
+    return leagues.leader_spells(data.reusable(data.points))
 
 
 def league_competitiveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +65,14 @@ def gameweek_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_play_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record had it played every other team of its league in every gameweek."""
-    return leagues.all_play_record(materialize(Dataset(spark, data_dir).points))
+    data = Dataset(spark, data_dir)
+    return leagues.all_play_record(data.reusable(data.points))
 
 
 def rival_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's gap to the team just above it, and their record against each other."""
-    return leagues.rival_head_to_head(materialize(Dataset(spark, data_dir).points))
+    data = Dataset(spark, data_dir)
+    return leagues.rival_head_to_head(data.reusable(data.points))
 
 
 def monthly_winners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,8 @@ def monthly_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams of all leagues ranked together in every gameweek."""
-    return overall.overall_ranking(materialize(Dataset(spark, data_dir).points))
+    data = Dataset(spark, data_dir)
+    return overall.overall_ranking(data.reusable(data.points))
 
 
 def top_gameweek_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +106,13 @@ def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams that joined or left a league from one recorded gameweek to the next."""
     data = Dataset(spark, data_dir)
-    return history.roster_changes(materialize(latest_updates(data.log, data.calendar)))
+    return history.roster_changes(materialize(latest_updates(data.gameweek_polls)))
+
+
+def settle_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each gameweek really closed, worked back from the one that followed it."""
+    data = Dataset(spark, data_dir)
+    return history.settle_gameweeks(data.nameless_gameweeks, data.calendar)
 
 
 def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
