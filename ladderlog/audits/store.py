@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlog.functions.times import utc_day
 from ladderlog.operators.changes import KEPT, compare_tables
 from ladderlog.operators.gameweeks import gameweek_table
 from ladderlog.operators.log import DEFAULT_CUTOFF
@@ -44,3 +45,17 @@ def daily_volume(stored_log: DataFrame) -> DataFrame:
         F.sum("named_rows").alias("named_rows"),
         F.zeroifnull(F.sum("points")).alias("event_points"),
     )
+
+
+def daily_files(stored_log: DataFrame, before: DataFrame) -> DataFrame:
+    """Per day of the stored log: what it holds, and its files now beside its `files_before`."""
+    rows = stored_log.withColumn("file", F.input_file_name())
+    days = rows.groupBy("snapshot_date").agg(
+        F.count("*").alias("log_rows"),
+        F.count_distinct(utc_day("loaded_at")).alias("load_days"),
+        F.count_distinct("league_id").alias("leagues"),
+        F.zeroifnull(F.sum("event_total")).alias("event_points"),
+        F.count_distinct("file").alias("files_after"),
+    )
+    compared = days.join(before, "snapshot_date", "left")
+    return compared.select(*days.drop("files_after").columns, "files_before", "files_after")

@@ -9,14 +9,18 @@ from ladderlog.catalog import all_queries
 from ladderlog.operators.calendar import CalendarError
 from ladderlog.operators.log import DEFAULT_CUTOFF
 from ladderlog.plans.calendar_change import change_calendar
+from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.plans.daily_load import LoadInputs, append_new_rows, run_daily_load
 from ladderlog.plans.merge import merge_loaded_rows
 from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.plans.refresh import refresh_from_marks
 from ladderlog.plans.retention import DEFAULT_RETENTION, expire_snapshots
+from ladderlog.plans.seasons import Seasons, season_calendars
 from ladderlog.reports.publish import publish_reports
+from ladderlog.schemas import CALENDAR_DOCUMENT_SCHEMA
 from ladderlog.session import build_session
-from ladderlog.sources.calendar_documents import landed_calendar
+from ladderlog.sources.calendar_documents import landed_calendar, screen_calendars
+from ladderlog.sources.landing import read_landed
 from ladderlog.sources.log_csv import write_log_csv
 from ladderlog.sources.store import Store
 from ladderlog.streaming import dedupe, fetches, ingest, lead_changes, reports, sessions
@@ -43,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is _stream and args.job in _DOCUMENT_JOBS and not args.documents:
         parser.error(f"the {args.job} job needs --documents")
+    if args.run is _query and args.label and args.name != "filter_gameweek":
+        parser.error("only filter_gameweek takes --label")
     try:
         args.run(args)
     except CalendarError as error:
@@ -79,7 +85,7 @@ def _refresh(args: argparse.Namespace) -> None:
 def _merge(args: argparse.Namespace) -> None:
     """Merge newly loaded rows, however late, into the gameweek table."""
     store = _store(args)
-    print(f"Batches merged: {merge_loaded_rows(store, store.log.read())}")
+    print(f"Batches merged: {merge_loaded_rows(store)}")
 
 
 def _change_calendar(args: argparse.Namespace) -> None:
@@ -102,6 +108,22 @@ def _expire(args: argparse.Namespace) -> None:
     expire_snapshots(store, store.calendar(), timedelta(days=args.days))
 
 
+def _consolidate(args: argparse.Namespace) -> None:
+    """Merge the log's small files."""
+    consolidate_files(_store(args))
+
+
+def _roll_over(args: argparse.Namespace) -> None:
+    """Build a gameweek table for each season in the log, by that season's own calendar."""
+    store = _store(args)
+    documents = read_landed(store.spark.read, args.calendars, CALENDAR_DOCUMENT_SCHEMA)
+    calendars = season_calendars(screen_calendars(documents, store))
+    wanted = {year: it for year, it in calendars.items() if args.season in (None, year)}
+    if not wanted:
+        raise CalendarError("no usable calendar for that season")
+    Seasons(store.spark, args.output).rebuild(store.log.read(), wanted)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Write the four dashboard reports."""
     store = _store(args)
@@ -126,7 +148,8 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a query on a dataset or a store; show its first rows or write them all as Parquet."""
-    result = all_queries()[args.name](build_session(), args.data)
+    options = {"label": args.label} if args.label else {}
+    result = all_queries()[args.name](build_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -150,7 +173,7 @@ _PATHS = {
     "documents": "landing folder of league documents",
     "calendars": "landing folder of calendar documents",
     "backfill": "Parquet table of hand-typed history",
-    "rosters": "Parquet table of rosters",
+    "rosters": "Parquet table of rosters; without it, names come from the league documents",
     "data": "folder of input tables",
     "output": "folder to write to",
 }
@@ -167,7 +190,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
         return subparser
 
-    load = command("load", _load, "store", "documents", "calendars", "backfill", "rosters")
+    load = command("load", _load, "store", "documents", "calendars", "backfill")
+    load.add_argument("--rosters", metavar="PATH", help=_PATHS["rosters"])
     load.add_argument(
         "--cutoff", type=_instant, default=DEFAULT_CUTOFF, help="backfill leagues that start later"
     )
@@ -179,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     command("verify", _verify, "store")
     expire = command("expire", _expire, "store")
     expire.add_argument("--days", type=int, default=DEFAULT_RETENTION.days, help="days kept whole")
+    command("consolidate", _consolidate, "store")
+    roll_over = command("roll-over", _roll_over, "store", "calendars", "output")
+    roll_over.add_argument("--season", type=int, help="only the season that starts in this year")
     command("publish", _publish, "store", "output")
     command("export", _export, "store", "output")
     stream = command("stream", _stream, "store")
@@ -187,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, at an interval like '5 minutes'")
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--label", help="the gameweek that filter_gameweek shows, such as GW7")
     query.add_argument("--output", metavar="PATH", help=_PATHS["output"])
     command("list", _list)
     return parser

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ladderlog.functions.labels import best_flag, rank_progress
 from ladderlog.functions.names import player_name
 from ladderlog.functions.times import utc_midnight, whole_seconds
-from ladderlog.operators.skew import salted_join
+from ladderlog.operators.skew import highest, salted_join, with_group_values
 from ladderlog.schemas import ENTRY_NAMES, FLAGS, NUMBERS, SNAPSHOT, STANDING, TEAM
-from ladderlog.workspace import materialize
 
 # What typists enter as `last_rank` for a team that has none yet.
 NO_LAST_RANK = -1
@@ -91,8 +90,10 @@ def stamp_records(records: DataFrame, no_last_rank: int = NO_LAST_RANK) -> DataF
 
 def backfill_rows(records: DataFrame, rosters: DataFrame) -> DataFrame:
     """Log rows from hand-typed records. They carry no names, so they get the roster's."""
-    flagged = materialize(flag_snapshots(stamp_records(records)))
-    return join_entries(flagged, rosters, "league_id").select(*STANDING, *FLAGS)
+    stamped = stamp_records(records)
+    named = join_entries(stamped, rosters, "league_id")
+    scored = with_group_values(named, SNAPSHOT, source=stamped, top_score=highest("event_total"))
+    return with_flags(scored).select(*STANDING, *FLAGS)
 
 
 def union_snapshots(*batches: DataFrame) -> DataFrame:

@@ -1,14 +1,19 @@
 """The daily load: backfill missing history, append what has landed, rebuild the gameweek table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
+from pyspark.sql import DataFrame
+
 from ladderlog import schemas
 from ladderlog.operators.log import DEFAULT_CUTOFF, leagues_with_history
 from ladderlog.operators.skew import salted_join
 from ladderlog.operators.snapshots import backfill_rows, snapshot_rows, union_snapshots
 from ladderlog.plans.rebuild import rebuild_gameweeks
+from ladderlog.plans.roster import roster_from_documents
 from ladderlog.sources.calendar_documents import landed_calendar
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land, read_landed
@@ -24,12 +29,12 @@ PENDING_BACKFILLS = Layout("pending_backfills", "league_id bigint")
 
 @dataclass(frozen=True)
 class LoadInputs:
-    """Where a load finds its input: two landing folders of JSON and two Parquet tables."""
+    """Where a load finds its input: two landing folders of JSON and one or two Parquet tables."""
 
     league_documents: str
     calendar_documents: str
     backfill_records: str
-    rosters: str
+    rosters: str | None = None
 
     @classmethod
     def landed_from(cls, data: Dataset) -> Self:
@@ -54,19 +59,43 @@ def run_daily_load(inputs: LoadInputs, store: Store, cutoff: datetime = DEFAULT_
 
 def append_new_rows(inputs: LoadInputs, store: Store, cutoff: datetime = DEFAULT_CUTOFF) -> None:
     """Log all landed snapshots, and the typed history of leagues with no row by the cutoff."""
-    spark, pending = store.spark, store.table(PENDING_BACKFILLS)
-    store.log.recover()
+    reader = store.spark.read
+    landed = read_landed(reader, inputs.league_documents, schemas.LEAGUE_DOCUMENT_SCHEMA)
+    documents = valid_documents(screen_documents(landed, store))
+    records = _read(store, inputs.backfill_records, schemas.BACKFILL_SCHEMA)
+    rosters = _read(store, inputs.rosters, schemas.ROSTER_SCHEMA) if inputs.rosters else None
+    with backfill(store, records, documents, rosters, cutoff) as history:
+        store.append_to_log(union_snapshots(history, snapshot_rows(documents)))
+
 
-    records = spark.read.schema(schemas.BACKFILL_SCHEMA).parquet(inputs.backfill_records)
-    rosters = spark.read.schema(schemas.ROSTER_SCHEMA).parquet(inputs.rosters)
+@contextmanager
+def backfill(
+    store: Store,
+    records: DataFrame,
+    documents: DataFrame,
+    rosters: DataFrame | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+) -> Iterator[DataFrame]:
+    """The typed history that the log lacks, to be appended before the context ends.
+
+    Without `rosters`, names come from the newest valid document that the store has seen, and a
+    league that has had none waits for a later load.
+    """
+    pending = store.table(PENDING_BACKFILLS)
+    store.log.recover()
     with_history = leagues_with_history(store.log.read(), cutoff)
     covered = with_history.join(pending.read(), schemas.LEAGUE, "left_anti")
-    needed = materialize(salted_join(records, covered, schemas.LEAGUE, "left_anti"))
-    history = backfill_rows(needed, rosters)
-
-    documents = read_landed(spark.read, inputs.league_documents, schemas.LEAGUE_DOCUMENT_SCHEMA)
-    snapshots = snapshot_rows(valid_documents(screen_documents(documents, store)))
+    if rosters is None:
+        rosters = roster_from_documents(store, documents)
+        ready = rosters.select(*schemas.LEAGUE).subtract(covered)
+        needed = materialize(salted_join(records, ready, schemas.LEAGUE, "left_semi"))
+    else:
+        needed = materialize(salted_join(records, covered, schemas.LEAGUE, "left_anti"))
 
     pending.append(needed.select(*schemas.LEAGUE).distinct())
-    store.append_to_log(union_snapshots(history, snapshots))
-    pending.replace(needed.limit(0))
+    yield backfill_rows(needed, rosters)
+    pending.clear()
+
+
+def _read(store: Store, path: str, schema: str) -> DataFrame:
+    return store.spark.read.schema(schema).parquet(path)

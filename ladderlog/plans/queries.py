@@ -1,16 +1,20 @@
 """The batch jobs as dry runs: each fills a scratch store from a dataset and returns the outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderlog.operators.snapshots import flatten_entries
 from ladderlog.plans.calendar_change import change_calendar
-from ladderlog.plans.daily_load import LoadInputs, run_daily_load
+from ladderlog.plans.daily_load import LoadInputs, backfill, run_daily_load
 from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.plans.retention import expire_snapshots, store_compacted_log
 from ladderlog.plans.roster import read_roster, upsert_roster
-from ladderlog.sources.calendar_documents import judge_calendars, newest_calendar
+from ladderlog.plans.seasons import Seasons, season_calendars
+from ladderlog.schemas import FLAGS, STANDING
+from ladderlog.sources.archive import archived_polls
+from ladderlog.sources.calendar_documents import judge_calendars, newest_calendar, screen_calendars
 from ladderlog.sources.dataset import Dataset
-from ladderlog.sources.league_documents import judge_documents, valid_documents
+from ladderlog.sources.league_documents import judge_documents, screen_documents, valid_documents
 from ladderlog.sources.store import Store
 
 
@@ -22,6 +26,26 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.gameweeks.read()
 
 
+def backfill_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that a load without rosters appends, named from each league's newest document."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    store.append_to_log(data.log)
+    documents = valid_documents(screen_documents(data.league_documents, store))
+    with backfill(store, data.backfill_records, documents) as history:
+        append_id = store.append_to_log(history)
+    return store.log.read().where(F.col("append_id") == append_id).select(*STANDING, *FLAGS)
+
+
+def season_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gameweek tables of all seasons in the log and the archive, each by its own calendar."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    calendars = season_calendars(screen_calendars(data.calendar_documents, store))
+    polls = data.log.select(*STANDING).union(archived_polls(data.season_archive, store))
+    seasons = Seasons(spark, store.root.uri)
+    seasons.rebuild(polls, calendars)
+    return seasons.read()
+
+
 def gameweek_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gameweek table, rebuilt from the whole log: one flagged row per team and gameweek."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)

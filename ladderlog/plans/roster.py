@@ -7,7 +7,8 @@ from ladderlog.functions.names import player_name
 from ladderlog.operators.changes import INSERTED, KEPT, UPDATED
 from ladderlog.operators.columns import filled
 from ladderlog.operators.ordering import first_per_group
-from ladderlog.schemas import ENTRY_NAMES, TEAM, typed
+from ladderlog.schemas import ENTRY_NAMES, LEAGUE, TEAM, typed
+from ladderlog.sources.league_documents import ENTRIES_TYPE
 from ladderlog.sources.store import Store
 from ladderlog.sources.table import Layout
 
@@ -15,6 +16,20 @@ ROSTER = Layout(
     "roster",
     f"{typed(TEAM, 'bigint')}, {typed(ENTRY_NAMES, 'string')}, fetched_at timestamp, change string",
 )
+# The entries of each league's newest document, as it listed them.
+LISTED_ENTRIES = Layout(
+    "listed_entries",
+    f"league_id bigint, fetch_id bigint, fetched_at timestamp, league_entries {ENTRIES_TYPE}",
+)
+
+
+def roster_from_documents(store: Store, documents: DataFrame) -> DataFrame:
+    """Keep each league's entries from the newest valid document so far, and return them as rows."""
+    table = store.table(LISTED_ENTRIES)
+    table.recover()
+    known = table.read().union(documents.select(*table.schema.names))
+    table.rewrite(first_per_group(known, LEAGUE, [F.desc("fetched_at"), F.desc("fetch_id")]))
+    return table.read().select(*LEAGUE, F.inline("league_entries"))
 
 
 def upsert_roster(store: Store, entries: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ladderlog.functions.labels import gameweek_number
 from ladderlog.functions.times import parse_instant
 from ladderlog.operators.gameweeks import keep_newest
-from ladderlog.schemas import ARCHIVE_SCHEMA, NAMES, NUMBERS, TEAM_GAMEWEEK, typed
+from ladderlog.schemas import ARCHIVE_SCHEMA, NAMES, NUMBERS, STANDING, TEAM_GAMEWEEK, typed
 from ladderlog.sources.store import Store
 from ladderlog.sources.table import Layout
 
@@ -43,6 +43,14 @@ def archived_season(archive: DataFrame) -> DataFrame:
     return keep_newest(usable.drop("update_text", "gameweek", "reason"))
 
 
+def archived_polls(archive: DataFrame, store: Store) -> DataFrame:
+    """The rows as polls, whatever their labels. Those without a readable time go to quarantine."""
+    parsed, is_readable = parse_archive(archive), F.isnotnull("updated_at")
+    unreadable = parsed.where(~is_readable).withColumn("reason", F.lit("bad_time"))
+    store.table(QUARANTINE).replace(unreadable)
+    return parsed.where(is_readable).select(*STANDING)
+
+
 def import_archive(archive: DataFrame, store: Store) -> DataFrame:
     """Store the season as a table of its own, quarantine unusable rows, and read the table back."""
     store.table(QUARANTINE).replace(parse_archive(archive).where(F.isnotnull("reason")))

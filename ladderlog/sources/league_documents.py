@@ -16,7 +16,7 @@ VALID = "valid"
 QUARANTINE = Layout("quarantine/league_documents", f"{LEAGUE_DOCUMENT_SCHEMA}, verdict string")
 
 _STANDINGS = f"array<struct<{typed(['league_entry', *NUMBERS], 'bigint')}>>"
-_ENTRIES = f"array<struct<id bigint, {typed(ENTRY_NAMES, 'string')}>>"
+ENTRIES_TYPE = f"array<struct<id bigint, {typed(ENTRY_NAMES, 'string')}>>"
 # Names are parsed as variants first; asked for a string, Spark would take a number as well.
 _UNCHECKED_ENTRIES = f"array<struct<id bigint, {typed(ENTRY_NAMES, 'variant')}>>"
 
@@ -39,7 +39,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     contents = {
         "payload": F.when(~valid, F.col("payload")),
         "standings": F.when(valid, F.col("body.standings")),
-        "league_entries": F.when(valid, F.col("body.league_entries").cast(_ENTRIES)),
+        "league_entries": F.when(valid, F.col("body.league_entries").cast(ENTRIES_TYPE)),
     }
     # Without the cut, every later filter and branch would repeat the parse.
     return materialize(judged.withColumns(contents).drop("body"))

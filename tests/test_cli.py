@@ -1,11 +1,14 @@
 """A store's life, from the command line."""
 
+from datetime import date
+
 import pytest
 
 from ladderlog.catalog import all_queries
 from ladderlog.cli import main
 from ladderlog.plans.daily_load import LoadInputs
-from ladderlog.schemas import LEAGUE_DOCUMENT_SCHEMA
+from ladderlog.plans.seasons import Seasons
+from ladderlog.schemas import BACKFILL_SCHEMA, LEAGUE_DOCUMENT_SCHEMA
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land
 from ladderlog.sources.log_csv import read_log_csv
@@ -38,9 +41,14 @@ def test_load_maintain_and_publish(spark, awkward_dir, store, tmp_path):
     assert {(70,), (80,)} <= set(rows_of(maintained, "event_total"))
 
     run("expire", "--days=30")
+    run("consolidate")
     run("rebuild", calendars)
     assert_same_rows(store.gameweeks.read(), maintained)
 
+    run("roll-over", calendars, "--season=2025", f"--output={tmp_path / 'seasons'}")
+    scores = set(rows_of(Seasons(spark, str(tmp_path / "seasons")).read(), "season", "event_total"))
+    assert (2025, 80) in scores and (2025, 70) not in scores
+
     run("publish", f"--output={tmp_path / 'dashboard'}")
     run("stream", "freshness")
     main(["query", "last_update", f"--data={store.root.uri}", f"--output={tmp_path / 'fresh'}"])
@@ -52,6 +60,28 @@ def test_load_maintain_and_publish(spark, awkward_dir, store, tmp_path):
     assert read_log_csv(spark, str(tmp_path / "csv")).count() == store.log.read().count()
 
 
+def test_without_rosters_history_is_named_from_the_documents(spark, store, tmp_path):
+    def load(day: str, leagues: list[int], delivery: dict) -> list[tuple]:
+        typed = [(league, date(2025, 8, 20), league) for league in leagues]
+        frame(spark, BACKFILL_SCHEMA, typed).write.parquet(f"{tmp_path}/{day}/typed")
+        land(frame(spark, LEAGUE_DOCUMENT_SCHEMA, [delivery]), f"{tmp_path}/{day}/landed")
+        inputs = [f"--documents={tmp_path}/{day}/landed", f"--backfill={tmp_path}/{day}/typed"]
+        main(["load", "--append-only", f"--store={store.root.uri}", "--calendars=unread", *inputs])
+        return rows_of(store.log.read([date(2025, 8, 20)]), "league_id", "entry_name")
+
+    assert load("first", [2, 3], document(1, "2025-09-10", {1: 5})) == []
+    named = load("second", [1, 2, 3], document(2, "2025-09-11", {2: 5}, league_id=2))
+    assert named == [(1, "Team 1"), (2, "Team 2")]
+
+
+@pytest.mark.parametrize(("label", "shown"), [("GW7", {("GW7",)}), ("GW99", set()), ("7", set())])
+def test_any_gameweek_can_be_asked_for(spark, small_dir, tmp_path, label, shown):
+    output = str(tmp_path / "table")
+    options = [f"--label={label}", f"--data={small_dir}", f"--output={output}"]
+    main(["query", "filter_gameweek", *options])
+    assert set(rows_of(spark.read.parquet(output), "gameweek")) == shown
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
@@ -64,6 +94,8 @@ def test_a_mistyped_folder_is_an_error_rather_than_an_empty_report(store, tmp_pa
         main(["publish", f"--store={store.root.uri}", f"--output={tmp_path / 'dashboard'}"])
     with pytest.raises(FileNotFoundError):
         main(["query", "last_update", f"--data={store.root.uri}"])
+    with pytest.raises(FileNotFoundError, match="no log"):
+        main(["query", "team_summary", f"--data={tmp_path}"])
 
 
 def test_a_document_stream_needs_a_landing_folder(store, capsys):

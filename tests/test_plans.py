@@ -5,17 +5,21 @@ from datetime import date, timedelta
 
 import pytest
 
-from ladderlog.audits.store import load_status
+from ladderlog.audits.store import daily_files, load_status
+from ladderlog.catalog import all_queries
+from ladderlog.functions.times import EPOCH
 from ladderlog.operators.calendar import Calendar, CalendarError
 from ladderlog.operators.gameweeks import gameweek_table
 from ladderlog.operators.log import on_days
 from ladderlog.plans import merge
 from ladderlog.plans.calendar_change import change_calendar
+from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.plans.daily_load import LoadInputs, append_new_rows, run_daily_load
 from ladderlog.plans.rebuild import rebuild_gameweeks
-from ladderlog.plans.refresh import refresh_from_marks
+from ladderlog.plans.refresh import refresh_from_marks, with_refreshed
 from ladderlog.plans.retention import expire_snapshots
 from ladderlog.plans.roster import read_roster, upsert_roster
+from ladderlog.plans.seasons import Seasons
 from ladderlog.schemas import CALENDAR_DOCUMENT_SCHEMA, LOG_SCHEMA, ROSTER_SCHEMA, STANDING
 from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land
@@ -98,7 +102,8 @@ def test_a_load_without_a_calendar_keeps_the_gameweek_table(spark, built, inputs
 def test_a_refresh_updates_the_open_gameweek_and_skips_late_rows(built):
     before = data_files(built.gameweeks)
     load(built, [poll(1, "2025-08-26", event_total=50), poll(2, "2025-08-21", event_total=60)])
-    table = refresh_from_marks(built, built.log.read())
+    marks = refresh_from_marks(built, built.log.read())
+    table = with_refreshed(built.gameweeks.read(), marks)
     assert rows_of(table, "gameweek_no", "league_entry", "event_total", "refreshed") == [
         (1, 1, 1, False),
         (1, 2, 2, False),
@@ -114,6 +119,32 @@ def test_a_refresh_updates_the_open_gameweek_and_skips_late_rows(built):
     assert data_files(built.gameweeks) == before
 
 
+@pytest.mark.parametrize("loaded", ["2025-08-25", "2025-07-01"])
+def test_an_append_counts_although_its_load_time_is_not_new(built, loaded):
+    after_mark = poll(1, "2025-09-01", loaded, event_total=50)
+    late = poll(2, "2025-08-21", loaded, event_total=60)
+    load(built, [after_mark, late])
+    refresh_from_marks(built, built.log.read())
+    assert rows_of(built.gameweeks.read().where("event_total >= 50"), "event_total") == [(50,)]
+    assert merge.merge_loaded_rows(built) == 1
+    assert_equals_rebuild(built)
+
+
+def test_queries_on_a_store_go_by_its_stored_table(spark, built):
+    def query(name: str, *columns: str) -> set[tuple]:
+        return set(rows_of(all_queries()[name](spark, built.root.uri), *columns))
+
+    load(built, [poll(1, "2025-09-01"), poll(1, "2025-08-24"), poll(9, "2025-08-20", league_id=3)])
+    mark = at("2025-08-25")
+    assert query("high_water_mark") == {(1, mark), (2, mark), (3, EPOCH)}
+    pending = query("rows_after_mark", "league_id", "updated_at")
+    assert pending == {(1, at("2025-09-01")), (3, at("2025-08-20"))}
+    for name in ["latest_standings", "latest_gameweek"]:
+        assert query(name, "league_id", "gameweek") == {(1, "GW2"), (2, "GW2")}
+    assert query("standings_history", "gameweek") == {("GW1",), ("GW2",)}
+    assert query("missing_gameweeks") == {(3, 1, 2, 2, "never")}
+
+
 def test_a_late_row_takes_the_best_flag_from_another_team(spark, built):
     before = data_files(built.gameweeks)
     late = [poll(4, "2025-08-20", event_total=9), poll(1, "2025-08-19", event_total=99)]
@@ -138,12 +169,12 @@ def test_a_stopped_merge_resumes_after_its_last_finished_batch(built, monkeypatc
 
     monkeypatch.setattr(merge, "merge_batch", stop_at_the_second)
     with pytest.raises(Stopped):
-        merge.merge_loaded_rows(built, built.log.read())
-    assert merge.merge_loaded_rows(built, built.log.read()) == 2
-    assert merge.merge_loaded_rows(built, built.log.read()) == 0
+        merge.merge_loaded_rows(built)
+    assert merge.merge_loaded_rows(built) == 2
+    assert merge.merge_loaded_rows(built) == 0
 
     load(built, [poll(20, "2025-08-31", "2025-11-06")])
-    assert merge.merge_loaded_rows(built, built.log.read()) == 1
+    assert merge.merge_loaded_rows(built) == 1
     assert_equals_rebuild(built)
 
 
@@ -185,3 +216,41 @@ def test_only_a_later_entry_changes_the_roster(spark, store):
     merged = [(1, "Old", "kept"), (2, "Old", "kept"), (3, None, "updated"), (4, "A", "inserted")]
     assert upsert(*offers) == merged
     assert upsert(*offers) == [(team, name, "kept") for team, name, _ in merged]
+
+
+def test_consolidation_survives_a_stop_and_rewrites_only_scattered_days(store, monkeypatch):
+    load(store, [poll(1, "2025-08-21")])
+    for _ in range(3):
+        load(store, [poll(team, "2025-08-20") for team in [None, 1, 1, 2]])
+    rows, files = store.log.read().toArrow(), data_files(store.log)
+    overwrite = store.log._overwrite
+
+    def lose_the_day(rows, *arguments):
+        overwrite(rows.limit(0), *arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store.log, "_overwrite", lose_the_day)
+        consolidate_files(store, rows_per_file=8)
+    before = consolidate_files(store, rows_per_file=8)
+    assert_same_rows(store.log.read(), rows)
+    assert rewritten(store.log, files) == {"snapshot_date=2025-08-20"}
+    assert max(rows_of(daily_files(store.log.read(), before), "files_after")) <= (2,)
+
+    files = data_files(store.log)
+    consolidate_files(store, rows_per_file=8)
+    assert data_files(store.log) == files
+
+
+def test_a_new_season_leaves_the_old_one_unwritten(spark, tmp_path):
+    times = ["2025-05-30", "2025-06-30 23:59:59", "2025-07-01", "2025-08-20"]
+    polls = frame(spark, LOG_SCHEMA, [poll(1, time) for time in times])
+    seasons = Seasons(spark, str(tmp_path))
+    assert seasons.read().isEmpty()
+    seasons.rebuild(polls, {2024: Calendar({38: at("2025-05-25")})})
+    before = data_files(seasons.store(2024).gameweeks)
+    seasons.rebuild(polls, {2025: CALENDAR})
+    assert data_files(seasons.store(2024).gameweeks) == before
+    assert seasons.store(2025).calendar() == CALENDAR
+    stored = rows_of(seasons.read(), "season", "gameweek_no", "updated_at")
+    assert stored == [(2024, 38, at(times[1])), (2025, 1, at(times[3]))]
