@@ -2,8 +2,8 @@
 
 Zstandard's own trainer keeps what is frequent in a class. That is nearly the same for both, and the
 chance differences drown the few words that matter. Here each dictionary gets the word stems that
-are far more frequent in its class than in the other. Both end with the same common ground, the
-parts of those stems that say nothing, so neutral text comes out equally long under either.
+are far more frequent in its class than in the other. Both get the same common ground, the
+parts of those stems that either class uses, so neutral text comes out equally long under the two.
 """
 
 import heapq
@@ -27,6 +27,8 @@ _MAX_STEMS = 2_000
 _MIN_RATIO = 4.5
 _MIN_SIGNIFICANCE = 20.0
 _SKETCH_SIZE = 8
+# A saving of this many bytes stands out from the rounding of compressed lengths.
+_MARGIN = 4
 
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _WINDOW = re.compile(rb"\S.{0,%d}(?= |$)|\S{1,%d}" % (WINDOW_BYTES - 1, WINDOW_BYTES))
@@ -52,9 +54,13 @@ class DictionaryPair:
             *_neutral_parts(toxic_stems, toxic_words, ordinary_words),
             *_neutral_parts(ordinary_stems, ordinary_words, toxic_words),
         ]
+        # Of entries that begin alike zstandard tries only the last, which has to be the whole stem.
+        heads = {stem[:_MIN_MATCH_BYTES] for stem in [*toxic_stems, *ordinary_stems]}
+        before = [part for part in common if part[:_MIN_MATCH_BYTES] in heads]
+        after = [part for part in common if part[:_MIN_MATCH_BYTES] not in heads]
         return cls(
-            toxic=b"\0".join([_GAP, *toxic_stems, *common, _GAP]),
-            ordinary=b"\0".join([_GAP, *ordinary_stems, *common, _GAP]),
+            toxic=b"\0".join([_GAP, *before, *toxic_stems, *after, _GAP]),
+            ordinary=b"\0".join([_GAP, *before, *ordinary_stems, *after, _GAP]),
         )
 
 
@@ -173,9 +179,11 @@ def _neutral_parts(stems: list[bytes], own: Counter[bytes], other: Counter[bytes
     automaton.make_automaton()
     own_usage, other_usage = _Usage.of_parts(automaton, own), _Usage.of_parts(automaton, other)
 
+    # Sharing most of a stem leaves it little to save, so such a part stays out if it tells as well.
+    large = {part for stem in stems for part in _parts(stem) if len(part) > len(stem) - _MARGIN}
     neutral, covered = [], set()
-    for part in sorted(own_usage.fragments, key=lambda part: (-len(part), part)):
-        if part not in covered and not own_usage.favours(part, other_usage):
+    for part in sorted(other_usage.fragments, key=lambda part: (-len(part), part)):
+        if part not in covered and not (part in large and own_usage.favours(part, other_usage)):
             neutral.append(part)
             covered.update(_parts(part))
     return neutral
