@@ -148,6 +148,11 @@ def _documents(random: Random) -> list[tuple]:
         status = random.choice([200, 200, 200, 200, 503, None])
         landed_at = fetched_at + random.choice(delays)
         rows.append((fetch_id, league, fetched_at, landed_at, status, _payload(random, league)))
+    # League 8 lacks early history, and only a few documents can name its teams.
+    for fetch_id, fraction, teams in [(300, 0.9, [31]), (301, 0.9, [31, 31, 32]), (302, 0.1, [33])]:
+        entries = [_entry(Random(fetch_id + n), team) for n, team in enumerate([*teams, None])]
+        body = json.dumps({"standings": [{"league_entry": 31}], "league_entries": entries})
+        rows.append((fetch_id, 8, starts[0] + fraction * SECOND, starts[-1], 200, body))
     return rows
 
 
