@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ladderlog.operators.ordering import top_per_group
 
-_MIN_GROWTH = 1.1
+# Each step widens the windows this much at least, but never beyond the neighbours found so far.
+_MIN_GROWTH = 1.25
 # Equal vectors may project this far apart, relative to their length, through rounding alone.
 _ROUNDING = 1e-12
 
@@ -98,7 +99,7 @@ class CollisionIndex:
         self._lines = np.random.default_rng(settings.seed).standard_normal(shape)
         projected = self._lines @ vectors.T
         order = projected.argsort(axis=1)
-        self._members = order.ravel()
+        self._members = memoryview(order.astype(np.min_scalar_type(len(ids))).ravel())
         self._places = self._on_lines(np.take_along_axis(projected, order, axis=1)).ravel()
 
     def search(self, query: np.ndarray, own_id: int, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,14 +122,21 @@ class CollisionIndex:
             verified = eligible & (collisions >= threshold)
             fresh = verified & np.isnan(distances)
             distances[fresh] = np.sqrt(np.square(self._vectors[fresh] - query).sum(axis=1))
-            enough = len(np.unique(self._ids[distances <= radius])) >= count
-            if enough or collisions.min() >= threshold:
-                return self._ids[verified], distances[verified]
+            ids, apart = self._ids[verified], distances[verified]
+            _, nearest = _closest(ids, apart, count)
+            needed = nearest[-1] if len(nearest) == count else np.inf
+            if needed <= radius or collisions.min() >= threshold:
+                return ids, apart
 
-            # Collisions grow at most in step with the radius, so this skips no useful radius.
+            # Go straight to the radius at which the leading vectors should reach the threshold.
             place = max(size - count - 1, 0)
             leading = max(np.partition(collisions, place)[place], 1)
-            radius *= max(_MIN_GROWTH, threshold / leading)
+            growth = max(_MIN_GROWTH, self._reach_for(threshold) / self._reach_for(leading))
+            radius = min(radius * growth, needed)
+
+    def _reach_for(self, collisions: int) -> float:
+        """How far windows reach, in units of a vector's distance, when it collides this often."""
+        return NormalDist().inv_cdf((1 + collisions / (self._settings.projections + 1)) / 2)
 
     def _first_radius(self, centres: np.ndarray, places: np.ndarray) -> float:
         """The usual gap to the next vector on a line, which is far below that vector's distance."""
@@ -136,8 +144,9 @@ class CollisionIndex:
         return max(np.median(gaps), _ROUNDING * np.abs(centres).max(), np.finfo(float).tiny)
 
     def _between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        bounds = zip(starts.tolist(), ends.tolist())
-        return np.concatenate([self._members[start:end] for start, end in bounds])
+        """Slices of a memory view cost a fraction of an array's, and there are hundreds a step."""
+        stretches = [self._members[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        return np.frombuffer(b"".join(stretches), self._members.format)
 
     @staticmethod
     def _on_lines(values: np.ndarray) -> np.ndarray:
