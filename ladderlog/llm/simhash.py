@@ -73,8 +73,9 @@ def drop_near_duplicates(
         F.struct("*").alias("row"),
         F.to_json(F.struct("*").dropFields("text")).alias("tie_break"),
     )
-    candidates = rows.join(kept, "key", "left_semi")
-    return first_per_group(candidates, ["key"], ["tie_break"]).select("row.*")
+    # Repeats of one row are cut down before the shuffle, which the join then shares.
+    distinct = first_per_group(rows, ["key"], ["tie_break"])
+    return distinct.join(kept, "key", "left_semi").select("row.*")
 
 
 def covering_masks(radius: int, agreed: int = 0) -> list[int]:
