@@ -19,6 +19,7 @@ LAYOUT_BLOCKS = frozenset(
 )
 INLINE = frozenset("a abbr b cite code em font i img mark q s small span strong sub sup u".split())
 BLOCKS = PROSE_BLOCKS | LAYOUT_BLOCKS | {FURNITURE}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template "
@@ -86,7 +87,15 @@ def tokenize(page: str) -> list[Token]:
     Scripts, styles and comments leave no token. An element that declares itself furniture, such as
     a menu, an advert or readers' comments, leaves one token for all that it holds.
     """
-    reader = _Reader()
+    tokens = _read(page, content_elements={"main"})
+    if not any(token.words for token in tokens):
+        tokens = _read(page, content_elements={"main", "article"})
+    return tokens
+
+
+def _read(page: str, content_elements: set[str]) -> list[Token]:
+    """`content_elements` count as content even inside a `div` that is named like furniture."""
+    reader = _Reader(content_elements)
     read = 0
     for match in _MARKUP.finditer(page):
         start, end = match.span()
@@ -103,7 +112,8 @@ def tokenize(page: str) -> list[Token]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, content_elements: set[str]):
+        self._content_elements = content_elements
         self.tokens: list[Token] = []
         self._open = [_Element("")]
         self._open_names = Counter()
@@ -122,7 +132,14 @@ class _Reader:
         while self._open[-1].name in _ENDS.get(name, ()):
             self._close(self._open[-1].name)
         parent = self._open[-1]
-        element = _child(parent, name, attributes)
+        # Some sites wrap a whole page in a form, or name the wrapper after the sidebar in it.
+        is_wrapper = parent.furniture == "form" or (
+            parent.furniture == "div" and name in self._content_elements
+        )
+        if parent.furniture and not is_wrapper:
+            element = _Element(name, parent.mark, parent.furniture)
+        else:
+            element = _child(parent, name, attributes)
         if not element.furniture:
             self._tag("", name, parent.mark)
         elif not parent.furniture and name in BLOCKS:
@@ -149,13 +166,9 @@ class _Reader:
 
 
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    # Some sites wrap a whole page in a form, or name the wrapper after the sidebar that it holds.
-    wraps_page = parent.furniture == "form" or (name == "main" and parent.furniture == "div")
-    if parent.furniture and not wraps_page:
-        return _Element(name, parent.mark, parent.furniture)
-
     hints, hidden = _read_attributes(attributes) if attributes else (frozenset(), False)
-    if name in ("html", "body", "main"):
+    # Such classes describe the whole page, and a heading's id often just repeats its text.
+    if name in ("html", "body", "main") or (name in _HEADINGS and "class" not in attributes):
         hints = frozenset()
     is_page_header = (name == "header" or "header" in hints) and parent.mark == UNMARKED
     if hidden or is_page_header or name in _FURNITURE_TAGS or hints & _FURNITURE_WORDS:

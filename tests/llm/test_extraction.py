@@ -27,6 +27,7 @@ LAYOUTS = {
     "page in a form": f"<form><div>{NOISE}</div><div><article>{BODY}</article></div></form>",
     "form in a page": f"<main>{BODY}<form><p>{NOISE}<input><button>Send</button></form></main>",
     "wrapper": f'<body class="sidebar"><div class="left-sidebar"><main>{BODY}</main>{NOISE}</div>',
+    "misnamed wrapper": f'<div class="content-sidebar-wrap"><article>{BODY}</article>{NOISE}</div>',
 }
 
 
@@ -54,7 +55,7 @@ def test_layouts(model, layout):
 
 
 def test_blocks_references_and_white_space(model):
-    page = """<ARTICLE><header><h1> A\t&amp;lt;\n b </h1></header><!-- <p>no</p> -->
+    page = """<ARTICLE><header><h1 id=social-ads> A\t&amp;lt;\n b </h1></header><!-- <p>no</p> -->
         <p>un<b>bro</b>ken <script>x = "</p>"</script>&#x1F600; 1 < 2<br>next<p hidden>no
         <ul><li>one<li><a href=x>two</a></ul><style>p {}</style><footer>no</footer></article>"""
     assert model.extract(page) == "A &lt; b\nunbroken 😀 1 < 2\nnext\none\ntwo"
