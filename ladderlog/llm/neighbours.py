@@ -125,7 +125,7 @@ class CollisionIndex:
             ids, apart = self._ids[verified], distances[verified]
             _, nearest = _closest(ids, apart, count)
             needed = nearest[-1] if len(nearest) == count else np.inf
-            if needed <= radius or collisions.min() >= threshold:
+            if not radius < needed or collisions.min() >= threshold:
                 return ids, apart
 
             # Go straight to the radius at which the leading vectors should reach the threshold.
