@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from ladderlog.llm import queries
+from ladderlog.llm.__main__ import main
 from ladderlog.llm.quality import (
     POLICIES,
     Rule,
@@ -104,3 +105,8 @@ def test_the_query_agrees_with_the_quality_labels(spark, season_dir):
     judged = [(result[row["doc_id"]], row["quality"]) for row in stored(season_dir, "labels")]
     agreed = [row["kept"] == quality for row, quality in judged if not row["base_failed"]]
     assert sum(agreed) >= 0.99 * len(agreed)
+
+
+def test_ablations_from_the_command_line(spark, small_dir, tmp_path):
+    main(["quality_rule_ablations", small_dir, str(tmp_path / "ablations")])
+    assert spark.read.parquet(str(tmp_path / "ablations")).count() == len(POLICIES) * len(Rule)
