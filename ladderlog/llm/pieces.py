@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding.
 
-An Aho-Corasick automaton over the pieces reads a word once. At each position its output links give
-every piece that ends there, and each relaxes the best score of that position (Viterbi).
+Texts are cut into words where no piece can cross. The distinct words of a batch then go through one
+Viterbi pass, which an Aho-Corasick automaton over the pieces drives (see `lattice`).
 
 A unigram model scores a path by its pieces' log-probabilities. A BPE model has merge ranks instead,
 whose sum means nothing. But merging yields the one path on which every two neighbours, merged
@@ -13,21 +13,20 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from ahocorasick import Automaton
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from ladderlog.functions import ColumnOrName, column
-from ladderlog.llm.columns import in_chunks, map_chunks, map_texts
+from ladderlog.llm.columns import in_chunks, map_chunks
+from ladderlog.llm.lattice import Lattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # What a space looks like inside a piece.
@@ -35,9 +34,10 @@ SPACE_MARK = "▁"
 
 # How far below the rarest piece a unigram model scores a character that is no piece.
 _UNKNOWN_PENALTY = 10
-# Together these keep a worker's caches near 150 MB.
-_CACHED_WORDS = 400_000
-_CACHED_PAIRS = 300_000
+# Longer words are too few to gain from stepping together, and are searched one by one.
+_SHORT_WORD_BYTES = 96
+# In UTF-8 these never start a character.
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 class Tokenizer:
@@ -56,7 +56,7 @@ class Tokenizer:
         Characters that the model lacks become byte pieces, or its unknown piece if it has none.
         """
         vocabulary = self._vocabulary
-        return map_texts(text, lambda value: vocabulary().encode(value), "array<int>")
+        return map_chunks(text, lambda texts: vocabulary().encode_all(texts), "array<int>")
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of some ids; null for null. Null and foreign ids read as the unknown piece.
@@ -80,8 +80,7 @@ class Tokenizer:
         vocabulary = self._vocabulary
 
         def verified(texts: pa.Array) -> pa.Array:
-            encoded = [vocabulary().encode(value) for value in texts.to_pylist()]
-            ids = pa.array(encoded, pa.list_(pa.int32()))
+            ids = vocabulary().encode_all(texts)
             round_trip = pc.equal(vocabulary().decode(ids), texts)
             return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
 
@@ -107,16 +106,18 @@ class Vocabulary:
         self._unknown_id = spec.unk_id
         self._alphabet = frozenset("".join(self._scores))
         self._normalize = SentencePieceProcessor(model_proto=model_file).normalize
-        self._split = _word_pattern(self._scores, symbols).findall
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._encode_word)
+        self._split = _WordSplitter(self._scores, symbols).split
+        self._symbols = frozenset(symbols)
 
         if spec.model_type == spec.BPE:
-            self._automaton = _automaton(dict.fromkeys([*self._alphabet, *self._scores], 0.0))
-            self._may_follow = lru_cache(_CACHED_PAIRS)(self._survive_merging)
+            steps = dict.fromkeys([*self._scores, *self._alphabet], 0.0)
+            may_follow = self._survive_merging
         else:
             unknown = dict.fromkeys(self._alphabet, min(self._scores.values()) - _UNKNOWN_PENALTY)
-            self._automaton = _automaton(unknown | self._scores)
-            self._may_follow = lambda before, piece: True
+            steps, may_follow = unknown | self._scores, None
+        self._lattice = Lattice(list(map(str.encode, steps)), list(steps.values()), may_follow)
+        self._pieces = ["", *steps]
+        self._packed_pieces = pa.array([self._pack([piece]) for piece in self._pieces])
 
         surfaces = {at: piece.replace(SPACE_MARK, " ").encode() for piece, at in self._ids.items()}
         surfaces |= {at: bytes([byte]) for byte, at in self._byte_ids.items()}
@@ -125,33 +126,49 @@ class Vocabulary:
         self._added_prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
 
     def encode(self, text: str) -> np.ndarray:
-        words = self._split(self._normalize(text))
-        ids = np.frombuffer(b"".join(map(self._word_ids, words)), np.int32)
-        if self._byte_ids:
-            return ids
-        # A run of unknown characters is one unknown piece.
-        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+        return self.encode_all(pa.array([text])).flatten().to_numpy()
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        offsets, words = self._split([self._normalize(text).encode() for text in texts.to_pylist()])
+        words = words.dictionary_encode()
+        packed = _joined(offsets, self._encode_words(words.dictionary).take(words.indices))
+        ids = list(map(self._unpack, packed.to_pylist()))
+        return pa.array(ids, pa.list_(pa.int32()))
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         ids = sequences.flatten().fill_null(-1).to_numpy()
         known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         ends = np.cumsum(pc.list_value_length(sequences).fill_null(0).to_numpy())
-        pieces = pa.ListArray.from_arrays(np.append(0, ends), self._surfaces.take(known))
-        joined = pc.binary_join(pieces, b"").to_pylist()
+        joined = _joined(np.append(0, ends), self._surfaces.take(known)).to_pylist()
         texts = [text.decode(errors="replace").removeprefix(self._added_prefix) for text in joined]
         return pc.if_else(sequences.is_valid(), pa.array(texts, pa.string()), None)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        is_symbol = pc.is_in(words, pa.array(self._symbols, words.type))
+        is_plain = pc.and_not(pc.less_equal(pc.binary_length(words), _SHORT_WORD_BYTES), is_symbol)
+        plain = pc.if_else(is_plain, words, b"").to_numpy(zero_copy_only=False).tolist()
+        offsets, pieces = self._lattice.best_paths(plain)
+        packed = _joined(offsets, self._packed_pieces.take(pieces))
+        is_left = pa.array(np.diff(offsets) == 0)
+        others = [self._encode_word(word.decode()) for word in words.filter(is_left).to_pylist()]
+        return pc.replace_with_mask(packed, is_left, pa.array(others, packed.type))
+
     def _encode_word(self, word: str) -> bytes:
-        """A word's ids, packed so that a text's can be joined at once."""
-        if word in self._ids and word not in self._scores:
-            pieces = [word]
-        elif self._alphabet.issuperset(word):
-            pieces = self._best_path(word)
-        else:
-            pieces = []
-            for is_known, stretch in groupby(word, self._alphabet.__contains__):
-                pieces += self._best_path("".join(stretch)) if is_known else stretch
+        """The packed ids of a symbol, a long word, or one with characters that no piece has."""
+        if word in self._symbols:
+            return self._pack([word])
+        pieces = []
+        for is_known, stretch in groupby(word, self._alphabet.__contains__):
+            if is_known:
+                path = self._lattice.best_path("".join(stretch).encode())
+                pieces += map(self._pieces.__getitem__, path)
+            else:
+                pieces += stretch
+        return self._pack(pieces)
 
+    def _pack(self, pieces: Iterable[str]) -> bytes:
+        """The ids of some pieces as bytes, so that a text's can be joined at once."""
         ids = array("i")
         for piece in pieces:
             if piece in self._ids:
@@ -162,24 +179,16 @@ class Vocabulary:
                 ids.append(self._unknown_id)
         return ids.tobytes()
 
-    def _best_path(self, word: str) -> list[str]:
-        # Both lists go by a prefix's last character. Their extra entry, -1, is the empty prefix.
-        best = [-math.inf] * len(word) + [0.0]
-        last_piece = [""] * (len(word) + 1)
-        may_follow = self._may_follow
-        for end, (piece, length, score) in self._automaton.iter(word):
-            score += best[end - length]
-            if score > best[end] and may_follow(last_piece[end - length], piece):
-                best[end], last_piece[end] = score, piece
-
-        path, end = [], len(word) - 1
-        while end >= 0:
-            path.append(last_piece[end])
-            end -= len(path[-1])
-        return path[::-1]
-
-    def _survive_merging(self, before: str, piece: str) -> bool:
+    def _unpack(self, packed: bytes) -> np.ndarray:
+        ids = np.frombuffer(packed, np.int32)
+        if self._byte_ids:
+            return ids
+        # A run of unknown characters is one unknown piece.
+        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+
+    def _survive_merging(self, first: int, second: int) -> bool:
         """Whether merging the characters of two pieces, best pair first, gives those two back."""
+        before, piece = self._pieces[first], self._pieces[second]
         parts = list(before + piece)
         while len(parts) > 1:
             scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
@@ -190,29 +199,45 @@ class Vocabulary:
         return parts == ([before, piece] if before else [piece])
 
 
-def _automaton(scores: dict[str, float]) -> Automaton:
-    automaton = Automaton()
-    for piece, score in scores.items():
-        automaton.add_word(piece, (piece, len(piece), score))
-    automaton.make_automaton()
-    return automaton
-
-
-def _word_pattern(pieces: dict[str, float], symbols: dict[str, int]) -> re.Pattern:
-    """Cuts a text where no piece can cross, so that a word met before needs no second search.
+class _WordSplitter:
+    """Cuts texts between any two characters whose facing bytes are never neighbours in a piece.
 
     A model's own `symbols` are never split or merged, and so are words by themselves.
     """
-    spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) or "\n" in piece for piece in pieces)
-    inner = "." if spans_words else f"[^{SPACE_MARK}\n]"
-    whole = [re.escape(symbol) for symbol in sorted(symbols, key=len, reverse=True)]
-    if whole:
-        inner = f"(?:(?!{'|'.join(whole)}){inner})"
-    return re.compile("|".join([*whole, f"{SPACE_MARK}+{inner}*", f"{inner}+", "\n+"]), re.DOTALL)
+
+    def __init__(self, pieces: Iterable[str], symbols: Iterable[str]):
+        self._separable = np.ones((256, 256), bool)
+        self._separable[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+            self._separable[pair] = False
+        longest_first = sorted(map(str.encode, symbols), key=len, reverse=True)
+        self._symbols = b"|".join(map(re.escape, longest_first))
+
+    def split(self, texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+        """The offsets at which each text's words start and end, and the words of all texts."""
+        joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        content, is_cut = np.frombuffer(joined, np.uint8), np.ones(len(joined) + 1, bool)
+        is_cut[1:-1] = self._separable[content[:-1], content[1:]]
+        is_cut[bounds] = True
+        if self._symbols:
+            for start, text in zip(bounds, texts):
+                for symbol in re.finditer(self._symbols, text):
+                    first, end = start + symbol.span()
+                    is_cut[first:end] = False
+                    is_cut[[first, end]] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return cuts.searchsorted(bounds), words
+
+
+def _joined(offsets: np.ndarray, parts: pa.Array) -> pa.Array:
+    """The binary `parts` between each offset and the next, as one value."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
 
 
 def _once_per_worker(spark: SparkSession, model_file: bytes) -> Callable[[], Vocabulary]:
-    """A worker keeps a broadcast value between tasks, and with it the vocabulary's warm caches."""
+    """A worker keeps a broadcast value between tasks, and with it the compiled vocabulary."""
     shared = spark.sparkContext.broadcast({"model_file": model_file})
 
     def vocabulary() -> Vocabulary:
