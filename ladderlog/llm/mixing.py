@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from ladderlog.llm.columns import word_count
 from ladderlog.llm.permutation import Permutation
+from ladderlog.operators.ordering import with_positions
+from ladderlog.operators.skew import salted_join
 from ladderlog.workspace import materialize
 
 Source = str | None
@@ -91,7 +93,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     The result has the row as a struct, `document`; its random `key`; its `size` in words (0 for a
     null text); `source_size` and `target`; and `draws`, a `pass_no` and a `shard` for each time
-    that it is taken. Rows with the same id and text stay separate rows, but are drawn together.
+    that it is taken. Rows with the same id and text stay separate rows. They are drawn together if
+    they fit one block, and each by itself otherwise.
     """
     spark = docs.sparkSession
     numbered = [{"listed": source, "source_no": at} for at, source in enumerate(recipe.weights)]
@@ -103,7 +106,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         "source",
     ).join(sources, F.col("source").eqNullSafe(F.col("listed")))
 
-    quotas = _quotas(materialize(rows.select("source_no", "key", "size")), recipe)
+    sizes = _sizes(rows)
+    crowded = _crowded_keys(sizes, recipe.block_words)
+    if not crowded.isEmpty():
+        rows = _with_own_keys(rows, crowded)
+        sizes = _sizes(rows)
+
+    quotas = _quotas(sizes, recipe)
     draws = _draws(spark, quotas, recipe).groupBy("source_no", "block")
     by_block = draws.agg(F.sort_array(F.collect_list(F.struct("pass_no", "shard"))).alias("draws"))
     placed = _in_blocks(rows, quotas).join(by_block, ["source_no", "block"], "left")
@@ -148,6 +157,32 @@ def split_quotas(
         nodes += [(middle, high, starts + left, counts - left), (low, middle, starts, left)]
 
 
+def _sizes(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("source_no", "key", "size"))
+
+
+def _crowded_keys(sizes: DataFrame, block_words: int) -> DataFrame:
+    """The keys of rows that are repeated so often that they would overfill their block."""
+    overfills = (F.count("*") > 1) & (F.sum(F.col("size") + 1) > block_words)
+    return sizes.groupBy("source_no", "key").agg(overfills.alias("crowded")).where("crowded")
+
+
+def _with_own_keys(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row under a `crowded` key a new one, from its number among those rows.
+
+    Only rows that are equal in every column can swap numbers between runs, which changes nothing.
+    """
+    group = ["source_no", "key"]
+    marked = salted_join(rows, crowded, group, "left", spread_by="key")
+    marked = materialize(marked.withColumn("row_no", F.monotonically_increasing_id()))
+    details = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
+    repeats = marked.where("crowded").withColumn("details", details)
+    numbered = with_positions(repeats, group, repeat_no=["details", "row_no"])
+    rekeyed = numbered.withColumn("key", F.xxhash64("key", "repeat_no"))
+    others = marked.where(F.isnull("crowded"))
+    return others.select(rows.columns).union(rekeyed.select(rows.columns))
+
+
 def _quotas(sizes: DataFrame, recipe: Recipe) -> list[_Quota]:
     # A document counts as one word more here, so that empty ones cannot pile up in a block.
     sums = sizes.groupBy("source_no").agg(F.sum("size"), F.sum(F.col("size") + 1))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from ladderlog.llm import corpus, mixing, queries
 from ladderlog.llm.mixing import Recipe, capped_shares, mix_sources, plan_mix, split_quotas
@@ -75,6 +76,23 @@ def test_shards_are_shuffled_samples_that_hold_the_planned_rows(docs):
     assert mixed.select("document.*").columns == docs.columns
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_one_row_that_makes_up_a_third_is_split_like_any_others(spark):
+    rows = [(n, "word " * 10, "ab"[n % 2]) for n in range(600)] + [(None, "same " * 10, "b")] * 300
+    docs = frame(spark, DOCUMENTS, rows).selectExpr("*", "map('of', source) AS crowded")
+    recipe = Recipe({"a": 2, "b": 1}, block_words=40, shard_words=1_500)
+
+    def mixed(source: DataFrame) -> Counter:
+        drawn = mix_sources(source, recipe).collect()
+        return Counter((shard, row.source, row.doc_id) for shard, row in drawn)
+
+    mix = mixed(docs)
+    assert Counter(source for _, source, _ in mix.elements()) == {"a": 600, "b": 300}
+    repeats = Counter(shard for shard, _, doc_id in mix.elements() if doc_id is None)
+    assert len(repeats) == 6 and max(repeats.values()) < 50 and 120 < repeats.total() < 180
+    assert mixed(docs.repartition(3)) == mix
+
+
 def test_nothing_to_mix(docs):
     assert mix_sources(docs.limit(0), corpus.training_recipe(docs.limit(0))).isEmpty()
     assert mix_sources(docs, Recipe({"blank": 1})).isEmpty()
