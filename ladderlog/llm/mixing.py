@@ -34,6 +34,8 @@ Source = str | None
 _MAX_DRAWS = 500_000_000
 # The search for a source's last block narrows its range by this factor with each aggregation.
 _FAN_OUT = 1_024
+# This many draws take about 50 MB in an executor.
+_MAX_BROADCAST_DRAWS = 400_000
 _DRAW_SCHEMA = "source_no bigint, block bigint, pass_no bigint, shard bigint"
 
 
@@ -42,7 +44,7 @@ class Recipe:
     """What to mix. Sources without a weight are left out; `None` is the source of nulls.
 
     The mix has `share` times the words of its sources, and no document more than `max_passes`
-    times. All that is collected or broadcast has a bounded number of rows per entry of `weights`.
+    times. All that is collected has a bounded number of rows per entry of `weights`.
     """
 
     weights: Mapping[Source, float]
@@ -115,6 +117,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     quotas = _quotas(sizes, recipe)
     draws = _draws(spark, quotas, recipe).groupBy("source_no", "block")
     by_block = draws.agg(F.sort_array(F.collect_list(F.struct("pass_no", "shard"))).alias("draws"))
+    # Spark sizes the draws by the number of shards, and by itself would broadcast far too many.
+    are_few = sum(quota.draws for quota in quotas) <= _MAX_BROADCAST_DRAWS
+    by_block = by_block.hint("broadcast" if are_few else "merge")
     placed = _in_blocks(rows, quotas).join(by_block, ["source_no", "block"], "left")
     fits = ~F.array_contains("left_out", F.col("key"))
     taken = F.filter(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ladderlog.llm import corpus, mixing, queries
 from ladderlog.llm.mixing import Recipe, capped_shares, mix_sources, plan_mix, split_quotas
-from tests.llm.support import ODD_TEXTS, by_id, stored, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, plan_of, stored, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -93,6 +93,14 @@ def test_one_row_that_makes_up_a_third_is_split_like_any_others(spark):
     assert mixed(docs.repartition(3)) == mix
 
 
+def test_draws_too_many_to_broadcast_give_the_same_mix(docs, monkeypatch):
+    broadcast = mix_sources(docs, RECIPE)
+    monkeypatch.setattr(mixing, "_MAX_BROADCAST_DRAWS", 0)
+    shuffled = mix_sources(docs, RECIPE)
+    assert "SortMergeJoin" in plan_of(shuffled) and "SortMergeJoin" not in plan_of(broadcast)
+    assert Counter(broadcast.collect()) == Counter(shuffled.collect())
+
+
 def test_nothing_to_mix(docs):
     assert mix_sources(docs.limit(0), corpus.training_recipe(docs.limit(0))).isEmpty()
     assert mix_sources(docs, Recipe({"blank": 1})).isEmpty()
