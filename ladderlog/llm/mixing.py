@@ -10,9 +10,8 @@ Every choice is a function of the seed and the data, so retried tasks and reruns
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -24,18 +23,17 @@ from pyspark.sql.types import StructType
 
 from ladderlog.llm.columns import word_count
 from ladderlog.llm.permutation import Permutation
-from ladderlog.operators.ordering import with_positions
-from ladderlog.operators.skew import salted_join
+from ladderlog.operators.ordering import with_positions, with_preceding
+from ladderlog.operators.skew import salted_join, summed
 from ladderlog.workspace import materialize
 
 Source = str | None
 
 # NumPy samples from fewer than a billion items, so blocks grow once there would be this many.
 _MAX_DRAWS = 500_000_000
-# The search for a source's last block narrows its range by this factor with each aggregation.
-_FAN_OUT = 1_024
-# This many draws take about 50 MB in an executor.
-_MAX_BROADCAST_DRAWS = 400_000
+# This many sources, draws or keys take about 50 MB in an executor.
+_MAX_BROADCAST_ROWS = 400_000
+_BLOCK = ["source_no", "block"]
 _DRAW_SCHEMA = "source_no bigint, block bigint, pass_no bigint, shard bigint"
 
 
@@ -44,7 +42,7 @@ class Recipe:
     """What to mix. Sources without a weight are left out; `None` is the source of nulls.
 
     The mix has `share` times the words of its sources, and no document more than `max_passes`
-    times. All that is collected has a bounded number of rows per entry of `weights`.
+    times. Nothing is collected but a few numbers for each entry of `weights`.
     """
 
     weights: Mapping[Source, float]
@@ -59,11 +57,11 @@ class Recipe:
             raise ValueError("weights must be positive; leave a source out to exclude it")
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Quota:
     """A source's draws: all `blocks` for each of its `passes`, then the first `extra_blocks`.
 
-    The last of those would overshoot, so the documents with the keys in `left_out` skip that draw.
+    Those are to hold `extra_words`. The last one has `last_rows` rows and gives only `last_words`.
     """
 
     source_no: int
@@ -71,17 +69,15 @@ class _Quota:
     target: float
     blocks: int
     passes: int
+    extra_words: int
     extra_blocks: int = 0
-    left_out: list[int] = field(default_factory=list)
+    last_rows: int = 0
+    last_words: int = 0
 
     @property
     def draws(self) -> int:
         return self.passes * self.blocks + self.extra_blocks
 
-    @property
-    def extra_words(self) -> int:
-        return round(self.target) - self.passes * self.source_size
-
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix: one row per `shard` and drawn `document`, each shard shuffled in one partition."""
@@ -98,15 +94,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     that it is taken. Rows with the same id and text stay separate rows. They are drawn together if
     they fit one block, and each by itself otherwise.
     """
-    spark = docs.sparkSession
-    numbered = [{"listed": source, "source_no": at} for at, source in enumerate(recipe.weights)]
-    sources = _listed(spark, numbered, "listed string, source_no bigint")
-    rows = docs.select(
+    # Inside an array, a null source joins like any other.
+    measured = docs.select(
         F.struct("*").alias("document"),
         F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("key"),
         word_count("text").alias("size"),
-        "source",
-    ).join(sources, F.col("source").eqNullSafe(F.col("listed")))
+        F.array(F.col("source").cast("string")).alias("source"),
+    )
+    numbered = [{"source": [source], "source_no": at} for at, source in enumerate(recipe.weights)]
+    rows = _join_sources(measured, numbered, "source array<string>, source_no bigint")
 
     sizes = _sizes(rows)
     crowded = _crowded_keys(sizes, recipe.block_words)
@@ -115,12 +111,18 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         sizes = _sizes(rows)
 
     quotas = _quotas(sizes, recipe)
-    draws = _draws(spark, quotas, recipe).groupBy("source_no", "block")
-    by_block = draws.agg(F.sort_array(F.collect_list(F.struct("pass_no", "shard"))).alias("draws"))
+    draw = F.when(F.isnotnull("shard"), F.struct("pass_no", "shard"))
+    by_block = (
+        _draws(docs.sparkSession, quotas, recipe)
+        .unionByName(_left_out(sizes, quotas), allowMissingColumns=True)
+        .groupBy(*_BLOCK)
+        .agg(F.sort_array(F.collect_list(draw)), F.collect_list("key"))
+        .toDF(*_BLOCK, "draws", "left_out")
+    )
     # Spark sizes the draws by the number of shards, and by itself would broadcast far too many.
-    are_few = sum(quota.draws for quota in quotas) <= _MAX_BROADCAST_DRAWS
+    are_few = sum(quota.draws + quota.last_rows for quota in quotas) <= _MAX_BROADCAST_ROWS
     by_block = by_block.hint("broadcast" if are_few else "merge")
-    placed = _in_blocks(rows, quotas).join(by_block, ["source_no", "block"], "left")
+    placed = _in_blocks(rows, quotas).join(by_block, _BLOCK, "left")
     fits = ~F.array_contains("left_out", F.col("key"))
     taken = F.filter(
         F.coalesce("draws", F.array()), lambda draw: (draw["pass_no"] < F.col("passes")) | fits
@@ -200,47 +202,46 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> list[_Quota]:
     )
     most_words = recipe.max_passes * sum(bulk for _, _, bulk in totals)
     block_words = max(recipe.block_words, most_words / _MAX_DRAWS)
-    quotas = [
-        _Quota(number, size, target, math.ceil(bulk / block_words), round(target) // max(size, 1))
-        for (number, size, bulk), target in zip(totals, targets)
-    ]
-    _end_last_passes(_in_blocks(sizes, quotas), {quota.source_no: quota for quota in quotas})
-    return quotas
-
-
-def _end_last_passes(sizes: DataFrame, quotas: dict[int, _Quota]) -> None:
-    """Find the block in which each source reaches its target, and what to leave out of it.
-
-    Summing ranges of blocks, then narrower ones inside, needs no source in one task or in order.
-    """
-    needed = {number: quota.extra_words for number, quota in quotas.items() if quota.extra_words}
-    firsts = dict.fromkeys(needed, 0)
-
-    def words_by(part: str, width: int) -> dict[int, list[tuple[int, int]]]:
-        starts = [{"source_no": number, "first": first} for number, first in firsts.items()]
-        ranged = sizes.join(
-            _listed(sizes.sparkSession, starts, "source_no bigint, first bigint"), "source_no"
-        )
-        inside = ranged.where((F.col("block") - F.col("first")).between(0, width - 1))
-        sums, parts = inside.groupBy("source_no", F.expr(part)).sum("size"), defaultdict(list)
-        for number, name, words in sorted(sums.collect()):
-            parts[number].append((name, words))
-        return parts
-
-    width = max((quotas[number].blocks for number in needed), default=1)
-    while width > 1:
-        step = math.ceil(width / _FAN_OUT)
-        for number, ranges in words_by(f"block - (block - first) % {step}", width).items():
-            for first, words in ranges:
-                if words >= needed[number]:
-                    firsts[number] = first
-                    break
-                needed[number] -= words
-        width = step
-
-    for number, documents in words_by("key", 1).items():
-        quotas[number].extra_blocks = firsts[number] + 1
-        quotas[number].left_out = _surplus(documents, needed[number])
+    quotas = []
+    for (number, size, bulk), target in zip(totals, targets):
+        passes, extra_words = divmod(round(target), max(size, 1))
+        blocks = math.ceil(bulk / block_words)
+        quotas.append(_Quota(number, size, target, blocks, passes, extra_words))
+    return _with_last_blocks(sizes, quotas)
+
+
+def _with_last_blocks(sizes: DataFrame, quotas: list[_Quota]) -> list[_Quota]:
+    """Find the block in which the running sum of each source's words reaches its target."""
+    blocks = (
+        _in_blocks(sizes, [quota for quota in quotas if quota.extra_words])
+        .groupBy(*_BLOCK, "extra_words")
+        .agg(F.sum("size").alias("words"), F.count("*").alias("last_rows"))
+    )
+    ordered = with_preceding(materialize(blocks), ["source_no"], ["block"], before=summed("words"))
+    missing = F.col("extra_words") - F.zeroifnull("before")
+    extra_blocks = (F.col("block") + 1).alias("extra_blocks")
+    end = F.struct(extra_blocks, "last_rows", missing.alias("last_words"))
+    last_blocks = ordered.where(missing.between(1, F.col("words"))).select("source_no", end)
+    ends = {number: end.asDict() for number, end in last_blocks.collect()}
+    return [replace(quota, **ends.get(quota.source_no, {})) for quota in quotas]
+
+
+def _left_out(sizes: DataFrame, quotas: list[_Quota]) -> DataFrame:
+    """The `key` of each document that skips the last draw of its source, which would overshoot."""
+
+    def trim(block: pa.Table) -> pa.Table:
+        documents = sorted(zip(block["key"].to_pylist(), block["size"].to_pylist()))
+        surplus = np.array(_surplus(documents, block["last_words"][0].as_py()), np.int64)
+        return block.select([*_BLOCK, "key"]).filter(np.isin(block["key"].to_numpy(), surplus))
+
+    last_blocks = _in_blocks(sizes, quotas).where(F.col("block") == F.col("extra_blocks") - 1)
+    return (
+        last_blocks.repartition(*_BLOCK)
+        .groupBy(*_BLOCK, "last_words", "key")
+        .agg(F.sum("size").alias("size"))
+        .groupBy(*_BLOCK)
+        .applyInArrow(trim, "source_no bigint, block bigint, key bigint")
+    )
 
 
 def _surplus(documents: list[tuple[int, int]], words: int) -> list[int]:
@@ -281,13 +282,16 @@ def _in_blocks(rows: DataFrame, quotas: list[_Quota]) -> DataFrame:
     """Add each row's `block` and the quota of its source."""
     schema = (
         "source_no bigint, source_size bigint, target double, blocks bigint, passes bigint, "
-        "left_out array<bigint>"
+        "extra_words bigint, extra_blocks bigint, last_words bigint"
     )
-    listed = _listed(rows.sparkSession, [vars(quota) for quota in quotas], schema)
-    return rows.join(listed, "source_no").withColumn("block", F.pmod("key", "blocks"))
+    with_quota = _join_sources(rows, [vars(quota) for quota in quotas], schema)
+    return with_quota.withColumn("block", F.pmod("key", "blocks"))
 
 
-def _listed(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """At most one row per source of the recipe, to be broadcast."""
-    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
-    return F.broadcast(spark.createDataFrame(table))
+def _join_sources(rows: DataFrame, sources: list[dict], schema: str) -> DataFrame:
+    """Join with one row per source, on the first column of `schema`."""
+    table = pa.Table.from_pylist(sources, to_arrow_schema(StructType.fromDDL(schema)))
+    listed, key = rows.sparkSession.createDataFrame(table), table.column_names[:1]
+    if len(sources) <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(listed), key)
+    return salted_join(rows, listed.hint("merge"), key, spread_by="key")

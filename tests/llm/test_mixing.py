@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladderlog.llm import corpus, mixing, queries
 from ladderlog.llm.mixing import Recipe, capped_shares, mix_sources, plan_mix, split_quotas
@@ -41,8 +42,8 @@ def test_the_tree_partitions_every_quota_exactly():
     np.testing.assert_equal(list(split_quotas(quotas, 13, range(4, 9), seed=1)), leaves[4:9])
 
 
-def test_sources_meet_their_targets(docs, monkeypatch):
-    monkeypatch.setattr(mixing, "_FAN_OUT", 7)
+@pytest.mark.usefixtures("tiny_tasks")
+def test_sources_meet_their_targets(docs):
     by_source = defaultdict(list)
     for row in plan_mix(docs, RECIPE).collect():
         by_source[row.document.source].append(row)
@@ -93,14 +94,35 @@ def test_one_row_that_makes_up_a_third_is_split_like_any_others(spark):
     assert mixed(docs.repartition(3)) == mix
 
 
-def test_draws_too_many_to_broadcast_give_the_same_mix(docs, monkeypatch):
+@pytest.mark.usefixtures("tiny_tasks")
+def test_sources_and_draws_too_many_to_broadcast_give_the_same_mix(docs, monkeypatch):
     broadcast = mix_sources(docs, RECIPE)
-    monkeypatch.setattr(mixing, "_MAX_BROADCAST_DRAWS", 0)
+    monkeypatch.setattr(mixing, "_MAX_BROADCAST_ROWS", 0)
     shuffled = mix_sources(docs, RECIPE)
     assert "SortMergeJoin" in plan_of(shuffled) and "SortMergeJoin" not in plan_of(broadcast)
     assert Counter(broadcast.collect()) == Counter(shuffled.collect())
 
 
+def test_many_small_sources_meet_their_targets_with_no_document_collected(spark, monkeypatch):
+    sources = 3_000
+    docs = spark.range(20 * sources).selectExpr(
+        "id AS doc_id", "repeat('word ', 1 + id % 7) AS text", f"string(id % {sources}) AS source"
+    )
+    collect, collected = type(docs).collect, []
+
+    def counted(rows: DataFrame) -> list:
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "collect", counted)
+    plan = plan_mix(docs, corpus.training_recipe(docs))
+    assert max(map(len, collected)) == sources
+
+    taken = plan.groupBy("document.source", "target").agg(F.sum(F.col("size") * F.size("draws")))
+    misses = [abs(words - target) for _, target, words in taken.collect()]
+    assert len(misses) == sources and max(misses) <= 1
+
+
 def test_nothing_to_mix(docs):
     assert mix_sources(docs.limit(0), corpus.training_recipe(docs.limit(0))).isEmpty()
     assert mix_sources(docs, Recipe({"blank": 1})).isEmpty()
