@@ -57,6 +57,7 @@ class ContentModel:
         tokens = tokenize(page)
         scores = [self.weights[feature] * times for feature, times in _features(tokens)]
         start, end = best_region(scores)
+        start = _back_to_title(tokens, start)
         touched = (text for first, last, text in _blocks(tokens) if start <= last and first < end)
         return "\n".join(touched)
 
@@ -111,6 +112,18 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return region
 
 
+def _back_to_title(tokens: list[Token], start: int) -> int:
+    """Reach back to a main heading right before a region; it is too short to outweigh any tags."""
+    is_title = False
+    for at in reversed(range(start)):
+        if tokens[at].words:
+            return at if is_title and tokens[at].name == markup.TEXT else start
+        if tokens[at].name == markup.FURNITURE or tokens[at].mark != tokens[start].mark:
+            break
+        is_title |= tokens[at].name == "/h1"
+    return start
+
+
 def _prior(zone: str, name: str) -> float:
     if zone != UNMARKED:
         return float(zone == INSIDE)

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import groupby
 from typing import NamedTuple
 
 TEXT, LINK_TEXT, FURNITURE = "#text", "#link", "#furniture"
@@ -38,8 +39,12 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Classes such as "has-sidebar" or "tag-social" describe an element without naming its part.
-_DESCRIPTIVE_WORDS = frozenset("category has is layout no tag with without".split())
+# Classes such as "has-sidebar" or "comments-open" describe an element without naming its part.
+_DESCRIPTIVE_WORDS = frozenset(
+    "allowed category closed disabled enabled has is layout no open ready tag with without".split()
+)
+# Furniture that may hold the content, because it is misnamed or its end tag is missing.
+_WRAPPERS = frozenset("div header nav".split())
 
 # Every alternative also ends with the page, so that nothing is scanned twice.
 _MARKUP = re.compile(
@@ -54,6 +59,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# The slash of `<a href=/news/>` belongs to the address.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
@@ -79,6 +86,7 @@ class _Element(NamedTuple):
     mark: int = UNMARKED
     furniture: str = ""
     in_link: bool = False
+    in_code: bool = False
 
 
 def tokenize(page: str) -> list[Token]:
@@ -90,11 +98,36 @@ def tokenize(page: str) -> list[Token]:
     tokens = _read(page, content_elements={"main"})
     if not any(token.words for token in tokens):
         tokens = _read(page, content_elements={"main", "article"})
+    if sum(token.name == "article" for token in tokens) > 1:
+        tokens = _without_side_articles(tokens)
     return tokens
 
 
+def _without_side_articles(tokens: list[Token]) -> list[Token]:
+    """Read teasers and comments that are `<article>` elements as furniture.
+
+    They stand beside an article that alone has a main heading or, failing that, is at least twice
+    as long as any other. Articles of equal standing, such as the posts of a thread, all stay.
+    """
+
+    def length(run: list[Token]) -> int:
+        return sum(token.words for token in run)
+
+    runs = [list(run) for _, run in groupby(tokens, lambda token: token.mark == ARTICLE)]
+    articles = [run for run in runs if run[0].mark == ARTICLE]
+    if not articles:
+        return tokens
+    titled = [run for run in articles if any(token.name == "h1" for token in run)]
+    *rivals, own = sorted(titled or articles, key=length)
+    if rivals and length(own) < 2 * length(rivals[-1]):
+        return tokens
+    aside = [Token(FURNITURE, UNMARKED)]
+    kept = (run if run is own or run[0].mark != ARTICLE else aside for run in runs)
+    return [token for run in kept for token in run]
+
+
 def _read(page: str, content_elements: set[str]) -> list[Token]:
-    """`content_elements` count as content even inside a `div` that is named like furniture."""
+    """`content_elements` count as content even inside furniture that may be a mere wrapper."""
     reader = _Reader(content_elements)
     read = 0
     for match in _MARKUP.finditer(page):
@@ -134,7 +167,7 @@ class _Reader:
         parent = self._open[-1]
         # Some sites wrap a whole page in a form, or name the wrapper after the sidebar in it.
         is_wrapper = parent.furniture == "form" or (
-            parent.furniture == "div" and name in self._content_elements
+            parent.furniture in _WRAPPERS and name in self._content_elements
         )
         if parent.furniture and not is_wrapper:
             element = _Element(name, parent.mark, parent.furniture)
@@ -144,7 +177,7 @@ class _Reader:
             self._tag("", name, parent.mark)
         elif not parent.furniture and name in BLOCKS:
             self.tokens.append(Token(FURNITURE, parent.mark))
-        if name not in _VOID and not attributes.endswith("/"):
+        if name not in _VOID and not _SELF_CLOSING.search(attributes[-2:]):
             self._open.append(element)
             self._open_names[name] += 1
 
@@ -170,6 +203,10 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
     # Such classes describe the whole page, and a heading's id often just repeats its text.
     if name in ("html", "body", "main") or (name in _HEADINGS and "class" not in attributes):
         hints = frozenset()
+    # Syntax highlighters give the parts of a listing classes such as "comment".
+    in_code = parent.in_code or name in ("pre", "code")
+    if in_code and name not in LAYOUT_BLOCKS:
+        hints = frozenset()
     is_page_header = (name == "header" or "header" in hints) and parent.mark == UNMARKED
     if hidden or is_page_header or name in _FURNITURE_TAGS or hints & _FURNITURE_WORDS:
         return _Element(name, parent.mark, furniture=name)
@@ -177,7 +214,8 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
     is_container = name == "main" or (name in LAYOUT_BLOCKS and hints & _CONTENT_WORDS)
     mark = ARTICLE if name == "article" else CONTAINER if is_container else UNMARKED
     furniture = parent.furniture if mark == UNMARKED else ""
-    return _Element(name, max(mark, parent.mark), furniture, parent.in_link or name == "a")
+    in_link = parent.in_link or name == "a"
+    return _Element(name, max(mark, parent.mark), furniture, in_link, in_code)
 
 
 def _read_attributes(attributes: str) -> tuple[set[str], bool]:

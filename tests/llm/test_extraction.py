@@ -28,6 +28,13 @@ LAYOUTS = {
     "form in a page": f"<main>{BODY}<form><p>{NOISE}<input><button>Send</button></form></main>",
     "wrapper": f'<body class="sidebar"><div class="left-sidebar"><main>{BODY}</main>{NOISE}</div>',
     "misnamed wrapper": f'<div class="content-sidebar-wrap"><article>{BODY}</article>{NOISE}</div>',
+    "replies": f"<main><article>{BODY}</article><h3>Replies</h3><article>{NOISE * 9}</article>",
+    "teasers": f"<article><h1>More</h1>{NOISE[:99]}</article><article>{BODY}</article>",
+    "open comments": f'<article class="post comments-open">{BODY}</article><div>{NOISE}</div>',
+    "unclosed menu": f"<nav>{MENU}<article>{BODY}</article><footer>{NOISE}</footer>",
+    "unclosed header": f"<p>Welcome</p><header>{MENU}<main>{BODY}</main>",
+    "bare address": f"<div class=ad data-from=/ads/>{NOISE}</div><div>{BODY}</div>",
+    "sections": f"<div>{MENU}</div><h1>Title</h1><section>{BODY.partition('</h1>')[2]}</section>",
 }
 
 
@@ -61,6 +68,16 @@ def test_blocks_references_and_white_space(model):
     assert model.extract(page) == "A &lt; b\nunbroken 😀 1 < 2\nnext\none\ntwo"
 
 
+def test_comments_in_a_code_listing_are_content(model):
+    listing = '<pre><code>x = 1 <span class="token comment"># start</span></code></pre>'
+    page = f"<article>{BODY}{listing}<div class=comment>{NOISE}</div></article>"
+    assert model.extract(page) == f"{ARTICLE}\nx = 1 # start"
+
+
+def test_articles_of_equal_standing_all_stay(model):
+    assert model.extract(f"<article>{ONE}</article><article>{TWO}</article>") == f"{ONE}\n{TWO}"
+
+
 def test_odd_and_long_pages(spark, model):
     cases = {
         None: "",
@@ -70,6 +87,7 @@ def test_odd_and_long_pages(spark, model):
         "<article><p>cut off <a href='x": "cut off",
         "<p>a &#" + "9" * 5_000 + ";": "a \ufffd",
         "<div>" * 50_000 + "deep" + "</span>" * 50_000: "deep",
+        "<article></article>" * 20_000: "",
         "<!--" * 50_000: "",
         "<a b='" * 50_000: "",
         f"<article>{f'<p>{ONE}' * 5_000}": "\n".join([ONE] * 5_000),
