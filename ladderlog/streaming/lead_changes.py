@@ -8,8 +8,9 @@ from ladderlog.operators.ordering import first_per_group, with_preceding
 from ladderlog.operators.skew import highest
 from ladderlog.schemas import LEAGUE, SNAPSHOT, TEAM, typed
 from ladderlog.sources.store import Store
-from ladderlog.sources.table import LEAGUE_BUCKET, Layout
+from ladderlog.sources.table import Layout
 from ladderlog.streaming.batches import Job
+from ladderlog.streaming.state import KeyedState, state_layout
 from ladderlog.workspace import materialize
 
 LEAD_CHANGES = Layout(
@@ -19,10 +20,8 @@ LEAD_CHANGES = Layout(
     day_of="updated_at",
 )
 # The leading row of each league's last accepted delivery.
-LEADERS = Layout(
-    "league_leaders",
-    f"{typed([*TEAM, 'total'], 'bigint')}, updated_at timestamp",
-    partition=LEAGUE_BUCKET,
+LEADERS = state_layout(
+    "league_leaders", f"{typed([*TEAM, 'total'], 'bigint')}, updated_at timestamp"
 )
 
 _DELIVERY = [*SNAPSHOT, "loaded_at"]
@@ -32,21 +31,19 @@ def alert_lead_changes(log: DataFrame, store: Store) -> Job:
     """Append an alert when a snapshot newer than any before shows another leader on points.
 
     Batches must come in `loaded_at` order and keep a load's rows together. Late and replayed
-    snapshots raise nothing, and alerts are never withdrawn. A batch reads and rewrites only the
-    buckets of its own leagues.
+    snapshots raise nothing, and alerts are never withdrawn. A batch writes only its own leagues.
     """
-    alerts, leaders = store.table(LEAD_CHANGES), store.table(LEADERS)
+    alerts, leaders = store.table(LEAD_CHANGES), KeyedState(store, LEADERS, LEAGUE)
 
-    def handle(batch: DataFrame) -> None:
-        leaders.recover()
+    def advance(known: DataFrame, batch: DataFrame) -> DataFrame:
         arrivals = first_per_group(batch, _DELIVERY, [F.desc("total"), "league_entry"])
-        buckets = leaders.partitions_of(batch)
-        known = leaders.read(buckets).drop(LEAGUE_BUCKET)
         deliveries = materialize(arrivals.unionByName(known, allowMissingColumns=True))
         # Alerts go first: once the leaders have moved on, a repeated batch finds no change.
         alerts.append_unseen(materialize(lead_changes(deliveries)))
-        newest = first_per_group(deliveries, LEAGUE, [F.desc("updated_at"), "loaded_at"])
-        leaders.rewrite(newest, buckets)
+        return first_per_group(deliveries, LEAGUE, [F.desc("updated_at"), "loaded_at"])
+
+    def handle(batch: DataFrame) -> None:
+        leaders.update(batch, lambda known: advance(known, batch))
 
     contenders = filled(log.select(*_DELIVERY, "league_entry", "total"))
     return Job("league_leaders", store, contenders, handle)

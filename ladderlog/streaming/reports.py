@@ -13,8 +13,9 @@ from ladderlog.operators.ties import standing_key
 from ladderlog.reports.dashboard import last_update, with_progress_points
 from ladderlog.schemas import NAMES, TEAM, TEAM_GAMEWEEK, typed
 from ladderlog.sources.store import Store
-from ladderlog.sources.table import LEAGUE_BUCKET, Layout
+from ladderlog.sources.table import Layout
 from ladderlog.streaming.batches import Job
+from ladderlog.streaming.state import KeyedState, state_layout
 
 _SUMMARY_COLUMNS = [*TEAM, "gameweeks", "total_green", "total_red", "progress_points"]
 
@@ -22,10 +23,8 @@ _SUMMARY_COLUMNS = [*TEAM, "gameweeks", "total_green", "total_red", "progress_po
 _KEY_NUMBERS = typed(["total", "event_total", "last_rank", "rank", "rank_sort"], "bigint")
 _MOVE = f"struct<key struct<updated_at timestamp, {_KEY_NUMBERS}>, progress string>"
 
-TEAM_SUMMARY = Layout(
-    "live_team_moves",
-    f"{typed(_SUMMARY_COLUMNS, 'bigint')}, moves map<bigint, {_MOVE}>",
-    partition=LEAGUE_BUCKET,
+TEAM_SUMMARY = state_layout(
+    "live_team_moves", f"{typed(_SUMMARY_COLUMNS, 'bigint')}, moves map<bigint, {_MOVE}>"
 )
 FRESHNESS = Layout(
     "live_freshness",
@@ -37,26 +36,26 @@ def track_team_summary(log: DataFrame, store: Store, calendar: Calendar) -> Job:
     """Keep each team's progress counts, taking back a move that a newer poll overturns.
 
     The only state is the table, which has each team's newest move per gameweek beside the counts.
-    A batch rewrites the buckets of its own leagues, and applying it twice changes nothing.
+    A batch writes only its own teams, and applying it twice changes nothing.
     """
-    table = store.table(TEAM_SUMMARY)
+    summary = KeyedState(store, TEAM_SUMMARY, TEAM)
 
     def handle(batch: DataFrame) -> None:
-        table.recover()
-        move = F.struct(standing_key(batch).alias("key"), rank_progress().alias("progress"))
-        newest = batch.groupBy(*TEAM_GAMEWEEK).agg(F.max(move).alias("move"))
-        by_gameweek = F.map_from_entries(F.collect_list(F.struct("gameweek_no", "move")))
-        changes = newest.groupBy(*TEAM).agg(by_gameweek.alias("changes"))
-
-        buckets = table.partitions_of(batch)
-        both = F.map_zip_with("moves", "changes", lambda _, old, new: F.greatest(old, new))
-        teams = table.read(buckets).join(changes, TEAM, "full")
-        merged = teams.withColumn("moves", F.coalesce(both, "changes", "moves"))
-        table.rewrite(_count_moves(merged), buckets)
+        summary.update(batch, lambda known: _count_moves(_merge_moves(known, batch)))
 
     return Job("team_moves", store, team_rows(log.drop(*NAMES), calendar), handle)
 
 
+def _merge_moves(known: DataFrame, batch: DataFrame) -> DataFrame:
+    move = F.struct(standing_key(batch).alias("key"), rank_progress().alias("progress"))
+    newest = batch.groupBy(*TEAM_GAMEWEEK).agg(F.max(move).alias("move"))
+    by_gameweek = F.map_from_entries(F.collect_list(F.struct("gameweek_no", "move")))
+    changes = newest.groupBy(*TEAM).agg(by_gameweek.alias("changes"))
+    both = F.map_zip_with("moves", "changes", lambda _, old, new: F.greatest(old, new))
+    moves = F.coalesce(both, "changes", "moves").alias("moves")
+    return changes.join(known, TEAM, "left").select(*TEAM, moves)
+
+
 def _count_moves(teams: DataFrame) -> DataFrame:
     moves = F.map_values("moves")["progress"]
     counts = {
@@ -69,7 +68,7 @@ def _count_moves(teams: DataFrame) -> DataFrame:
 
 def read_team_summary(store: Store) -> DataFrame:
     """The counts that `track_team_summary` keeps."""
-    return store.table(TEAM_SUMMARY).read().select(*_SUMMARY_COLUMNS)
+    return KeyedState(store, TEAM_SUMMARY, TEAM).read().select(*_SUMMARY_COLUMNS)
 
 
 def track_freshness(

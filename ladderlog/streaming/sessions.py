@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlog.functions.times import shifted
+from ladderlog.operators.ordering import first_per_group
 from ladderlog.schemas import LEAGUE, SNAPSHOT
 from ladderlog.sources.store import Store
-from ladderlog.sources.table import LEAGUE_BUCKET, Layout
+from ladderlog.sources.table import Layout
 from ladderlog.streaming.batches import Job
+from ladderlog.streaming.state import KeyedState, read_around, state_layout
 
 LONGEST_GAP = timedelta(days=8)
 
@@ -21,10 +23,10 @@ POLLS = Layout(
     partition="period",
     sort=tuple(LEAGUE),
 )
-POLLING_SESSIONS = Layout(
-    "league_sessions",
-    f"league_id bigint, {_SPAN}, spans array<struct<period bigint, {_SPAN}>>",
-    partition=LEAGUE_BUCKET,
+POLLING_SESSIONS = state_layout(
+    "session_lists",
+    f"league_id bigint, sessions array<struct<{_SPAN}>>, "
+    f"spans array<struct<period bigint, {_SPAN}>>",
 )
 
 
@@ -32,28 +34,26 @@ def track_polling_sessions(log: DataFrame, store: Store) -> Job:
     """Keep each league's sessions of polls at most `LONGEST_GAP` apart. A late poll can join two.
 
     Time is cut into periods of that length. No session can break inside one, so a league's polls
-    reduce to one span per period, which its sessions keep. A batch recounts only its own leagues
-    and periods, and rewrites only their buckets. A session window could count distinct polls only
-    by holding all of a league's times in one task.
+    reduce to one span per period, which are kept beside its sessions. A batch recounts only its own
+    leagues and periods, and writes only those leagues. A session window could count distinct polls
+    only by holding all of a league's times in one task.
     """
-    polls, sessions = store.table(POLLS), store.table(POLLING_SESSIONS)
+    polls, sessions = store.table(POLLS), KeyedState(store, POLLING_SESSIONS, LEAGUE)
 
     def handle(batch: DataFrame) -> None:
-        sessions.recover()
-        periods, buckets = polls.append_unseen(batch), sessions.partitions_of(batch)
         touched = batch.select("period", *LEAGUE).distinct()
-        recounted = _spans(polls.read(periods)).join(touched, touched.columns, "left_semi")
-        stored = sessions.read(buckets).select(*LEAGUE, F.inline("spans"))
-        unchanged = stored.join(touched, touched.columns, "left_anti")
-        sessions.rewrite(_sessions(unchanged.unionByName(recounted)), buckets)
+        seen = read_around(polls, batch).join(touched, touched.columns, "left_semi")
+        polls.append(batch.distinct().join(seen, batch.columns, "left_anti"))
+        recounted = _spans(seen.unionByName(batch).distinct())
+        sessions.update(batch, lambda known: _sessions(_merge_spans(known, recounted)))
 
     period = F.floor(F.unix_seconds("updated_at") / LONGEST_GAP.total_seconds())
-    return Job("league_sessions", store, log.select(period.alias("period"), *SNAPSHOT), handle)
+    return Job("session_lists", store, log.select(period.alias("period"), *SNAPSHOT), handle)
 
 
 def read_polling_sessions(store: Store) -> DataFrame:
     """The sessions that `track_polling_sessions` keeps."""
-    return store.table(POLLING_SESSIONS).read().drop("spans", LEAGUE_BUCKET)
+    return KeyedState(store, POLLING_SESSIONS, LEAGUE).read().select(*LEAGUE, F.inline("sessions"))
 
 
 def _spans(polls: DataFrame) -> DataFrame:
@@ -64,7 +64,14 @@ def _spans(polls: DataFrame) -> DataFrame:
     )
 
 
+def _merge_spans(known: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Polls are only ever added, so of two spans of one period the fuller is the newer."""
+    spans = known.select(*LEAGUE, F.inline("spans")).unionByName(recounted).repartition(*LEAGUE)
+    return first_per_group(spans, [*LEAGUE, "period"], [F.desc("polls")])
+
+
 def _sessions(spans: DataFrame) -> DataFrame:
+    """One row per league. It has at most one span and one session per period, 46 in a year."""
     in_time = Window.partitionBy(*LEAGUE).orderBy("period")
     after_break = F.col("first_poll") > shifted(F.lag("last_poll").over(in_time), LONGEST_GAP)
     return (
@@ -77,4 +84,9 @@ def _sessions(spans: DataFrame) -> DataFrame:
             F.sum("polls").alias("polls"),
             F.collect_list(F.struct("period", "first_poll", "last_poll", "polls")).alias("spans"),
         )
+        .groupBy(*LEAGUE)
+        .agg(
+            F.collect_list(F.struct("first_poll", "last_poll", "polls")).alias("sessions"),
+            F.flatten(F.collect_list("spans")).alias("spans"),
+        )
     )

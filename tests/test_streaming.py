@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ladderlog.operators.snapshots import snapshot_rows
 from ladderlog.plans.rebuild import rebuild_gameweeks
@@ -14,7 +15,7 @@ from ladderlog.sources.dataset import Dataset
 from ladderlog.sources.landing import land
 from ladderlog.sources.league_documents import judge_documents, valid_documents
 from ladderlog.sql_specs import sql_spec
-from ladderlog.streaming import dedupe, fetches, ingest, lead_changes, reports
+from ladderlog.streaming import dedupe, fetches, ingest, lead_changes, reports, state
 from ladderlog.streaming.batches import Job, stream_documents, stream_log
 from ladderlog.streaming.sessions import (
     POLLING_SESSIONS,
@@ -143,13 +144,43 @@ def test_a_late_poll_joins_two_sessions(store, feed_log):
     ],
     ids=["summary", "sessions", "leaders"],
 )
-def test_a_batch_of_one_league_rewrites_one_bucket(store, feed_log, job, layout):
+def test_a_batch_writes_only_its_own_leagues(store, feed_log, job, layout):
     table = store.table(layout)
-    feed_log(job, [poll(1, "2025-08-20", league_id=league, total=1) for league in range(60)])
+    feed_log(job, [poll(1, "2025-08-20", league_id=league, total=1) for league in range(600)])
+    before = set(table.read().inputFiles())
+    feed_log(job, [poll(1, "2025-08-25", league_id=league, total=2) for league in range(60)])
+    assert before < set(table.read().inputFiles())
+    assert rows_of(table.read().groupBy("version").count()) == [(1, 600), (2, 60)]
+
+
+@pytest.mark.parametrize("listed_leagues", [0, 100])
+def test_old_versions_are_dropped_from_a_busy_bucket(spark, store, monkeypatch, listed_leagues):
+    monkeypatch.setattr(state, "MAX_VERSIONS", 2)
+    monkeypatch.setattr(state, "_MAX_LISTED_LEAGUES", listed_leagues)
+    schema = "league_id bigint, total bigint"
+    layout = state.state_layout("totals", schema)
+    table, totals = store.table(layout), state.KeyedState(store, layout, ["league_id"])
+
+    def offer(rows: list[tuple]) -> None:
+        batch = frame(spark, schema, rows)
+        best = F.max("total").alias("total")
+        totals.update(batch, lambda known: known.union(batch).groupBy("league_id").agg(best))
+
+    offer([(league, 5) for league in range(60)])
     before = data_files(table)
-    feed_log(job, [poll(1, "2025-08-25", total=2)])
+    offer([(7, 9)])
+    offer([(7, 6)])
     assert len(before) > 10 and len(rewritten(table, before)) == 1
     assert table.read().count() == 60
+    assert rows_of(totals.read()) == [(league, 9 if league == 7 else 5) for league in range(60)]
+
+
+def test_the_leagues_of_a_small_batch_are_pushed_into_the_scan(spark, store):
+    table = store.table(state.state_layout("leagues", "league_id bigint"))
+    table.append(spark.range(60).selectExpr("id AS league_id", "1 AS version"))
+    around = state.read_around(table, frame(spark, "league_id bigint", [(3,), (7,), (7,)]))
+    assert rows_of(around, "league_id") == [(3,), (7,)]
+    assert "In(league_id" in around._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_repeat_is_removed_however_late_it_comes(store, feed_log):
