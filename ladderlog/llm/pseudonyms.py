@@ -9,9 +9,10 @@ Whoever holds the key can undo this. Names and street addresses have no format a
 """
 
 import calendar
+import ipaddress
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, timedelta
 from string import ascii_lowercase, digits
 
@@ -26,39 +27,56 @@ RESULT_TYPE = "struct<text string, spans array<struct<kind string, start bigint,
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 
 _MONTHS = list(calendar.month_name)[1:]
-_MONTH = "|".join(_MONTHS)
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH = "|".join([*_MONTHS, *_SHORT_MONTHS])
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+# How the numbers of the card networks begin. No year does.
+_CARD_PREFIX = r"(?:2[2-7]|[3-6]\d)"
 # What each kind looks like. The method of the same name validates and replaces it.
 _NUMBER_FORMATS = {
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{0,2}\d)?",
-    "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    "card": _CARD_PREFIX + r"\d\d(?:\d{9,15}|(?:[ .-]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
+    "ipv6": r"(?i:[23f][\da-f]{3}(?:::?[\da-f]{1,4}){1,7})",
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
-        r"|\+[2-9](?:[ .-]?(?:\(\d{1,4}\)|\d)){6,14}"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]?|\d{3}[.-]\d{3}[ .-]|[2-9]\d\d [2-9]\d\d[ -])"
+        r"\d{4}|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ .-]?(?:\(\d{1,4}\)|\d)){6,14}"
     ),
     "date": (
-        r"\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}"
-        rf"|\d\d? (?:{_MONTH}) \d{{4}}|(?:{_MONTH}) \d\d?, \d{{4}}"
+        r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-)\d{4}"
+        rf"|{_DAY} (?:{_MONTH}),? \d{{4}}|(?:{_MONTH}) {_DAY},? \d{{4}}"
     ),
 }
-_EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,254}+@[A-Za-z\d-]++(?:\.[A-Za-z\d-]+)+"
+# Latin letters with accents. Other scripts stay out, as some put no space before an address.
+_ACCENTED = "À-ÖØ-öø-ɏ"
+_MAILBOX, _HOST = rf"\w{_ACCENTED}.%+-", rf"A-Za-z\d{_ACCENTED}-"
+_EMAIL = rf"(?<![{_MAILBOX}])[{_MAILBOX}]['{_MAILBOX}]{{0,253}}+@[{_HOST}]++(?:\.[{_HOST}]+)+"
+# A symbol of a mailbox is replaced by another of its own alphabet.
+_MAILBOX_ALPHABETS = {
+    symbol: alphabet
+    for lower_case in (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+    for alphabet in (lower_case, lower_case.upper())
+    for symbol in alphabet
+}
 _NUMBER = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBER_FORMATS.items())
-# A number must not be part of a longer word or number, but a time may follow a date.
+# A number must not be part of a longer word or number, but a time or an extension may follow it.
+_NUMBER_END = r"(?:(?=T\d\d:|x\d)|(?![^\W_]|[.-]\d))"
 _CANDIDATE = re.compile(
-    rf"(?P<email>{_EMAIL})|(?<![^\W_])(?<!\d[.-])(?:{_NUMBER})(?:(?=T\d\d:)|(?![^\W_]|[.-]\d))",
-    re.ASCII,
+    rf"(?P<email>{_EMAIL})|(?<![^\W_])(?<!\d[.-])(?:{_NUMBER}){_NUMBER_END}", re.ASCII
 )
 _LINE_WITH_CANDIDATES = re.compile(r"^[^\n\d@]*+[\d@].*", re.ASCII | re.MULTILINE)
 _ISSUED_SSN = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
 _OCTETS = {width: [str(n) for n in range(256) if len(str(n)) == width] for width in (1, 2, 3)}
+_HEX_DIGITS = digits + "abcdef"
 
 
 def pseudonymize(text: ColumnOrName, key: bytes) -> Column:
     """The new `text`, and the `spans` of its pseudonyms: `kind`, `start` and exclusive `end`.
 
-    Kinds are email, iban, card, ssn, ip, phone and date. Offsets are code points of the new text,
-    from 0. No value is its own pseudonym. All other text stays as it is, and null stays null.
+    Kinds are email, iban, card, ssn, ip, ipv6, phone and date. Offsets are code points of the new
+    text, from 0. No value is its own pseudonym. All other text stays as it is, and null stays null.
     """
     result = map_texts(text, Pseudonymizer(key).rewrite, RESULT_TYPE)
     new_text = F.when(column(text).isNotNull(), result["text"])
@@ -66,7 +84,12 @@ def pseudonymize(text: ColumnOrName, key: bytes) -> Column:
 
 
 def restore(text: ColumnOrName, key: bytes) -> Column:
-    """The text from before `pseudonymize`, though numeric dates come back padded with zeros."""
+    """The text from before `pseudonymize`.
+
+    Numeric dates come back padded with zeros and in their usual order. A short month comes back in
+    full if its pseudonym fell in May, which has no short form. A value that other digits adjoin is
+    misread if its pseudonym happens to be valid together with them.
+    """
     result = map_texts(text, Pseudonymizer(key, step=-1).rewrite, RESULT_TYPE)
     return F.when(column(text).isNotNull(), result["text"])
 
@@ -82,25 +105,32 @@ class Pseudonymizer:
     def rewrite(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
         parts, spans = [], []
         copied = written = 0
-        for line in _LINE_WITH_CANDIDATES.finditer(text):
-            for match in _CANDIDATE.finditer(text, *line.span()):
-                if pseudonym := getattr(self, match.lastgroup)(match[0]):
-                    start = written + match.start() - copied
-                    parts += [text[copied : match.start()], pseudonym]
-                    copied, written = match.end(), start + len(pseudonym)
-                    spans.append((match.lastgroup, start, written))
+        for match, pseudonym in self._valid_matches(text):
+            start = written + match.start() - copied
+            parts += [text[copied : match.start()], pseudonym]
+            copied, written = match.end(), start + len(pseudonym)
+            spans.append((match.lastgroup, start, written))
         return "".join([*parts, text[copied:]]), spans
 
+    def _valid_matches(self, text: str) -> Iterator[tuple[re.Match, str]]:
+        """A candidate may fail only for a neighbouring word or number, so its parts are tried."""
+        for line in _LINE_WITH_CANDIDATES.finditer(text):
+            at, end = line.span()
+            while match := _CANDIDATE.search(text, at, end):
+                start = match.start()
+                while match and not (pseudonym := getattr(self, match.lastgroup)(match[0])):
+                    last_space = max(text.rfind(" ", start, match.end()), start)
+                    match = _CANDIDATE.match(text, start, last_space)
+                if match:
+                    yield match, pseudonym
+                at = match.end() if match else start + 1
+
     def email(self, value: str) -> str | None:
-        """Keeps the domain, and the places of letters, capitals, digits and marks."""
+        """Keeps the domain, and the places of letters, capitals, accents, digits and marks."""
         name, domain = value.split("@")
-        alphabets = [
-            ascii_lowercase if symbol.isalpha() else digits if symbol.isdigit() else symbol
-            for symbol in name
-        ]
-        moved = self._respell(name.lower(), alphabets, f"email {domain.lower()}")
-        cased = "".join(new.upper() if old.isupper() else new for old, new in zip(name, moved))
-        return f"{cased}@{domain}" if cased != name else None
+        alphabets = [_MAILBOX_ALPHABETS.get(symbol, symbol) for symbol in name]
+        moved = "".join(self._respell(name, alphabets, f"email {domain.lower()}"))
+        return f"{moved}@{domain}" if moved != name else None
 
     def iban(self, value: str) -> str | None:
         """Keeps the country and any letters of the bank code."""
@@ -118,7 +148,9 @@ class Pseudonymizer:
         network, account = number[0], number[1:-1]
         if number[-1] != _luhn_check(number[:-1]):
             return None
-        moved = network + self._renumber(account, f"card {network}")
+        moved = network + self._renumber(
+            account, f"card {network}", lambda other: re.match(_CARD_PREFIX, network + other)
+        )
         return _with_digits(value, moved + _luhn_check(moved))
 
     def ssn(self, value: str) -> str | None:
@@ -135,6 +167,22 @@ class Pseudonymizer:
             return None
         return ".".join(self._respell(octets, alphabets, "ip"))
 
+    def ipv6(self, value: str) -> str | None:
+        """Keeps the first group and all leading zeros, so that short and full notations agree."""
+        try:
+            ipaddress.IPv6Address(value)
+        except ValueError:
+            return None
+        address = value.lower()
+        alphabets = list(address)
+        for group in re.finditer(r":0*([1-9a-f])(\w*)", address):
+            alphabets[group.start(1)] = _HEX_DIGITS[1:]
+            alphabets[group.start(2) : group.end()] = [_HEX_DIGITS] * len(group[2])
+        moved = "".join(self._respell(address, alphabets, "ipv6"))
+        if moved == address:
+            return None
+        return moved if value == address else moved.upper()
+
     def phone(self, value: str) -> str | None:
         """Keeps the country code. Numbers without one are read as North American."""
         number = _digits(value)
@@ -153,13 +201,20 @@ class Pseudonymizer:
         return _with_digits(value, prefix + moved)
 
     def date(self, value: str) -> str | None:
-        """Keeps the notation. With slashes the month comes first, and with dots the day."""
+        """Keeps the notation. Before a year, slashes put the month first and other marks the day.
+
+        A date that is valid only the other way round is read so, and written in that usual order.
+        """
         fields = re.findall(r"\w+", value)
-        order = "ymd" if "-" in value else "mdy" if "/" in value or "," in value else "dmy"
+        is_month_first = "/" in value or fields[0].isalpha()
+        order = "ymd" if len(fields[2]) < 4 else "mdy" if is_month_first else "dmy"
         year, month, day = (fields[order.index(unit)] for unit in "ymd")
-        is_named = month in _MONTHS
+        month_no = _SHORT_MONTHS.index(month[:3]) + 1 if month.isalpha() else int(month)
+        day_no = int(_digits(day))
+        if month_no > 12 and order != "ymd":
+            month_no, day_no = day_no, month_no
         try:
-            found = date(int(year), _MONTHS.index(month) + 1 if is_named else int(month), int(day))
+            found = date(int(year), month_no, day_no)
         except ValueError:
             return None
         if not FIRST_DATE <= found <= LAST_DATE:
@@ -168,8 +223,10 @@ class Pseudonymizer:
         days = self._move((found - FIRST_DATE).days, (LAST_DATE - FIRST_DATE).days + 1, "date")
         moved = FIRST_DATE + timedelta(days)
         written = {"y": str(moved.year), "m": f"{moved.month:02}", "d": f"{moved.day:02}"}
-        if is_named:
-            written |= {"m": _MONTHS[moved.month - 1], "d": str(moved.day)}
+        if month.isalpha():
+            names = _MONTHS if month in _MONTHS else _SHORT_MONTHS
+            ending = "" if day.isdigit() else _ORDINAL_ENDINGS.get(moved.day, "th")
+            written |= {"m": names[moved.month - 1], "d": f"{moved.day}{ending}"}
         units = iter(order)
         return re.sub(r"\w+", lambda _: written[next(units)], value)
 

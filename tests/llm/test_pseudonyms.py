@@ -1,6 +1,8 @@
 """Pseudonyms by round trip. All personal data here is made up for the test."""
 
+import calendar
 import re
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given, settings
@@ -68,6 +70,60 @@ def test_equal_values_stay_linked_across_notations():
     assert re.fullmatch(rf"{int(day)} (\w+) {year}; \1 {int(day)}, {year}", named)
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("order 2024 ", "4111 1111 1111 1111", " 12/25"),
+        ("order 5551 ", "4111 1111 1111 1111", ""),
+        ("", "4111.1111.1111.1111", ""),
+        ("to ", "BE68 5390 0754 7034", " BANK"),
+        ("", "316-555-0121", "x12"),
+        ("call ", "316 555 0121", " now"),
+        ("", "(316) 5550121", ""),
+        ("'", "José.O'Müller@münchen.example", "'"),
+        ("请联系", "someone@example.org", "谢谢"),
+        ("[", "2001:db8:85a3::8a2e:370:7334", "]:443"),
+        ("", "FE80::1A2B:3C4D:5E6F", "%eth0"),
+        ("born ", "March 3rd, 1984", "."),
+        ("", "1984/03/03", ""),
+        ("", "03-04-1984", ""),
+    ],
+)
+def test_a_value_is_replaced_whole_whatever_stands_beside_it(before, value, after):
+    text, [(_, start, end)] = HIDE.rewrite(before + value + after)
+    assert (text[:start], text[start:end], text[end:]) == (before, hidden(value), after)
+    assert value not in text and REVEAL.rewrite(text)[0] == before + value + after
+
+
+def test_other_notations_of_addresses_and_dates_stay_linked():
+    address = IPv6Address("2001:db8::ff00:42:8329")
+    assert IPv6Address(hidden(address.exploded)) == IPv6Address(hidden(address.compressed))
+    assert hidden("25/12/1984") == hidden("12/25/1984") != "12/25/1984"
+    assert hidden("JOSÉ@example.org").lower() == hidden("josé@example.org")
+
+
+@pytest.mark.parametrize("month", list(calendar.month_name)[1:])
+def test_a_short_month_stays_short_unless_it_passes_through_may(month):
+    pseudonym = hidden(f"3 {month[:3]} 1984")
+    assert re.fullmatch(r"\d\d? \w{3} \d{4}", pseudonym) and pseudonym != f"3 {month[:3]} 1984"
+    assert REVEAL.rewrite(pseudonym)[0] == f"3 {month if 'May' in pseudonym else month[:3]} 1984"
+
+
+def test_years_times_and_scopes_are_no_personal_data():
+    text = " ".join(map(str, range(1990, 2100))) + ", 12:30:45 2024:10:11 std::cafe 13/13/2020"
+    assert HIDE.rewrite(text) == (text, [])
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*"0124 .-/:@+()'éİx", "4111", "2001", "::", "May", "DE89"])))
+def test_only_the_spans_change_in_any_jumble(parts):
+    text = "".join(parts)
+    rewritten, spans = HIDE.rewrite(text)
+    bounds = [0, *(bound for _, *span in spans for bound in span), len(rewritten)]
+    kept = (re.escape(rewritten[start:end]) for start, end in zip(bounds[::2], bounds[1::2]))
+    assert re.fullmatch(".+".join(kept), text)
+
+
 def test_another_key_gives_other_pseudonyms():
     assert Pseudonymizer(b"another").rewrite("4111111111111111")[0] != hidden("4111111111111111")
 
