@@ -102,7 +102,7 @@ def test_other_notations_of_addresses_and_dates_stay_linked():
     assert hidden("JOSÉ@example.org").lower() == hidden("josé@example.org")
 
 
-@pytest.mark.parametrize("month", list(calendar.month_name)[1:])
+@pytest.mark.parametrize("month", [name for name in calendar.month_name if len(name) > 3])
 def test_a_short_month_stays_short_unless_it_passes_through_may(month):
     pseudonym = hidden(f"3 {month[:3]} 1984")
     assert re.fullmatch(r"\d\d? \w{3} \d{4}", pseudonym) and pseudonym != f"3 {month[:3]} 1984"
