@@ -7,7 +7,7 @@ from ladderlog.functions.names import manager_key
 from ladderlog.operators.columns import filled
 from ladderlog.operators.components import connected_components
 from ladderlog.operators.ordering import rank_counts_by_histogram
-from ladderlog.operators.skew import lowest, summed, with_group_values
+from ladderlog.operators.skew import in_sized_tasks, lowest, summed, with_group_values
 from ladderlog.reports.dashboard import progress_totals
 from ladderlog.schemas import LEAGUE, TEAM
 from ladderlog.workspace import materialize
@@ -51,8 +51,15 @@ def similar_manager_names(rosters: DataFrame) -> DataFrame:
     )
     whole_names = managers.select(F.xxhash64(name).alias("text"), person.alias("other"))
 
-    replaced = variants.join(variants.withColumnRenamed("one", "other"), ["text", "at"])
-    inserted = variants.join(whole_names, "text")
+    (variant_count,) = managers.agg(F.zeroifnull(F.sum(F.length(name)))).first()
+
+    def matched(others: DataFrame, keys: list[str]) -> DataFrame:
+        # Spark takes the variants for as few as the names, and would broadcast them all.
+        left, right = (in_sized_tasks(side, keys, variant_count) for side in (variants, others))
+        return left.join(right.hint("merge"), keys)
+
+    replaced = matched(variants.withColumnRenamed("one", "other"), ["text", "at"])
+    inserted = matched(whole_names, ["text"])
     first, second = F.least("one", "other"), F.greatest("one", "other")
     pairs = replaced.where(F.col("one") < F.col("other")).unionByName(inserted).select(
         first["manager"].alias("manager_a"),

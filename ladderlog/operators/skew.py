@@ -4,12 +4,13 @@ Most leagues have a handful of teams, but an open league can hold a third of all
 a plain join on a league, a snapshot or a league's gameweek would hand all of that to one task.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlog.functions import ColumnOrName
@@ -19,6 +20,9 @@ LARGE_GROUP_SETTING = "spark.ladderlog.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 50_000
 # The keys of large groups are broadcast; this many take a few megabytes.
 MAX_LISTED_GROUPS = 100_000
+# About how many rows one task should sort or aggregate.
+TASK_ROWS_SETTING = "spark.ladderlog.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 _ROWS_PER_ESTIMATE = 200
 _SALTS = 1_024
@@ -54,6 +58,23 @@ def summed(value: ColumnOrName) -> Fold:
     return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def in_sized_tasks(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame:
+    """Shuffle by `keys` into as many tasks as about `row_count` rows need.
+
+    Adaptive execution only merges partitions, and goes by compressed bytes, which for rows as
+    narrow as these are a small part of what they take in memory.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / rows_per_task(spark))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def with_group_values(
     rows: DataFrame,
     group: list[str],
