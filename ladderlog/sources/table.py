@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladderlog.functions.times import utc_day
+from ladderlog.operators.skew import in_sized_tasks
 from ladderlog.sources.files import SharedPath
 
 Partition = date | int | str
@@ -192,7 +193,8 @@ class Table:
             # The input partition spreads even identical rows over the files.
             any_number = F.xxhash64(*rows.columns, F.spark_partition_id())
             file = F.pmod(any_number, limits[F.col(partition).cast("string")])
-            clustered = rows.withColumn("_file", file).repartition(partition, "_file").drop("_file")
+            numbered = rows.withColumn("_file", file)
+            clustered = in_sized_tasks(numbered, [partition, "_file"], rows.count()).drop("_file")
         else:
             clustered = rows.hint("rebalance", partition)
         ordered = clustered.sortWithinPartitions(partition, *self.layout.sort)

@@ -10,10 +10,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ladderlog.operators.calendar import Calendar
+from ladderlog.schemas import LOG_SCHEMA
 from ladderlog.sources.table import Table
 
 
@@ -52,6 +54,17 @@ def poll(team: int | None, updated: str, loaded: str | None = None, **values) ->
     return {"league_id": 1, "league_entry": team, **times, **values}
 
 
+def daily_polls(spark: SparkSession) -> DataFrame:
+    """2,000 log rows in time order: 50 leagues of two misranked teams that lose points daily."""
+    polls = [
+        poll(n, f"2025-08-{day}", league_id=league, event_total=n - day, total=n, rank=n)
+        for day in range(12, 32)
+        for league in range(50)
+        for n in (1, 2)
+    ]
+    return frame(spark, LOG_SCHEMA, polls)
+
+
 def document(fetch_id: int, fetched: str, scores: dict[int, int] | None = None, **values) -> dict:
     """A delivery for league 1, with a payload that lists the given score for each team."""
     scores = scores or {1: 0}
@@ -75,6 +88,12 @@ def rewritten(table: Table, before: dict[str, set[str]]) -> set[str]:
     return {name for name, files in data_files(table).items() if files != before.get(name)}
 
 
+def most_written_by_a_task(table: Table) -> int:
+    """The most rows in files that carry the number of one task."""
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1).alias("task")
+    return table.read().select(task).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows given as tuples, or as dictionaries in which anything left out is null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

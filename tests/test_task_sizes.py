@@ -1,11 +1,20 @@
 """More rows must make more tasks rather than larger ones, and no needless shuffles."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from ladderlog.analytics.managers import similar_manager_names
 from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
+from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.schemas import ROSTER_SCHEMA
-from tests.support import frame, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    daily_polls,
+    frame,
+    most_written_by_a_task,
+    rows_of,
+    settings,
+)
 
 TASK_ROWS = 100
 
@@ -22,6 +31,11 @@ def few_partitions(spark):
         yield
 
 
+@pytest.fixture
+def log(spark) -> DataFrame:
+    return daily_polls(spark)
+
+
 def test_name_variants_are_never_broadcast(spark, capsys):
     # The names are made up for the test.
     managers = [
@@ -32,3 +46,11 @@ def test_name_variants_are_never_broadcast(spark, capsys):
     assert rows_of(pairs) == [("ann lee", "anna lee", 2, 1), ("ann lee", "inn lee", 2, 1)]
     pairs.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_files_are_merged_by_as_many_tasks_as_their_rows_need(store, log):
+    store.append_to_log(log.where("league_entry = 1"))
+    store.append_to_log(log.where("league_entry = 2"))
+    consolidate_files(store)
+    assert_same_rows(store.log.read().select(*log.columns), log)
+    assert most_written_by_a_task(store.log) <= 5 * TASK_ROWS
