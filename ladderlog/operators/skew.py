@@ -118,7 +118,7 @@ def salted_join(
     should be stored or materialized. If they are too many to broadcast, every key that is not
     listed is spread as widely as the smallest listed one.
     """
-    hot = _large_groups(rows, keys)
+    hot, _ = _large_groups(rows, keys)
     if hot.num_rows:
         others = pc.min(hot["_tasks"]).as_py() if hot.num_rows == MAX_LISTED_GROUPS else 1
         rows, lookup = (_with_tasks(side, hot, keys, others) for side in (rows, lookup))
@@ -137,18 +137,19 @@ def by_group_size(
 ) -> DataFrame:
     """Apply `small` to the groups that fit one task and the equivalent `large` to the others.
 
+    `small` gets its rows with each group in one task, and so needs no shuffle of its own.
+
     This runs a job to size the groups, so `rows` should be stored or materialized. If the large
     groups are too many to broadcast their keys, every group takes the `large` route.
     """
-    keys = _large_groups(rows, group)
+    keys, row_count = _large_groups(rows, group)
     if keys.num_rows == 0:
-        return small(rows)
+        return small(in_sized_tasks(rows, group, row_count))
     if keys.num_rows == MAX_LISTED_GROUPS:
         return large(rows)
     sized, is_small = _with_tasks(rows, keys, group), F.col("_tasks") == 1
-    return small(sized.where(is_small).drop("_tasks")).unionByName(
-        large(sized.where(~is_small).drop("_tasks"))
-    )
+    ordinary = in_sized_tasks(sized.where(is_small).drop("_tasks"), group, row_count)
+    return small(ordinary).unionByName(large(sized.where(~is_small).drop("_tasks")))
 
 
 def in_one_shuffle(rows: DataFrame, group: list[str], work: Transform) -> DataFrame:
@@ -156,20 +157,25 @@ def in_one_shuffle(rows: DataFrame, group: list[str], work: Transform) -> DataFr
 
     Large groups are left to shuffle at every step, so that each step reduces them first.
     """
-    return by_group_size(rows, group, small=lambda part: work(part.repartition(*group)), large=work)
+    return by_group_size(rows, group, small=work, large=work)
 
 
-def _large_groups(rows: DataFrame, group: list[str]) -> pa.Table:
-    """The keys of the largest oversized groups, and how many `_tasks` each should get.
+def _large_groups(rows: DataFrame, group: list[str]) -> tuple[pa.Table, int]:
+    """The keys of the largest oversized groups with the `_tasks` each needs, and the row count.
 
     Sizes are estimates. They choose how a group is processed and never what comes out.
     """
     limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
     fraction = min(1.0, _ROWS_PER_ESTIMATE / limit)
     tasks = F.ceil(F.count("*") / (fraction * limit)).alias("_tasks")
-    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg(tasks)
-    largest = sizes.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks"))
-    return largest.limit(MAX_LISTED_GROUPS).toArrow()
+    sample = rows.select(*group).sample(fraction, seed=0)
+    sizes = sample.groupingSets([group, []], *group).agg(tasks, (F.grouping_id() > 0).alias("_all"))
+    largest = sizes.where(F.col("_tasks") > 1).orderBy(F.desc("_all"), F.desc("_tasks"))
+    # The first row, if there is any, stands for all groups together.
+    found = largest.limit(1 + MAX_LISTED_GROUPS).toArrow().drop_columns("_all")
+    if found.num_rows == 0:
+        return found, 0
+    return found.slice(1), found["_tasks"][0].as_py() * limit
 
 
 def _with_tasks(rows: DataFrame, hot: pa.Table, keys: list[str], others: int = 1) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladderlog.analytics.managers import similar_manager_names
+from ladderlog.operators.log import top_scorers
 from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.schemas import ROSTER_SCHEMA
@@ -36,6 +38,12 @@ def log(spark) -> DataFrame:
     return daily_polls(spark)
 
 
+def assert_in_small_tasks(result: DataFrame, row_count: int) -> None:
+    tasks = result.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == row_count
+    assert tasks.value_counts(normalize=True).max() < 0.25
+
+
 def test_name_variants_are_never_broadcast(spark, capsys):
     # The names are made up for the test.
     managers = [
@@ -54,3 +62,7 @@ def test_files_are_merged_by_as_many_tasks_as_their_rows_need(store, log):
     consolidate_files(store)
     assert_same_rows(store.log.read().select(*log.columns), log)
     assert most_written_by_a_task(store.log) <= 5 * TASK_ROWS
+
+
+def test_top_scores_are_found_in_small_tasks(log):
+    assert_in_small_tasks(top_scorers(log), 1_000)
