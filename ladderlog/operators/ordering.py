@@ -80,7 +80,7 @@ def in_group_order(
     return by_group_size(
         rows,
         group,
-        small=lambda small: work(small.repartition(*group), by(_preceding_in_one_task)),
+        small=lambda small: work(small, by(_preceding_in_one_task)),
         large=lambda large: work(large, by(_preceding_in_slices)),
     )
 

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.analytics.managers import similar_manager_names
+from ladderlog.audits.log import score_corrections
 from ladderlog.operators.log import top_scorers
 from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.schemas import ROSTER_SCHEMA
 from tests.support import (
+    CALENDAR,
     assert_same_rows,
     daily_polls,
     frame,
@@ -66,3 +68,7 @@ def test_files_are_merged_by_as_many_tasks_as_their_rows_need(store, log):
 
 def test_top_scores_are_found_in_small_tasks(log):
     assert_in_small_tasks(top_scorers(log), 1_000)
+
+
+def test_corrections_are_found_in_small_tasks(log):
+    assert_in_small_tasks(score_corrections(log, CALENDAR), 1_300)
