@@ -72,7 +72,7 @@ def rank_audit(log: DataFrame) -> DataFrame:
     order = standing_order(ranked)
 
     def by_team(rows: DataFrame) -> DataFrame:
-        teams = first_per_group(rows.repartition(*SNAPSHOT), TEAM_POLL, order)
+        teams = first_per_group(rows, TEAM_POLL, order)
         return teams.withColumns(_rank_checks(F.lit(1)))
 
     def by_total(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlog.analytics.managers import similar_manager_names
-from ladderlog.audits.log import score_corrections
+from ladderlog.audits.log import rank_audit, score_corrections
 from ladderlog.operators.log import top_scorers
 from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from ladderlog.plans.consolidate import consolidate_files
@@ -72,3 +72,7 @@ def test_top_scores_are_found_in_small_tasks(log):
 
 def test_corrections_are_found_in_small_tasks(log):
     assert_in_small_tasks(score_corrections(log, CALENDAR), 1_300)
+
+
+def test_ranks_are_audited_in_small_tasks(log):
+    assert_in_small_tasks(rank_audit(log), 1_000)
