@@ -14,8 +14,13 @@ from ladderlog.functions.times import EPOCH
 from ladderlog.operators.calendar import Calendar
 from ladderlog.operators.columns import filled, select_present
 from ladderlog.operators.ordering import first_per_group
-from ladderlog.operators.skew import highest, salted_join, with_group_values
-from ladderlog.operators.snapshots import with_flags
+from ladderlog.operators.skew import (
+    clustered_by_group_size,
+    highest,
+    salted_join,
+    with_group_values,
+)
+from ladderlog.operators.snapshots import union_snapshots, with_flags
 from ladderlog.operators.ties import standing_order
 from ladderlog.schemas import (
     GAMEWEEK_STANDING,
@@ -54,25 +59,30 @@ def label_latest(log: DataFrame, calendar: Calendar) -> DataFrame:
     return labelled.select(*log.columns, F.coalesce("gameweek", F.lit(BLANK)).alias("gameweek"))
 
 
-def gameweek_table(log: DataFrame, calendar: Calendar) -> DataFrame:
+def gameweek_table(log: DataFrame, calendar: Calendar, *, clustered: bool = False) -> DataFrame:
     """One flagged row per team and gameweek; without names if the log is passed without them.
 
     `best_gw` is decided among all rows of the row's own snapshot, even those that a later poll
     replaced, so a gameweek can have several best teams or none.
+
+    A `clustered` table is ready to be stored, after a single shuffle for ordinary leagues. That
+    reads `log` more than once; the other plan is cheaper where only some columns are used.
     """
-    return _flagged(keep_newest(team_rows(log, calendar)), log)
+    if not clustered:
+        return _flagged(_with_top_score(keep_newest(team_rows(log, calendar)), log))
+    polls = calendar.assign(select_present(log, STANDING))
+    return _flagged(_newest_by_gameweek(polls, "event_total"))
 
 
 def last_gameweek_rows(log: DataFrame, calendar: Calendar) -> DataFrame:
     """Only each team's last row of `gameweek_table`, for a fraction of the work."""
     rows = team_rows(log, calendar)
     last = first_per_group(rows, TEAM, [F.desc("gameweek_no"), *standing_order(rows)])
-    return _flagged(last, log)
+    return _flagged(_with_top_score(last, log))
 
 
-def _flagged(newest: DataFrame, log: DataFrame) -> DataFrame:
-    flagged = with_flags(_with_top_score(newest, log))
-    labelled = flagged.withColumn("gameweek", gameweek_label("gameweek_no"))
+def _flagged(newest: DataFrame) -> DataFrame:
+    labelled = with_flags(newest).withColumn("gameweek", gameweek_label("gameweek_no"))
     return select_present(labelled, GAMEWEEK_STANDING)
 
 
@@ -80,14 +90,35 @@ def _with_top_score(newest: DataFrame, log: DataFrame) -> DataFrame:
     return with_group_values(newest, SNAPSHOT, source=log, top_score=highest("event_total"))
 
 
+def _newest_by_gameweek(polls: DataFrame, score: str) -> DataFrame:
+    """Each team's newest row per gameweek with its snapshot's `top_score`, clustered by gameweek.
+
+    That is the snapshot's highest `score` in `polls`, rows without a team included. A snapshot lies
+    within one gameweek, so an ordinary league finds it in the same task.
+    """
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        top_score = F.max(score).over(Window.partitionBy(*SNAPSHOT, "gameweek_no"))
+        return keep_newest(filled(rows.withColumn("top_score", top_score), *TEAM))
+
+    def in_steps(rows: DataFrame) -> DataFrame:
+        newest = keep_newest(filled(rows, *TEAM))
+        return with_group_values(newest, SNAPSHOT, source=rows, top_score=highest(score))
+
+    group = ["gameweek_no", *LEAGUE]
+    return clustered_by_group_size(polls, group, small=in_one_task, large=in_steps)
+
+
 def merge_rows(table: DataFrame, batch: DataFrame, log: DataFrame, calendar: Calendar) -> DataFrame:
-    """Gameweek rows after taking in a `batch` of log rows of any age.
+    """Gameweek rows after taking in a `batch` of log rows of any age, clustered by gameweek.
 
     A late row can take `best_gw` from another team, so `log` must hold the batch's snapshots
     whole, the batch included. It may hold other snapshots too, if they are whole.
     """
-    candidates = table.unionByName(team_rows(batch, calendar), allowMissingColumns=True)
-    newest = _with_top_score(keep_newest(candidates), log)
+    tops = calendar.assign(log.groupBy(*SNAPSHOT).agg(F.max("event_total").alias("logged_top")))
+    stored = table.drop("gameweek", "progress")
+    candidates = union_snapshots(stored, team_rows(batch, calendar), tops)
+    newest = _newest_by_gameweek(candidates, "logged_top")
     rechecked = F.when(F.col("top_score").isNotNull(), best_flag("top_score"))
     return newest.withColumns(
         {

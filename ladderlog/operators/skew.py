@@ -62,17 +62,22 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def in_sized_tasks(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame:
+def in_sized_tasks(
+    rows: DataFrame, keys: list[str], row_count: int, *, in_ranges: bool = False
+) -> DataFrame:
     """Shuffle by `keys` into as many tasks as about `row_count` rows need.
 
     Adaptive execution only merges partitions, and goes by compressed bytes, which for rows as
     narrow as these are a small part of what they take in memory.
+
+    With `in_ranges`, rows that share the first key are in as few tasks as can hold them.
     """
     spark = rows.sparkSession
     tasks = math.ceil(row_count / rows_per_task(spark))
     if tasks <= 1:
-        return rows.repartition(*keys)
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+        return rows.repartition(*(keys[:1] if in_ranges else keys))
+    shuffle = rows.repartitionByRange if in_ranges else rows.repartition
+    return shuffle(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
 def with_group_values(
@@ -133,7 +138,12 @@ def salted_join(
 
 
 def by_group_size(
-    rows: DataFrame, group: list[str], *, small: Transform, large: Transform
+    rows: DataFrame,
+    group: list[str],
+    *,
+    small: Transform,
+    large: Transform,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Apply `small` to the groups that fit one task and the equivalent `large` to the others.
 
@@ -144,12 +154,28 @@ def by_group_size(
     """
     keys, row_count = _large_groups(rows, group)
     if keys.num_rows == 0:
-        return small(in_sized_tasks(rows, group, row_count))
+        return small(in_sized_tasks(rows, group, row_count, in_ranges=in_ranges))
     if keys.num_rows == MAX_LISTED_GROUPS:
         return large(rows)
     sized, is_small = _with_tasks(rows, keys, group), F.col("_tasks") == 1
-    ordinary = in_sized_tasks(sized.where(is_small).drop("_tasks"), group, row_count)
-    return small(ordinary).unionByName(large(sized.where(~is_small).drop("_tasks")))
+    ordinary = sized.where(is_small).drop("_tasks")
+    return small(in_sized_tasks(ordinary, group, row_count, in_ranges=in_ranges)).unionByName(
+        large(sized.where(~is_small).drop("_tasks"))
+    )
+
+
+def clustered_by_group_size(
+    rows: DataFrame, group: list[str], *, small: Transform, large: Transform
+) -> DataFrame:
+    """`by_group_size` for a result that is stored in partitions by the group's first column.
+
+    Each task ends up with few values of that column, so writing takes no further shuffle.
+    """
+
+    def rebalanced(part: DataFrame) -> DataFrame:
+        return large(part).hint("rebalance", group[0])
+
+    return by_group_size(rows, group, small=small, large=rebalanced, in_ranges=True)
 
 
 def in_one_shuffle(rows: DataFrame, group: list[str], work: Transform) -> DataFrame:

@@ -16,7 +16,7 @@ def merge_batch(store: Store, log: DataFrame, batch: DataFrame) -> None:
     table.recover()
     extent = Extent.of(calendar.assign(batch))
     merged = merge_rows(table.read(extent.gameweeks), batch, on_days(log, extent.days), calendar)
-    table.rewrite(merged, extent.gameweeks)
+    table.rewrite(merged, extent.gameweeks, clustered=True)
 
 
 def merge_loaded_rows(store: Store) -> int:

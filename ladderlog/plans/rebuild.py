@@ -14,6 +14,6 @@ def rebuild_gameweeks(store: Store, log: DataFrame, calendar: Calendar) -> None:
     calendar fails before anything is written.
     """
     append_id = store.last_append()
-    store.gameweeks.replace(gameweek_table(log, calendar))
+    store.gameweeks.replace(gameweek_table(log, calendar, clustered=True), clustered=True)
     store.deadlines.replace(calendar.to_frame(store.spark))
     store.record_merged(append_id)

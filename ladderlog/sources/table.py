@@ -2,17 +2,18 @@
 
 import secrets
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladderlog.functions.times import utc_day
-from ladderlog.operators.skew import in_sized_tasks
+from ladderlog.operators.skew import in_sized_tasks, rows_per_task
 from ladderlog.sources.files import SharedPath
 
 Partition = date | int | str
@@ -21,6 +22,10 @@ LEAGUE_BUCKET = "league_bucket"
 # Into how many buckets a new table divides its leagues. A table keeps the number it began with.
 BUCKET_SETTING = "spark.ladderlog.leagueBuckets"
 DEFAULT_BUCKETS = 16
+COMPRESSION = "zstd"
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SPLIT_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,9 @@ class Table:
     Plain Parquet cannot replace several partitions at once, so `rewrite` first saves the new rows
     in a journal. A job that reads a table in order to change it starts with `recover`, which
     finishes whatever a stopped predecessor left half done.
+
+    Rows are `clustered` if each of their tasks holds few partitions. They are then written without
+    the shuffle that otherwise keeps files from being many and small.
     """
 
     def __init__(self, root: SharedPath, layout: Layout):
@@ -104,7 +112,13 @@ class Table:
             self.append(distinct.where("_is_new"))
         return partitions
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None = None,
+        *,
+        clustered: bool = False,
+    ) -> None:
         """Make `rows` the content of the given partitions, or of the whole table.
 
         This is for rows derived from other tables: if it is stopped, running it again repairs it.
@@ -117,7 +131,7 @@ class Table:
         if self.layout.partition is None and self.path.exists():
             self.rewrite(rows)
         else:
-            self._overwrite(rows, partitions)
+            self._overwrite(rows, partitions, clustered=clustered)
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -129,6 +143,8 @@ class Table:
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
         max_files: Mapping[Partition, int] | None = None,
+        *,
+        clustered: bool = False,
     ) -> None:
         """`replace` for rows derived from this very table, so that no stop can lose any.
 
@@ -137,7 +153,9 @@ class Table:
         if partitions is not None and not partitions:
             return
         entry = self._journal / uuid.uuid4().hex
-        self._conform(rows).write.parquet((entry / "rows").uri)
+        self._conform(rows).write.parquet((entry / "rows").uri, compression=COMPRESSION)
+        if clustered:
+            (entry / "clustered").touch()
         limits = {value: f"\t{files}" for value, files in (max_files or {}).items()}
         lines = [f"{value}{limits.get(value, '')}" for value in partitions or []]
         (entry / "partitions").write_lines(lines)
@@ -158,17 +176,20 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet((entry / "rows").uri)
         listed = [line.split("\t") for line in (entry / "partitions").read_lines()]
         max_files = {value: int(files) for value, *limit in listed for files in limit}
-        self._overwrite(rows, [value for value, *_ in listed] or None, max_files)
+        clustered = (entry / "clustered").exists()
+        with _small_splits(self.spark) if clustered else nullcontext():
+            self._overwrite(rows, [value for value, *_ in listed] or None, max_files, clustered)
 
     def _overwrite(
         self,
         rows: DataFrame,
         partitions: Collection[Partition] | None,
         max_files: Mapping[str, int] | None = None,
+        clustered: bool = False,
     ) -> None:
         old_files = {folder: folder.any_child() for folder in self._partition_folders(partitions)}
-        writer = self._writer(rows, max_files).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path.uri, "overwrite")
+        writer = self._writer(rows, max_files, clustered)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path.uri, "overwrite")
         # Spark replaces only the partitions that it got rows for; the others must end up empty.
         for folder, old_file in old_files.items():
             if old_file is not None and old_file.exists():
@@ -182,23 +203,23 @@ class Table:
         return [folder for folder in folders if folder.exists()]
 
     def _writer(
-        self, rows: DataFrame, max_files: Mapping[str, int] | None = None
+        self, rows: DataFrame, max_files: Mapping[str, int] | None = None, clustered: bool = False
     ) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         rows, partition = self._conform(rows), self.layout.partition
         if partition is None:
-            return rows.write
+            return rows.write.option("compression", COMPRESSION)
         if max_files:
             limits = F.create_map(*(F.lit(item) for pair in max_files.items() for item in pair))
             # The input partition spreads even identical rows over the files.
             any_number = F.xxhash64(*rows.columns, F.spark_partition_id())
             file = F.pmod(any_number, limits[F.col(partition).cast("string")])
             numbered = rows.withColumn("_file", file)
-            clustered = in_sized_tasks(numbered, [partition, "_file"], rows.count()).drop("_file")
-        else:
-            clustered = rows.hint("rebalance", partition)
-        ordered = clustered.sortWithinPartitions(partition, *self.layout.sort)
-        return ordered.write.partitionBy(partition)
+            rows = in_sized_tasks(numbered, [partition, "_file"], rows.count()).drop("_file")
+        elif not clustered:
+            rows = rows.hint("rebalance", partition)
+        ordered = rows.sortWithinPartitions(partition, *self.layout.sort)
+        return ordered.write.option("compression", COMPRESSION).partitionBy(partition)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = self._with_partition(rows)
@@ -224,3 +245,14 @@ class Table:
     def _no_rows(self) -> DataFrame:
         # The limit lets the optimizer see that there are none, and drop any join with them.
         return self.spark.createDataFrame([], self.schema).limit(0)
+
+
+@contextmanager
+def _small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in pieces that a task can sort in memory. Spark sets their size per session."""
+    before = spark.conf.get(_SPLIT_SETTING)
+    spark.conf.set(_SPLIT_SETTING, str(_SPLIT_BYTES_PER_ROW * rows_per_task(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, before)

@@ -10,6 +10,7 @@ from ladderlog.schemas import LEAGUE_DOCUMENT_SCHEMA, LOG_SCHEMA
 from ladderlog.sources.files import SharedPath
 from ladderlog.sources.landing import read_landed
 from ladderlog.sources.store import Store
+from ladderlog.sources.table import COMPRESSION
 from ladderlog.workspace import new_folder
 
 
@@ -67,7 +68,7 @@ class Job:
         """
         spark = self.store.spark
         folder = SharedPath(spark, new_folder(spark, "batch"))
-        batch.write.parquet(folder.uri)
+        batch.write.parquet(folder.uri, compression=COMPRESSION)
         try:
             self.handle(spark.read.schema(batch.schema).parquet(folder.uri))
         finally:

@@ -2,15 +2,18 @@
 
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +51,27 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def written_plans(monkeypatch) -> Iterator[list[str]]:
+    """Collect the physical plan of every DataFrame that is written."""
+    plans, write = [], ClassicDataFrame.write
+
+    def noting_write(rows: DataFrame):
+        with redirect_stdout(StringIO()) as text:
+            rows.explain("formatted")
+        plans.append(text.getvalue())
+        return write.fget(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(noting_write))
+        yield plans
+
+
+def shuffles_of(column: str, plans: list[str]) -> int:
+    """How many shuffles in formatted plans carry a column."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "".join(plans)))
+
+
 def poll(team: int | None, updated: str, loaded: str | None = None, **values) -> dict:
     """A log row, in league 1 and loaded at once unless stated otherwise."""
     times = {"updated_at": at(updated), "loaded_at": at(loaded or updated)}

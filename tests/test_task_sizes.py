@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from ladderlog.analytics.managers import similar_manager_names
 from ladderlog.audits.log import rank_audit, score_corrections
+from ladderlog.operators.gameweeks import gameweek_table
 from ladderlog.operators.log import top_scorers
 from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from ladderlog.plans.consolidate import consolidate_files
+from ladderlog.plans.merge import merge_batch
+from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.schemas import ROSTER_SCHEMA
 from tests.support import (
     CALENDAR,
@@ -18,6 +21,8 @@ from tests.support import (
     most_written_by_a_task,
     rows_of,
     settings,
+    shuffles_of,
+    written_plans,
 )
 
 TASK_ROWS = 100
@@ -76,3 +81,12 @@ def test_corrections_are_found_in_small_tasks(log):
 
 def test_ranks_are_audited_in_small_tasks(log):
     assert_in_small_tasks(rank_audit(log), 1_000)
+
+
+def test_a_rebuild_and_a_merge_each_shuffle_their_rows_once(store, log, monkeypatch):
+    with written_plans(monkeypatch) as rebuild:
+        rebuild_gameweeks(store, log.where("league_entry = 1"), CALENDAR)
+    with written_plans(monkeypatch) as merge:
+        merge_batch(store, log, log.where("league_entry = 2"))
+    assert shuffles_of("entry_name", rebuild) == shuffles_of("entry_name", merge) == 1
+    assert_same_rows(store.gameweeks.read(), gameweek_table(log, CALENDAR))
