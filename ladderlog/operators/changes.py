@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlog.operators.skew import in_sized_tasks, rows_per_task
+
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
@@ -10,11 +12,20 @@ KEPT = "kept"
 
 
 def compare_tables(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key in either table: its `change`, and its other columns as `old` and `new`."""
+    """One row per key in either table: its `change`, and its other columns as `old` and `new`.
+
+    `old` is counted to size the tasks, so it should be stored or materialized.
+    """
     values = F.struct(*(name for name in new.columns if name not in keys))
-    pairs = old.select(*keys, values.alias("old")).join(
-        new.select(*keys, values.alias("new")), keys, "full"
+    both = old.select(*keys, values.alias("old")).unionByName(
+        new.select(*keys, values.alias("new")), allowMissingColumns=True
     )
+    row_count = 2 * old.count()
+    if row_count > rows_per_task(old.sparkSession):
+        # Ranges keep neighbouring rows together, which then compress far better.
+        both = in_sized_tasks(both, keys, row_count, in_ranges=True)
+    sides = (F.first(side, ignorenulls=True).alias(side) for side in ("old", "new"))
+    pairs = both.groupBy(*keys).agg(*sides)
     change = (
         F.when(F.col("old").isNull(), INSERTED)
         .when(F.col("new").isNull(), DELETED)

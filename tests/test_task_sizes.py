@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from ladderlog.analytics.managers import similar_manager_names
 from ladderlog.audits.log import rank_audit, score_corrections
+from ladderlog.operators.changes import with_change
 from ladderlog.operators.gameweeks import gameweek_table
 from ladderlog.operators.log import top_scorers
 from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.plans.merge import merge_batch
 from ladderlog.plans.rebuild import rebuild_gameweeks
-from ladderlog.schemas import ROSTER_SCHEMA
+from ladderlog.schemas import ROSTER_SCHEMA, TEAM_POLL
 from tests.support import (
     CALENDAR,
     assert_same_rows,
@@ -90,3 +91,9 @@ def test_a_rebuild_and_a_merge_each_shuffle_their_rows_once(store, log, monkeypa
         merge_batch(store, log, log.where("league_entry = 2"))
     assert shuffles_of("entry_name", rebuild) == shuffles_of("entry_name", merge) == 1
     assert_same_rows(store.gameweeks.read(), gameweek_table(log, CALENDAR))
+
+
+def test_tables_are_compared_in_small_tasks(log):
+    changes = with_change(log.where("league_entry = 1"), log, TEAM_POLL)
+    assert_in_small_tasks(changes, 2_000)
+    assert rows_of(changes.groupBy("change").count()) == [("inserted", 1_000), ("kept", 1_000)]
