@@ -68,7 +68,8 @@ class Store:
         append_id = _highest_number(self._begun_appends) + 1
         (self._begun_appends / str(append_id)).touch()
         self.log.create()
-        self.log.append(rows.withColumn("append_id", F.lit(append_id)))
+        is_late = ~utc_day("loaded_at").eqNullSafe(utc_day("updated_at"))
+        self.log.append_bulk(rows.withColumn("append_id", F.lit(append_id)), is_late)
         (self._finished_appends / str(append_id)).touch()
         return append_id
 

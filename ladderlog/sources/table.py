@@ -26,6 +26,8 @@ COMPRESSION = "zstd"
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SPLIT_BYTES_PER_ROW = 64
+# Files count as small if it takes more than this many to hold the rows of one task.
+_MAX_FILES_PER_TASK = 50
 
 
 @dataclass(frozen=True)
@@ -90,13 +92,27 @@ class Table:
         """Make the table, empty, unless it exists."""
         self._writer(self._no_rows()).mode("ignore").parquet(self.path.uri)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add every row, repeats included."""
         self.recover()
         # Hadoop commits whatever it finds under the attempt's number, which is otherwise always 0,
         # and so would add the finished tasks of an append that was killed.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path.uri)
+        self._writer(rows, clustered=clustered).options(**attempt).parquet(self.path.uri, "append")
+
+    def append_bulk(self, rows: DataFrame, is_stray: Column) -> None:
+        """`append` for many rows, which first measures whether they come from files clustered.
+
+        Files in time order are, but for stray rows, and then only those are shuffled. `is_stray`
+        must never be null. Rows that would make small files are all shuffled.
+        """
+        rows = self._conform(rows)
+        with _small_splits(self.spark):
+            if rows.inputFiles() and self._fills_files(rows.where(~is_stray)):
+                strays = rows.where(is_stray).hint("rebalance", self.layout.partition)
+                self.append(rows.where(~is_stray).unionByName(strays), clustered=True)
+            else:
+                self.append(rows)
 
     def append_unseen(self, rows: DataFrame) -> list[Partition]:
         """Add each distinct row once, however often it is offered; null equals null.
@@ -195,6 +211,11 @@ class Table:
             if old_file is not None and old_file.exists():
                 self._no_rows().drop(self.layout.partition).write.parquet(folder.uri, "overwrite")
 
+    def _fills_files(self, rows: DataFrame) -> bool:
+        files = rows.groupBy(self.layout.partition, F.spark_partition_id())
+        (mean_rows,) = files.count().agg(F.zeroifnull(F.avg("count"))).first()
+        return mean_rows * _MAX_FILES_PER_TASK >= rows_per_task(self.spark)
+
     def _partition_folders(self, partitions: Collection[Partition] | None) -> list[SharedPath]:
         prefix = f"{self.layout.partition}="
         if partitions is None:

@@ -13,13 +13,14 @@ from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.plans.merge import merge_batch
 from ladderlog.plans.rebuild import rebuild_gameweeks
-from ladderlog.schemas import ROSTER_SCHEMA, TEAM_POLL
+from ladderlog.schemas import LOG_SCHEMA, ROSTER_SCHEMA, TEAM_POLL
 from tests.support import (
     CALENDAR,
     assert_same_rows,
     daily_polls,
     frame,
     most_written_by_a_task,
+    poll,
     rows_of,
     settings,
     shuffles_of,
@@ -97,3 +98,20 @@ def test_tables_are_compared_in_small_tasks(log):
     changes = with_change(log.where("league_entry = 1"), log, TEAM_POLL)
     assert_in_small_tasks(changes, 2_000)
     assert rows_of(changes.groupBy("change").count()) == [("inserted", 1_000), ("kept", 1_000)]
+
+
+@pytest.mark.parametrize(("order", "only_late"), [("loaded_at", True), ("league_id", False)])
+def test_an_append_shuffles_only_rows_that_would_make_small_files(
+    spark, store, log, tmp_path, monkeypatch, order, only_late
+):
+    folder, split = str(tmp_path / "polls"), "spark.sql.files.maxPartitionBytes"
+    late = poll(3, "2025-08-12", "2025-08-30")
+    log = log.union(frame(spark, LOG_SCHEMA, [late, late, late | {"loaded_at": None}]))
+    log.repartitionByRange(10, order).write.parquet(folder)
+    with settings(spark, {TASK_ROWS_SETTING: "2000", split: "77m"}):
+        with written_plans(monkeypatch) as plans:
+            store.append_to_log(spark.read.parquet(folder))
+        assert spark.conf.get(split) == "77m"
+    assert shuffles_of("entry_name", plans) == 1
+    assert ("Union" in plans[-1]) == only_late
+    assert_same_rows(store.log.read().select(*log.columns), log)
