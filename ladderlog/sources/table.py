@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladderlog.functions.times import utc_day
-from ladderlog.operators.skew import in_sized_tasks, rows_per_task
+from ladderlog.operators.skew import clustered_by_group_size, in_sized_tasks, rows_per_task
 from ladderlog.sources.files import SharedPath
 
 Partition = date | int | str
@@ -119,13 +119,18 @@ class Table:
 
         Only the partitions of `rows` are compared with, and those are returned.
         """
+
+        def unseen(part: DataFrame) -> DataFrame:
+            is_new = F.bool_and("_is_new").alias("_is_new")
+            return part.groupBy(*self.schema.names).agg(is_new).where("_is_new")
+
         partitions = self.partitions_of(rows)
         if partitions:
             offered = self._conform(rows).withColumn("_is_new", F.lit(True))
             stored = self.read(partitions).withColumn("_is_new", F.lit(False))
-            is_new = F.bool_and("_is_new").alias("_is_new")
-            distinct = offered.unionByName(stored).groupBy(*self.schema.names).agg(is_new)
-            self.append(distinct.where("_is_new"))
+            both, group = offered.unionByName(stored), [self.layout.partition, *self.layout.sort]
+            new_rows = clustered_by_group_size(both, group, small=unseen, large=unseen)
+            self.append(new_rows, clustered=True)
         return partitions
 
     def replace(

@@ -13,7 +13,8 @@ from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.plans.merge import merge_batch
 from ladderlog.plans.rebuild import rebuild_gameweeks
-from ladderlog.schemas import LOG_SCHEMA, ROSTER_SCHEMA, TEAM_POLL
+from ladderlog.schemas import LOG_SCHEMA, ROSTER_SCHEMA, STANDING, TEAM_POLL
+from ladderlog.streaming.dedupe import DISTINCT_LOG
 from tests.support import (
     CALENDAR,
     assert_same_rows,
@@ -115,3 +116,12 @@ def test_an_append_shuffles_only_rows_that_would_make_small_files(
     assert shuffles_of("entry_name", plans) == 1
     assert ("Union" in plans[-1]) == only_late
     assert_same_rows(store.log.read().select(*log.columns), log)
+
+
+def test_unseen_rows_are_found_and_stored_with_one_shuffle(store, log, monkeypatch):
+    table = store.table(DISTINCT_LOG)
+    table.append_unseen(log.where("league_entry = 1"))
+    with written_plans(monkeypatch) as plans:
+        table.append_unseen(log.union(log))
+    assert shuffles_of("entry_name", plans) == 1
+    assert_same_rows(table.read().select(*STANDING), log.select(*STANDING))
