@@ -33,6 +33,8 @@ from ladderlog.schemas import (
     TEAM_POLL,
 )
 
+_LEAGUE_BUCKETS = 16_384
+
 
 def team_rows(log: DataFrame, calendar: Calendar) -> DataFrame:
     """The log rows that belong to a team and a gameweek, with their `gameweek_no`."""
@@ -182,8 +184,15 @@ def in_gameweek(table: DataFrame, label: str) -> DataFrame:
 
 
 def in_latest_gameweek(table: DataFrame) -> DataFrame:
-    """The rows of each league's latest gameweek; a team that is missing from it has none."""
-    dated = with_latest_gameweek(table, table)
+    """The rows of each league's latest gameweek; a team that is missing from it has none.
+
+    Most older rows are dropped before the shuffle, by a list of the gameweeks that are the latest
+    in each bucket of leagues. The buckets and the calendar bound that list.
+    """
+    bucket = F.pmod(F.xxhash64(*LEAGUE), F.lit(_LEAGUE_BUCKETS))
+    latest = latest_gameweeks(table).select("gameweek_no", bucket.alias("_bucket")).distinct()
+    recent = table.withColumn("_bucket", bucket).join(F.broadcast(latest), latest.columns, "semi")
+    dated = with_latest_gameweek(recent, table)
     return dated.where(F.col("gameweek_no") == F.col("latest_gameweek_no")).select(*table.columns)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderlog.plans.rebuild import rebuild_gameweeks
 from ladderlog.reports import dashboard
 from ladderlog.reports.publish import publish_reports
 from ladderlog.schemas import TEAM
@@ -49,5 +50,8 @@ def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four reports under their display headers, and list what was written."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    store.gameweeks.replace(data.gameweeks)
+    if data.is_store:
+        store.gameweeks.replace(data.gameweeks)
+    else:
+        rebuild_gameweeks(store, data.log, data.calendar)
     return publish_reports(data.log, store.gameweeks.read(), new_folder(spark, "dashboard"))

@@ -13,6 +13,7 @@ from ladderlog.operators.skew import LARGE_GROUP_SETTING, TASK_ROWS_SETTING
 from ladderlog.plans.consolidate import consolidate_files
 from ladderlog.plans.merge import merge_batch
 from ladderlog.plans.rebuild import rebuild_gameweeks
+from ladderlog.reports import queries as reports
 from ladderlog.schemas import LOG_SCHEMA, ROSTER_SCHEMA, STANDING, TEAM_POLL
 from ladderlog.streaming.dedupe import DISTINCT_LOG
 from tests.support import (
@@ -125,3 +126,17 @@ def test_unseen_rows_are_found_and_stored_with_one_shuffle(store, log, monkeypat
         table.append_unseen(log.union(log))
     assert shuffles_of("entry_name", plans) == 1
     assert_same_rows(table.read().select(*STANDING), log.select(*STANDING))
+
+
+def test_the_table_behind_the_dashboard_takes_one_shuffle(spark, log, tmp_path, monkeypatch):
+    log.write.parquet(str(tmp_path / "standings_log.parquet"))
+    CALENDAR.to_frame(spark).write.parquet(str(tmp_path / "gameweek_deadlines.parquet"))
+    with written_plans(monkeypatch) as plans:
+        listing = reports.publish_dashboard(spark, str(tmp_path))
+    assert shuffles_of("entry_name", plans[:1]) == 1
+    assert dict(rows_of(listing, "report", "report_rows")) == {
+        "last_update": 50,
+        "team_summary": 100,
+        "latest_standings": 100,
+        "standings_history": 300,
+    }
