@@ -133,6 +133,14 @@ def test_any_name_survives_csv(spark, tmp_path_factory, names):
     assert read_back == [(n, name, name) for n, name in enumerate(names)]
 
 
+def test_a_nul_beside_a_quote_survives_csv(spark, tmp_path):
+    names = ['"\0', '\0"', '"\0\0']
+    log = [poll(n, "2025-09-01", entry_name=name) for n, name in enumerate(names)]
+    write_log_csv(frame(spark, LOG_SCHEMA, log), str(tmp_path / "log"))
+    read_back = read_log_csv(spark, str(tmp_path / "log"))
+    assert rows_of(read_back, "league_entry", "entry_name") == list(enumerate(names))
+
+
 def test_other_tools_can_read_the_csv(spark, tmp_path):
     log = frame(spark, LOG_SCHEMA, [poll(1, "2025-09-01 06:00", entry_name='a "b",\n\\c')])
     write_log_csv(log, str(tmp_path / "log"))
