@@ -96,6 +96,7 @@ def test_a_rebuild_and_a_merge_each_shuffle_their_rows_once(store, log, monkeypa
     assert_same_rows(store.gameweeks.read(), gameweek_table(log, CALENDAR))
 
 
+@pytest.mark.usefixtures("cluster_like")
 def test_tables_are_compared_in_small_tasks(log):
     changes = with_change(log.where("league_entry = 1"), log, TEAM_POLL)
     assert_in_small_tasks(changes, 2_000)
